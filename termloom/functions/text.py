@@ -35,6 +35,12 @@ class TextRules:
     stop_words: Sequence[str] = STOP_WORDS
     apostrophes: str = ""
 
+    def __post_init__(self) -> None:
+        for name in ("contractions", "stop_words"):
+            if isinstance(getattr(self, name), str):
+                raise TypeError(f"{name} must be a collection of strings, not one string")
+            object.__setattr__(self, name, tuple(getattr(self, name)))
+
 
 STANDARD_RULES = TextRules()
 
@@ -48,7 +54,7 @@ def strip_contractions(text: Column, rules: TextRules = STANDARD_RULES) -> Colum
             piece = F.regexp_replace(piece, f"(?i){anchor}{pattern}", "")
         return piece
 
-    apostrophes = rules.apostrophes or ("'" if tuple(rules.contractions) == CONTRACTIONS else "")
+    apostrophes = rules.apostrophes or ("'" if rules.contractions == CONTRACTIONS else "")
     if not apostrophes:
         return delete_all(text)
 
@@ -79,7 +85,7 @@ def remove_stop_words(tokens: Column, rules: TextRules = STANDARD_RULES, *, lowe
 
     :param lowercased: the tokens are known to be in lower case, which saves converting each one.
     """
-    stop_words = _lowercase_literals(tuple(rules.stop_words))
+    stop_words = _lowercase_literals(rules.stop_words)
     return F.filter(tokens, lambda token: token.isNull() | ~(token if lowercased else F.lower(token)).isin(*stop_words))
 
 

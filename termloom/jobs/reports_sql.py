@@ -101,10 +101,11 @@ SELECT token, coalesce(b.df, 0) AS df_before, coalesce(a.df, 0) AS df_after, b.i
 FROM vocabulary b FULL JOIN later_vocabulary a USING (token) WHERE df_before <> df_after"""
 
 RANKING_SHIFT = f"""
-WITH {_BEFORE_AND_AFTER}, {typed(STANDING_SEARCHES)}
+WITH {_BEFORE_AND_AFTER}, {typed(STANDING_SEARCHES)},
+hits AS {standard_hits()}, later_hits AS {standard_hits("later_weights")}
 SELECT query_id AS search_id, doc_id, b.position AS position_before, a.position AS position_after,
        b.doc_rank AS rank_before, a.doc_rank AS rank_after
-FROM {standard_hits()} b FULL JOIN {standard_hits("later_weights")} a USING (query_id, doc_id)"""
+FROM hits b FULL JOIN later_hits a USING (query_id, doc_id)"""
 
 KEYWORD_COMPLETIONS = f"""
 WITH {SONG_INDEX}

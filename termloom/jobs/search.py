@@ -18,7 +18,8 @@ from termloom.search import expansion, matching, presentation, requests, scoring
 from termloom.search import keywords as standard
 from termloom.search.keywords import DEFAULT_HITS, Searcher
 from termloom.search.phrases import search_phrases
-from termloom.sources.tables import read_table, save_result
+from termloom.sources.snapshots import SnapshotStore
+from termloom.sources.tables import output_folder, read_table
 
 ARTICLE_COLUMNS = Columns(
     doc_id="article_id",
@@ -66,9 +67,9 @@ def cache_index(spark: SparkSession, data_dir: str, keywords: Sequence[str] = EX
 
 
 def search_batch(spark: SparkSession, data_dir: str, output: str | None = None, k: int = DEFAULT_HITS) -> DataFrame:
-    """Answer the whole query log from one index, and write the hits."""
-    searcher = Searcher(song_index(spark, data_dir, *FILE_COLUMNS))
-    return save_result(searcher.search(query_log(spark, data_dir), k, show=FILE_COLUMNS), output)
+    """Answer the whole query log from one index, and publish the hits."""
+    hits = Searcher(song_index(spark, data_dir, *FILE_COLUMNS)).search(query_log(spark, data_dir), k, show=FILE_COLUMNS)
+    return SnapshotStore(spark, output_folder(spark, output)).publish(hits=hits).table("hits")
 
 
 def search_supplied_weights(spark: SparkSession, data_dir: str) -> DataFrame:

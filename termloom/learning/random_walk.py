@@ -7,10 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termloom.learning.matrix import TermMatrix
 from termloom.operators.index import TermIndex
-from termloom.plans.joins import lookup_tokens
-from termloom.plans.scratch import materialize
-from termloom.search.keywords import match_keywords
+from termloom.plans.scratch import materialize, measured
 
 
 def random_walk_scores(index: TermIndex, keywords: Iterable[str], steps: int = 10, restart: float = 0.15) -> DataFrame:
@@ -22,19 +21,24 @@ def random_walk_scores(index: TermIndex, keywords: Iterable[str], steps: int = 1
     if steps < 1:
         raise ValueError(f"steps must be at least 1, but is {steps}")
     share = F.col("tf_idf") / F.sum("tf_idf").over(Window.partitionBy("doc_id"))
-    edges = materialize(index.weights().where("tf_idf > 0").select("doc_id", "token", "tf", share.alias("share")))
-    # All weights of a token have the same idf, so its mass is divided in proportion to the counts.
-    tokens = materialize(edges.groupBy("token").agg(F.count("*").alias("df"), F.sum("tf").alias("uses")))
-    sources = match_keywords(tokens, keywords)
-    start = sources.select("token", F.lit(1.0 / max(sources.count(), 1)).alias("mass"))
+    edges = index.weights().where("tf_idf > 0").select("doc_id", "token", "df", "tf", share.alias("weight"))
+    matrix = TermMatrix.of(edges, index.n_docs)
+
+    # All weights of a token have the same idf, so its mass is divided equally among its uses.
+    uses = matrix.entries.groupBy("token", "df").agg(F.sum("tf").alias("uses"))
+    tokens, found = measured(uses.withColumn("is_keyword", F.col("token").isin(list(keywords))), n="count_if(is_keyword)")
+    start = F.when(F.col("is_keyword"), 1 / max(found["n"], 1)).otherwise(0.0)
 
     def to_documents(masses: DataFrame) -> DataFrame:
-        per_use = materialize(masses.join(tokens, "token").selectExpr("token", "df", "mass / uses AS mass_per_use"))
-        return lookup_tokens(edges, per_use).groupBy("doc_id").agg(F.expr("sum(tf * mass_per_use) AS score"))
+        per_use = masses.where("mass > 0").selectExpr("token", "df", "mass / uses AS mass_per_use")
+        return matrix.join_tokens(per_use, 1).groupBy("doc_id").agg(F.expr("sum(tf * mass_per_use) AS score"))
+
+    def to_tokens(scores: DataFrame) -> DataFrame:
+        passed_on = matrix.join_documents(scores, 1).selectExpr("token", f"{1 - restart}D * score * weight AS mass")
+        arriving = passed_on.unionByName(tokens.withColumn("mass", restart * start), allowMissingColumns=True)
+        return arriving.groupBy("token").agg(*map(F.expr, ("max(df) AS df", "max(uses) AS uses", "sum(mass) AS mass")))
 
-    scores = to_documents(start)
+    masses = tokens.withColumn("mass", start)
     for _ in range(steps - 1):
-        passed_on = edges.join(materialize(scores), "doc_id").select("token", ((1 - restart) * F.col("score") * F.col("share")).alias("mass"))
-        returned = start.withColumn("mass", restart * F.col("mass"))
-        scores = to_documents(passed_on.unionByName(returned).groupBy("token").agg(F.sum("mass").alias("mass")))
-    return scores.where("score > 0")
+        masses = materialize(to_tokens(to_documents(masses)))
+    return to_documents(masses).where("score > 0")

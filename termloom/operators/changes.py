@@ -12,6 +12,7 @@ overrides, which are folded into the base once they have grown to a good share o
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from termloom.functions.text import STANDARD_RULES, TextRules
 from termloom.operators.index import FILE_COLUMNS, TermIndex, count_terms, term_columns
 from termloom.operators.preparation import with_words
 from termloom.plans.ranking import top_rows
-from termloom.plans.scratch import materialize
+from termloom.plans.scratch import materialize, measured
 from termloom.sources.snapshots import Draft, Snapshot, SnapshotStore
 
 STAMP = ("changed_at", "change_id")
@@ -44,12 +45,12 @@ def last_changes(changes: DataFrame, per: Sequence[str] = ("doc_id",)) -> DataFr
 def index_after_changes(index: TermIndex, changes: DataFrame, rules: TextRules = STANDARD_RULES) -> TermIndex:
     """A preview of an index without kept columns after ``changes``. Only the changed texts are prepared."""
     deciding = materialize(last_changes(changes))
-    added = materialize(count_terms(deciding.where("op = 'put'"), rules=rules))
-    removed = index.documents.join(deciding, "doc_id", "left_semi")
+    added, gained = measured(count_terms(deciding.where("op = 'put'"), rules=rules), n_docs="count(*)")
+    removed, lost = measured(index.documents.join(deciding, "doc_id", "left_semi"), n_docs="count(*)")
     return TermIndex(
         index.documents.join(deciding, "doc_id", "left_anti").unionByName(added),
         _shift_frequencies(index.frequencies, added, removed),
-        index.n_docs + added.count() - removed.count(),
+        index.n_docs + gained["n_docs"] - lost["n_docs"],
     )
 
 
@@ -66,10 +67,9 @@ class CorpusStore:
         require_columns(corpus, ["doc_id", *CONTENT])
         untouched = corpus.selectExpr("doc_id", *CONTENT, "true AS live", "timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id")
         draft = self.snapshots.replace()
-        base = draft.put("base", self._as_stored(untouched))
-        draft.declare("overrides", base.schema)
+        base = _put_base(draft, self._as_stored(untouched))
         self._account(draft, added=base.where("live"), removed=base.limit(0))
-        draft.commit(n_base_rows=base.count())
+        draft.commit()
 
     def merge(self, changes: DataFrame) -> None:
         """Apply one delivery as a whole. Repeating it changes nothing."""
@@ -82,14 +82,15 @@ class CorpusStore:
         require_columns(changes, CONTENT)
         decided = _all_rows(draft).where("change_id IS NOT NULL").select("doc_id", F.struct(*STAMP).alias("decided"))
         newer = last_changes(changes).join(decided, "doc_id", "left").where(F.isnull("decided") | (F.struct(*STAMP) > F.col("decided")))
-        winners = materialize(self._as_stored(newer.selectExpr("doc_id", *CONTENT, "op = 'put' AS live", *STAMP)))
-        replaced = _all_rows(draft).where("live").join(winners, "doc_id", "left_semi")
+        incoming = self._as_stored(newer.selectExpr("doc_id", *CONTENT, "op = 'put' AS live", *STAMP))
+        winners, gained = measured(incoming, n_docs="count_if(live)")
+        replaced, lost = measured(_all_rows(draft).where("live").join(winners, "doc_id", "left_semi"), n_docs="count(*)")
+        draft.facts["n_docs"] += gained["n_docs"] - lost["n_docs"]
         self._account(draft, added=winners.where("live"), removed=replaced)
 
-        overrides = draft.put("overrides", _override(draft.table("overrides"), winners))
-        if overrides.count() > _FOLD_AT_SHARE * draft.facts["n_base_rows"]:
-            draft.facts["n_base_rows"] = draft.put("base", _all_rows(draft)).count()
-            draft.declare("overrides", overrides.schema)
+        _, size = measured(_override(draft.table("overrides"), winners), partial(draft.put, "overrides"), n_rows="count(*)")
+        if size["n_rows"] > _FOLD_AT_SHARE * draft.facts["n_base_rows"]:
+            _put_base(draft, _all_rows(draft))
 
         invalid = changes.where(~is_valid_change()).dropDuplicates(["change_id"])
         if draft.parts("quarantine"):
@@ -131,7 +132,13 @@ class IndexStore(CorpusStore):
     def _account(self, draft: Draft, added: DataFrame, removed: DataFrame) -> None:
         earlier = draft.table("frequencies") if draft.parts("frequencies") else None
         draft.put("frequencies", _shift_frequencies(earlier, added, removed))
-        draft.facts["n_docs"] = draft.facts.get("n_docs", 0) + added.count() - removed.count()
+
+
+def _put_base(draft: Draft, rows: DataFrame) -> DataFrame:
+    base, sizes = measured(rows, partial(draft.put, "base"), n_base_rows="count(*)", n_docs="count_if(live)")
+    draft.declare("overrides", base.schema)
+    draft.facts.update(sizes)
+    return base
 
 
 def _override(rows: DataFrame, newer: DataFrame) -> DataFrame:

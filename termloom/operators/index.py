@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from termloom.functions.text import STANDARD_RULES, TextRules
 from termloom.operators.preparation import prepare_words
 from termloom.operators.weighting import document_frequency, join_tf_idf, with_idf, with_tf_idf, with_weight_variants
 from termloom.plans.joins import lookup_tokens
-from termloom.plans.scratch import materialize
+from termloom.plans.scratch import measured
 from termloom.sources.snapshots import Draft, Snapshot, SnapshotStore
 
 FILE_COLUMNS = ("doc_name", "doc_path")
@@ -45,15 +45,14 @@ class TermIndex:
     @classmethod
     def of(cls, documents: DataFrame) -> TermIndex:
         """Index rows from ``count_terms`` for the rest of the application."""
-        documents = materialize(documents)
-        return cls(documents, _frequencies(documents), documents.count())
+        documents, size = measured(documents, n_docs="count(*)")
+        return cls(documents, _frequencies(documents), size["n_docs"])
 
     @classmethod
     def write(cls, documents: DataFrame, draft: Draft) -> TermIndex:
         """Index rows from ``count_terms`` straight into the draft of a store."""
-        documents = draft.put("documents", documents)
-        draft.put("frequencies", _frequencies(documents))
-        draft.facts["n_docs"] = documents.count()
+        documents, size = measured(documents, partial(draft.put, "documents"), n_docs="count(*)")
+        Vocabulary(_frequencies(documents), size["n_docs"]).write(draft)
         return cls.read(draft)
 
     @classmethod

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import lru_cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.columns import DEFAULT_COLUMNS, Columns, forbid_columns, named, require_columns
@@ -14,15 +16,7 @@ def with_words(corpus: DataFrame, rules: TextRules = STANDARD_RULES, columns: Co
     """Add ``n_raw_words``, the number of tokens in the text, and ``words``, those that are no stop words."""
     require_columns(corpus, [columns.raw_text])
     forbid_columns(corpus, [columns.n_raw_words, columns.words])
-    both = F.transform(
-        F.array(raw_words(named(columns.raw_text), rules)),
-        lambda tokens: F.struct(
-            F.size(tokens).cast("long").alias(columns.n_raw_words),
-            remove_stop_words(tokens, rules, lowercased=True).alias(columns.words),
-        ),
-    )
-    # Coming from a generator, the words cannot be copied into a later filter and cleaned a second time.
-    return spread(corpus).select("*", F.inline(both))
+    return spread(corpus).select("*", _word_columns(rules, columns))
 
 
 def drop_empty_documents(prepared: DataFrame, columns: Columns = DEFAULT_COLUMNS) -> DataFrame:
@@ -33,3 +27,16 @@ def drop_empty_documents(prepared: DataFrame, columns: Columns = DEFAULT_COLUMNS
 def prepare_words(corpus: DataFrame, rules: TextRules = STANDARD_RULES, columns: Columns = DEFAULT_COLUMNS) -> DataFrame:
     """The documents of a corpus with their words: cleaned, lowercased, split and without stop words."""
     return drop_empty_documents(with_words(corpus, rules, columns), columns)
+
+
+@lru_cache(maxsize=8)
+def _word_columns(rules: TextRules, columns: Columns) -> Column:
+    """Both columns from one generator, which Spark cannot copy into a later filter and so evaluate twice."""
+    both = F.transform(
+        F.array(raw_words(named(columns.raw_text), rules)),
+        lambda tokens: F.struct(
+            F.size(tokens).cast("long").alias(columns.n_raw_words),
+            remove_stop_words(tokens, rules, lowercased=True).alias(columns.words),
+        ),
+    )
+    return F.inline(both)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
 from termloom.plans.scratch import materialize
-from termloom.plans.sizing import BROADCAST_BYTES, ROWS_PER_TASK, fits_broadcast, is_small, setting, source_sizes
+from termloom.plans.sizing import BROADCAST_BYTES, ROWS_PER_TASK, cheap_to_reread, fits_broadcast, is_small, setting
 
 # Bounds the broadcast list of hot keys. Any other key has less than this fraction of a join's work.
 MAX_HOT_KEYS = 20_000
@@ -35,7 +35,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     keys = _as_list(on)
     if is_small(rows) or fits_broadcast(table):
         return rows.join(table, keys, how)
-    rows = _cheap_to_reread(rows)
+    rows = cheap_to_reread(rows)
     rows_per_task = setting(rows.sparkSession, ROWS_PER_TASK)
     # A thin sample of the keys is enough to see which ones fill a task. All rows are joined.
     fraction = min(1.0, _PROBES_PER_TASK / rows_per_task)
@@ -50,7 +50,7 @@ def join_many(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Dat
     keys = _as_list(on)
     if is_small(left) and is_small(right):
         return left.join(right, keys)
-    left, right = _cheap_to_reread(left), _cheap_to_reread(right)
+    left, right = cheap_to_reread(left), cheap_to_reread(right)
     if fits_broadcast(left) != fits_broadcast(right):
         return left.join(right, keys)
     loads = _key_counts(left, keys, "n_left").join(_key_counts(right, keys, "n_right"), "key_hash")
@@ -67,12 +67,12 @@ def lookup_tokens(rows: DataFrame, per_token: DataFrame, how: str = "inner", *,
     :param how: ``inner`` or ``left``.
     :param vector_size: the length of the table's array column, if it has one.
     """
-    if is_small(rows):
-        return rows.join(per_token, "token", how)
-    per_token = materialize(per_token)
+    per_token = per_token if fits_broadcast(per_token) else materialize(per_token)
     if fits_broadcast(per_token):
+        return rows.join(F.broadcast(per_token), "token", how)
+    if is_small(rows):
         return rows.join(per_token, "token", how)
-    rows = _cheap_to_reread(rows)
+    rows = cheap_to_reread(rows)
     row_bytes = _MAX_BROADCAST_KEY_BYTES + 8 * (len(per_token.columns) + vector_size)
     n_common = setting(rows.sparkSession, BROADCAST_BYTES) // row_bytes
     short = per_token.where(F.octet_length(F.col("token").cast("string")) <= _MAX_BROADCAST_KEY_BYTES)
@@ -134,10 +134,5 @@ def _key_counts(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
     return rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").alias(name))
 
 
-def _cheap_to_reread(rows: DataFrame) -> DataFrame:
-    """Rows are read once to find hot keys and again to join them; earlier joins should not run twice."""
-    return materialize(rows) if len(source_sizes(rows)) > 1 else rows
-
-
 def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from termloom.sources.filesystem import TemporaryFolder
 
@@ -61,6 +63,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, "table"))
 
 
+def measured(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, **totals: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Store ``rows``, and compute SQL aggregates over them in the same pass. Sums of nothing are 0."""
+    observation = Observation()
+    stored = store(rows.observe(observation, *(F.expr(total).alias(name) for name, total in totals.items())))
+    values = observation.get
+    return stored, {name: values[name] or 0 for name in totals}
+
+
 @cache
 def _application_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
     return TemporaryFolder(spark, parent)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termloom.plans.scratch import materialize
+
 SMALL_INPUT_BYTES = "spark.termloom.smallInputBytes"
 ROWS_PER_TASK = "spark.termloom.rowsPerTask"
 BROADCAST_BYTES = "spark.termloom.broadcastBytes"
+MAX_FAN_OUT = "spark.termloom.maxFanOut"
 
-_DEFAULTS = {SMALL_INPUT_BYTES: 64 << 20, ROWS_PER_TASK: 2_000_000, BROADCAST_BYTES: 64 << 20}
+_DEFAULTS = {SMALL_INPUT_BYTES: 64 << 20, ROWS_PER_TASK: 2_000_000, BROADCAST_BYTES: 64 << 20, MAX_FAN_OUT: 8}
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -33,6 +36,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def cheap_to_reread(rows: DataFrame) -> DataFrame:
+    """Store rows that come from several tables, so that reading them twice does not run their joins twice."""
+    return materialize(rows) if len(source_sizes(rows)) > 1 else rows
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of an input that has too few splits. Large inputs are not shuffled."""
     if rows.isStreaming:

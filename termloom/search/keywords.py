@@ -63,18 +63,18 @@ def search_weights(
     requests = Requests.of_queries(columns.take(queries, "query_id", "query_text"))
     asked_for = lookup(rows, requests.terms().select("token").distinct(), "token", "left_semi")
     summed = asked_for.groupBy("token", F.struct(*_DOCUMENT).alias("doc_id")).agg(F.sum("tf_idf").alias("weight"))
-    ranks = Postings.of(materialize(summed)).contenders(requests.terms().withColumn("depth", F.lit(k)))
+    ranks = Postings(materialize(summed)).contenders(requests.terms().withColumn("depth", F.lit(k)))
     if round_ranks:
         ranks = ranks.withColumn("doc_rank", F.round("doc_rank", SCORE_DECIMALS))
     return columns.give(requests.deliver(best_hits(ranks, k)).select("query_id", "position", "doc_id.*", "doc_rank"))
 
 
 class Searcher:
-    """Answers any number of query tables from one index, which is summarised once."""
+    """Answers any number of query tables from one index."""
 
     def __init__(self, index: TermIndex):
         self.index = index
-        self.postings = Postings.of(index.counts().withColumnRenamed("tf", "weight"), factor=idf(index.n_docs, F.col("df")))
+        self.postings = Postings(index.counts().withColumnRenamed("tf", "weight"), factor=idf(index.n_docs, F.col("df")))
 
     def search(
         self,

@@ -9,15 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.columns import require_columns
-from termloom.functions.scores import best_first
 from termloom.functions.text import typed_keywords
 from termloom.operators.index import TermIndex
 from termloom.plans.joins import join_many, lookup
-from termloom.plans.ranking import number_rows
 from termloom.plans.scratch import materialize
 from termloom.search.keywords import DEFAULT_HITS, Searcher
 from termloom.search.requests import Requests
-from termloom.search.retrieval import Postings, best_hits
+from termloom.search.retrieval import Postings, best_hits, hits_to_depth
 
 
 def search_all_keywords(index: TermIndex, queries: DataFrame, k: int = DEFAULT_HITS) -> DataFrame:
@@ -45,9 +43,12 @@ def search_required_excluded(index: TermIndex, queries: DataFrame, k: int = DEFA
     by_pruning = F.expr("n_required = 0 OR (n_required = 1 AND rarest_df = commonest_df)")
     depth = F.when(F.expr("required OR n_required = 0"), k + F.col("n_excluded"))
     wanted = terms.where(by_pruning & ~F.col("excluded")).select("request", "token", depth.alias("depth"))
-    pruned = Searcher(index).postings.contenders(wanted).select("request", "doc_id")
-    candidates = pruned.unionByName(_holders(index, terms.where(F.col("rarest") & ~by_pruning)))
-    return requests.deliver(best_hits(_admitted_ranks(index, terms, candidates), k))
+    ranks = materialize(Searcher(index).postings.contenders(wanted))
+
+    with_conditions = terms.where("required OR excluded").select("request").distinct()
+    to_check = lookup(ranks, with_conditions, "request", "left_semi").drop("doc_rank")
+    checked = _admitted_ranks(index, terms, to_check.unionByName(_holders(index, terms.where(F.col("rarest") & ~by_pruning))))
+    return requests.deliver(best_hits(lookup(ranks, with_conditions, "request", "left_anti").unionByName(checked), k))
 
 
 def search_prefix(index: TermIndex, queries: DataFrame, k: int = DEFAULT_HITS) -> DataFrame:
@@ -69,7 +70,7 @@ def search_prefix(index: TermIndex, queries: DataFrame, k: int = DEFAULT_HITS) -
         .groupBy(F.col("pattern").alias("token"), "doc_id")
         .agg(F.expr("sum(tf * idf) AS weight"))
     )
-    return requests.deliver(Postings.of(materialize(merged)).best(requests.terms(), k))
+    return requests.deliver(Postings(materialize(merged)).best(requests.terms(), k))
 
 
 def search_pages(index: TermIndex, queries: DataFrame, facet: str) -> DataFrame:
@@ -94,14 +95,11 @@ def search_pages(index: TermIndex, queries: DataFrame, facet: str) -> DataFrame:
     # Each posting is listed under its document's value, and under null for queries without a filter.
     listed = index.counts(facet).withColumn("within", F.explode(F.array_distinct(F.array(F.lit(None), facet))))
     filtered_token = F.struct("within", "token").alias("token")
-    postings = Postings.of(listed.select(filtered_token, "doc_id", F.col("tf").alias("weight")))
+    postings = Postings(listed.select(filtered_token, "doc_id", F.col("tf").alias("weight")))
     terms = lookup(requests.terms("within", "depth"), index.vocabulary.table(), "token")
     ranks = postings.contenders(terms.select("request", filtered_token, "depth", F.col("idf").alias("boost")))
 
-    numbered = number_rows(ranks, ["request"], best_first("doc_rank", "doc_id"))
-    on_page = lookup(numbered, requests.questions.select("request", "skipped", "depth"), "request").where(
-        "position > skipped AND position <= depth"
-    )
+    on_page = hits_to_depth(ranks, requests.questions.select("request", "skipped", "depth")).where("position > skipped")
     hits = on_page.select("request", "position", "doc_id", "doc_rank")
     return join_many(requests.askers, hits, "request").drop("request")
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.scores import best_first
 from termloom.operators.index import TermIndex
 from termloom.operators.key_terms import key_term_sets
 from termloom.plans.joins import join_many, lookup
-from termloom.plans.ranking import number_rows, top_rows
+from termloom.plans.ranking import top_rows
 from termloom.plans.scratch import materialize
 from termloom.search.keywords import DEFAULT_HITS, Searcher
 from termloom.search.requests import Requests
+from termloom.search.retrieval import hits_to_depth
 
 
 def more_like_this(index: TermIndex, k: int = DEFAULT_HITS, n_keywords: int = 5) -> DataFrame:
@@ -40,7 +40,6 @@ def recommend(index: TermIndex, ratings: DataFrame, k: int = DEFAULT_HITS, n_key
     depths = rated.groupBy("user_id").agg((F.count("*") + k).alias("depth"))
     requests = Requests.of(key_term_sets(tastes, "user_id", n_keywords).join(depths, "user_id"), "user_id")
     ranks = Searcher(index).postings.contenders(requests.terms("depth"))
-    numbered = number_rows(ranks, ["request"], best_first("doc_rank", "doc_id")).withColumnRenamed("position", "place")
-    shortlists = lookup(numbered, requests.questions.select("request", "depth"), "request").where("place <= depth")
+    shortlists = hits_to_depth(ranks, requests.questions.select("request", "depth")).withColumnRenamed("position", "place")
     unrated = join_many(requests.askers, shortlists, "request").join(rated, ["user_id", "doc_id"], "left_anti")
     return top_rows(unrated, ["user_id"], ["place"], k).select("user_id", "position", "doc_id", "doc_rank")

@@ -1,90 +1,31 @@
-"""Exact top-k retrieval for many requests at once, without scoring every match.
-
-Joining all keywords to all their postings grows with queries times documents, because common
-words are common on both sides. This module reads only the postings that can matter, in the manner
-of threshold algorithms (Fagin, Lotem and Naor 2003; Turtle and Flood 1995):
-
-1. The postings of a token are summarised in *tiers* of nearly equal weight.
-2. The k-th heaviest posting of any one term proves a *floor* for the request's k-th best rank.
-3. A document that reaches the floor needs a term that adds at least a certain *cutoff*, so only
-   tiers above the cutoff are read. Lists that are shorter than those tiers are read whole.
-4. Where many documents tie in the one list that is not read whole, only the lowest ids can win,
-   so only that *lead* of the tier is read.
-5. Documents that can still reach the floor get their missing terms looked up by key.
-
-Nothing is capped: every document left out is proven not to be among the best.
-"""
+"""Exact top-k retrieval for many requests at once, under any rank that is a sum over terms."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.scores import SCORE_DECIMALS, best_first
+from termloom.functions.scores import best_first
 from termloom.plans.joins import join_many, lookup
 from termloom.plans.ranking import top_rows
-from termloom.plans.scratch import materialize
+from termloom.plans.scratch import materialize, measured
+from termloom.plans.sizing import MAX_FAN_OUT, ROWS_PER_TASK, cheap_to_reread, setting
+from termloom.search.pruning import pruned_ranks
 
-LEAD_SIZE = 32
 
-_TIERS_PER_DOUBLING = 16
-_TIE_MARGIN = 2 * 10.0**-SCORE_DECIMALS
-
-# What a weight can add to a rank: null adds nothing, and NaN outranks every number.
-_LEVEL = "nanvl(coalesce(weight, 0), double('inf'))"
-
-
-@dataclass(frozen=True)
 class Postings:
     """Weights by token and document, ready to answer any number of requests.
 
-    :param rows: ``token, doc_id, weight, tier, sure``.
-    :param lists: one row per token: its ``df``, its ``factor``, and its ``tiers``, heaviest first.
+    :param weights: ``token, doc_id, weight``, unique per token and document. The rows are read more
+        than once, so they should be stored or cheap. Both keys may be of any sortable type, and
+        weights may be negative, null or not finite.
+    :param factor: multiplies all weights of a token. It must not be negative, and may use the token's ``df``.
+    :param sure: false for postings that the caller may strike from the results, so that they displace no others.
     """
 
-    rows: DataFrame
-    lists: DataFrame
-
-    @classmethod
-    def of(cls, weights: DataFrame, *, factor: Column | float = 1.0, sure: Column | bool = True) -> Postings:
-        """Summarise ``token, doc_id, weight`` rows that are unique per token and document.
-
-        The rows are read several times, so they should be stored or cheap. Both keys may be of any
-        sortable type, and weights may be negative, null or not finite.
-
-        :param factor: multiplies all weights of a token; not negative, and may use the token's ``df``.
-        :param sure: false for postings that the caller may strike from the results. They prove no floor.
-        """
-        rows = weights.select(
-            "token", "doc_id", F.col("weight").cast("double").alias("weight"), F.lit(sure).alias("sure")
-        ).selectExpr(
-            "token",
-            "doc_id",
-            "weight",
-            f"coalesce(floor(log2({_LEVEL}) * {_TIERS_PER_DOUBLING}), -1000000) AS tier",
-            "sure AND weight IS NOT NULL AND abs(weight) < double('inf') AS sure",
-        )
-        tiers = rows.groupBy("token", "tier").agg(
-            F.expr(f"max({_LEVEL}) AS high"),
-            F.expr(f"min({_LEVEL}) AS low"),
-            F.expr("count(*) AS n"),
-            F.expr("count_if(sure) AS n_sure"),
-        )
-        lists = (
-            tiers.selectExpr(
-                "*",
-                "sum(n_sure) OVER (PARTITION BY token ORDER BY tier DESC) AS sure_so_far",
-                f"high = low AND n_sure > {LEAD_SIZE} AS has_lead",
-            )
-            .groupBy("token")
-            .agg(
-                F.expr("sum(n) AS df"),
-                F.expr("sort_array(collect_list(struct(tier, high, low, n, sure_so_far, has_lead)), false) AS tiers"),
-            )
-        )
-        return cls(rows, materialize(lists.withColumn("factor", F.lit(factor))))
+    def __init__(self, weights: DataFrame, *, factor: Column | float = 1.0, sure: Column | bool = True):
+        self.rows = weights.select("token", "doc_id", F.expr("double(weight) AS weight"), F.lit(sure).alias("sure"))
+        self.factor = F.lit(factor)
 
     def best(self, terms: DataFrame, k: int, *, quality: float = 1.0) -> DataFrame:
         """The ``k`` best documents of each request: ``request, position, doc_id, doc_rank``."""
@@ -93,48 +34,28 @@ class Postings:
     def contenders(self, terms: DataFrame, *, quality: float = 1.0) -> DataFrame:
         """``request, doc_id, doc_rank`` with true ranks, for a superset of each request's best documents.
 
+        The matches are counted before any is made. If they are only a small multiple of the postings,
+        scoring them all is cheaper than pruning, which takes several passes over those postings.
+
         :param terms: one row per ``request`` and ``token``, with the number of best documents wanted
             as ``depth``, and optionally a non-negative ``boost``. A term with null depth adds to
-            ranks but proves no floor.
+            ranks, but its documents are not counted on to be results.
         :param quality: below 1, a document may be missed if the one in its place has this share of its rank.
         """
         if not 0 < quality <= 1:
             raise ValueError(f"quality must be above 0 and at most 1, but is {quality}")
-        boost = F.col("boost") if "boost" in terms.columns else F.lit(1.0)
-        known = lookup(terms.select("request", "token", "depth", boost.alias("boost")), self.lists, "token")
-        reads = materialize(_choose_tiers(_with_cutoffs(known, quality)))
-        return self._complete(self._candidates(reads), reads)
-
-    def _candidates(self, reads: DataFrame) -> DataFrame:
-        """Documents in the chosen tiers that can reach the floor, with the ``settled`` part of their rank."""
-        opened = reads.select("request", "token", "boost", "unread", "floor", "needed", F.inline("opened"))
-        tied = opened.where("lead_only")
-        tier = ["token", "tier"]
-        tied_rows = lookup(self.rows.where("sure"), tied.select(*tier).distinct(), tier, "left_semi")
-        leads = top_rows(tied_rows, tier, ["doc_id"], LEAD_SIZE).drop("position")
-        matches = join_many(opened.where("NOT lead_only"), self.rows, tier).unionByName(lookup(tied, leads, tier))
-        return (
-            matches.groupBy("request", "doc_id")
-            .agg(
-                F.expr("sum(boost * weight) FILTER (WHERE unread IS NULL) AS settled"),
-                F.expr("sum(coalesce(boost * weight, 0) - coalesce(unread, 0)) >= max(needed) AS may_win"),
-                F.expr("sum(boost * weight) >= max(floor) AS holds_floor"),
-            )
-            .where("may_win OR holds_floor")
-            .select("request", "doc_id", "settled")
-        )
-
-    def _complete(self, candidates: DataFrame, reads: DataFrame) -> DataFrame:
-        """Add to each candidate what it has in the lists that were not read whole."""
-        partly_read = reads.where("unread IS NOT NULL").select("request", "token", "boost")
-        probes = materialize(lookup(candidates, partly_read, "request", "left"))
-        found = lookup(probes.where("token IS NOT NULL"), self.rows, ["token", "doc_id"])
-        parts = probes.select("request", "doc_id", "settled").unionByName(
-            found.selectExpr("request", "doc_id", "boost * weight AS looked_up"), allowMissingColumns=True
-        )
-        return parts.groupBy("request", "doc_id").agg(
-            F.expr("coalesce(max(settled) + sum(looked_up), max(settled), sum(looked_up)) AS doc_rank")
-        )
+        boost = "boost" if "boost" in terms.columns else "1D AS boost"
+        terms = cheap_to_reread(terms.selectExpr("request", "token", "depth", boost))
+        supply = self.rows.groupBy("token").agg(F.count("*").alias("df"))
+        demand = terms.groupBy("token").agg(F.count("*").alias("n_requests"))
+        lists, total = measured(supply.join(demand, "token"), postings="sum(df)", matches="sum(double(df) * n_requests)")
+        terms = lookup(terms, lists, "token").select("request", "token", "depth", (F.col("boost") * self.factor).alias("boost"))
+
+        spark = terms.sparkSession
+        affordable = max(setting(spark, ROWS_PER_TASK), setting(spark, MAX_FAN_OUT) * total["postings"])
+        if quality == 1 and total["matches"] <= affordable:
+            return join_many(materialize(terms), self.rows, "token").groupBy("request", "doc_id").agg(F.expr("sum(boost * weight) AS doc_rank"))
+        return pruned_ranks(terms, lookup(self.rows, lists, "token", "left_semi"), quality)
 
 
 def best_hits(ranks: DataFrame, k: int) -> DataFrame:
@@ -143,62 +64,7 @@ def best_hits(ranks: DataFrame, k: int) -> DataFrame:
     return top_rows(ranks, ["request"], best_first("doc_rank", "doc_id"), k).select("request", "position", *others)
 
 
-def _with_cutoffs(terms: DataFrame, quality: float) -> DataFrame:
-    """Add each request's ``floor`` and ``cutoff`` to its terms.
-
-    If no term adds more than x, a rank is at most the sum of min(x, ``most``) over the terms. The
-    cutoff is the x at which that sum reaches the target. With the terms in order of ``most``, it
-    is the largest share of the target that remains for each of the stronger ones.
-    """
-    weaker = "PARTITION BY request ORDER BY most, token ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return (
-        terms.withColumn("boost", F.expr("boost * factor"))
-        .selectExpr(
-            "*",
-            "boost * greatest(tiers[0].high, 0) AS most",
-            "boost * least(element_at(tiers, -1).low, 0) AS penalty",
-            "boost * get(filter(tiers, t -> t.sure_so_far >= depth), 0).low AS proven",
-        )
-        .selectExpr(
-            "*",
-            "count(*) OVER (PARTITION BY request) AS n_terms",
-            "sum(penalty) OVER (PARTITION BY request) AS penalties",
-            "coalesce(max(proven) OVER (PARTITION BY request), double('-inf')) AS best_proven",
-            f"count(*) OVER ({weaker}) AS n_weaker",
-            f"coalesce(sum(most) OVER ({weaker}), 0) AS most_of_weaker",
-        )
-        .selectExpr("*", f"best_proven * (1 - 1e-12) + penalties * (1 + 1e-12) - {_TIE_MARGIN}D AS floor")
-        .selectExpr("*", f"if(penalties = 0, greatest(floor, floor / {quality}D), floor) AS target")
-        .selectExpr(
-            "*",
-            "least(floor, max((target - most_of_weaker) / (n_terms - n_weaker)) OVER (PARTITION BY request)) AS cutoff",
-        )
-    )
-
-
-def _choose_tiers(terms: DataFrame) -> DataFrame:
-    """Decide for each term which tiers are ``opened``, and how much an ``unread`` posting can add."""
-    request = Window.partitionBy("request")
-    above_cutoff = F.expr("aggregate(tiers, 0L, (n, t) -> n + if(boost * greatest(t.high, 0) >= cutoff, t.n, 0))")
-    is_longest = F.row_number().over(request.orderBy(F.desc("df"), "token")) == 1
-    return (
-        terms.withColumn("whole", ~is_longest & (F.col("df") <= F.sum(above_cutoff).over(request)))
-        .selectExpr("*", "NOT whole AND penalties = 0 AND count_if(NOT whole) OVER (PARTITION BY request) = 1 AS alone")
-        .selectExpr(
-            "*",
-            "CASE WHEN whole THEN double('-inf') WHEN alone THEN floor ELSE cutoff END AS bar",
-            f"alone AND coalesce(depth <= {LEAD_SIZE}, false) AS use_leads",
-        )
-        .selectExpr(
-            "request",
-            "token",
-            "boost",
-            "floor",
-            "target",
-            """transform(filter(tiers, t -> boost * greatest(t.high, 0) >= bar),
-                         t -> struct(t.tier AS tier, use_leads AND t.has_lead AS lead_only)) AS opened""",
-            """array_max(transform(filter(tiers, t -> boost * greatest(t.high, 0) < bar OR use_leads AND t.has_lead),
-                                   t -> boost * greatest(t.high, 0))) AS unread""",
-        )
-        .selectExpr("*", "target - coalesce(sum(unread) OVER (PARTITION BY request), 0) AS needed")
-    )
+def hits_to_depth(ranks: DataFrame, depths: DataFrame) -> DataFrame:
+    """Like ``best_hits``, with each ``request``'s own ``depth`` from a table whose columns the hits get."""
+    deepest = depths.agg(F.max("depth")).first()[0] or 0
+    return lookup(best_hits(ranks, deepest), depths, "request").where("position <= depth")

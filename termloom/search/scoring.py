@@ -28,10 +28,10 @@ def search_cosine(index: TermIndex, queries: DataFrame, k: int = DEFAULT_HITS) -
     """Rank by the cosine between the document's weights and the ``idf`` of the query's keywords."""
     requests = Requests.of_queries(queries)
     unit = with_weight_variants(index.weights()).select("token", "doc_id", F.col("unit_weight").alias("weight"))
-    postings = Postings.of(materialize(unit))
+    postings = Postings(materialize(unit))
     weight = idf(index.n_docs, F.col("df"))
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("request")))
-    terms = lookup(requests.terms(), postings.lists.select("token", "df"), "token")
+    terms = lookup(requests.terms(), index.frequencies, "token")
     return requests.deliver(postings.best(terms.withColumn("boost", ratio(weight, length)), k))
 
 
@@ -39,7 +39,7 @@ def search_bm25(index: TermIndex, queries: DataFrame, k: int = DEFAULT_HITS, k1:
     """Rank by BM25: ``k1`` sets how soon repeats stop counting, ``b`` how much length is held against a text."""
     requests = Requests.of_queries(queries)
     weight = bm25_saturation(F.col("tf"), F.col("n_words") / index.mean_length(), k1, b)
-    postings = Postings.of(index.counts("n_words").withColumn("weight", weight), factor=bm25_idf(index.n_docs, F.col("df")))
+    postings = Postings(index.counts("n_words").withColumn("weight", weight), factor=bm25_idf(index.n_docs, F.col("df")))
     return requests.deliver(postings.best(requests.terms(), k))
 
 
@@ -54,4 +54,4 @@ def search_title_boost(
     prepared = prepare_words(corpus.select("doc_id", "raw_text"), rules)
     documents = materialize(prepared.select("doc_id", boosted.alias("weights")))
     weights = documents.select("doc_id", F.explode("weights").alias("token", "weight"))
-    return requests.deliver(Postings.of(weights, factor=idf(documents.count(), F.col("df"))).best(requests.terms(), k))
+    return requests.deliver(Postings(weights, factor=idf(documents.count(), F.col("df"))).best(requests.terms(), k))

@@ -128,7 +128,7 @@ def _search_by_day(published: Snapshot, queries: DataFrame, k: int) -> DataFrame
         "struct(doc_id, from_day, until_day) AS doc_id", "inline(terms) AS (token, weight)"
     )
     asked_for = materialize(lookup(counts, requests.terms().select("token").distinct(), "token", "left_semi"))
-    postings = Postings.of(asked_for, sure=F.expr(f"doc_id.from_day <= {first_day} AND doc_id.until_day > {last_day}"))
+    postings = Postings(asked_for, sure=F.expr(f"doc_id.from_day <= {first_day} AND doc_id.until_day > {last_day}"))
 
     terms = lookup(requests.terms("day"), _daily_idf(published, requests.questions), ["token", "day"])
     days = requests.questions.select("request", "day")

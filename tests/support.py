@@ -12,13 +12,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.plans.sizing import BROADCAST_BYTES, ROWS_PER_TASK, SMALL_INPUT_BYTES
+from termloom.plans.sizing import BROADCAST_BYTES, MAX_FAN_OUT, ROWS_PER_TASK, SMALL_INPUT_BYTES
 
 # Under these settings even a tiny table takes the plans that are meant for very large ones.
 AS_IF_LARGE = {
     SMALL_INPUT_BYTES: "0",
     ROWS_PER_TASK: "20",
     BROADCAST_BYTES: "2000",
+    MAX_FAN_OUT: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
