@@ -59,7 +59,8 @@ def frequent_terms(documents: DataFrame, min_share: float = 0.001) -> DataFrame:
     n_counters = math.ceil(3.5 / (min_share / 4))
     words = documents.select(F.explode("words").alias("token"), (F.spark_partition_id() / _MERGE_FAN_IN).cast("int").alias("lane"))
     lanes = words.groupBy("lane").agg(F.expr(f"approx_top_k_accumulate(token, {n_counters}) AS sketch"), F.count("*").alias("n_words"))
-    whole = lanes.agg(F.expr(f"approx_top_k_combine(sketch, {n_counters}) AS sketch"), F.sum("n_words").alias("n_words"))
+    # Grouped by a constant, a corpus without words gives no row; Spark cannot combine zero sketches.
+    whole = lanes.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {n_counters}) AS sketch"), F.sum("n_words").alias("n_words"))
     items = whole.selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})) AS (token, approx_count)", "n_words")
     return items.where(F.col("approx_count") >= 0.75 * min_share * F.col("n_words"))
 

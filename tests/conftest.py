@@ -24,6 +24,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",

@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from termloom.plans.scratch import materialize
 from termloom.plans.sizing import BROADCAST_BYTES, MAX_FAN_OUT, ROWS_PER_TASK, SMALL_INPUT_BYTES
 
 # Under these settings even a tiny table takes the plans that are meant for very large ones.
@@ -29,18 +30,34 @@ def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A small stored table, which Spark reads like any other and without starting Python workers."""
+    return materialize(spark.createDataFrame(list(rows), schema))
+
+
+def corpus_of(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
+    """A corpus of the given texts, with ids from 1."""
+    rows = [(i, f"{i}.txt", f"/texts/{i}.txt", text) for i, text in enumerate(texts, start=1)]
+    return table(spark, rows, "doc_id bigint, doc_name string, doc_path string, raw_text string")
+
+
+def queries_of(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
+    """Queries with the given texts, with ids from 1."""
+    return table(spark, enumerate(texts, start=1), "query_id bigint, query_text string")
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL with the tables of ``folder`` as views."""
     with duckdb.connect() as connection:
-        for table in Path(folder).glob("*.parquet"):
-            files = table / "*.parquet" if table.is_dir() else table
-            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
-def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, with timestamps in UTC without a zone."""
-    return list(zip(*(column.to_pylist() for column in _as_arrow(table).columns)))
+    return list(zip(*(column.to_pylist() for column in _as_arrow(result).columns)))
 
 
 def assert_rows(actual: DataFrame | pa.Table | Iterable[tuple], expected: Iterable[tuple]) -> None:
@@ -80,14 +97,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    columns = [c.cast(pa.timestamp("us")) if pa.types.is_timestamp(c.type) else c for c in table.columns]
-    return pa.table(columns, table.column_names)
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    result = result.toArrow() if isinstance(result, DataFrame) else result
+    columns = [c.cast(pa.timestamp("us")) if pa.types.is_timestamp(c.type) else c for c in result.columns]
+    return pa.table(columns, result.column_names)
 
 
-def _signature(table: pa.Table) -> list[str]:
-    return [f"{field.name} {field.type}" for field in table.schema]
+def _signature(result: pa.Table) -> list[str]:
+    return [f"{field.name} {field.type}" for field in result.schema]
 
 
 def _sort_key(row: tuple) -> tuple:
