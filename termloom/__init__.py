@@ -2,7 +2,15 @@
 
 from termloom.columns import Columns
 from termloom.functions.text import TextRules
-from termloom.operators.index import TermIndex, Vocabulary, build_index, index_corpus, load_index, order_index, store_index
+from termloom.operators.index import (
+    TermIndex,
+    Vocabulary,
+    build_index,
+    index_corpus,
+    load_index,
+    order_index,
+    store_index,
+)
 from termloom.operators.preparation import prepare_words
 from termloom.operators.weighting import assign_doc_ids, tf_idf
 from termloom.plans.scratch import scratch_scope

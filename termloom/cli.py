@@ -9,7 +9,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.jobs import directory, estimates, indexing, learning, preparation, reports, search, similarity, streams, weighting
+from termloom.jobs import (
+    directory,
+    estimates,
+    indexing,
+    learning,
+    preparation,
+    reports,
+    search,
+    similarity,
+    streams,
+    weighting,
+)
 from termloom.operators.index import FILE_COLUMNS, load_index
 from termloom.plans.ranking import number_rows
 from termloom.search.keywords import DEFAULT_HITS, search_documents
@@ -38,7 +49,9 @@ def read_queries(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table of ``query_id, query_text``, or a ``.txt`` file of queries numbered by their lines."""
     if not path.endswith(".txt"):
         return spark.read.parquet(path)
-    lines = spark.read.text(path).select("value", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    lines = spark.read.text(path).select(
+        "value", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row")
+    )
     return number_rows(lines, [], ["file_block_start", "row"]).selectExpr("position AS query_id", "value AS query_text")
 
 
@@ -53,7 +66,9 @@ def _parser() -> argparse.ArgumentParser:
 
     whole = command("search-directory", _search_directory)
     whole.add_argument("directory", help="a directory of text files")
-    whole.add_argument("queries", help="a Parquet table of query_id and query_text, or a .txt file of one query per line")
+    whole.add_argument(
+        "queries", help="a Parquet table of query_id and query_text, or a .txt file of one query per line"
+    )
     whole.add_argument("output", help="a new folder for the hits")
 
     index = command("index", _index)
@@ -76,7 +91,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def _search_directory(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Index a directory and write the numbered hits of every query."""
-    directory.search_directory(spark, arguments.directory, read_queries(spark, arguments.queries), arguments.output, arguments.hits)
+    directory.search_directory(
+        spark, arguments.directory, read_queries(spark, arguments.queries), arguments.output, arguments.hits
+    )
 
 
 def _index(spark: SparkSession, arguments: argparse.Namespace) -> None:

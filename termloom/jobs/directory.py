@@ -17,10 +17,14 @@ def load_directory(spark: SparkSession, directory: str, output: str | None = Non
 
 def index_directory(spark: SparkSession, directory: str, output: str | None = None) -> DataFrame:
     """Publish the index of a directory, and return its ordered weight table."""
-    return publish_weight_table(read_text_directory(spark, directory), output_folder(spark, output)).select(*WEIGHT_TABLE_COLUMNS)
+    return publish_weight_table(
+        read_text_directory(spark, directory), output_folder(spark, output)
+    ).select(*WEIGHT_TABLE_COLUMNS)
 
 
-def search_directory(spark: SparkSession, directory: str, queries: DataFrame, output: str | None = None, k: int = DEFAULT_HITS) -> DataFrame:
+def search_directory(
+    spark: SparkSession, directory: str, queries: DataFrame, output: str | None = None, k: int = DEFAULT_HITS
+) -> DataFrame:
     """Index a directory once, and write a numbered list of files for every query. Ties go by file name."""
     index = index_corpus(read_text_directory(spark, directory), FILE_COLUMNS)
     return save_result(Searcher(index).search(queries, k, show=FILE_COLUMNS).drop("doc_id"), output)

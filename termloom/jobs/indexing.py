@@ -41,7 +41,9 @@ def build_index(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 def build_index_custom_rules(spark: SparkSession, data_dir: str, rules: TextRules = TYPOGRAPHIC_RULES) -> DataFrame:
     """Song weights under other contraction patterns, and with each language's own stop list."""
-    return weigh_with_stop_lists(songs(spark, data_dir), read_table(spark, data_dir, "stop_lists"), rules).select("doc_id", *_WEIGHTS)
+    return weigh_with_stop_lists(
+        songs(spark, data_dir), read_table(spark, data_dir, "stop_lists"), rules
+    ).select("doc_id", *_WEIGHTS)
 
 
 def index_per_artist(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -71,7 +73,9 @@ def apply_file_changes(spark: SparkSession, data_dir: str, output: str | None =
     return store.documents()
 
 
-def refresh_index(spark: SparkSession, data_dir: str, output: str | None = None, cut_at: datetime = SECOND_DELIVERY_FROM) -> DataFrame:
+def refresh_index(
+    spark: SparkSession, data_dir: str, output: str | None = None, cut_at: datetime = SECOND_DELIVERY_FROM
+) -> DataFrame:
     """Bring the stored song index up to date with the changes received before ``cut_at``, then with the rest."""
     store = IndexStore(spark, output_folder(spark, output))
     store.create(songs(spark, data_dir))
@@ -85,7 +89,12 @@ def weigh_new_documents(spark: SparkSession, data_dir: str, output: str | None =
     """Weigh every incoming text by the saved vocabulary of the songs, which stays as it is."""
     path = output_folder(spark, output)
     store_index(songs(spark, data_dir), path)
-    puts = read_table(spark, data_dir, "song_changes").where("op = 'put'").select("change_id", "doc_id", "raw_text").distinct()
+    puts = (
+        read_table(spark, data_dir, "song_changes")
+        .where("op = 'put'")
+        .select("change_id", "doc_id", "raw_text")
+        .distinct()
+    )
     counts = materialize(count_terms(puts, ["change_id"])).select("change_id", "doc_id", F.inline("terms"))
     return load_index(spark, path).vocabulary.weigh(counts).select("change_id", "doc_id", *_WEIGHTS)
 

@@ -10,7 +10,8 @@ SELECT doc_id, doc_name, doc_path, token, tf_idf,
 FROM weights JOIN song_files USING (doc_id)"""
 
 WEIGHTS_UNDER_CUSTOM_RULES = f"""
-WITH docs AS (SELECT doc_id, lang, {raw_words("raw_text", TYPOGRAPHIC_RULES.contractions)} AS raw FROM song_files WHERE len(raw) > 0),
+WITH docs AS (SELECT doc_id, lang, {raw_words("raw_text", TYPOGRAPHIC_RULES.contractions)} AS raw
+FROM song_files WHERE len(raw) > 0),
 kept AS (
     SELECT doc_id, list(token) AS words FROM (SELECT doc_id, lang, unnest(raw) AS token FROM docs) uses
     WHERE NOT EXISTS (FROM stop_lists s WHERE lower(s.word) = uses.token AND (s.lang IS NULL OR s.lang = uses.lang))
@@ -23,7 +24,8 @@ WEIGHTS_PER_ARTIST = f"""
 WITH {SONG_INDEX}
 SELECT *, tf * ln((n_docs + 1) / (df + 1)) AS tf_idf FROM (
     SELECT artist_id, doc_id, token, tf, count(*) OVER (PARTITION BY artist_id, token) AS df, n_docs
-    FROM counts JOIN (SELECT doc_id, artist_id, count(*) OVER (PARTITION BY artist_id) AS n_docs FROM docs) USING (doc_id))"""
+    FROM counts JOIN (SELECT doc_id, artist_id, count(*) OVER (PARTITION BY artist_id) AS n_docs
+    FROM docs) USING (doc_id))"""
 
 VECTOR_ENTRIES = f"""
 WITH {SONG_INDEX},

@@ -43,4 +43,6 @@ def standing_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graded_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest valid grade of each pair of an existing query and an existing song."""
-    return usable_grades(read_table(spark, data_dir, "relevance_grades"), query_log(spark, data_dir), songs(spark, data_dir))
+    return usable_grades(
+        read_table(spark, data_dir, "relevance_grades"), query_log(spark, data_dir), songs(spark, data_dir)
+    )

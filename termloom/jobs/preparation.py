@@ -16,7 +16,9 @@ from termloom.sources.tables import read_table
 
 def strip_contractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every song text without its contractions."""
-    return spread(songs(spark, data_dir)).select("doc_id", text.strip_contractions(F.col("raw_text")).alias("no_contractions"))
+    return spread(songs(spark, data_dir)).select(
+        "doc_id", text.strip_contractions(F.col("raw_text")).alias("no_contractions")
+    )
 
 
 def strip_punctuation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,13 +28,17 @@ def strip_punctuation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every song text without contractions, and then also without punctuation, in its own case and layout."""
-    return strip_contractions(spark, data_dir).withColumn("no_punctuation", text.strip_punctuation(F.col("no_contractions")))
+    return strip_contractions(spark, data_dir).withColumn(
+        "no_punctuation", text.strip_punctuation(F.col("no_contractions"))
+    )
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every song text lowercased and split on white space, without cleaning."""
     tokens = spread(songs(spark, data_dir)).select("doc_id", text.tokenize(F.col("raw_text")).alias("tokens"))
-    return tokens.select("doc_id", array_length(F.col("tokens")).alias("n_tokens"), F.array_join("tokens", " ").alias("tokens"))
+    return tokens.select(
+        "doc_id", array_length(F.col("tokens")).alias("n_tokens"), F.array_join("tokens", " ").alias("tokens")
+    )
 
 
 def drop_empty_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +49,10 @@ def drop_empty_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of every song in order, with their number before and after stop words go."""
     return preparation.prepare_words(songs(spark, data_dir)).select(
-        "doc_id", "n_raw_words", array_length(F.col("words")).alias("n_words"), F.array_join("words", " ").alias("words")
+        "doc_id",
+        "n_raw_words",
+        array_length(F.col("words")).alias("n_words"),
+        F.array_join("words", " ").alias("words"),
     )
 
 

@@ -16,7 +16,8 @@ NON_EMPTY_DOCUMENTS = f"WITH {SONG_WORDS} SELECT doc_id, doc_name, doc_path, len
 
 WORD_LISTS = f"""
 WITH {SONG_WORDS}
-SELECT doc_id, len(raw) AS n_raw_words, len(words) AS n_words, coalesce(array_to_string(words, ' '), '') AS words FROM docs"""
+SELECT doc_id, len(raw) AS n_raw_words, len(words) AS n_words, coalesce(array_to_string(words, ' '), '') AS words
+FROM docs"""
 
 WORD_OCCURRENCES = f"""
 WITH {SONG_WORDS}

@@ -26,7 +26,9 @@ def unindexed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stop_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words so widespread in a language that they hardly tell songs apart, and whether they are listed yet."""
-    return stop_lists.stop_word_candidates(song_index(spark, data_dir, "lang"), read_table(spark, data_dir, "stop_lists"))
+    return stop_lists.stop_word_candidates(
+        song_index(spark, data_dir, "lang"), read_table(spark, data_dir, "stop_lists")
+    )
 
 
 def genre_term_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +73,12 @@ def unmatched_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, reciprocal rank and NDCG of the standard search for each graded query."""
     grades = graded_pairs(spark, data_dir)
-    hits = Searcher(song_index(spark, data_dir)).search(evaluation.graded_queries(query_log(spark, data_dir), grades), k=5)
-    return evaluation.ranking_quality(hits, grades, k=5).withColumnsRenamed({"precision": "precision_at_5", "ndcg": "ndcg_at_5"})
+    hits = Searcher(song_index(spark, data_dir)).search(
+        evaluation.graded_queries(query_log(spark, data_dir), grades), k=5
+    )
+    return evaluation.ranking_quality(hits, grades, k=5).withColumnsRenamed(
+        {"precision": "precision_at_5", "ndcg": "ndcg_at_5"}
+    )
 
 
 def tune_bm25(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ scoped AS (
     UNION ALL SELECT 'all', NULL, NULL, [], []
 ),
 sizes AS (
-    SELECT scope, lang, count(doc_id) AS n_files, count(*) FILTER (len(raw) > 0) AS n_docs, sum(len(words))::BIGINT AS n_words
+    SELECT scope, lang, count(doc_id) AS n_files, count(*) FILTER (len(raw) > 0) AS n_docs,
+           sum(len(words))::BIGINT AS n_words
     FROM scoped GROUP BY ALL
 ),
 spreads AS (SELECT scope, lang, token, count(*) AS df FROM scoped JOIN counts USING (doc_id) GROUP BY ALL)
@@ -51,7 +52,8 @@ GROUP BY ALL"""
 UNINDEXED_DOCUMENTS = f"""
 WITH {SONG_WORDS}
 SELECT doc_id, doc_path,
-       CASE WHEN coalesce(raw_text, '') = '' THEN 'no_text' WHEN len(raw) = 0 THEN 'no_words' ELSE 'only_stop_words' END AS reason,
+       CASE WHEN coalesce(raw_text, '') = '' THEN 'no_text'
+            WHEN len(raw) = 0 THEN 'no_words' ELSE 'only_stop_words' END AS reason,
        len(raw) > 0 AS in_corpus_size
 FROM files WHERE len(words) = 0"""
 
@@ -68,7 +70,8 @@ FROM spreads WHERE df >= 2 AND 5 * df >= n_docs"""
 GENRE_TERMS = f"""
 WITH {SONG_INDEX},
 labelled AS (
-    SELECT doc_id, genre, count(*) OVER () AS n, count(*) OVER (PARTITION BY genre) AS n_genre FROM docs WHERE genre IS NOT NULL
+    SELECT doc_id, genre, count(*) OVER () AS n, count(*) OVER (PARTITION BY genre) AS n_genre
+    FROM docs WHERE genre IS NOT NULL
 ),
 cells AS (
     SELECT *, sum(a) OVER (PARTITION BY token) - a AS b, n_genre - a AS c
@@ -78,7 +81,8 @@ scored AS (
     SELECT genre, token, a AS n_docs, n * pow(a * d - b * c, 2) / ((a + b) * (c + d) * (a + c) * (b + d)) AS chi_square
     FROM (SELECT *, n - a - b - c AS d FROM cells) WHERE a * d > b * c
 )
-SELECT genre, row_number() OVER (PARTITION BY genre ORDER BY round(chi_square, 4) DESC, token) AS position, token, n_docs, chi_square
+SELECT genre, row_number() OVER (PARTITION BY genre ORDER BY round(chi_square, 4) DESC, token) AS position, token,
+       n_docs, chi_square
 FROM scored QUALIFY position <= 20"""
 
 WEIGHT_STATUSES = """
@@ -115,7 +119,10 @@ QUALIFY position <= 5"""
 
 # DuckDB's levenshtein counts bytes. So each letter of the keyword is first written as the one byte
 # that gives its first place in the keyword's alphabet, and all other letters as one further byte.
-_IN_SINGLE_BYTES = "array_to_string(list_transform(string_split({}, ''), lambda c: chr(1 + coalesce(list_position(alphabet, c), 0))), '')"
+_IN_SINGLE_BYTES = (
+    "array_to_string(list_transform(string_split({}, ''),"
+    " lambda c: chr(1 + coalesce(list_position(alphabet, c), 0))), '')"
+)
 
 SPELLING_SUGGESTIONS = f"""
 WITH {SONG_QUERIES},
@@ -127,7 +134,8 @@ unknown AS (
 pairs AS (
     SELECT keyword, token AS suggestion, df,
            CASE WHEN strlen(word) + strlen(token) = length(word) + length(token) THEN levenshtein(word, token)
-                ELSE levenshtein({_IN_SINGLE_BYTES.format("word")}, {_IN_SINGLE_BYTES.format("token")}) END::INT AS distance
+                ELSE levenshtein({_IN_SINGLE_BYTES.format("word")}, {_IN_SINGLE_BYTES.format("token")})
+                END::INT AS distance
     FROM unknown JOIN vocabulary ON token_length = length(token)
 )
 SELECT keyword, suggestion, distance, df FROM pairs WHERE distance <= 2
@@ -162,7 +170,8 @@ ranks AS (
 ),
 scores AS (
     SELECT k1, b, query_id, {_NDCG} AS ndcg
-    FROM trials LEFT JOIN {best("ranks", "k1, b, query_id")} USING (k1, b, query_id) LEFT JOIN grades USING (query_id, doc_id)
+    FROM trials LEFT JOIN {best("ranks", "k1, b, query_id")} USING (k1, b, query_id)
+    LEFT JOIN grades USING (query_id, doc_id)
     GROUP BY k1, b, query_id
 ),
 means AS (

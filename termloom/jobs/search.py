@@ -50,7 +50,9 @@ def rank_documents(spark: SparkSession, data_dir: str, keywords: Sequence[str] =
     return standard.rank_documents(build_index(songs(spark, data_dir)), keywords)
 
 
-def search_top_k(spark: SparkSession, data_dir: str, keywords: Sequence[str] = EXAMPLE_KEYWORDS, k: int = DEFAULT_HITS) -> DataFrame:
+def search_top_k(
+    spark: SparkSession, data_dir: str, keywords: Sequence[str] = EXAMPLE_KEYWORDS, k: int = DEFAULT_HITS
+) -> DataFrame:
     """The best songs for one set of keywords."""
     return standard.search_documents(build_index(songs(spark, data_dir)), keywords, k)
 
@@ -60,7 +62,10 @@ def cache_index(spark: SparkSession, data_dir: str, keywords: Sequence[str] = EX
     weights = build_index(songs(spark, data_dir)).persist()
     try:
         searches = dict.fromkeys([tuple(keywords), *((keyword,) for keyword in keywords)])
-        hits = (standard.search_documents(weights, words).select(F.lit(" ".join(words)).alias("keywords"), "*") for words in searches)
+        hits = (
+            standard.search_documents(weights, words).select(F.lit(" ".join(words)).alias("keywords"), "*")
+            for words in searches
+        )
         return materialize(reduce(DataFrame.unionByName, hits))
     finally:
         weights.unpersist()
@@ -82,7 +87,10 @@ def custom_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the articles that match each benchmark passage, under the article team's own column names."""
     name = F.concat(F.col("doc_id").cast("string"), F.lit(".txt"))
     corpus = read_table(spark, data_dir, "documents").select(
-        F.col("doc_id").alias("article_id"), name.alias("article_name"), F.concat("source", F.lit("/"), name).alias("article_path"), "text"
+        F.col("doc_id").alias("article_id"),
+        name.alias("article_name"),
+        F.concat("source", F.lit("/"), name).alias("article_path"),
+        "text",
     )
     weights = build_index(corpus, columns=ARTICLE_COLUMNS)
     return standard.search_weights(weights, read_table(spark, data_dir, "benchmark"), columns=ARTICLE_COLUMNS)
@@ -158,4 +166,6 @@ def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all matches of each standing search by language, genre and year."""
     facets = ["lang", "genre", "year"]
     index = index_corpus(songs(spark, data_dir).withColumn("year", F.year(utc_date(F.col("modified_at")))), facets)
-    return presentation.facet_counts(index, standing_searches(spark, data_dir), facets).withColumnRenamed("query_id", "search_id")
+    return presentation.facet_counts(
+        index, standing_searches(spark, data_dir), facets
+    ).withColumnRenamed("query_id", "search_id")

@@ -35,16 +35,20 @@ WHERE token IN ('love', 'forever')"""
 
 RANKED_DOCUMENTS = f"""
 SELECT *, row_number() OVER (ORDER BY round(doc_rank, 6) DESC, doc_id) AS position
-FROM (SELECT doc_id, doc_name, doc_path, count(*) AS n_matched, sum(tf_idf) AS doc_rank FROM ({MATCHING_ENTRIES}) GROUP BY ALL)"""
+FROM (SELECT doc_id, doc_name, doc_path, count(*) AS n_matched, sum(tf_idf) AS doc_rank
+FROM ({MATCHING_ENTRIES}) GROUP BY ALL)"""
 
 BEST_DOCUMENTS = f"SELECT position, doc_id, doc_name, doc_path, doc_rank FROM ({RANKED_DOCUMENTS}) WHERE position <= 5"
 
 HITS_TOGETHER_AND_ALONE = f"""
-WITH {SONG_INDEX}, {typed("(SELECT text AS query_id, text AS query_text FROM unnest(['love forever', 'love', 'forever']) t(text))")}
-SELECT query_id AS keywords, position, doc_id, doc_name, doc_path, doc_rank FROM {standard_hits()} JOIN song_files USING (doc_id)"""
+WITH asked AS (SELECT text AS query_id, text AS query_text FROM unnest(['love forever', 'love', 'forever']) t(text)),
+{SONG_INDEX}, {typed("asked")}
+SELECT query_id AS keywords, position, doc_id, doc_name, doc_path, doc_rank
+FROM {standard_hits()} JOIN song_files USING (doc_id)"""
 
 STANDARD_HITS = f"""
-WITH {SONG_HITS} SELECT query_id, position, doc_id, doc_name, doc_path, doc_rank FROM hits JOIN song_files USING (doc_id)"""
+WITH {SONG_HITS} SELECT query_id, position, doc_id, doc_name, doc_path, doc_rank
+FROM hits JOIN song_files USING (doc_id)"""
 
 SUPPLIED_WEIGHT_HITS = f"""
 WITH {typed("search_queries")},
@@ -65,7 +69,8 @@ SELECT query_id AS item_id, position AS hit_no, doc_id AS article_id, doc_id ||
 FROM {standard_hits()} JOIN documents USING (doc_id)"""
 
 NORMALISED_HITS = f"""
-WITH {SONG_INDEX}, keywords AS (SELECT DISTINCT query_id, unnest({standard_words("query_text")}) AS token FROM search_queries)
+WITH {SONG_INDEX}, keywords AS (SELECT DISTINCT query_id, unnest({standard_words("query_text")}) AS token
+FROM search_queries)
 SELECT {_HIT} FROM {standard_hits()}"""
 
 ALL_KEYWORD_HITS = f"""
@@ -110,25 +115,32 @@ starts AS (
     GROUP BY ALL HAVING count(*) = max(n)
 ),
 ranks AS (
-    SELECT *, occurrences * ln(((SELECT count(*) FROM docs) + 1) / (count(*) OVER (PARTITION BY query_id) + 1)) AS doc_rank
+    SELECT *, occurrences * ln(((SELECT count(*)
+    FROM docs) + 1) / (count(*) OVER (PARTITION BY query_id) + 1)) AS doc_rank
     FROM (SELECT query_id, doc_id, count(*) AS occurrences FROM starts GROUP BY ALL)
 )
 SELECT query_id, position, doc_id, occurrences, doc_rank FROM {best("ranks")}"""
 
 FILTERED_PAGES = f"""
 WITH {SONG_QUERIES},
-asked AS (SELECT DISTINCT query_id, lang, coalesce(max_docs, 5)::BIGINT AS k, coalesce(page_no, 1)::BIGINT AS p FROM search_queries),
+asked AS (
+    SELECT DISTINCT query_id, lang, coalesce(max_docs, 5)::BIGINT AS k, coalesce(page_no, 1)::BIGINT AS p
+    FROM search_queries
+),
 ranks AS (
     SELECT query_id, k, p, doc_id, sum(tf_idf) AS doc_rank
     FROM asked JOIN keywords USING (query_id) JOIN weights USING (token) JOIN song_files USING (doc_id)
     WHERE k >= 1 AND p >= 1 AND (asked.lang IS NULL OR asked.lang = song_files.lang) GROUP BY ALL
 )
-SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY round(doc_rank, 6) DESC, doc_id) AS position, doc_id, doc_rank
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY round(doc_rank, 6) DESC, doc_id) AS position,
+       doc_id, doc_rank
 FROM ranks QUALIFY position > (p - 1) * k AND position <= p * k"""
 
 COSINE_HITS = f"""
 WITH {SONG_QUERIES},
-query_norms AS (SELECT query_id, sqrt(sum(idf * idf)) AS query_norm FROM keywords JOIN vocabulary USING (token) GROUP BY ALL),
+query_norms AS (
+    SELECT query_id, sqrt(sum(idf * idf)) AS query_norm FROM keywords JOIN vocabulary USING (token) GROUP BY ALL
+),
 doc_norms AS (SELECT doc_id, sqrt(sum(tf_idf * tf_idf)) AS doc_norm FROM weights GROUP BY ALL),
 ranks AS (
     SELECT query_id, doc_id, coalesce(dot / nullif(query_norm * doc_norm, 0), 0) AS doc_rank
@@ -155,7 +167,9 @@ SELECT {_HIT} FROM {standard_hits("boosted")}"""
 
 SYNONYM_HITS = f"""
 WITH {SONG_QUERIES},
-extras AS (SELECT query_id, other_word AS token FROM keywords JOIN word_synonyms ON token = word EXCEPT SELECT * FROM keywords),
+extras AS (
+    SELECT query_id, other_word AS token FROM keywords JOIN word_synonyms ON token = word EXCEPT SELECT * FROM keywords
+),
 {_RANKS_WITH_EXTRAS} {_BEST_OF_RANKS}"""
 
 FEEDBACK_HITS = f"""

@@ -52,7 +52,9 @@ def standard_words(text: str) -> str:
 def prepared(corpus: str, prefix: str = "") -> str:
     """CTEs ``files``, all rows with ``raw`` and ``words``, and ``docs``, those that count as documents."""
     return f"""
-{prefix}files AS (SELECT *, {no_stop_words("raw")} AS words FROM (SELECT *, {raw_words("raw_text")} AS raw FROM {corpus})),
+{prefix}files AS (
+    SELECT *, {no_stop_words("raw")} AS words FROM (SELECT *, {raw_words("raw_text")} AS raw FROM {corpus})
+),
 {prefix}docs AS (SELECT * FROM {prefix}files WHERE len(raw) > 0)"""
 
 
@@ -103,7 +105,9 @@ def heaviest(weights: str, key: str, k: int) -> str:
 
 def standard_hits(weights: str = "weights", keywords: str = "keywords") -> str:
     """``query_id, doc_id, doc_rank, position`` of the standard search."""
-    return best(f"(SELECT query_id, doc_id, sum(tf_idf) AS doc_rank FROM {keywords} JOIN {weights} USING (token) GROUP BY ALL)")
+    return best(
+        f"(SELECT query_id, doc_id, sum(tf_idf) AS doc_rank FROM {keywords} JOIN {weights} USING (token) GROUP BY ALL)"
+    )
 
 
 ARTICLES = "(SELECT *, text AS raw_text FROM documents)"
@@ -121,7 +125,8 @@ deciding AS (
     QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY changed_at DESC, change_id DESC) = 1
 ),
 changed AS (
-    SELECT doc_id, doc_name, doc_path, raw_text, NULL::BIGINT AS last_change_id FROM song_files ANTI JOIN deciding USING (doc_id)
+    SELECT doc_id, doc_name, doc_path, raw_text, NULL::BIGINT AS last_change_id
+    FROM song_files ANTI JOIN deciding USING (doc_id)
     UNION ALL
     SELECT doc_id, doc_name, doc_path, raw_text, change_id FROM deciding WHERE op = 'put'
 )"""

@@ -30,7 +30,9 @@ def related_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songs for each listener, by the words of the songs that they gave four stars or more."""
-    ratings = read_table(spark, data_dir, "review_tokens").selectExpr("user_id", "song_id AS doc_id", "stars >= 4 AS liked")
+    ratings = read_table(spark, data_dir, "review_tokens").selectExpr(
+        "user_id", "song_id AS doc_id", "stars >= 4 AS liked"
+    )
     return recommendations.recommend(song_index(spark, data_dir), ratings)
 
 

@@ -20,15 +20,21 @@ def search_stream(spark: SparkSession, data_dir: str, output: str | None = None,
     """Answer queries as they arrive, each once, against an index that is built before the first."""
     path = output_folder(spark, output)
     queries = stream_table(spark, data_dir, "search_queries")
-    return answer_queries(_fixed_index(spark, data_dir, path), queries, f"{path}/answers", show=FILE_COLUMNS, every=every)
+    return answer_queries(
+        _fixed_index(spark, data_dir, path), queries, f"{path}/answers", show=FILE_COLUMNS, every=every
+    )
 
 
-def stream_vocabulary(spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None) -> DataFrame:
+def stream_vocabulary(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the vocabulary and the corpus size current while songs arrive."""
     return maintain_vocabulary(stream_table(spark, data_dir, "song_files"), output_folder(spark, output), every=every)
 
 
-def stream_index_changes(spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None) -> DataFrame:
+def stream_index_changes(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the stored song index current while files are added, edited and deleted."""
     store = IndexStore(spark, output_folder(spark, output))
     store.create(songs(spark, data_dir))
@@ -36,21 +42,29 @@ def stream_index_changes(spark: SparkSession, data_dir: str, output: str | None
     return index.weights("last_change_id").select("doc_id", "token", "tf", "tf_idf", "last_change_id")
 
 
-def stream_saved_search_alerts(spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None) -> DataFrame:
+def stream_saved_search_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Raise an alert whenever an arriving text matches a standing search well enough."""
     path = output_folder(spark, output)
     searches, changes = read_table(spark, data_dir, "saved_searches"), stream_table(spark, data_dir, "song_changes")
-    return raise_alerts(_fixed_index(spark, data_dir, path).vocabulary, searches, changes, f"{path}/alerts", every=every)
+    return raise_alerts(
+        _fixed_index(spark, data_dir, path).vocabulary, searches, changes, f"{path}/alerts", every=every
+    )
 
 
-def stream_keyword_trends(spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None) -> DataFrame:
+def stream_keyword_trends(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Count hour by hour what people search for and how many songs can answer it, setting late queries aside."""
     path = output_folder(spark, output)
     counted = count_keywords(stream_table(spark, data_dir, "search_queries"), f"{path}/trends", every=every)
     return keyword_trends(counted, _fixed_index(spark, data_dir, path).frequencies)
 
 
-def stream_search_live_index(spark: SparkSession, data_dir: str, output: str | None = None, publish_through: date = date.max) -> DataFrame:
+def stream_search_live_index(
+    spark: SparkSession, data_dir: str, output: str | None = None, publish_through: date = date.max
+) -> DataFrame:
     """Answer each query from the index of the day when it was received.
 
     :param publish_through: the last day for which all earlier changes have arrived. The default

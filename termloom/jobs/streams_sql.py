@@ -33,24 +33,30 @@ on_time AS (
     SELECT DISTINCT query_id, user_id, date_trunc('hour', make_timestamp(epoch_us(submitted_at))) AS hour_start
     FROM search_queries WHERE epoch_us(received_at) - epoch_us(submitted_at) <= 86400000000
 )
-SELECT hour_start, token AS keyword, count(*) AS n_queries, count(DISTINCT user_id) AS n_users, coalesce(max(df), 0) AS df
+SELECT hour_start, token AS keyword, count(*) AS n_queries, count(DISTINCT user_id) AS n_users,
+       coalesce(max(df), 0) AS df
 FROM on_time JOIN keywords USING (query_id) LEFT JOIN vocabulary USING (token) GROUP BY hour_start, token"""
 
 # Every version of a text is counted as a document of its own, and each day's corpus picks its versions.
 HITS_BY_DAILY_INDEX = f"""
 WITH versions AS MATERIALIZED (
     SELECT row_number() OVER () AS doc_id, * FROM (
-        SELECT doc_id AS file_id, 'put' AS op, raw_text, NULL AS changed_at, NULL AS change_id, '-infinity'::DATE AS received_day
+        SELECT doc_id AS file_id, 'put' AS op, raw_text, NULL AS changed_at, NULL AS change_id,
+               '-infinity'::DATE AS received_day
         FROM song_files
         UNION ALL
-        SELECT doc_id, op, raw_text, changed_at, change_id, {_RECEIVED_DAY} FROM song_changes WHERE op IN ('put', 'delete'))
+        SELECT doc_id, op, raw_text, changed_at, change_id, {_RECEIVED_DAY}
+        FROM song_changes WHERE op IN ('put', 'delete'))
 ), {indexed("versions")}, {typed("search_queries")},
 asked AS (SELECT DISTINCT query_id, {_RECEIVED_DAY} AS index_day FROM search_queries),
 latest AS (
-    SELECT index_day, doc_id, file_id, op FROM (SELECT DISTINCT index_day FROM asked) JOIN versions ON received_day < index_day
+    SELECT index_day, doc_id, file_id, op
+    FROM (SELECT DISTINCT index_day FROM asked) JOIN versions ON received_day < index_day
     QUALIFY row_number() OVER (PARTITION BY index_day, file_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
 ),
-corpora AS (SELECT *, count(*) OVER (PARTITION BY index_day) AS n FROM latest SEMI JOIN docs USING (doc_id) WHERE op = 'put'),
+corpora AS (
+    SELECT *, count(*) OVER (PARTITION BY index_day) AS n FROM latest SEMI JOIN docs USING (doc_id) WHERE op = 'put'
+),
 daily AS (
     SELECT index_day, file_id, token, tf * ln((n + 1) / (count(*) OVER (PARTITION BY index_day, token) + 1)) AS tf_idf
     FROM corpora JOIN counts USING (doc_id)

@@ -53,21 +53,32 @@ def join_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_document_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Song weights with the artist, language and genre of their song, ready to be grouped by those."""
     catalogue = songs(spark, data_dir).select("doc_id", "artist_id", "lang", "genre")
-    return weighting.attach_document_columns(join_tf_idf(spark, data_dir).select("doc_id", "token", "tf_idf"), catalogue)
+    return weighting.attach_document_columns(
+        join_tf_idf(spark, data_dir).select("doc_id", "token", "tf_idf"), catalogue
+    )
 
 
 def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh reviews that come as token arrays without a key, keeping their other columns."""
     weights = weighting.tf_idf(read_table(spark, data_dir, "review_tokens"))
     return weights.select(
-        "doc_id", *_WEIGHTS, "review_id", "song_id", "user_id", "stars", "origin.device", array_length(F.col("document")).alias("n_tokens")
+        "doc_id",
+        *_WEIGHTS,
+        "review_id",
+        "song_id",
+        "user_id",
+        "stars",
+        "origin.device",
+        array_length(F.col("document")).alias("n_tokens"),
     )
 
 
 def tf_idf_integer_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh verses whose words are opaque numbers, under their own key."""
     columns = Columns(doc_id="verse_id", document="word_codes")
-    return weighting.tf_idf(read_table(spark, data_dir, "coded_verses"), columns, keyed=True).select("verse_id", *_WEIGHTS, "lang")
+    return weighting.tf_idf(read_table(spark, data_dir, "coded_verses"), columns, keyed=True).select(
+        "verse_id", *_WEIGHTS, "lang"
+    )
 
 
 def tf_idf_variants(spark: SparkSession, data_dir: str) -> DataFrame:

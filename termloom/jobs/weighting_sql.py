@@ -19,7 +19,8 @@ WITH {SONG_INDEX} SELECT doc_id, token, tf_idf, artist_id, lang, genre FROM weig
 REVIEW_WEIGHTS = f"""
 WITH reviews AS MATERIALIZED (SELECT row_number() OVER () AS doc_id, *, document AS words FROM review_tokens),
 {weighed("reviews")}
-SELECT token, tf, df, idf, tf_idf, review_id, song_id, user_id, stars, origin.device AS device, len(document) AS n_tokens
+SELECT token, tf, df, idf, tf_idf, review_id, song_id, user_id, stars, origin.device AS device,
+       len(document) AS n_tokens
 FROM weights JOIN reviews USING (doc_id)"""
 
 VERSE_WEIGHTS = f"""
@@ -35,14 +36,20 @@ FROM weights JOIN lengths USING (doc_id)"""
 
 BIGRAM_WEIGHTS = f"""
 WITH {SONG_WORDS},
-paired AS (SELECT doc_id, list_transform(range(1, len(words)), lambda i: words[i] || ' ' || words[i + 1]) AS words FROM docs),
+paired AS (
+    SELECT doc_id, list_transform(range(1, len(words)), lambda i: words[i] || ' ' || words[i + 1]) AS words FROM docs
+),
 {weighed("paired")}
 SELECT doc_id, token AS bigram, tf, df, tf_idf FROM weights"""
 
-ARTICLE_TOP_TERMS = f"WITH {ARTICLE_INDEX} SELECT doc_id, position, token, tf_idf FROM {heaviest('weights', 'doc_id', 10)}"
+ARTICLE_TOP_TERMS = (
+    f"WITH {ARTICLE_INDEX} SELECT doc_id, position, token, tf_idf FROM {heaviest('weights', 'doc_id', 10)}"
+)
 
 ARTIST_TOP_TERMS = f"""
 WITH {SONG_WORDS},
-artists AS (SELECT artist_id AS doc_id, flatten(list(words)) AS words FROM docs WHERE artist_id IS NOT NULL GROUP BY artist_id),
+artists AS (
+    SELECT artist_id AS doc_id, flatten(list(words)) AS words FROM docs WHERE artist_id IS NOT NULL GROUP BY artist_id
+),
 {weighed("artists")}
 SELECT doc_id AS artist_id, position, token, tf, df, tf_idf FROM {heaviest("weights", "doc_id", 10)}"""

@@ -30,11 +30,23 @@ class CentroidClassifier:
     @classmethod
     def fit(cls, index: TermIndex, examples: DataFrame) -> CentroidClassifier:
         """Learn from the ``doc_id, label`` of some of an index's documents, in one pass."""
-        counts = index.documents.select("doc_id", "terms").join(examples, "doc_id").select("doc_id", "label", F.inline("terms"))
+        counts = (
+            index.documents.select("doc_id", "terms")
+            .join(examples, "doc_id")
+            .select("doc_id", "label", F.inline("terms"))
+        )
         entries = unit_entries(index.vocabulary.weigh(counts), "label")
         # The squared weights of a document sum to 1, so those of a label count its documents.
-        sums = materialize(entries.groupBy("label", "token").agg(F.expr("sum(weight) AS total"), F.expr("sum(weight * weight) AS squares")))
-        labels = materialize(sums.groupBy("label").agg(F.expr("sqrt(sum(total * total)) AS length"), F.expr("rint(sum(squares)) AS n_docs")))
+        sums = materialize(
+            entries.groupBy("label", "token").agg(
+                F.expr("sum(weight) AS total"), F.expr("sum(weight * weight) AS squares")
+            )
+        )
+        labels = materialize(
+            sums.groupBy("label").agg(
+                F.expr("sqrt(sum(total * total)) AS length"), F.expr("rint(sum(squares)) AS n_docs")
+            )
+        )
         commonest = labels.orderBy(F.desc("n_docs"), "label").first()
         centres = lookup(sums, labels, "label").selectExpr("label", "token", "total / length AS centre_weight")
         return cls(index.vocabulary, centres, commonest.label if commonest else None)
@@ -59,6 +71,10 @@ class CentroidClassifier:
         """``doc_id, label`` for each text, given as ``doc_id, token, tf``, that has a positive weight."""
         weights = self.vocabulary.weigh(counts).where("tf_idf > 0")
         # A text's own length is the same for all labels, so the dot product picks the highest cosine.
-        scores = lookup(weights, self.centres, "token", "left").groupBy("doc_id", "label").agg(F.expr("sum(tf_idf * centre_weight) AS score"))
+        scores = (
+            lookup(weights, self.centres, "token", "left")
+            .groupBy("doc_id", "label")
+            .agg(F.expr("sum(tf_idf * centre_weight) AS score"))
+        )
         best = top_rows(scores, ["doc_id"], best_first("score", "label", decimals=9), 1)
         return best.select("doc_id", F.coalesce("label", F.lit(self.commonest_label)).alias("label")).dropna()

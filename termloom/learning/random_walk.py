@@ -26,7 +26,9 @@ def random_walk_scores(index: TermIndex, keywords: Iterable[str], steps: int = 1
 
     # All weights of a token have the same idf, so its mass is divided equally among its uses.
     uses = matrix.entries.groupBy("token", "df").agg(F.sum("tf").alias("uses"))
-    tokens, found = measured(uses.withColumn("is_keyword", F.col("token").isin(list(keywords))), n="count_if(is_keyword)")
+    tokens, found = measured(
+        uses.withColumn("is_keyword", F.col("token").isin(list(keywords))), n="count_if(is_keyword)"
+    )
     start = F.when(F.col("is_keyword"), 1 / max(found["n"], 1)).otherwise(0.0)
 
     def to_documents(masses: DataFrame) -> DataFrame:

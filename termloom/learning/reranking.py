@@ -42,10 +42,14 @@ class Ranker:
         regression = LinearRegression(labelCol="grade", regParam=0.01, solver="normal").fit(vectors)
         rankers = [cls({"standard_rank": 1.0}), cls(dict(zip(FEATURES, regression.coefficients.toArray().tolist())))]
 
-        scored = examples.select("query_id", "doc_id", F.posexplode(F.array(*(r.score() for r in rankers))).alias("run", "score"))
+        scored = examples.select(
+            "query_id", "doc_id", F.posexplode(F.array(*(r.score() for r in rankers))).alias("run", "score")
+        )
         hits = top_rows(scored, ["run", "query_id"], [F.desc("score"), "doc_id"], DEFAULT_HITS)
         quality = ranking_quality(hits, examples.select("query_id", "doc_id", "grade"), runs=F.lit([0, 1]))
-        return rankers[quality.groupBy("run").agg(F.avg("ndcg").alias("ndcg")).orderBy(F.desc("ndcg"), "run").first().run]
+        return rankers[
+            quality.groupBy("run").agg(F.avg("ndcg").alias("ndcg")).orderBy(F.desc("ndcg"), "run").first().run
+        ]
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Ranker:
@@ -68,7 +72,9 @@ class Ranker:
 
 def index_with_titles(corpus: DataFrame) -> TermIndex:
     """The standard index, keeping each document's ``title_words``."""
-    return index_corpus(corpus.withColumn("title_words", normalised_keywords(title_line(F.col("raw_text")))), ["title_words"])
+    return index_corpus(
+        corpus.withColumn("title_words", normalised_keywords(title_line(F.col("raw_text")))), ["title_words"]
+    )
 
 
 def pair_features(index: TermIndex, queries: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -88,7 +94,9 @@ def pair_features(index: TermIndex, queries: DataFrame, pairs: DataFrame) -> Dat
     terms = lookup_tokens(words, index.frequencies).select(
         "query_id",
         "token",
-        F.when(F.array_contains("typed", F.col("token")), idf(index.n_docs, F.col("df"))).otherwise(0.0).alias("typed_idf"),
+        F.when(F.array_contains("typed", F.col("token")), idf(index.n_docs, F.col("df")))
+        .otherwise(0.0)
+        .alias("typed_idf"),
         ratio(rarity, F.sum(rarity).over(Window.partitionBy("query_id"))).alias("share"),
     )
     counts = index.counts("n_words", "title_words").selectExpr(
@@ -107,4 +115,6 @@ def pair_features(index: TermIndex, queries: DataFrame, pairs: DataFrame) -> Dat
         )
     )
     lengths = index.documents.select("doc_id", F.log1p("n_words").alias("length"))
-    return lookup(pairs.join(matched, ["query_id", "doc_id"], "left"), lengths, "doc_id", "left").fillna(0.0, list(FEATURES))
+    return lookup(
+        pairs.join(matched, ["query_id", "doc_id"], "left"), lengths, "doc_id", "left"
+    ).fillna(0.0, list(FEATURES))

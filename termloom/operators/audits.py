@@ -32,14 +32,28 @@ def corpus_statistics(corpus: DataFrame, group: str, rules: TextRules = STANDARD
     frequencies = materialize(files.select(group, F.explode("tokens").alias("token")).groupBy(group, "token").count())
     overall_frequencies = frequencies.groupBy("token").agg(F.sum("count").alias("count"))
 
-    sizes = [F.expr("count(*) AS n_files"), F.expr("count_if(is_document) AS n_docs"), F.expr("sum(n_words) AS n_words")]
-    spreads = [F.expr("sum(count) AS n_entries"), F.expr("count(*) AS n_tokens"), F.expr("count_if(count = 1) AS n_rare_tokens")]
+    sizes = [
+        F.expr("count(*) AS n_files"),
+        F.expr("count_if(is_document) AS n_docs"),
+        F.expr("sum(n_words) AS n_words"),
+    ]
+    spreads = [
+        F.expr("sum(count) AS n_entries"),
+        F.expr("count(*) AS n_tokens"),
+        F.expr("count_if(count = 1) AS n_rare_tokens"),
+    ]
 
     def measured(scope: str, keys: list[str], token_counts: DataFrame) -> DataFrame:
-        halves = files.groupBy(*keys).agg(*sizes).unionByName(token_counts.groupBy(*keys).agg(*spreads), allowMissingColumns=True)
+        halves = (
+            files.groupBy(*keys)
+            .agg(*sizes)
+            .unionByName(token_counts.groupBy(*keys).agg(*spreads), allowMissingColumns=True)
+        )
         return halves.withColumn("scope", F.lit(scope))
 
-    parts = measured(group, [group], frequencies).unionByName(measured("all", [], overall_frequencies), allowMissingColumns=True)
+    parts = measured(group, [group], frequencies).unionByName(
+        measured("all", [], overall_frequencies), allowMissingColumns=True
+    )
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in parts.columns if name not in ("scope", group)]
     return parts.groupBy("scope", group).agg(*totals).withColumn("mean_length", F.try_divide("n_words", "n_docs"))
 
@@ -68,13 +82,17 @@ def check_weights(weights: DataFrame, known_ids: DataFrame, columns: Columns = D
     :param known_ids: the unique ``doc_id`` of each document that exists.
     """
     # Repeated rows get different numbers, so that even a flood of equal rows can be spread over tasks.
-    rows = materialize(columns.take(weights, *WEIGHT_TABLE_COLUMNS).withColumn("row_no", F.monotonically_increasing_id()))
+    rows = materialize(
+        columns.take(weights, *WEIGHT_TABLE_COLUMNS).withColumn("row_no", F.monotonically_increasing_id())
+    )
     flaw = (
         F.when(F.isnull("known"), "unknown_song")
         .when(F.expr("token IS NULL OR token = ''"), "no_keyword")
         .when(F.expr("tf_idf IS NULL OR NOT (tf_idf >= 0 AND tf_idf < double('inf'))"), "bad_weight")
     )
-    checked = materialize(lookup(rows, known_ids.select("doc_id", F.lit(True).alias("known")), "doc_id", "left").withColumn("flaw", flaw))
+    checked = materialize(
+        lookup(rows, known_ids.select("doc_id", F.lit(True).alias("known")), "doc_id", "left").withColumn("flaw", flaw)
+    )
 
     sound = checked.where("flaw IS NULL")
     repeated = sound.groupBy("doc_id", "token").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
@@ -85,11 +103,15 @@ def check_weights(weights: DataFrame, known_ids: DataFrame, columns: Columns = D
     return columns.give(judged.select(*WEIGHT_TABLE_COLUMNS, F.coalesce("flaw", conflict).alias("status")))
 
 
-def publish_checked_weights(weights: DataFrame, known_ids: DataFrame, path: str, columns: Columns = DEFAULT_COLUMNS) -> DataFrame:
+def publish_checked_weights(
+    weights: DataFrame, known_ids: DataFrame, path: str, columns: Columns = DEFAULT_COLUMNS
+) -> DataFrame:
     """Publish the sound rows as ``weights`` and the others as ``quarantine``; return all with their status."""
     checked = materialize(check_weights(weights, known_ids, columns))
     ok = F.col("status") == "ok"
-    SnapshotStore(weights.sparkSession, path).publish(weights=checked.where(ok).drop("status"), quarantine=checked.where(~ok))
+    SnapshotStore(weights.sparkSession, path).publish(
+        weights=checked.where(ok).drop("status"), quarantine=checked.where(~ok)
+    )
     return checked
 
 
@@ -100,4 +122,6 @@ def _side_by_side(before: DataFrame, after: DataFrame, keys: list[str], stems: d
         rows.select(*keys, *(F.col(name).alias(f"{stem}_{side}") for name, stem in stems.items()))
         for side, rows in sides.items()
     )
-    return left.join(right, keys, "full").select(*keys, *(f"{stem}_{side}" for stem in stems.values() for side in sides))
+    return left.join(right, keys, "full").select(
+        *keys, *(f"{stem}_{side}" for stem in stems.values() for side in sides)
+    )

@@ -65,7 +65,9 @@ class CorpusStore:
         if self.snapshots.exists():
             return
         require_columns(corpus, ["doc_id", *CONTENT])
-        untouched = corpus.selectExpr("doc_id", *CONTENT, "true AS live", "timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id")
+        untouched = corpus.selectExpr(
+            "doc_id", *CONTENT, "true AS live", "timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id"
+        )
         draft = self.snapshots.replace()
         base = _put_base(draft, self._as_stored(untouched))
         self._account(draft, added=base.where("live"), removed=base.limit(0))
@@ -81,14 +83,22 @@ class CorpusStore:
         """Apply one delivery to a draft that the caller commits."""
         require_columns(changes, CONTENT)
         decided = _all_rows(draft).where("change_id IS NOT NULL").select("doc_id", F.struct(*STAMP).alias("decided"))
-        newer = last_changes(changes).join(decided, "doc_id", "left").where(F.isnull("decided") | (F.struct(*STAMP) > F.col("decided")))
+        newer = (
+            last_changes(changes)
+            .join(decided, "doc_id", "left")
+            .where(F.isnull("decided") | (F.struct(*STAMP) > F.col("decided")))
+        )
         incoming = self._as_stored(newer.selectExpr("doc_id", *CONTENT, "op = 'put' AS live", *STAMP))
         winners, gained = measured(incoming, n_docs="count_if(live)")
-        replaced, lost = measured(_all_rows(draft).where("live").join(winners, "doc_id", "left_semi"), n_docs="count(*)")
+        replaced, lost = measured(
+            _all_rows(draft).where("live").join(winners, "doc_id", "left_semi"), n_docs="count(*)"
+        )
         draft.facts["n_docs"] += gained["n_docs"] - lost["n_docs"]
         self._account(draft, added=winners.where("live"), removed=replaced)
 
-        _, size = measured(_override(draft.table("overrides"), winners), partial(draft.put, "overrides"), n_rows="count(*)")
+        _, size = measured(
+            _override(draft.table("overrides"), winners), partial(draft.put, "overrides"), n_rows="count(*)"
+        )
         if size["n_rows"] > _FOLD_AT_SHARE * draft.facts["n_base_rows"]:
             _put_base(draft, _all_rows(draft))
 
@@ -127,7 +137,9 @@ class IndexStore(CorpusStore):
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         is_document = F.expr("live AND n_raw_words > 0 AS live")
-        return with_words(rows, self.rules).select("doc_id", *FILE_COLUMNS, *term_columns(F.col("words")), is_document, *STAMP)
+        return with_words(rows, self.rules).select(
+            "doc_id", *FILE_COLUMNS, *term_columns(F.col("words")), is_document, *STAMP
+        )
 
     def _account(self, draft: Draft, added: DataFrame, removed: DataFrame) -> None:
         earlier = draft.table("frequencies") if draft.parts("frequencies") else None

@@ -27,8 +27,14 @@ def estimate_document_frequency(documents: DataFrame, n_docs: int) -> DataFrame:
     shuffle every pair of token and document; here each task sends one sketch per token.
     """
     holders = documents.select("doc_id", F.explode(F.array_distinct("words")).alias("token"))
-    estimate = _clamp(F.hll_sketch_estimate(F.hll_sketch_agg("doc_id", HLL_BITS)), F.lit(1), F.least(F.count("*"), F.lit(n_docs)))
-    return holders.groupBy("token").agg(estimate.alias("approx_df")).withColumn("approx_idf", idf(n_docs, F.col("approx_df")))
+    estimate = _clamp(
+        F.hll_sketch_estimate(F.hll_sketch_agg("doc_id", HLL_BITS)), F.lit(1), F.least(F.count("*"), F.lit(n_docs))
+    )
+    return (
+        holders.groupBy("token")
+        .agg(estimate.alias("approx_df"))
+        .withColumn("approx_idf", idf(n_docs, F.col("approx_df")))
+    )
 
 
 def vocabulary_sketches(files: DataFrame, group: str) -> DataFrame:
@@ -40,7 +46,9 @@ def vocabulary_sketches(files: DataFrame, group: str) -> DataFrame:
 
 def estimate_vocabulary_sizes(sketches: DataFrame, group: str, scope: str) -> DataFrame:
     """``scope, group, n_files, approx_tokens`` for each sketch, and with scope ``all`` for their union."""
-    each = sketches.select(F.lit(scope).alias("scope"), group, "n_files", F.hll_sketch_estimate("sketch").alias("approx_tokens"))
+    each = sketches.select(
+        F.lit(scope).alias("scope"), group, "n_files", F.hll_sketch_estimate("sketch").alias("approx_tokens")
+    )
     overall = sketches.agg(
         F.lit("all").alias("scope"),
         F.sum("n_files").alias("n_files"),
@@ -57,11 +65,19 @@ def frequent_terms(documents: DataFrame, min_share: float = 0.001) -> DataFrame:
     """
     # A frequent-items sketch of c counters errs by at most 3.5 / c of the total.
     n_counters = math.ceil(3.5 / (min_share / 4))
-    words = documents.select(F.explode("words").alias("token"), (F.spark_partition_id() / _MERGE_FAN_IN).cast("int").alias("lane"))
-    lanes = words.groupBy("lane").agg(F.expr(f"approx_top_k_accumulate(token, {n_counters}) AS sketch"), F.count("*").alias("n_words"))
+    words = documents.select(
+        F.explode("words").alias("token"), (F.spark_partition_id() / _MERGE_FAN_IN).cast("int").alias("lane")
+    )
+    lanes = words.groupBy("lane").agg(
+        F.expr(f"approx_top_k_accumulate(token, {n_counters}) AS sketch"), F.count("*").alias("n_words")
+    )
     # Grouped by a constant, a corpus without words gives no row; Spark cannot combine zero sketches.
-    whole = lanes.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {n_counters}) AS sketch"), F.sum("n_words").alias("n_words"))
-    items = whole.selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})) AS (token, approx_count)", "n_words")
+    whole = lanes.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {n_counters}) AS sketch"), F.sum("n_words").alias("n_words")
+    )
+    items = whole.selectExpr(
+        f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})) AS (token, approx_count)", "n_words"
+    )
     return items.where(F.col("approx_count") >= 0.75 * min_share * F.col("n_words"))
 
 
@@ -81,8 +97,12 @@ def estimate_hit_counts(index: TermIndex, queries: DataFrame) -> DataFrame:
     """
     requests = Requests.of_queries(queries)
     holders = lookup(index.counts().drop("tf"), requests.terms().select("token").distinct(), "token", "left_semi")
-    sketches = holders.groupBy("token").agg(F.hll_sketch_agg("doc_id", HLL_BITS).alias("sketch"), F.count("*").alias("df"))
-    estimate = _clamp(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.max("df"), F.least(F.sum("df"), F.lit(index.n_docs)))
+    sketches = holders.groupBy("token").agg(
+        F.hll_sketch_agg("doc_id", HLL_BITS).alias("sketch"), F.count("*").alias("df")
+    )
+    estimate = _clamp(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.max("df"), F.least(F.sum("df"), F.lit(index.n_docs))
+    )
     counts = lookup(requests.terms(), sketches, "token").groupBy("request").agg(estimate.alias("approx_matches"))
     return requests.deliver(materialize(counts), "left").fillna(0, ["approx_matches"])
 

@@ -44,7 +44,9 @@ def as_ml_vector(vector: Column) -> Column:
     sparse_type = F.lit(0).alias("type")
     fields = F.struct(sparse_type, *(vector[name].alias(name) for name in ("size", "indices", "values")))
     # JSON is the one built-in way into a user-defined type that stays inside the JVM.
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType([StructField("vector", VectorUDT())]))["vector"]
+    return F.from_json(
+        F.to_json(F.struct(fields.alias("vector"))), StructType([StructField("vector", VectorUDT())])
+    )["vector"]
 
 
 def publish_vectors(index: TermIndex, path: str, min_df: int = 2) -> Snapshot:

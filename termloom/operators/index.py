@@ -80,9 +80,9 @@ class TermIndex:
         """``counts`` with ``df``, ``idf`` and ``tf_idf``."""
         return join_tf_idf(self.counts(*keep), self.frequencies, self.n_docs)
 
-    def unit_weights(self, *keep: str) -> DataFrame:
+    def unit_weights(self) -> DataFrame:
         """The positive entries of the documents' unit vectors; see ``unit_entries``."""
-        return unit_entries(self.weights(*keep), *keep)
+        return unit_entries(self.weights())
 
     def mean_length(self) -> float:
         """The mean number of words per document, or 1 for a corpus without words."""
@@ -197,12 +197,12 @@ def publish_weight_table(
 
 
 def unit_entries(weights: DataFrame, *keep: str) -> DataFrame:
-    """``doc_id``, the ``keep`` columns, ``token, df, weight``, with each document's weights scaled to length 1.
+    """``doc_id``, the ``keep`` columns, ``token, tf, df, weight``, with each document scaled to length 1.
 
     Weights of 0 are left out, and with them documents that have no others.
     """
     scaled = with_weight_variants(weights.where(F.col("tf_idf") > 0))
-    return scaled.select("doc_id", *keep, "token", "df", F.col("unit_weight").alias("weight"))
+    return scaled.select("doc_id", *keep, "token", "tf", "df", F.col("unit_weight").alias("weight"))
 
 
 def _frequencies(documents: DataFrame) -> DataFrame:

@@ -38,7 +38,9 @@ def related_terms(index: TermIndex, k: int = 5, n_key_terms: int = 10, min_both:
     Gives ``token, position, related_token, n_both, overlap``, where ``overlap`` is the Jaccard
     share. A document adds a fixed number of pairs, so the work is linear in the corpus.
     """
-    uses = key_term_sets(index.weights(), "doc_id", n_key_terms).select("keywords", F.posexplode("keywords").alias("i", "token"))
+    uses = key_term_sets(index.weights(), "doc_id", n_key_terms).select(
+        "keywords", F.posexplode("keywords").alias("i", "token")
+    )
     totals = materialize(uses.groupBy("token").agg(F.count("*").alias("n")))
     pairs = (
         uses.select("token", F.explode(F.slice("keywords", F.col("i") + 2, n_key_terms)).alias("related_token"))

@@ -1,12 +1,14 @@
 """Each document's closest documents by the cosine of their whole weight vectors.
 
 Pairs are found through shared tokens, with the length bound of prefix filtering (Bayardo, Ma and
-Srikant 2007; Anastasiu and Karypis 2014). Order a unit vector from its commonest token to its
+Srikant 2007; Anastasiu and Karypis 2015). Order a unit vector from its commonest token to its
 rarest, and call the length of the part up to a token that token's *reach*. The tokens that two
 documents share up to some token add at most the product of its two reaches to their cosine.
 Common tokens have little reach, so their long lists never have to be paired.
 
-Documents that no other document can tell apart, such as copies, are compared once as one *shape*.
+Large groups of like texts are not paired either. Documents that no other document can tell apart,
+such as copies, are compared once as one *shape*. And where many texts are merely similar, a cheap
+first pass finds each of them good neighbours, so that only pairs which could beat those remain.
 """
 
 from __future__ import annotations
@@ -18,60 +20,39 @@ from pyspark.sql import functions as F
 
 from termloom.functions.scores import SCORE_DECIMALS, best_first, rounded
 from termloom.operators.index import TermIndex
-from termloom.operators.weighting import with_weight_variants
 from termloom.plans.joins import join_many, lookup
 from termloom.plans.ranking import top_rows
 from termloom.plans.scratch import materialize
+from termloom.plans.sizing import is_affordable
 
 MIN_COSINE = 0.4
+N_CHAMPIONS = 8
 
-_BANDS = 20
-_MARGIN = 10.0**-SCORE_DECIMALS
+_BANDS = 16
+_TIE_MARGIN = 2 * 10.0**-SCORE_DECIMALS
 
-# The share of the threshold that may stay unseen while pairs are found. Less gives more pairs
-# to add up, but fewer to verify.
-_UNSEEN_SHARE = 0.75
+# A pair is verified only if its far-reaching tokens show this share of the lowest cosine.
+# A higher share means more products to add up, and fewer pairs to verify.
+_EVIDENCE_SHARE = 0.25
 
 
 def cosine_neighbours(index: TermIndex, k: int = 5, min_cosine: float = MIN_COSINE) -> DataFrame:
     """Exactly the ``k`` closest documents of at least ``min_cosine``: ``doc_id, position, other_doc_id, cosine``."""
     shapes = _Shapes.of(index, k, min_cosine)
-    unseen = _UNSEEN_SHARE * min_cosine
-    entries = shapes.entries(unseen).withColumn("band", F.floor(F.col("reach") * _BANDS))
-    # An entry meets only those bands of its token that reach far enough, and none above its own.
-    lowest_band = F.floor(unseen / F.col("reach") * _BANDS)
-    probes = entries.where(lowest_band <= F.col("band")).withColumn("band", F.explode(F.sequence(lowest_band, "band")))
-    candidates = (
-        join_many(probes, _as_other(entries), ["token", "band"])
-        .where(f"reach * other_reach >= {unseen}D")
-        .where("reach > other_reach OR (reach = other_reach AND shape < other_shape)")
-        .groupBy(*_unordered_pair())
-        .agg(F.expr("sum(weight * other_weight) AS seen"))
-        .where(F.col("seen") >= min_cosine - unseen - _MARGIN)
-    )
-    return shapes.neighbours(candidates)
-
-
-def approx_cosine_neighbours(index: TermIndex, k: int = 5, min_cosine: float = MIN_COSINE, n_champions: int = 12) -> DataFrame:
-    """Like ``cosine_neighbours``, with true cosines, but in linear time and so perhaps missing some.
-
-    A document is compared only with the ``n_champions`` documents that reach furthest with each of
-    its tokens. Close documents nearly always share a rare token, whose holders are all champions.
-    In a large family of similar texts, the champions are members that are close to all the others.
-    """
+    vectors = shapes.vectors.withColumn("floor", F.lit(min_cosine))
+    if _is_crowded(shapes):
+        found = shapes.neighbours(_champion_pairs(shapes, N_CHAMPIONS)).where(F.col("position") == k)
+        with_found = vectors.join(found.selectExpr("doc_id AS shape", "cosine"), "shape", "left")
+        vectors = materialize(with_found.withColumn("floor", F.greatest("floor", "cosine")).drop("cosine"))
+    return shapes.neighbours(_possible_pairs(vectors, shapes.evidence))
+
+
+def approx_cosine_neighbours(
+    index: TermIndex, k: int = 5, min_cosine: float = MIN_COSINE, n_champions: int = N_CHAMPIONS
+) -> DataFrame:
+    """The first pass of ``cosine_neighbours`` alone: true cosines in linear time, but some neighbours may be missed."""
     shapes = _Shapes.of(index, k, min_cosine)
-    entries = shapes.entries(min_cosine - _MARGIN)
-    champions = top_rows(entries, ["token"], [F.desc("reach"), "shape"], n_champions).drop("position")
-    seen = (
-        lookup(entries, _as_other(champions), "token")
-        .where(f"shape <> other_shape AND reach * other_reach >= {min_cosine - _MARGIN}D")
-        .groupBy("shape", "other_shape")
-        .agg(F.expr("sum(weight * other_weight) AS seen"), F.expr("count(*) AS n_shared"))
-    )
-    # One light token in common is what chance gives.
-    promising = seen.where((F.col("n_shared") > 1) | (F.col("seen") >= (1 - _UNSEEN_SHARE) * min_cosine))
-    shortlists = top_rows(promising, ["shape"], [F.desc("seen"), "other_shape"], 3 * k)
-    return shapes.neighbours(shortlists.select(*_unordered_pair()).distinct())
+    return shapes.neighbours(_champion_pairs(shapes, n_champions))
 
 
 @dataclass(frozen=True)
@@ -90,50 +71,111 @@ class _Shapes:
 
     @classmethod
     def of(cls, index: TermIndex, k: int, min_cosine: float) -> _Shapes:
-        if min_cosine < 10 * _MARGIN:
+        if min_cosine < 10 * _TIE_MARGIN:
             raise ValueError("min_cosine must be above 0; otherwise any two documents are neighbours")
         commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("df"), "token")
-        unit = with_weight_variants(index.weights().where("tf_idf > 0")).withColumnRenamed("unit_weight", "weight")
+        squares = F.sum(F.expr("weight * weight")).over(commonest_first.rowsBetween(Window.unboundedPreceding, 0))
         vectors = materialize(
-            unit.withColumn("reach", F.sqrt(F.sum(F.col("weight") ** 2).over(commonest_first)))
+            index.unit_weights()
+            .withColumn("reach", F.sqrt(squares))
             .groupBy("doc_id")
             .agg(
                 F.expr("sort_array(collect_list(struct(token, tf, weight, reach)) FILTER (WHERE df > 1)) AS shared"),
                 F.expr("sum(tf * tf) FILTER (WHERE df = 1) AS unshared"),
             )
             .where("size(shared) > 0")
-            .selectExpr("doc_id", "shared", "unhex(sha2(to_json(struct(shared.token, shared.tf, unshared)), 256)) AS signature")
+            .withColumn("signature", F.expr("unhex(sha2(to_json(struct(shared.token, shared.tf, unshared)), 256))"))
         )
         leaders = materialize(top_rows(vectors, ["signature"], ["doc_id"], k + 1))
         return cls(vectors.select("doc_id", "signature"), leaders, k, min_cosine)
 
-    def entries(self, min_reach: float) -> DataFrame:
-        """``shape, token, weight, reach`` for the entries that reach at least so far."""
-        return self.leaders.where("position = 1").selectExpr("doc_id AS shape", "inline(shared)").where(F.col("reach") >= min_reach).drop("tf")
-
-    def neighbours(self, candidates: DataFrame) -> DataFrame:
-        """Verify unordered pairs of shapes, and list for each document the best members of close shapes."""
-        vectors = self.leaders.where("position = 1").selectExpr("doc_id AS shape", "signature", "map_from_arrays(shared.token, shared.weight) AS vector")
-        pairs = lookup(lookup(materialize(candidates), vectors, "shape"), _as_other(vectors), "other_shape")
-        dot = "aggregate(map_values(map_zip_with(vector, other_vector, (t, a, b) -> a * b)), 0D, (sum, x) -> sum + coalesce(x, 0))"
-        between = pairs.selectExpr("signature", "other_signature", f"{dot} AS cosine").selectExpr(
-            "stack(2, signature, other_signature, other_signature, signature) AS (signature, other_signature)", "cosine"
+    @property
+    def vectors(self) -> DataFrame:
+        """``shape, shared``."""
+        return self.leaders.where("position = 1").selectExpr("doc_id AS shape", "shared")
+
+    @property
+    def evidence(self) -> float:
+        """The part of a cosine that must be seen before a pair is verified."""
+        return _EVIDENCE_SHARE * self.min_cosine
+
+    def neighbours(self, pairs: DataFrame) -> DataFrame:
+        """Verify pairs of shapes, and list for each document the best members of its own and of close shapes."""
+        close = materialize(_cosines(pairs, self.vectors).where(rounded(F.col("cosine")) >= self.min_cosine))
+        between = close.selectExpr("stack(2, shape, other_shape, other_shape, shape) AS (shape, other_shape)", "cosine")
+        leaders = self.leaders.withColumn("shape", F.min("doc_id").over(Window.partitionBy("signature")))
+        within = leaders.where("position = 2").selectExpr(
+            "shape", "shape AS other_shape", "aggregate(shared.weight, 0D, (sum, x) -> sum + x * x) AS cosine"
         )
-        within = self.leaders.where("position = 2").selectExpr(
-            "signature", "signature AS other_signature", "aggregate(shared.weight, 0D, (sum, x) -> sum + x * x) AS cosine"
+        offers = lookup(
+            between.unionByName(within.where(rounded(F.col("cosine")) >= self.min_cosine)),
+            _as_other(leaders.select("shape", "doc_id")),
+            "other_shape",
         )
-        close = materialize(between.unionByName(within)).where(rounded(F.col("cosine")) >= self.min_cosine)
-
         order = best_first("cosine", "other_doc_id")
-        offers = lookup(close, _as_other(self.leaders.select("signature", "doc_id")), "other_signature")
-        shortlists = top_rows(offers, ["signature"], order, self.k + 1).select("signature", "other_doc_id", "cosine")
+        signatures = self.leaders.where("position = 1").selectExpr("doc_id AS shape", "signature")
+        shortlists = top_rows(offers, ["shape"], order, self.k + 1).drop("position").join(signatures, "shape")
         others = lookup(self.members, shortlists, "signature").where("doc_id <> other_doc_id")
-        return top_rows(others, ["doc_id"], order, self.k).selectExpr("doc_id", "position", "other_doc_id", "least(cosine, 1D) AS cosine")
+        best = top_rows(others, ["doc_id"], order, self.k)
+        return best.selectExpr("doc_id", "position", "other_doc_id", "least(cosine, 1D) AS cosine")
 
 
-def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*(name if name in ("token", "band") else f"other_{name}" for name in rows.columns))
+def _is_crowded(shapes: _Shapes) -> bool:
+    """Whether the entries that are sure to be paired give far more pairs than there are entries."""
+    meets_its_like = F.col("reach") ** 2 >= shapes.min_cosine - shapes.evidence
+    lists = (
+        _entries(shapes.vectors).groupBy("token").agg(F.count("*").alias("n"), F.count_if(meets_its_like).alias("m"))
+    )
+    n_pairs, n_entries = lists.selectExpr("sum(m / 2 * m)", "sum(n)").first()
+    return not is_affordable(lists.sparkSession, n_pairs or 0, n_entries or 0)
+
+
+def _champion_pairs(shapes: _Shapes, n_champions: int) -> DataFrame:
+    """Each shape's most promising partners among the shapes in which its tokens weigh most.
+
+    Close documents nearly always share a rare token, whose few holders are all champions. In a large
+    family of similar texts, the champions are the most typical members, and so are close to all.
+    """
+    bar = shapes.min_cosine - _TIE_MARGIN
+    entries = _entries(shapes.vectors).where(F.col("reach") >= bar)
+    champions = materialize(top_rows(entries, ["token"], [F.desc("weight"), "shape"], n_champions).drop("position"))
+    products = lookup(entries, _as_other(champions), "token").where(F.col("reach") * F.col("other_reach") >= bar)
+    promising = _with_evidence(products.where("shape <> other_shape"), shapes.evidence)
+    return top_rows(promising, ["shape"], [F.desc("seen"), "other_shape"], 2 * shapes.k)
+
+
+def _possible_pairs(vectors: DataFrame, evidence: float) -> DataFrame:
+    """A superset of the pairs whose cosine reaches the ``floor`` of either shape.
+
+    Tokens whose reaches multiply to less than ``bar`` add less than that, so the others must show the
+    rest. An entry meets only those bands of its token that reach far enough.
+    """
+    barred = vectors.select("shape", "shared", (F.col("floor") - evidence - _TIE_MARGIN).alias("bar"))
+    entries = _entries(barred).withColumn("band", F.expr(f"least(floor(reach * {_BANDS}), {_BANDS - 1})"))
+    bands = F.expr(f"sequence(floor(bar / reach * {_BANDS}), {_BANDS - 1})")
+    probes = entries.where("reach > bar").withColumn("band", F.explode(bands))
+    products = join_many(probes, _as_other(entries), ["token", "band"]).where("reach * other_reach >= bar")
+    return _with_evidence(products.where("bar < other_bar OR (bar = other_bar AND shape < other_shape)"), evidence)
+
+
+def _with_evidence(products: DataFrame, evidence: float) -> DataFrame:
+    pairs = products.groupBy("shape", "size", "other_shape", "other_size")
+    return pairs.agg(F.expr("sum(weight * other_weight) AS seen")).where(F.col("seen") >= evidence)
 
 
-def _unordered_pair() -> tuple:
-    return F.least("shape", "other_shape").alias("shape"), F.greatest("shape", "other_shape").alias("other_shape")
+def _cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Each pair once with its ``cosine``. The shorter vector is looked up in the longer, which is never copied."""
+    ends = "sort_array(array(struct(size, shape), struct(other_size AS size, other_shape AS shape))).shape"
+    shorter_first = materialize(pairs.selectExpr(f"{ends}[0] AS shape", f"{ends}[1] AS other_shape").distinct())
+    probes = lookup(shorter_first, vectors, "shape").select("shape", "other_shape", F.inline("shared"))
+    weights = _as_other(_entries(vectors).select("shape", "token", "weight"))
+    products = lookup(probes.drop("tf", "reach"), weights, ["other_shape", "token"])
+    return products.groupBy("shape", "other_shape").agg(F.expr("sum(weight * other_weight) AS cosine"))
+
+
+def _entries(vectors: DataFrame) -> DataFrame:
+    return vectors.select("*", F.size("shared").alias("size"), F.inline("shared")).drop("shared", "tf")
+
+
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(name if name in ("token", "band") else f"other_{name}" for name in rows.columns))

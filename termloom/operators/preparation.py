@@ -24,7 +24,9 @@ def drop_empty_documents(prepared: DataFrame, columns: Columns = DEFAULT_COLUMNS
     return prepared.where(named(columns.n_raw_words) > 0)
 
 
-def prepare_words(corpus: DataFrame, rules: TextRules = STANDARD_RULES, columns: Columns = DEFAULT_COLUMNS) -> DataFrame:
+def prepare_words(
+    corpus: DataFrame, rules: TextRules = STANDARD_RULES, columns: Columns = DEFAULT_COLUMNS
+) -> DataFrame:
     """The documents of a corpus with their words: cleaned, lowercased, split and without stop words."""
     return drop_empty_documents(with_words(corpus, rules, columns), columns)
 

@@ -29,7 +29,9 @@ def mark_listed(rows: DataFrame, stop_lists: DataFrame) -> DataFrame:
 def weigh_with_stop_lists(corpus: DataFrame, stop_lists: DataFrame, rules: TextRules) -> DataFrame:
     """``doc_id, token, tf, df, idf, tf_idf``, with each ``lang``'s list in place of the stop words of ``rules``."""
     unfiltered = index_corpus(corpus, ["lang"], replace(rules, stop_words=()))
-    counts = materialize(mark_listed(unfiltered.counts("lang"), stop_lists).where("NOT listed").select("doc_id", "token", "tf"))
+    counts = materialize(
+        mark_listed(unfiltered.counts("lang"), stop_lists).where("NOT listed").select("doc_id", "token", "tf")
+    )
     return join_tf_idf(counts, document_frequency(counts), unfiltered.n_docs)
 
 

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType
 
 from termloom.plans.scratch import materialize
 from termloom.plans.sizing import BROADCAST_BYTES, ROWS_PER_TASK, cheap_to_reread, fits_broadcast, is_small, setting
@@ -48,10 +47,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 def join_many(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Inner join in which both sides may repeat a key, with about equal output per task."""
     keys = _as_list(on)
-    if is_small(left) and is_small(right):
+    if fits_broadcast(left) or fits_broadcast(right):
         return left.join(right, keys)
     left, right = cheap_to_reread(left), cheap_to_reread(right)
-    if fits_broadcast(left) != fits_broadcast(right):
+    # Once stored, a side may turn out to be small after all.
+    if fits_broadcast(left) or fits_broadcast(right):
         return left.join(right, keys)
     loads = _key_counts(left, keys, "n_left").join(_key_counts(right, keys, "n_right"), "key_hash")
     return _salted_join(left, right, keys, "inner", loads)
@@ -126,8 +126,8 @@ def _grid(n_left: float, n_right: float, rows_per_task: int) -> tuple[int, int]:
 
 def _row_hash(rows: DataFrame) -> Column:
     """A salt that depends only on the row, so a task that is run again sends each row to the same place."""
-    scalars = [f.name for f in rows.schema if not isinstance(f.dataType, (ArrayType, MapType))]
-    return F.xxhash64(F.lit("salt"), *scalars)
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(F.lit("salt"), *hashable)
 
 
 def _key_counts(rows: DataFrame, keys: list[str], name: str) -> DataFrame:

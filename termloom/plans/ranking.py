@@ -32,7 +32,9 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
     range, are ever brought together.
     """
     in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    placed = materialize(in_order.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    placed = materialize(
+        in_order.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    )
     range_key = F.struct("_range", *group).alias("_key")
     ranges = placed.groupBy("_range", *group).agg(F.min("_place").alias("_first"), F.count("*").alias("_size"))
     through_this_range = F.sum("_size").over(Window.partitionBy(*group).orderBy("_range"))

@@ -36,6 +36,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def is_affordable(spark: SparkSession, n_pairs: float, n_rows: int) -> bool:
+    """Whether a join that makes ``n_pairs`` of ``n_rows`` is small, or at least linear in its input."""
+    return n_pairs <= max(setting(spark, ROWS_PER_TASK), setting(spark, MAX_FAN_OUT) * n_rows)
+
+
 def cheap_to_reread(rows: DataFrame) -> DataFrame:
     """Store rows that come from several tables, so that reading them twice does not run their joins twice."""
     return materialize(rows) if len(source_sizes(rows)) > 1 else rows

@@ -56,7 +56,9 @@ def _heaviest_other_words(index: TermIndex, requests: Requests, hits: DataFrame,
     hit_documents = index.documents.join(hits.select("doc_id").distinct(), "doc_id", "left_semi")
     weights = index.vocabulary.weigh(hit_documents.select("doc_id", F.inline("terms")))
     swapped = Postings(materialize(weights.selectExpr("doc_id AS token", "token AS doc_id", "tf_idf AS weight")))
-    terms = hits.join(requests.questions, "request").selectExpr("request", "doc_id AS token", f"size(keywords) + {n_words} AS depth")
+    terms = hits.join(requests.questions, "request").selectExpr(
+        "request", "doc_id AS token", f"size(keywords) + {n_words} AS depth"
+    )
     sums = swapped.contenders(terms).withColumnRenamed("doc_id", "token")
     others = lookup(sums, requests.terms(), ["request", "token"], "left_anti")
     return top_rows(others, ["request"], best_first("doc_rank", "token"), n_words).select("request", "token")

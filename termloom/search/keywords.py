@@ -50,7 +50,12 @@ def search_documents(
 
 
 def search_weights(
-    weights: DataFrame, queries: DataFrame, k: int = DEFAULT_HITS, columns: Columns = DEFAULT_COLUMNS, *, round_ranks: bool = False
+    weights: DataFrame,
+    queries: DataFrame,
+    k: int = DEFAULT_HITS,
+    columns: Columns = DEFAULT_COLUMNS,
+    *,
+    round_ranks: bool = False,
 ) -> DataFrame:
     """Answer a table of queries from any weight table, taken as it is.
 
@@ -74,7 +79,9 @@ class Searcher:
 
     def __init__(self, index: TermIndex):
         self.index = index
-        self.postings = Postings(index.counts().withColumnRenamed("tf", "weight"), factor=idf(index.n_docs, F.col("df")))
+        self.postings = Postings(
+            index.counts().withColumnRenamed("tf", "weight"), factor=idf(index.n_docs, F.col("df"))
+        )
 
     def search(
         self,

@@ -47,7 +47,9 @@ def search_required_excluded(index: TermIndex, queries: DataFrame, k: int = DEFA
 
     with_conditions = terms.where("required OR excluded").select("request").distinct()
     to_check = lookup(ranks, with_conditions, "request", "left_semi").drop("doc_rank")
-    checked = _admitted_ranks(index, terms, to_check.unionByName(_holders(index, terms.where(F.col("rarest") & ~by_pruning))))
+    checked = _admitted_ranks(
+        index, terms, to_check.unionByName(_holders(index, terms.where(F.col("rarest") & ~by_pruning)))
+    )
     return requests.deliver(best_hits(lookup(ranks, with_conditions, "request", "left_anti").unionByName(checked), k))
 
 
@@ -62,8 +64,12 @@ def search_prefix(index: TermIndex, queries: DataFrame, k: int = DEFAULT_HITS) -
     stem_lengths = patterns.where(_is_prefix(F.col("pattern"))).select(F.length("pattern") - 1).distinct().collect()
     lengths = F.lit([length for (length,) in stem_lengths]).cast("array<int>")
     token = F.col("token")
-    starred = F.transform(F.filter(lengths, lambda n: n <= F.length(token)), lambda n: F.concat(F.left(token, n), F.lit("*")))
-    spellings = index.vocabulary.table().select("token", "idf", F.explode(F.array_append(starred, token)).alias("pattern"))
+    starred = F.transform(
+        F.filter(lengths, lambda n: n <= F.length(token)), lambda n: F.concat(F.left(token, n), F.lit("*"))
+    )
+    spellings = index.vocabulary.table().select(
+        "token", "idf", F.explode(F.array_append(starred, token)).alias("pattern")
+    )
     selected = materialize(lookup(spellings, patterns, "pattern", "left_semi"))
     merged = (
         lookup(index.counts(), selected, "token")
@@ -153,7 +159,9 @@ def _without_covered(keywords: Column) -> Column:
     """Drop keywords that a prefix of the same query covers, so that the rest select disjoint tokens."""
     # In this order, whatever a prefix covers comes directly after it.
     ordered = F.sort_array(
-        F.transform(keywords, lambda w: F.struct(_stem(w).alias("stem"), (~_is_prefix(w)).alias("exact"), w.alias("typed")))
+        F.transform(
+            keywords, lambda w: F.struct(_stem(w).alias("stem"), (~_is_prefix(w)).alias("exact"), w.alias("typed"))
+        )
     )
 
     def keep_uncovered(kept: Column, keyword: Column) -> Column:

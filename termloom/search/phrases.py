@@ -17,7 +17,9 @@ from termloom.search.requests import Requests
 from termloom.search.retrieval import best_hits
 
 
-def search_phrases(corpus: DataFrame, queries: DataFrame, k: int = DEFAULT_HITS, rules: TextRules = STANDARD_RULES) -> DataFrame:
+def search_phrases(
+    corpus: DataFrame, queries: DataFrame, k: int = DEFAULT_HITS, rules: TextRules = STANDARD_RULES
+) -> DataFrame:
     """``query_id, position, doc_id, occurrences, doc_rank``, with each whole query as one phrase.
 
     Queries and documents are prepared alike, so line ends and stop words do not break a phrase.
@@ -49,4 +51,6 @@ def _possible_starts(documents: DataFrame, phrases: DataFrame) -> DataFrame:
     counted = lookup(wanted, places.groupBy("piece").count(), "piece", "left")
     anchors = top_rows(counted, ["request"], [F.asc_nulls_first("count"), "offset"], 1).where("count > 0")
     anchored = materialize(anchors.join(phrases, "request").select("request", "keywords", "piece", "offset"))
-    return join_many(anchored, places, "piece").selectExpr("request", "keywords", "doc_id", "place - offset + 1 AS start")
+    return join_many(anchored, places, "piece").selectExpr(
+        "request", "keywords", "doc_id", "place - offset + 1 AS start"
+    )

@@ -41,7 +41,9 @@ def hit_snippets(
         .agg(F.sort_array(F.collect_list("token")).alias("keywords"))
     )
     choices = Requests.of(hits, "hit")
-    texts = spread(corpus.select("doc_id", "raw_text")).join(choices.questions.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = spread(corpus.select("doc_id", "raw_text")).join(
+        choices.questions.select("doc_id").distinct(), "doc_id", "left_semi"
+    )
     lines = materialize(texts.select("doc_id", F.posexplode(F.split("raw_text", "\n")).alias("line_index", "line")))
     line_words = F.explode(F.array_distinct(standard_words(F.col("line"), rules))).alias("token")
     matches = (
@@ -68,7 +70,11 @@ def facet_counts(index: TermIndex, queries: DataFrame, facets: Sequence[str]) ->
     """
     requests = Requests.of_queries(queries)
     terms = materialize(lookup(requests.terms(), index.vocabulary.table(), "token").drop("df"))
-    ranks = join_many(terms, index.counts(*facets), "token").groupBy("request", "doc_id", *facets).agg(F.expr("sum(tf * idf) AS doc_rank"))
+    ranks = (
+        join_many(terms, index.counts(*facets), "token")
+        .groupBy("request", "doc_id", *facets)
+        .agg(F.expr("sum(tf * idf) AS doc_rank"))
+    )
     values = [F.col(facet).cast("string").alias(facet) for facet in facets]
     counts = (
         ranks.unpivot(["request", "doc_rank"], values, "facet", "facet_value")

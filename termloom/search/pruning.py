@@ -9,7 +9,8 @@ of threshold algorithms (Fagin, Lotem and Naor 2003; Turtle and Flood 1995):
 3. A document that reaches the floor needs a term that adds at least a certain *cutoff*, so only
    tiers above the cutoff are read. Lists that are shorter than those tiers are read whole.
 4. Where many documents tie in the one list that is not read whole, only the lowest ids can win,
-   so only that *lead* of the tier is read.
+   so only that *lead* of the tier is read. If they tie in several lists, as copies of a text do,
+   all but the lowest ids of each group of copies are set aside first.
 5. Documents that can still reach the floor get their missing terms looked up by key.
 
 Nothing is capped: every document left out is proven not to be among the best.
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from termloom.functions.scores import SCORE_DECIMALS
 from termloom.plans.joins import join_many, lookup
 from termloom.plans.ranking import top_rows
-from termloom.plans.scratch import materialize
+from termloom.plans.scratch import materialize, measured
+from termloom.plans.sizing import is_affordable
 
 LEAD_SIZE = 32
 
@@ -40,16 +42,18 @@ def pruned_ranks(terms: DataFrame, postings: DataFrame, quality: float) -> DataF
     :param terms: ``request, token, depth, boost``.
     :param postings: ``token, doc_id, weight, sure`` for the tokens of ``terms``.
     """
-    rows = materialize(
-        postings.selectExpr(
-            "token",
-            "doc_id",
-            "weight",
-            f"coalesce(floor(log2({_LEVEL}) * {_TIERS_PER_DOUBLING}), -1000000) AS tier",
-            "sure AND weight IS NOT NULL AND abs(weight) < double('inf') AS sure",
-        )
+    tiered = postings.selectExpr(
+        "token",
+        "doc_id",
+        "weight",
+        f"coalesce(floor(log2({_LEVEL}) * {_TIERS_PER_DOUBLING}), -1000000) AS tier",
+        "sure AND weight IS NOT NULL AND abs(weight) < double('inf') AS sure",
     )
-    reads = materialize(_choose_tiers(_with_cutoffs(lookup(terms, materialize(_tiers(rows)), "token"), quality)))
+    rows, size = measured(tiered, n_postings="count(*)")
+    bounded = _with_cutoffs(lookup(terms, materialize(_tiers(rows)), "token"), quality)
+    reads, planned = measured(_choose_tiers(bounded), n_read="sum(double(n_read))", deepest="max(depth)")
+    if not is_affordable(rows.sparkSession, planned["n_read"], size["n_postings"]):
+        rows = _without_surplus_copies(rows, planned["deepest"])
     return _complete(_candidates(reads, rows), reads, rows)
 
 
@@ -127,6 +131,9 @@ def _choose_tiers(terms: DataFrame) -> DataFrame:
             "boost",
             "floor",
             "target",
+            "depth",
+            """aggregate(filter(tiers, t -> boost * greatest(t.high, 0) >= bar AND NOT (use_leads AND t.has_lead)),
+                         0L, (n, t) -> n + t.n) AS n_read""",
             """transform(filter(tiers, t -> boost * greatest(t.high, 0) >= bar),
                          t -> struct(t.tier AS tier, use_leads AND t.has_lead AS lead_only)) AS opened""",
             """array_max(transform(filter(tiers, t -> boost * greatest(t.high, 0) < bar OR use_leads AND t.has_lead),
@@ -136,6 +143,17 @@ def _choose_tiers(terms: DataFrame) -> DataFrame:
     )
 
 
+def _without_surplus_copies(rows: DataFrame, depth: int) -> DataFrame:
+    """Documents with the same postings tie in every request, so only the ``depth`` lowest ids of them can win.
+
+    Postings are compared by a 128-bit hash. A document that is not ``sure`` stands in for no other.
+    """
+    posting = ("token", "weight", F.when(~F.col("sure"), F.col("doc_id")))
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), *posting)).alias(half) for half in ("high", "low")]
+    kept = top_rows(rows.groupBy("doc_id").agg(*halves), ["high", "low"], ["doc_id"], depth)
+    return materialize(rows.join(materialize(kept.select("doc_id")), "doc_id", "left_semi"))
+
+
 def _candidates(reads: DataFrame, rows: DataFrame) -> DataFrame:
     """Documents in the opened tiers that can reach the floor, with the ``settled`` part of their rank."""
     opened = reads.select("request", "token", "boost", "unread", "floor", "needed", F.inline("opened"))

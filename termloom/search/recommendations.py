@@ -32,14 +32,20 @@ def recommend(index: TermIndex, ratings: DataFrame, k: int = DEFAULT_HITS, n_key
 
     :param ratings: ``user_id, doc_id, liked``. A document that a user has rated at all is not recommended.
     """
-    rated = materialize(ratings.dropna(subset=["user_id", "doc_id"]).groupBy("user_id", "doc_id").agg(F.bool_or("liked").alias("liked")))
-    liked_terms = lookup(rated.where("liked"), index.documents.select("doc_id", "terms"), "doc_id").select("user_id", F.inline("terms"))
+    rated = materialize(
+        ratings.dropna(subset=["user_id", "doc_id"]).groupBy("user_id", "doc_id").agg(F.bool_or("liked").alias("liked"))
+    )
+    liked_terms = lookup(rated.where("liked"), index.documents.select("doc_id", "terms"), "doc_id").select(
+        "user_id", F.inline("terms")
+    )
     tastes = index.vocabulary.weigh(liked_terms.groupBy("user_id", "token").agg(F.sum("tf").alias("tf")))
 
     # Any rated document may have to give up its place, so the search goes that much deeper.
     depths = rated.groupBy("user_id").agg((F.count("*") + k).alias("depth"))
     requests = Requests.of(key_term_sets(tastes, "user_id", n_keywords).join(depths, "user_id"), "user_id")
     ranks = Searcher(index).postings.contenders(requests.terms("depth"))
-    shortlists = hits_to_depth(ranks, requests.questions.select("request", "depth")).withColumnRenamed("position", "place")
+    shortlists = hits_to_depth(
+        ranks, requests.questions.select("request", "depth")
+    ).withColumnRenamed("position", "place")
     unrated = join_many(requests.askers, shortlists, "request").join(rated, ["user_id", "doc_id"], "left_anti")
     return top_rows(unrated, ["user_id"], ["place"], k).select("user_id", "position", "doc_id", "doc_rank")

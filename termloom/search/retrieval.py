@@ -9,7 +9,7 @@ from termloom.functions.scores import best_first
 from termloom.plans.joins import join_many, lookup
 from termloom.plans.ranking import top_rows
 from termloom.plans.scratch import materialize, measured
-from termloom.plans.sizing import MAX_FAN_OUT, ROWS_PER_TASK, cheap_to_reread, setting
+from termloom.plans.sizing import cheap_to_reread, is_affordable
 from termloom.search.pruning import pruned_ranks
 
 
@@ -39,7 +39,7 @@ class Postings:
 
         :param terms: one row per ``request`` and ``token``, with the number of best documents wanted
             as ``depth``, and optionally a non-negative ``boost``. A term with null depth adds to
-            ranks, but its documents are not counted on to be results.
+            ranks, but its documents are not counted on to be results; each request needs one that is.
         :param quality: below 1, a document may be missed if the one in its place has this share of its rank.
         """
         if not 0 < quality <= 1:
@@ -48,13 +48,19 @@ class Postings:
         terms = cheap_to_reread(terms.selectExpr("request", "token", "depth", boost))
         supply = self.rows.groupBy("token").agg(F.count("*").alias("df"))
         demand = terms.groupBy("token").agg(F.count("*").alias("n_requests"))
-        lists, total = measured(supply.join(demand, "token"), postings="sum(df)", matches="sum(double(df) * n_requests)")
-        terms = lookup(terms, lists, "token").select("request", "token", "depth", (F.col("boost") * self.factor).alias("boost"))
-
-        spark = terms.sparkSession
-        affordable = max(setting(spark, ROWS_PER_TASK), setting(spark, MAX_FAN_OUT) * total["postings"])
-        if quality == 1 and total["matches"] <= affordable:
-            return join_many(materialize(terms), self.rows, "token").groupBy("request", "doc_id").agg(F.expr("sum(boost * weight) AS doc_rank"))
+        lists, total = measured(
+            supply.join(demand, "token"), postings="sum(df)", matches="sum(double(df) * n_requests)"
+        )
+        terms = lookup(terms, lists, "token").select(
+            "request", "token", "depth", (F.col("boost") * self.factor).alias("boost")
+        )
+
+        if quality == 1 and is_affordable(terms.sparkSession, total["matches"], total["postings"]):
+            return (
+                join_many(materialize(terms), self.rows, "token")
+                .groupBy("request", "doc_id")
+                .agg(F.expr("sum(boost * weight) AS doc_rank"))
+            )
         return pruned_ranks(terms, lookup(self.rows, lists, "token", "left_semi"), quality)
 
 

@@ -35,11 +35,15 @@ def search_cosine(index: TermIndex, queries: DataFrame, k: int = DEFAULT_HITS) -
     return requests.deliver(postings.best(terms.withColumn("boost", ratio(weight, length)), k))
 
 
-def search_bm25(index: TermIndex, queries: DataFrame, k: int = DEFAULT_HITS, k1: float = BM25_K1, b: float = BM25_B) -> DataFrame:
+def search_bm25(
+    index: TermIndex, queries: DataFrame, k: int = DEFAULT_HITS, k1: float = BM25_K1, b: float = BM25_B
+) -> DataFrame:
     """Rank by BM25: ``k1`` sets how soon repeats stop counting, ``b`` how much length is held against a text."""
     requests = Requests.of_queries(queries)
     weight = bm25_saturation(F.col("tf"), F.col("n_words") / index.mean_length(), k1, b)
-    postings = Postings(index.counts("n_words").withColumn("weight", weight), factor=bm25_idf(index.n_docs, F.col("df")))
+    postings = Postings(
+        index.counts("n_words").withColumn("weight", weight), factor=bm25_idf(index.n_docs, F.col("df"))
+    )
     return requests.deliver(postings.best(requests.terms(), k))
 
 

@@ -42,7 +42,9 @@ def unmatched_keywords(frequencies: DataFrame, queries: DataFrame, rules: TextRu
     )
     prepared = in_vain.withColumn("token", F.get(standard_words(F.col("keyword"), rules), 0))
     cause = F.when(F.isnull("token"), "dropped").when(F.isnull("df"), "unknown").otherwise("written_differently")
-    return lookup(prepared, frequencies, "token", "left").select("keyword", cause.alias("cause"), "n_queries", "n_empty_queries")
+    return lookup(prepared, frequencies, "token", "left").select(
+        "keyword", cause.alias("cause"), "n_queries", "n_empty_queries"
+    )
 
 
 def spelling_suggestions(frequencies: DataFrame, queries: DataFrame) -> DataFrame:
@@ -53,7 +55,9 @@ def spelling_suggestions(frequencies: DataFrame, queries: DataFrame) -> DataFram
     """
     tokens = spread(materialize(frequencies))
     keywords = query_keywords(queries).select("keyword").distinct()
-    unknown = materialize(keywords.join(tokens, keywords.keyword == tokens.token, "left_anti").withColumn("word", F.lower("keyword")))
+    unknown = materialize(
+        keywords.join(tokens, keywords.keyword == tokens.token, "left_anti").withColumn("word", F.lower("keyword"))
+    )
     words = unknown.select("word").distinct()
     pairs = _short_candidates(words, tokens).unionByName(_long_candidates(words, tokens))
     near = pairs.withColumn("distance", F.levenshtein("word", "token", MAX_EDITS)).where("distance >= 0")

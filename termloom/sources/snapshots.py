@@ -103,8 +103,23 @@ class SnapshotStore:
         number = self._latest_number()
         if not number:
             raise ValueError(f"Nothing was published in {self.path}")
+        return self.numbered(number)
+
+    def numbered(self, number: int) -> Snapshot:
+        """An earlier or the current snapshot; the first has the number 1."""
         return Snapshot(self, number, **json.loads(self.manifests.read_text(f"{number}.json")))
 
+    def superseded_folders(self, keep: int = 2) -> list[str]:
+        """Table folders that none of the last ``keep`` snapshots uses, for a retention job to remove."""
+        numbers = range(self._latest_number(), 0, -1)
+
+        def folders(some: range) -> set[str]:
+            return {
+                f"{self.path}/{part}" for s in map(self.numbered, some) for name in s.tables for part in s.parts(name)
+            }
+
+        return sorted(folders(numbers[keep:]) - folders(numbers[:keep]))
+
     def replace(self) -> Draft:
         """Start a snapshot that keeps nothing of the current one."""
         return Draft(self, self._latest_number() + 1)

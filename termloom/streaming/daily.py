@@ -86,7 +86,10 @@ class DailyIndex:
         dated = batch.withColumn("from_day", F.unix_date(utc_date(F.col("received_at"))) + 1)
         prepared = with_words(last_changes(dated, ["doc_id", "from_day"]), self.rules)
         _, terms = term_columns(F.col("words"))
-        draft.append("changes", prepared.select("doc_id", "from_day", *STAMP, F.expr("op = 'put' AND n_raw_words > 0 AS live"), terms))
+        draft.append(
+            "changes",
+            prepared.select("doc_id", "from_day", *STAMP, F.expr("op = 'put' AND n_raw_words > 0 AS live"), terms),
+        )
 
     def _answer_batch(self, draft: Draft, batch: DataFrame) -> None:
         published = self.versions.latest()
@@ -104,8 +107,12 @@ def _as_only_version(documents: DataFrame) -> DataFrame:
 def _versions_of_edited(documents: DataFrame, changes: DataFrame) -> DataFrame:
     """``doc_id, from_day, until_day, terms`` for all versions, the first included, of documents with changes."""
     by_day = Window.partitionBy("doc_id").orderBy("from_day")
-    first = documents.join(changes, "doc_id", "left_semi").selectExpr("doc_id", f"{_ALWAYS} AS from_day", "true AS live", "terms")
-    history = first.unionByName(changes.dropDuplicates(["change_id"]), allowMissingColumns=True).withColumn("stamp", F.struct(*STAMP))
+    first = documents.join(changes, "doc_id", "left_semi").selectExpr(
+        "doc_id", f"{_ALWAYS} AS from_day", "true AS live", "terms"
+    )
+    history = first.unionByName(changes.dropDuplicates(["change_id"]), allowMissingColumns=True).withColumn(
+        "stamp", F.struct(*STAMP)
+    )
     deciding = history.withColumn("newest", F.max("stamp").over(by_day)).where("stamp = newest")
     until_day = F.lead("from_day", default=_NEVER).over(by_day)
     return deciding.withColumn("until_day", until_day).where("live").select("doc_id", "from_day", "until_day", "terms")
@@ -113,13 +120,17 @@ def _versions_of_edited(documents: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _frequency_steps(versions: DataFrame) -> DataFrame:
     """``token, day, step``: by how much a token's document frequency differs from the day before."""
-    tokens = versions.select("from_day", "until_day", F.explode(F.array_append("terms.token", _ANY_DOCUMENT)).alias("token"))
+    tokens = versions.select(
+        "from_day", "until_day", F.explode(F.array_append("terms.token", _ANY_DOCUMENT)).alias("token")
+    )
     ends = tokens.selectExpr("token", "stack(2, from_day, 1, until_day, -1) AS (day, step)")
     return ends.where(~F.col("day").isin(_ALWAYS, _NEVER)).groupBy("token", "day").agg(F.sum("step").alias("step"))
 
 
 def _search_by_day(published: Snapshot, queries: DataFrame, k: int) -> DataFrame:
-    requests = Requests.of(queries.select("query_id", "day", typed_keywords(F.col("query_text")).alias("keywords")), "query_id")
+    requests = Requests.of(
+        queries.select("query_id", "day", typed_keywords(F.col("query_text")).alias("keywords")), "query_id"
+    )
     first_day, last_day = (day or 0 for day in requests.questions.agg(F.min("day"), F.max("day")).first())
 
     edited = published.table("edited")
@@ -132,9 +143,13 @@ def _search_by_day(published: Snapshot, queries: DataFrame, k: int) -> DataFrame
 
     terms = lookup(requests.terms("day"), _daily_idf(published, requests.questions), ["token", "day"])
     days = requests.questions.select("request", "day")
-    ranks = lookup(postings.contenders(terms.withColumn("depth", F.lit(k))), days, "request").select("request", "day", "doc_id.*", "doc_rank")
+    ranks = lookup(postings.contenders(terms.withColumn("depth", F.lit(k))), days, "request").select(
+        "request", "day", "doc_id.*", "doc_rank"
+    )
     hits = best_hits(ranks.where("from_day <= day AND day < until_day"), k)
-    return requests.deliver(hits).select("query_id", F.date_from_unix_date("day").alias("index_day"), "position", "doc_id", "doc_rank")
+    return requests.deliver(hits).select(
+        "query_id", F.date_from_unix_date("day").alias("index_day"), "position", "doc_id", "doc_rank"
+    )
 
 
 def _daily_idf(published: Snapshot, questions: DataFrame) -> DataFrame:

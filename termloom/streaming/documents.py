@@ -16,12 +16,19 @@ from termloom.sources.snapshots import Draft, SnapshotStore
 from termloom.streaming.journal import add_to_totals, follow, once_per, totals
 
 
-def maintain_vocabulary(documents: DataFrame, path: str, rules: TextRules = STANDARD_RULES, *, every: str | None = None) -> DataFrame:
+def maintain_vocabulary(
+    documents: DataFrame, path: str, rules: TextRules = STANDARD_RULES, *, every: str | None = None
+) -> DataFrame:
     """Keep the counts in ``path`` current while documents arrive; return ``token, df, occurrences, n_docs, idf``."""
 
     def count(draft: Draft, batch: DataFrame) -> None:
         terms = batch.select(F.inline("terms"))
-        add_to_totals(draft, "counts", terms.groupBy("token").agg(F.count("*").alias("df"), F.sum("tf").alias("occurrences")), ["token"])
+        add_to_totals(
+            draft,
+            "counts",
+            terms.groupBy("token").agg(F.count("*").alias("df"), F.sum("tf").alias("occurrences")),
+            ["token"],
+        )
         draft.facts["n_docs"] = draft.facts.get("n_docs", 0) + batch.count()
 
     stored = follow(count_terms(documents, rules=rules), SnapshotStore(documents.sparkSession, path), count, every)
@@ -36,7 +43,13 @@ def maintain_index(store: IndexStore, changes: DataFrame, *, every: str | None =
 
 
 def raise_alerts(
-    vocabulary: Vocabulary, searches: DataFrame, changes: DataFrame, path: str, rules: TextRules = STANDARD_RULES, *, every: str | None = None
+    vocabulary: Vocabulary,
+    searches: DataFrame,
+    changes: DataFrame,
+    path: str,
+    rules: TextRules = STANDARD_RULES,
+    *,
+    every: str | None = None,
 ) -> DataFrame:
     """Add ``search_id, change_id, doc_id, doc_rank`` to the table ``alerts`` for each put that matches well enough.
 
@@ -44,7 +57,9 @@ def raise_alerts(
     :param searches: ``search_id, query_text, min_rank``. A null ``min_rank`` accepts every match.
     """
     keywords = searches.select("search_id", "min_rank", F.explode(typed_keywords(F.col("query_text"))).alias("token"))
-    watched = materialize(vocabulary.weigh(keywords.withColumn("tf", F.lit(1))).select("search_id", "min_rank", "token", "idf"))
+    watched = materialize(
+        vocabulary.weigh(keywords.withColumn("tf", F.lit(1))).select("search_id", "min_rank", "token", "idf")
+    )
 
     def alert(draft: Draft, batch: DataFrame) -> None:
         ranks = (
@@ -52,7 +67,10 @@ def raise_alerts(
             .groupBy("search_id", "change_id", "doc_id", "min_rank")
             .agg(F.expr("sum(tf * idf) AS doc_rank"))
         )
-        draft.append("alerts", ranks.where(F.isnull("min_rank") | (rounded(F.col("doc_rank")) >= F.col("min_rank"))).drop("min_rank"))
+        draft.append(
+            "alerts",
+            ranks.where(F.isnull("min_rank") | (rounded(F.col("doc_rank")) >= F.col("min_rank"))).drop("min_rank"),
+        )
 
     puts = count_terms(once_per(changes.where("op = 'put'"), "change_id"), ["change_id"], rules)
     return follow(puts, SnapshotStore(changes.sparkSession, path), alert, every).table("alerts")

@@ -20,7 +20,13 @@ _TREND_KEYS = ["hour_start", "keyword"]
 
 
 def answer_queries(
-    index: TermIndex, queries: DataFrame, path: str, k: int = DEFAULT_HITS, *, show: Sequence[str] = (), every: str | None = None
+    index: TermIndex,
+    queries: DataFrame,
+    path: str,
+    k: int = DEFAULT_HITS,
+    *,
+    show: Sequence[str] = (),
+    every: str | None = None,
 ) -> DataFrame:
     """Answer each ``query_id`` of a stream once, adding to the table ``hits`` in ``path``; return all hits so far."""
     searcher = Searcher(index)
@@ -32,24 +38,33 @@ def answer_queries(
     return follow(new_queries, SnapshotStore(queries.sparkSession, path), answer, every).table("hits")
 
 
-def count_keywords(queries: DataFrame, path: str, max_delay: timedelta = timedelta(hours=24), *, every: str | None = None) -> Snapshot:
+def count_keywords(
+    queries: DataFrame, path: str, max_delay: timedelta = timedelta(hours=24), *, every: str | None = None
+) -> Snapshot:
     """Count a stream's keywords by the UTC hour of ``submitted_at``; read the counts with ``keyword_trends``.
 
     Queries without that time, or received more than ``max_delay`` after it, go to the table
     ``set_aside``. That is judged from the row itself and not by a watermark, so the order of
     arrival cannot change a count.
     """
-    on_time = F.coalesce(F.unix_micros("received_at") - F.unix_micros("submitted_at") <= max_delay // timedelta(microseconds=1), F.lit(False))
+    on_time = F.coalesce(
+        F.unix_micros("received_at") - F.unix_micros("submitted_at") <= max_delay // timedelta(microseconds=1),
+        F.lit(False),
+    )
 
     def count(draft: Draft, batch: DataFrame) -> None:
         draft.append("set_aside", batch.where(~on_time))
         uses = batch.where(on_time).select(
-            utc_hour(F.col("submitted_at")).alias("hour_start"), F.explode(typed_keywords(F.col("query_text"))).alias("keyword"), "user_id"
+            utc_hour(F.col("submitted_at")).alias("hour_start"),
+            F.explode(typed_keywords(F.col("query_text"))).alias("keyword"),
+            "user_id",
         )
         increments = uses.selectExpr(*_TREND_KEYS, "1 AS n_queries", "0 AS n_users").unionByName(
             _record_first_uses(draft, uses).selectExpr(*_TREND_KEYS, "0 AS n_queries", "1 AS n_users")
         )
-        sums = increments.groupBy(*_TREND_KEYS).agg(F.sum("n_queries").alias("n_queries"), F.sum("n_users").alias("n_users"))
+        sums = increments.groupBy(*_TREND_KEYS).agg(
+            F.sum("n_queries").alias("n_queries"), F.sum("n_users").alias("n_users")
+        )
         add_to_totals(draft, "hourly_counts", sums, _TREND_KEYS)
 
     return follow(once_per(queries, "query_id"), SnapshotStore(queries.sparkSession, path), count, every)

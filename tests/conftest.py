@@ -21,7 +21,7 @@ def spark() -> Iterator[SparkSession]:
     session = start_session(
         "termloom tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.artifact.isolation.enabled": "false",

@@ -20,7 +20,22 @@ WORDS = """
 love night rain forever lover lovely dawn road fire sky moon gold sea stone river rivet ember wind mill harbor
 été straße niño ночь ночью ａｌ 🎵 la na oh go ox thistle saddle copper kettle orchard anchor ribbon chalk
 """.split()
-FILLERS = ["the", "and", "don't", "we'll", "I'm", "he'd", "it’s", "till", "well-known", "LOVE,", "«été»", "\n", "\r\n", "\t"]
+FILLERS = [
+    "the",
+    "and",
+    "don't",
+    "we'll",
+    "I'm",
+    "he'd",
+    "it’s",
+    "till",
+    "well-known",
+    "LOVE,",
+    "«été»",
+    "\n",
+    "\r\n",
+    "\t",
+]
 
 COPIED_TEXT = "Copper Kettle\n\ncopper kettle on the fire, fire\nlove the rain and copper moon\n"
 ODD_TEXTS = [
@@ -142,7 +157,12 @@ def _make_rows(random: Random) -> dict[str, list[tuple]]:
     texts = [COPIED_TEXT] * 50 + [f"{COPIED_TEXT} take{n}" for n in range(8)] + ODD_TEXTS + [" ".join(words(600))]
     texts += [text() for _ in range(80)]
     ids = random.sample(range(-20, 200), len(texts))
-    times = [None, datetime(2019, 12, 31, 23, 59, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, 59, 500, tzinfo=UTC), START]
+    times = [
+        None,
+        datetime(2019, 12, 31, 23, 59, tzinfo=UTC),
+        datetime(1969, 12, 31, 23, 59, 59, 500, tzinfo=UTC),
+        START,
+    ]
     genres = ["folk", "folk", "rock", "", None]
     songs = [
         (i, f"{i}.txt", f"/songs/{i}.txt", raw_text, pick([1, 1, 1, 2, 3, i, None]), lang(), pick(genres), pick(times))
@@ -175,7 +195,14 @@ def _make_rows(random: Random) -> dict[str, list[tuple]]:
     review_words = ["great", "song", "The", " the", "the!", "don't", "", None]
     origins = [None, {"device": "phone", "build": 1}, {"device": None, "build": None}]
     reviews = [
-        (i, pick([song()] * 9 + [None]), pick([1, i % 9, i % 9, None]), tokens(review_words), pick([1, 4, 5, None]), pick(origins))
+        (
+            i,
+            pick([song()] * 9 + [None]),
+            pick([1, i % 9, i % 9, None]),
+            tokens(review_words),
+            pick([1, 4, 5, None]),
+            pick(origins),
+        )
         for i in range(90)
     ]
     return {
@@ -185,10 +212,34 @@ def _make_rows(random: Random) -> dict[str, list[tuple]]:
         "review_tokens": redelivered(reviews),
         "coded_verses": [(i, tokens([2**40, -1, 0, 7, 8, None]), lang()) for i in range(30)],
         "keyword_weights": redelivered([editor_row() for _ in range(300)]),
-        "relevance_grades": redelivered([(random.randrange(-3, 140, 2), song(), 1, pick([0, 1, 2, 3, 3, 9, -1, None])) for _ in range(1500)]),
-        "saved_searches": [(i, query_text, pick([None, 0.0, 2.0, math.nan])) for i, query_text in enumerate(ODD_QUERIES * 2)],
-        "stop_lists": [(None, "The"), (None, "the"), ("en", "LOVE"), ("de", "rain"), ("", "fire"), ("en", " sky"), ("en", None), (None, "")],
-        "word_synonyms": [("love", "lover"), ("love", "lover"), ("lover", "love"), ("rain", "rain"), ("Love", "sea"), ("sky", "moon river"), ("night", None), (None, "dawn"), ("fire", "ember"), ("ember", "gold")],
+        "relevance_grades": redelivered(
+            [(random.randrange(-3, 140, 2), song(), 1, pick([0, 1, 2, 3, 3, 9, -1, None])) for _ in range(1500)]
+        ),
+        "saved_searches": [
+            (i, query_text, pick([None, 0.0, 2.0, math.nan])) for i, query_text in enumerate(ODD_QUERIES * 2)
+        ],
+        "stop_lists": [
+            (None, "The"),
+            (None, "the"),
+            ("en", "LOVE"),
+            ("de", "rain"),
+            ("", "fire"),
+            ("en", " sky"),
+            ("en", None),
+            (None, ""),
+        ],
+        "word_synonyms": [
+            ("love", "lover"),
+            ("love", "lover"),
+            ("lover", "love"),
+            ("rain", "rain"),
+            ("Love", "sea"),
+            ("sky", "moon river"),
+            ("night", None),
+            (None, "dawn"),
+            ("fire", "ember"),
+            ("ember", "gold"),
+        ],
         "documents": [(i, raw_text, lang(), pick(["news", "web", None])) for i, raw_text in enumerate(texts[45:100])],
         "benchmark": list(enumerate(ODD_QUERIES[:14] + [" ".join(words(40))])),
     }

@@ -21,7 +21,14 @@ def run(spark, monkeypatch):
 def songs_folder(tmp_path):
     folder = tmp_path / "songs"
     folder.mkdir()
-    texts = {"tender": "love " * 17, "valley": "Love, love, love forever!", "a": "sea", "b": "sky", "c": "road", "d": "sea"}
+    texts = {
+        "tender": "love " * 17,
+        "valley": "Love, love, love forever!",
+        "a": "sea",
+        "b": "sky",
+        "c": "road",
+        "d": "sea",
+    }
     for name, text in texts.items():
         (folder / f"{name}.txt").write_text(text)
     return folder
@@ -31,7 +38,15 @@ def test_every_regular_file_is_read_whole_and_unchanged(spark, tmp_path):
     folder = tmp_path / "odd [name] 100%"
     (folder / "sub").mkdir(parents=True)
     (folder / "sub" / "nested.txt").write_text("not a document")
-    texts = {"a b.txt": "one\r\ntwo\n", "p+q%20.md": "﻿é", "empty": "", ".hidden": "x", "_u.txt": "y", "a:b*.gz": "z", "ночь": "\0"}
+    texts = {
+        "a b.txt": "one\r\ntwo\n",
+        "p+q%20.md": "﻿é",
+        "empty": "",
+        ".hidden": "x",
+        "_u.txt": "y",
+        "a:b*.gz": "z",
+        "ночь": "\0",
+    }
     for name, text in texts.items():
         (folder / name).write_bytes(text.encode())
 
@@ -48,7 +63,9 @@ def test_a_uri_another_encoding_and_other_column_names(spark, tmp_path):
     assert_rows(read_text_directory(spark, tmp_path).select("raw_text"), [("caf�",)])
 
 
-@pytest.mark.parametrize(("name", "message"), [("missing", "not a directory"), ("only/sub/file", "not a directory"), ("only", "no files")])
+@pytest.mark.parametrize(
+    ("name", "message"), [("missing", "not a directory"), ("only/sub/file", "not a directory"), ("only", "no files")]
+)
 def test_paths_without_documents_are_refused(spark, tmp_path, name, message):
     (tmp_path / "only" / "sub").mkdir(parents=True)
     (tmp_path / "only" / "sub" / "file").write_text("text")
@@ -60,8 +77,15 @@ def test_search_directory_writes_numbered_hits(run, songs_folder, tmp_path):
     (tmp_path / "queries.txt").write_text("love forever\n\nLove\nsea\n")
     run("search-directory", songs_folder, tmp_path / "queries.txt", tmp_path / "hits")
     twice, once = math.log(7 / 3), math.log(7 / 2)
-    hits = [(1, 1, "tender.txt", 17 * twice), (1, 2, "valley.txt", 3 * twice + once), (4, 1, "a.txt", twice), (4, 2, "d.txt", twice)]
-    assert_rows(pq.read_table(tmp_path / "hits"), [(q, p, name, f"{songs_folder}/{name}", rank) for q, p, name, rank in hits])
+    hits = [
+        (1, 1, "tender.txt", 17 * twice),
+        (1, 2, "valley.txt", 3 * twice + once),
+        (4, 1, "a.txt", twice),
+        (4, 2, "d.txt", twice),
+    ]
+    assert_rows(
+        pq.read_table(tmp_path / "hits"), [(q, p, name, f"{songs_folder}/{name}", rank) for q, p, name, rank in hits]
+    )
 
 
 def test_a_published_index_serves_later_searches(run, songs_folder, tmp_path, capsys):
@@ -75,7 +99,10 @@ def test_a_job_prints_where_its_result_is(run, awkward_dir, tmp_path, capsys):
     assert pq.read_table(capsys.readouterr().out.strip()).to_pylist() == [{"n_docs": 146}]
 
 
-@pytest.mark.parametrize(("arguments", "message"), [(["search-directory"], "required: directory"), (["index", "/no/such/folder", "unused"], "not a directory")])
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [(["search-directory"], "required: directory"), (["index", "/no/such/folder", "unused"], "not a directory")],
+)
 def test_wrong_arguments_end_with_a_message(run, capsys, arguments, message):
     with pytest.raises(SystemExit) as stop:
         run(*arguments)

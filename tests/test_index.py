@@ -22,18 +22,41 @@ from termloom.sources.snapshots import Draft, SnapshotStore
 from tests import plain
 from tests.support import assert_rows, corpus_of, physical_plan, rows_of, table
 
-TEXTS = ["Rain, rain! We'll wait till dawn.", "Dawn's light; dawn rain.", "The and since", "?! ...", "wind-mill rain", "wind-mill rain", "", None]
+TEXTS = [
+    "Rain, rain! We'll wait till dawn.",
+    "Dawn's light; dawn rain.",
+    "The and since",
+    "?! ...",
+    "wind-mill rain",
+    "wind-mill rain",
+    "",
+    None,
+]
 
 
 def changes_of(spark, *changes):
     """Changes given as (change_id, doc_id, op, text, day of the change)."""
-    rows = [(*change[:3], "new.txt", "/new.txt", change[3], datetime(2025, 3, change[4], tzinfo=UTC)) for change in changes]
-    return table(spark, rows, "change_id bigint, doc_id bigint, op string, doc_name string, doc_path string, raw_text string, changed_at timestamp")
+    rows = [
+        (*change[:3], "new.txt", "/new.txt", change[3], datetime(2025, 3, change[4], tzinfo=UTC)) for change in changes
+    ]
+    return table(
+        spark,
+        rows,
+        "change_id bigint, doc_id bigint, op string, doc_name string, doc_path string, raw_text string,"
+        " changed_at timestamp",
+    )
 
 
 def test_a_text_of_only_stop_words_counts_in_the_corpus_size(spark):
     rain, twice, once = math.log(6 / 5), math.log(6 / 3), math.log(6 / 2)
-    expected = [(1, "rain", 2 * rain), (1, "wait", once), (1, "dawn", twice), (2, "light", once), (2, "dawn", twice), (2, "rain", rain)]
+    expected = [
+        (1, "rain", 2 * rain),
+        (1, "wait", once),
+        (1, "dawn", twice),
+        (2, "light", once),
+        (2, "dawn", twice),
+        (2, "rain", rain),
+    ]
     expected += [(copy, token, weight) for copy in (5, 6) for token, weight in (("windmill", twice), ("rain", rain))]
     assert_rows(build_index(corpus_of(spark, TEXTS)).select("doc_id", "token", "tf_idf"), expected)
 
@@ -62,10 +85,17 @@ def test_the_stored_table_is_ordered_and_a_rerun_replaces_it(spark, tmp_path):
 
 
 def test_one_subcorpus_can_be_searched_alone(spark, tmp_path):
-    corpus = corpus_of(spark, ["rain sea", "rain", "sea", "rain sky", "sky"]).withColumn("artist", F.when(F.col("doc_id") > 2, 7))
+    corpus = corpus_of(spark, ["rain sea", "rain", "sea", "rain sky", "sky"]).withColumn(
+        "artist", F.when(F.col("doc_id") > 2, 7)
+    )
     publish_subcorpora(index_corpus(corpus, ["artist", *FILE_COLUMNS]), "artist", tmp_path)
-    assert_rows(search_documents(load_subcorpus(spark, tmp_path, 7), ["rain"]).select("doc_id", "doc_rank"), [(4, math.log(2))])
-    assert_rows(search_documents(load_subcorpus(spark, tmp_path, None), ["rain"]).select("doc_id", "doc_rank"), [(1, 0.0), (2, 0.0)])
+    assert_rows(
+        search_documents(load_subcorpus(spark, tmp_path, 7), ["rain"]).select("doc_id", "doc_rank"), [(4, math.log(2))]
+    )
+    assert_rows(
+        search_documents(load_subcorpus(spark, tmp_path, None), ["rain"]).select("doc_id", "doc_rank"),
+        [(1, 0.0), (2, 0.0)],
+    )
     assert "PushedFilters: [EqualNullSafe(artist,7)]" in physical_plan(load_subcorpus(spark, tmp_path, 7))
 
 
@@ -80,7 +110,11 @@ def test_every_document_gets_a_vector_that_spark_ml_can_use(spark, tmp_path):
 
 def test_posting_blocks_are_full_but_for_the_last(spark):
     blocks = posting_blocks(index_corpus(corpus_of(spark, ["la"] * 9 + ["la la", "la"])), block_size=4)
-    assert rows_of(blocks.drop("token", "max_tf_idf")) == [(0, 4, 1, 4, "1:1,2:1,3:1,4:1"), (1, 4, 5, 8, "5:1,6:1,7:1,8:1"), (2, 3, 9, 11, "9:1,10:2,11:1")]
+    assert rows_of(blocks.drop("token", "max_tf_idf")) == [
+        (0, 4, 1, 4, "1:1,2:1,3:1,4:1"),
+        (1, 4, 5, 8, "5:1,6:1,7:1,8:1"),
+        (2, 3, 9, 11, "9:1,10:2,11:1"),
+    ]
 
 
 def test_checked_weights_are_split_into_an_index_and_a_quarantine(spark, awkward_dir, tmp_path):
@@ -95,14 +129,30 @@ def test_checked_weights_are_split_into_an_index_and_a_quarantine(spark, awkward
 def test_late_and_repeated_changes_undo_nothing(spark, tmp_path, n_untouched):
     store = IndexStore(spark, tmp_path)
     store.create(corpus_of(spark, ["rain", "sea", "sky"] + ["rain moon"] * n_untouched))
-    first = changes_of(spark, (1, 1, "delete", None, 5), (2, 2, "put", "gold gold", 5), (3, 3, "touch", "x", 5), (4, 99, "delete", None, 5))
-    late = changes_of(spark, (5, 1, "put", "ghost", 4), (6, 2, "delete", None, 4), (7, 99, "put", "ghost", 4), (8, 98, "put", "sky", 4))
+    first = changes_of(
+        spark,
+        (1, 1, "delete", None, 5),
+        (2, 2, "put", "gold gold", 5),
+        (3, 3, "touch", "x", 5),
+        (4, 99, "delete", None, 5),
+    )
+    late = changes_of(
+        spark,
+        (5, 1, "put", "ghost", 4),
+        (6, 2, "delete", None, 4),
+        (7, 99, "put", "ghost", 4),
+        (8, 98, "put", "sky", 4),
+    )
     store.merge(first)
     assert bool(store.snapshots.latest().parts("overrides")) == bool(n_untouched)
     store.merge(late.union(first))
 
     texts = {2: "gold gold", 3: "sky", 98: "sky"} | {4 + i: "rain moon" for i in range(n_untouched)}
-    expected = [(i, token, weight) for i, vector in plain.weights(plain.counts(texts)).items() for token, weight in vector.items()]
+    expected = [
+        (i, token, weight)
+        for i, vector in plain.weights(plain.counts(texts)).items()
+        for token, weight in vector.items()
+    ]
     assert_rows(store.index().weights().select("doc_id", "token", "tf_idf"), expected)
     assert_rows(store.quarantine().select("change_id"), [(3,)])
 

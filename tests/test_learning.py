@@ -35,7 +35,9 @@ def themed(spark):
 def test_clusters_are_settled_around_their_published_centres(spark, awkward_dir, tmp_path):
     texts = plain.song_texts(awkward_dir)
     ids, tokens, matrix = plain.unit_matrix(texts)
-    found, clusters, similarities = map(np.array, zip(*sorted(rows_of(learning.cluster_documents(spark, awkward_dir, tmp_path)))))
+    found, clusters, similarities = map(
+        np.array, zip(*sorted(rows_of(learning.cluster_documents(spark, awkward_dir, tmp_path))))
+    )
     assert list(found) == ids and set(clusters) == set(range(8))
     assert len({(texts[i], cluster) for i, cluster in zip(ids, clusters)}) == len({texts[i] for i in ids})
 
@@ -49,7 +51,9 @@ def test_clusters_are_settled_around_their_published_centres(spark, awkward_dir,
 
 def test_fewer_directions_than_clusters_each_get_their_own(spark):
     index = index_corpus(corpus_of(spark, ["sea sky", "sea sea sky sky", "rain", "moon", "the", None]))
-    members = {doc_id: (cluster, similarity) for doc_id, cluster, similarity in rows_of(cluster_documents(index, k=4).members)}
+    members = {
+        doc_id: (cluster, similarity) for doc_id, cluster, similarity in rows_of(cluster_documents(index, k=4).members)
+    }
     assert sorted(members) == [1, 2, 3, 4] and members[1] == members[2]
     assert len({cluster for cluster, _ in members.values()}) == 3
     assert [similarity for _, similarity in members.values()] == pytest.approx([1] * 4)
@@ -69,7 +73,11 @@ def test_latent_coordinates_equal_a_dense_decomposition(spark, tmp_path):
     assert np.all(np.linalg.norm(matrix @ (matrix.T @ x) - values**2 * x, axis=0) <= 0.05 * values**3)
     assert x.T @ x / np.outer(values, values) == pytest.approx(np.eye(10), abs=0.02)
 
-    again = table(spark, [(0, token, tf) for token, tf in Counter(plain.words(texts[ids[0]])).items()] + [(1, "unseen", 1)], COUNTS)
+    again = table(
+        spark,
+        [(0, token, tf) for token, tf in Counter(plain.words(texts[ids[0]])).items()] + [(1, "unseen", 1)],
+        COUNTS,
+    )
     placed = sorted(rows_of(LatentSpace.load(spark, tmp_path).project(again)))
     assert [row[2] for row in placed] == pytest.approx([*x[0], *[0] * 10])
 
@@ -105,7 +113,11 @@ def test_predicted_genres_are_those_of_the_nearest_training_centre(spark, awkwar
     centres = np.array([matrix[[genre == label for genre in training]].sum(axis=0) for label in labels])
     cosines = matrix @ centres.T / np.linalg.norm(centres, axis=1)
     commonest = max(labels, key=training.count)
-    expected = [(i, genres[i], labels[row.argmax()] if row.any() else commonest) for i, row, genre in zip(ids, cosines, training) if genre is None]
+    expected = [
+        (i, genres[i], labels[row.argmax()] if row.any() else commonest)
+        for i, row, genre in zip(ids, cosines, training)
+        if genre is None
+    ]
     assert_rows(learning.classify_genre(spark, awkward_dir), expected)
 
 
@@ -119,11 +131,16 @@ def test_a_saved_classifier_labels_new_texts(spark, themed, tmp_path):
 def test_the_learned_order_beats_the_standard_one_on_held_out_queries(spark, tmp_path):
     folder = data_dir("sf0.01")
     weights = plain.weights(plain.counts(plain.song_texts(folder)))
-    keywords = {query["query_id"]: set((query["query_text"] or "").split()) for query in plain.read(folder, "search_queries")}
+    keywords = {
+        query["query_id"]: set((query["query_text"] or "").split()) for query in plain.read(folder, "search_queries")
+    }
     grades = defaultdict(dict)
     for query_id, doc_id, grade in rows_of(graded_pairs(spark, folder).where("query_id % 5 = 0")):
         grades[query_id][doc_id] = grade
-    learned = {(query_id, doc_id): position for query_id, doc_id, _, position in rows_of(learning.learn_to_rank(spark, folder, tmp_path))}
+    learned = {
+        (query_id, doc_id): position
+        for query_id, doc_id, _, position in rows_of(learning.learn_to_rank(spark, folder, tmp_path))
+    }
 
     def gain(ordered_grades):
         return sum(grade / math.log2(place + 2) for place, grade in enumerate(ordered_grades[:5]))
@@ -132,7 +149,9 @@ def test_the_learned_order_beats_the_standard_one_on_held_out_queries(spark, tmp
         ordered = {q: [docs[d] for d in sorted(docs, key=lambda d: (sort_key(q, d), d))] for q, docs in grades.items()}
         return sum(gain(found) / (gain(sorted(found, reverse=True)) or 1) for found in ordered.values())
 
-    assert total_ndcg(lambda q, d: learned[q, d]) > total_ndcg(lambda q, d: -sum(weights.get(d, {}).get(w, 0) for w in keywords[q]))
+    assert total_ndcg(lambda q, d: learned[q, d]) > total_ndcg(
+        lambda q, d: -sum(weights.get(d, {}).get(w, 0) for w in keywords[q])
+    )
     assert Ranker.load(spark, tmp_path).coefficients
 
 
@@ -152,17 +171,30 @@ def test_meanings_lead_to_documents_of_the_same_theme_that_lack_the_keyword(spar
     index = index_corpus(corpus_of(spark, [*texts, None, "the"]))
     vectors = damped_vectors(index)
     queries = queries_of(spark, ["Schooner!", "nosuchword", None])
-    hits = search_semantic(index.vocabulary, vectors, learn_meanings(vectors), queries, k=10).orderBy("position").collect()
+    hits = (
+        search_semantic(index.vocabulary, vectors, learn_meanings(vectors), queries, k=10, meaning_share=0.3)
+        .orderBy("position")
+        .collect()
+    )
 
     assert [hit.query_id for hit in hits] == [1] * 10
     assert {hit.doc_id for hit in hits[:2]} == {2, 5}
     assert all(hit.keyword_rank == 0 < hit.meaning_rank and (hit.doc_id - 1) % 3 == 1 for hit in hits[2:])
-    assert [hit.doc_rank for hit in hits] == pytest.approx([0.7 * hit.keyword_rank + 0.3 * hit.meaning_rank for hit in hits])
+    assert [hit.doc_rank for hit in hits] == pytest.approx(
+        [0.7 * hit.keyword_rank + 0.3 * hit.meaning_rank for hit in hits]
+    )
 
 
 @pytest.mark.parametrize(
     "job",
-    [learning.cluster_documents, learning.latent_semantic_vectors, learning.topic_model, learning.classify_genre, learning.learn_to_rank, learning.search_semantic],
+    [
+        learning.cluster_documents,
+        learning.latent_semantic_vectors,
+        learning.topic_model,
+        learning.classify_genre,
+        learning.learn_to_rank,
+        learning.search_semantic,
+    ],
 )
 def test_nothing_is_learned_from_empty_tables(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()

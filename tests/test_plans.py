@@ -88,7 +88,9 @@ def test_totals_are_measured_while_writing(spark):
 
 def test_a_scope_removes_its_own_tables_and_nothing_else(spark, tmp_path):
     (tmp_path / "not ours").write_text("keep")
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}), settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}), settings(
+        spark, {"spark.checkpoint.dir": str(tmp_path)}
+    ):
         with scratch_scope(spark):
             file = Path(urlsplit(materialize(spark.range(3)).inputFiles()[0]).path)
             assert file.is_relative_to(tmp_path) and file.exists()
@@ -113,6 +115,16 @@ def test_a_snapshot_shows_only_once_it_is_committed(spark, tmp_path):
     assert [store.latest().table(name).count() for name in ("numbers", "other")] == [3, 1]
 
 
+def test_a_folder_is_superseded_once_no_kept_snapshot_uses_it(spark, tmp_path):
+    store = SnapshotStore(spark, tmp_path)
+    first = store.publish(changing=spark.range(1), lasting=spark.range(1))
+    draft = store.update()
+    draft.put("changing", spark.range(2))
+    draft.commit()
+    assert store.superseded_folders(keep=2) == []
+    assert store.superseded_folders(keep=1) == [f"{tmp_path}/{first.parts('changing')[0]}"]
+
+
 def test_the_latest_of_many_snapshots_is_found_and_a_second_writer_is_refused(spark, tmp_path):
     store = SnapshotStore(spark, tmp_path)
     for number in range(1, 11):

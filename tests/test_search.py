@@ -13,13 +13,20 @@ from termloom import Searcher, build_index, index_corpus, rank_documents, search
 from termloom.jobs import search, search_sql, similarity, similarity_sql, streams, streams_sql
 from termloom.operators.index import FILE_COLUMNS
 from termloom.plans.scratch import materialize
-from termloom.search import retrieval
+from termloom.search import pruning, retrieval
 from termloom.search.pruning import LEAD_SIZE, pruned_ranks
 from termloom.search.retrieval import Postings, best_hits
 from termloom.search.scoring import search_cosine
 from tests.support import assert_matches_sql, assert_rows, corpus_of, physical_plan, queries_of, rows_of, table
 
-TEXTS = ["Rain, rain! We'll wait till dawn.", "Dawn's light; dawn rain.", "The and since", "?!", "wind-mill rain", "wind-mill rain"]
+TEXTS = [
+    "Rain, rain! We'll wait till dawn.",
+    "Dawn's light; dawn rain.",
+    "The and since",
+    "?!",
+    "wind-mill rain",
+    "wind-mill rain",
+]
 
 POSTINGS = "token int, doc_id int, weight double, sure boolean"
 TERMS = "request int, token int, depth int, boost double"
@@ -29,7 +36,9 @@ WEIGHT_DRAWS = {
     "ties": lambda random: 1.0,
     "near ties": lambda random: random.choice([1.0, 2.0]) + random.randrange(-3, 4) * 1.3e-7,
     "fractions": lambda random: random.random(),
-    "unruly": lambda random: random.choice([None, math.nan, math.inf, -math.inf, -9.0, 0.0]) if random.random() < 0.02 else random.expovariate(1),
+    "unruly": lambda random: random.choice(
+        [None, math.nan, math.inf, -math.inf, -9.0, 0.0]
+    ) if random.random() < 0.02 else random.expovariate(1),
 }
 
 
@@ -40,14 +49,23 @@ def weights(spark):
 
 @pytest.fixture
 def always_pruned(monkeypatch):
-    monkeypatch.setattr(retrieval, "setting", lambda spark, name: 0)
+    for module in (retrieval, pruning):
+        monkeypatch.setattr(module, "is_affordable", lambda *_: False)
 
 
 def random_case(draw):
     """Lists of very different lengths, and requests of one to six terms."""
     random = Random(5)
-    postings = [(token, doc, draw(random), True) for token in range(40) for doc in random.sample(range(400), 300 // (token + 1) + token % 3)]
-    terms = [(request, token, 5, random.choice([1.0, 1.0, 0.5, 3.0])) for request in range(300) for token in random.sample(range(42), random.randint(1, 6))]
+    postings = [
+        (token, doc, draw(random), True)
+        for token in range(40)
+        for doc in random.sample(range(400), 300 // (token + 1) + token % 3)
+    ]
+    terms = [
+        (request, token, 5, random.choice([1.0, 1.0, 0.5, 3.0]))
+        for request in range(300)
+        for token in random.sample(range(42), random.randint(1, 6))
+    ]
     return postings, terms
 
 
@@ -81,7 +99,9 @@ def test_all_three_ways_to_search_agree(spark, weights):
     expected = [(1, *hit) for hit in rows_of(search_documents(weights, ["rain", "dawn"]))]
     queries = queries_of(spark, ["dawn  rain dawn", None])
     assert_rows(search_weights(weights, queries), expected)
-    assert_rows(Searcher(index_corpus(corpus_of(spark, TEXTS), FILE_COLUMNS)).search(queries, show=FILE_COLUMNS), expected)
+    assert_rows(
+        Searcher(index_corpus(corpus_of(spark, TEXTS), FILE_COLUMNS)).search(queries, show=FILE_COLUMNS), expected
+    )
 
 
 def test_a_word_in_every_document_still_matches(spark, always_pruned):
@@ -93,7 +113,9 @@ def test_a_word_in_every_document_still_matches(spark, always_pruned):
 
 @pytest.mark.parametrize("kind", WEIGHT_DRAWS)
 def test_pruning_loses_no_hit(spark, kind):
-    postings, terms = (table(spark, rows, schema) for rows, schema in zip(random_case(WEIGHT_DRAWS[kind]), (POSTINGS, TERMS)))
+    postings, terms = (
+        table(spark, rows, schema) for rows, schema in zip(random_case(WEIGHT_DRAWS[kind]), (POSTINGS, TERMS))
+    )
     assert_rows(best_hits(pruned_ranks(terms, postings, 1.0), 5), rows_of(best_hits(all_ranks(postings, terms), 5)))
 
 
@@ -106,8 +128,17 @@ def test_pruned_work_does_not_grow_with_a_hot_list(spark):
     assert_rows(best_hits(ranks, 2).where("request = 7"), [(7, 1, 1007, 2.0), (7, 2, 0, 1.0)])
 
 
+def test_pruned_work_does_not_grow_with_a_group_of_copies(spark, always_pruned):
+    copies = [(token, doc, 1.0, doc != 700) for doc in range(1000) for token in (0, 1, 2)]
+    terms = [(0, token, 5, 1.0) for token in (0, 1, 2, 3)]
+    ranks = pruned_ranks(table(spark, terms, TERMS), table(spark, [*copies, (3, 900, 0.5, True)], POSTINGS), 1.0)
+    assert_rows(ranks, [(0, 900, 3.5), *((0, doc, 3.0) for doc in (0, 1, 2, 3, 4, 700))])
+
+
 def test_a_lower_quality_keeps_its_promise_at_every_position(spark):
-    postings, terms = (table(spark, rows, schema) for rows, schema in zip(random_case(WEIGHT_DRAWS["counts"]), (POSTINGS, TERMS)))
+    postings, terms = (
+        table(spark, rows, schema) for rows, schema in zip(random_case(WEIGHT_DRAWS["counts"]), (POSTINGS, TERMS))
+    )
     true_ranks = defaultdict(dict)
     for request, doc_id, rank in rows_of(all_ranks(postings, terms)):
         true_ranks[request][doc_id] = rank

@@ -73,7 +73,9 @@ def test_a_restart_neither_loses_nor_repeats_rows(spark, monkeypatch, awkward_di
 def test_a_restart_applies_or_quarantines_each_change_once(spark, monkeypatch, awkward_dir, tmp_path):
     result = run_with_a_stop(spark, monkeypatch, streams.stream_index_changes, "song_changes", awkward_dir, tmp_path)
     assert_matches_sql(result, streams_sql.WEIGHTS_WITH_LAST_CHANGE, awkward_dir)
-    invalid = {(row["change_id"],) for row in plain.read(awkward_dir, "song_changes") if row["op"] not in ("put", "delete")}
+    invalid = {
+        (row["change_id"],) for row in plain.read(awkward_dir, "song_changes") if row["op"] not in ("put", "delete")
+    }
     assert_rows(SnapshotStore(spark, tmp_path / "output").latest().table("quarantine").select("change_id"), invalid)
 
 
@@ -85,7 +87,9 @@ def test_a_restart_counts_or_sets_aside_each_query_once(spark, monkeypatch, awkw
         for row in plain.read(awkward_dir, "search_queries")
         if not row["submitted_at"] or row["received_at"] - row["submitted_at"] > timedelta(hours=24)
     }
-    assert_rows(SnapshotStore(spark, tmp_path / "output" / "trends").latest().table("set_aside").select("query_id"), late)
+    assert_rows(
+        SnapshotStore(spark, tmp_path / "output" / "trends").latest().table("set_aside").select("query_id"), late
+    )
 
 
 def test_queries_that_run_ahead_of_the_changes_wait_for_their_day(spark, awkward_dir, tmp_path):

@@ -59,7 +59,10 @@ def test_a_word_of_a_million_letters_is_cleaned_whole(spark):
 
 def test_own_patterns_may_lack_apostrophes_and_span_spaces(spark):
     rules = TextRules(contractions=["gonna", r"\w+ y'all"], stop_words=["RAIN"])
-    assert apply(spark, lambda text: standard_words(text, rules), ["Gonna rain", "Hey y'all, it's the sun"]) == [[], ["its", "the", "sun"]]
+    assert apply(spark, lambda text: standard_words(text, rules), ["Gonna rain", "Hey y'all, it's the sun"]) == [
+        [],
+        ["its", "the", "sun"],
+    ]
 
 
 def test_one_string_is_not_taken_for_a_list_of_letters():
@@ -73,7 +76,11 @@ def test_stop_words_are_those_of_spark_ml_and_two_more(spark):
 
 def test_stop_words_go_in_any_case_and_nothing_else_changes(spark):
     arrays = [["The", "the!", " the", None, "", "DON'T", "Rain", "Rain"], [], None]
-    assert apply(spark, remove_stop_words, arrays, "array<string>") == [["the!", " the", None, "", "Rain", "Rain"], [], None]
+    assert apply(spark, remove_stop_words, arrays, "array<string>") == [
+        ["the!", " the", None, "", "Rain", "Rain"],
+        [],
+        None,
+    ]
 
 
 def test_keywords_stay_as_typed(spark):
@@ -88,7 +95,11 @@ def test_term_counts_equal_a_counter(spark):
 
 
 def test_bigrams_overlap(spark):
-    assert apply(spark, bigrams, [["la", "la", "la", "di"], ["la"], []], "array<string>") == [["la la", "la la", "la di"], [], []]
+    assert apply(spark, bigrams, [["la", "la", "la", "di"], ["la"], []], "array<string>") == [
+        ["la la", "la la", "la di"],
+        [],
+        [],
+    ]
 
 
 def test_only_texts_without_any_token_are_dropped(spark):

@@ -7,9 +7,10 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.ml.feature import IDF, CountVectorizer
 
-from termloom import Columns, assign_doc_ids, prepare_words, tf_idf
+from termloom import Columns, assign_doc_ids, index_corpus, prepare_words, tf_idf
 from termloom.jobs import weighting
 from termloom.jobs.inputs import songs
 from tests import plain
@@ -56,7 +57,9 @@ def test_identical_documents_stay_apart(spark):
 
 
 def test_chosen_names_free_the_default_ones_for_other_columns(spark):
-    columns = Columns(doc_id="row id", document="text.words", token="term", tf="n", df="spread", idf="rarity", tf_idf="w")
+    columns = Columns(
+        doc_id="row id", document="text.words", token="term", tf="n", df="spread", idf="rarity", tf_idf="w"
+    )
     schema = "`text.words` array<string>, token string, doc_id int, tags map<string, int>, app struct<build: int>"
     row = tf_idf(table(spark, [(["a", "a"], "mine", 9, {"k": 1}, (3,))], schema), columns).drop("row id").first()
     computed = {"term": "a", "n": 2, "spread": 1, "rarity": 0.0, "w": 0.0}
@@ -70,7 +73,9 @@ def test_an_input_column_with_a_computed_name_is_refused(spark, name):
         tf_idf(spark.createDataFrame([], f"document array<string>, {name} int"))
 
 
-@pytest.mark.parametrize(("schema", "message"), [("text string", "Missing columns"), ("document string", "must be an array")])
+@pytest.mark.parametrize(
+    ("schema", "message"), [("text string", "Missing columns"), ("document string", "must be an array")]
+)
 def test_a_table_without_a_token_array_is_refused(spark, schema, message):
     with pytest.raises(ValueError, match=message):
         tf_idf(spark.createDataFrame([], schema))
@@ -83,12 +88,26 @@ def test_names_clash_only_within_one_table():
 
 
 def test_ids_stay_with_their_rows_even_if_the_input_changes_between_reads(spark):
-    numbered = assign_doc_ids(spark.range(200, numPartitions=4).selectExpr("reflect('java.util.UUID', 'randomUUID') AS value"))
+    numbered = assign_doc_ids(
+        spark.range(200, numPartitions=4).selectExpr("reflect('java.util.UUID', 'randomUUID') AS value")
+    )
     rows = rows_of(numbered)
     assert len({doc_id for doc_id, _ in rows}) == 200
     assert_rows(numbered.repartition(3), rows)
 
 
+def test_tasks_that_fail_midway_change_neither_ids_nor_the_corpus_size(spark):
+    def fail_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a made-up executor failure")
+
+    texts = spark.range(50, numPartitions=2).selectExpr("concat('rain word', id) AS raw_text")
+    shaky = texts.mapInArrow(fail_on_first_attempt, texts.schema)
+    assert assign_doc_ids(shaky).select("doc_id").distinct().count() == 50
+    assert index_corpus(shaky.selectExpr("raw_text AS doc_id", "raw_text")).n_docs == 50
+
+
 def test_every_delivered_review_gets_its_own_id(spark, awkward_dir):
     reviews = plain.read(awkward_dir, "review_tokens")
     rows = rows_of(weighting.assign_doc_ids(spark, awkward_dir))
@@ -100,7 +119,9 @@ def test_every_delivered_review_gets_its_own_id(spark, awkward_dir):
 @pytest.mark.parametrize("n_buckets", [7, 1 << 18])
 def test_words_in_one_hash_bucket_are_one_feature(spark, awkward_dir, n_buckets):
     articles = plain.counts({row["doc_id"]: row["text"] for row in plain.read(awkward_dir, "documents")})
-    buckets = {i: Counter(zlib.crc32(w.encode()) % n_buckets for w in words.elements()) for i, words in articles.items()}
+    buckets = {
+        i: Counter(zlib.crc32(w.encode()) % n_buckets for w in words.elements()) for i, words in articles.items()
+    }
     df, weights = plain.frequencies(buckets), plain.weights(buckets)
     expected = [(i, bucket, tf, df[bucket], weights[i][bucket]) for i in buckets for bucket, tf in buckets[i].items()]
     assert_rows(weighting.hashed_tf_idf(spark, awkward_dir, n_buckets), expected)
