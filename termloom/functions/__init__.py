@@ -1 +1 @@
-"""Column expressions. They work within one row and never shuffle."""
+"""Column expressions, all built from Spark's own functions."""

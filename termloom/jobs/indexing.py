@@ -11,7 +11,7 @@ from termloom.functions.text import CONTRACTIONS, TextRules
 from termloom.jobs.inputs import articles, song_index, songs
 from termloom.operators import index as indexing
 from termloom.operators.changes import CorpusStore, IndexStore
-from termloom.operators.exports import posting_blocks, publish_vectors, vector_entries
+from termloom.operators.exports import posting_blocks, publish_vectors, thinned_weights, vector_entries
 from termloom.operators.index import FILE_COLUMNS, count_terms, load_index, merge_indexes, store_index
 from termloom.operators.stop_lists import weigh_with_stop_lists
 from termloom.operators.subcorpora import publish_subcorpora
@@ -65,6 +65,12 @@ def posting_lists(spark: SparkSession, data_dir: str, output: str | None = None)
     return store.publish(blocks=posting_blocks(song_index(spark, data_dir))).table("blocks")
 
 
+def prune_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish a smaller weight table of the songs, without entries that are far from the best of their word."""
+    weights = thinned_weights(song_index(spark, data_dir, *FILE_COLUMNS), *FILE_COLUMNS)
+    return SnapshotStore(spark, output_folder(spark, output)).publish(weights=weights).table("weights")
+
+
 def apply_file_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the feed of changes into the stored songs, and quarantine changes with an invalid op."""
     store = CorpusStore(spark, output_folder(spark, output))

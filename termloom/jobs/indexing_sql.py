@@ -39,6 +39,15 @@ SELECT token, block_no, count(*) AS n_docs, min(doc_id) AS first_doc_id, max(doc
 FROM (SELECT *, (row_number() OVER (PARTITION BY token ORDER BY doc_id) - 1) // 128 AS block_no FROM weights)
 GROUP BY token, block_no"""
 
+THINNED_WEIGHTS = f"""
+WITH {SONG_INDEX},
+fifths AS (
+    SELECT token, min(tf_idf) AS fifth
+    FROM (SELECT * FROM weights QUALIFY row_number() OVER (PARTITION BY token ORDER BY tf DESC) <= 5) GROUP BY token
+)
+SELECT doc_id, doc_name, doc_path, token, tf_idf FROM weights JOIN fifths USING (token) JOIN song_files USING (doc_id)
+WHERE tf_idf >= fifth / 2"""
+
 CHANGED_CORPUS = f"WITH {CHANGED_SONGS} SELECT * FROM changed"
 
 CHANGED_CORPUS_WEIGHTS = f"WITH {CHANGED_SONGS}, {indexed('changed')} SELECT doc_id, token, tf, df, tf_idf FROM weights"

@@ -11,6 +11,7 @@ from termloom.operators.index import TermIndex
 from termloom.operators.key_terms import distinctive_terms
 from termloom.search import evaluation, suggestions
 from termloom.search.keywords import Searcher
+from termloom.search.requests import query_keywords
 from termloom.sources.tables import output_folder, read_table
 
 
@@ -62,7 +63,8 @@ def keyword_completions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest indexed word for each keyword that finds nothing."""
-    return suggestions.spelling_suggestions(song_index(spark, data_dir).frequencies, query_log(spark, data_dir))
+    keywords = query_keywords(query_log(spark, data_dir))
+    return suggestions.spelling_suggestions(song_index(spark, data_dir).frequencies, keywords)
 
 
 def unmatched_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from termloom.jobs.shared_sql import (
     SONG_QUERIES,
     SONG_WORDS,
     STANDING_SEARCHES,
+    SUGGESTIONS,
     best,
     indexed,
     standard_hits,
@@ -117,29 +118,7 @@ SELECT prefix, row_number() OVER (PARTITION BY prefix ORDER BY df DESC, token) A
 FROM (SELECT DISTINCT left(token, unnest(range(1, 7))) AS prefix, token, df FROM vocabulary)
 QUALIFY position <= 5"""
 
-# DuckDB's levenshtein counts bytes. So each letter of the keyword is first written as the one byte
-# that gives its first place in the keyword's alphabet, and all other letters as one further byte.
-_IN_SINGLE_BYTES = (
-    "array_to_string(list_transform(string_split({}, ''),"
-    " lambda c: chr(1 + coalesce(list_position(alphabet, c), 0))), '')"
-)
-
-SPELLING_SUGGESTIONS = f"""
-WITH {SONG_QUERIES},
-unknown AS (
-    SELECT keyword, lower(keyword) AS word, list_distinct(string_split(lower(keyword), '')) AS alphabet,
-           length(lower(keyword)) + unnest(range(-2, 3)) AS token_length
-    FROM (SELECT DISTINCT token AS keyword FROM keywords ANTI JOIN vocabulary USING (token))
-),
-pairs AS (
-    SELECT keyword, token AS suggestion, df,
-           CASE WHEN strlen(word) + strlen(token) = length(word) + length(token) THEN levenshtein(word, token)
-                ELSE levenshtein({_IN_SINGLE_BYTES.format("word")}, {_IN_SINGLE_BYTES.format("token")})
-                END::INT AS distance
-    FROM unknown JOIN vocabulary ON token_length = length(token)
-)
-SELECT keyword, suggestion, distance, df FROM pairs WHERE distance <= 2
-QUALIFY row_number() OVER (PARTITION BY keyword ORDER BY distance, df DESC, suggestion) = 1"""
+SPELLING_SUGGESTIONS = f"WITH {SONG_QUERIES}, {SUGGESTIONS} SELECT * FROM suggestions"
 
 UNMATCHED_KEYWORDS = f"""
 WITH {SONG_QUERIES},

@@ -141,6 +141,11 @@ def search_title_boost(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.search_title_boost(songs(spark, data_dir), query_log(spark, data_dir))
 
 
+def search_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer queries as they were probably meant, with misspelled words corrected."""
+    return expansion.search_corrected(song_index(spark, data_dir), query_log(spark, data_dir))
+
+
 def search_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen each query by the listed synonyms of its keywords, at half weight."""
     synonyms = read_table(spark, data_dir, "word_synonyms")
@@ -152,6 +157,11 @@ def search_with_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     return expansion.search_with_feedback(song_index(spark, data_dir), query_log(spark, data_dir))
 
 
+def search_collapsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer queries with five different songs, each with its number of copies."""
+    return presentation.search_collapsed(song_index(spark, data_dir), query_log(spark, data_dir))
+
+
 def explain_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every hit which keywords matched and what each added to its rank."""
     return presentation.explain_hits(song_index(spark, data_dir), query_log(spark, data_dir))

@@ -9,6 +9,7 @@ from termloom.jobs.shared_sql import (
     SONG_QUERIES,
     SONG_WORDS,
     STANDING_SEARCHES,
+    SUGGESTIONS,
     best,
     heaviest,
     standard_hits,
@@ -165,6 +166,23 @@ boosted AS (
 )
 SELECT {_HIT} FROM {standard_hits("boosted")}"""
 
+CORRECTED_HITS = f"""
+WITH {SONG_INDEX},
+keywords AS (SELECT DISTINCT query_id, unnest({standard_words("query_text")}) AS token FROM search_queries),
+{SUGGESTIONS},
+corrected AS (
+    SELECT DISTINCT query_id, coalesce(suggestion, keywords.token) AS token
+    FROM keywords LEFT JOIN suggestions ON keywords.token = keyword
+)
+SELECT {_HIT} FROM {standard_hits(keywords="corrected")}"""
+
+COLLAPSED_HITS = f"""
+WITH {SONG_QUERIES},
+firsts AS (SELECT min(doc_id) AS doc_id, count(*) AS n_copies FROM docs GROUP BY list_sort(words)),
+first_weights AS (SELECT * FROM weights SEMI JOIN firsts USING (doc_id))
+SELECT query_id, position, doc_id, n_copies, doc_rank
+FROM {standard_hits("first_weights")} JOIN firsts USING (doc_id)"""
+
 SYNONYM_HITS = f"""
 WITH {SONG_QUERIES},
 extras AS (

@@ -30,23 +30,13 @@ class CentroidClassifier:
     @classmethod
     def fit(cls, index: TermIndex, examples: DataFrame) -> CentroidClassifier:
         """Learn from the ``doc_id, label`` of some of an index's documents, in one pass."""
-        counts = (
-            index.documents.select("doc_id", "terms")
-            .join(examples, "doc_id")
-            .select("doc_id", "label", F.inline("terms"))
-        )
-        entries = unit_entries(index.vocabulary.weigh(counts), "label")
+        labelled = index.documents.select("doc_id", "terms").join(examples, "doc_id")
+        entries = unit_entries(index.vocabulary.weigh(labelled.select("doc_id", "label", F.inline("terms"))), "label")
+        per_token = (F.expr("sum(weight) AS total"), F.expr("sum(weight * weight) AS squares"))
+        sums = materialize(entries.groupBy("label", "token").agg(*per_token))
         # The squared weights of a document sum to 1, so those of a label count its documents.
-        sums = materialize(
-            entries.groupBy("label", "token").agg(
-                F.expr("sum(weight) AS total"), F.expr("sum(weight * weight) AS squares")
-            )
-        )
-        labels = materialize(
-            sums.groupBy("label").agg(
-                F.expr("sqrt(sum(total * total)) AS length"), F.expr("rint(sum(squares)) AS n_docs")
-            )
-        )
+        per_label = (F.expr("sqrt(sum(total * total)) AS length"), F.expr("rint(sum(squares)) AS n_docs"))
+        labels = materialize(sums.groupBy("label").agg(*per_label))
         commonest = labels.orderBy(F.desc("n_docs"), "label").first()
         centres = lookup(sums, labels, "label").selectExpr("label", "token", "total / length AS centre_weight")
         return cls(index.vocabulary, centres, commonest.label if commonest else None)

@@ -33,10 +33,12 @@ def random_walk_scores(index: TermIndex, keywords: Iterable[str], steps: int = 1
 
     def to_documents(masses: DataFrame) -> DataFrame:
         per_use = masses.where("mass > 0").selectExpr("token", "df", "mass / uses AS mass_per_use")
-        return matrix.join_tokens(per_use, 1).groupBy("doc_id").agg(F.expr("sum(tf * mass_per_use) AS score"))
+        received = matrix.join_tokens(per_use, 1).entries
+        return received.groupBy("doc_id").agg(F.expr("sum(tf * mass_per_use) AS score"))
 
     def to_tokens(scores: DataFrame) -> DataFrame:
-        passed_on = matrix.join_documents(scores, 1).selectExpr("token", f"{1 - restart}D * score * weight AS mass")
+        handed_over = (1 - restart) * F.col("score") * F.col("weight")
+        passed_on = matrix.join_documents(scores, 1).entries.select("token", handed_over.alias("mass"))
         arriving = passed_on.unionByName(tokens.withColumn("mass", restart * start), allowMissingColumns=True)
         return arriving.groupBy("token").agg(*map(F.expr, ("max(df) AS df", "max(uses) AS uses", "sum(mass) AS mass")))
 

@@ -22,6 +22,8 @@ from termloom.sources.snapshots import SnapshotStore
 
 FEATURES = ("standard_rank", "bm25_share", "coverage", "covers_all", "title_coverage", "length")
 
+_PAIR = ["query_id", "doc_id"]
+
 
 @dataclass(frozen=True)
 class Ranker:
@@ -42,14 +44,11 @@ class Ranker:
         regression = LinearRegression(labelCol="grade", regParam=0.01, solver="normal").fit(vectors)
         rankers = [cls({"standard_rank": 1.0}), cls(dict(zip(FEATURES, regression.coefficients.toArray().tolist())))]
 
-        scored = examples.select(
-            "query_id", "doc_id", F.posexplode(F.array(*(r.score() for r in rankers))).alias("run", "score")
-        )
-        hits = top_rows(scored, ["run", "query_id"], [F.desc("score"), "doc_id"], DEFAULT_HITS)
-        quality = ranking_quality(hits, examples.select("query_id", "doc_id", "grade"), runs=F.lit([0, 1]))
-        return rankers[
-            quality.groupBy("run").agg(F.avg("ndcg").alias("ndcg")).orderBy(F.desc("ndcg"), "run").first().run
-        ]
+        scores = F.posexplode(F.array(*(ranker.score() for ranker in rankers))).alias("run", "score")
+        hits = top_rows(examples.select(*_PAIR, scores), ["run", "query_id"], [F.desc("score"), "doc_id"], DEFAULT_HITS)
+        quality = ranking_quality(hits, examples.select(*_PAIR, "grade"), runs=F.lit([0, 1]))
+        winner = quality.groupBy("run").agg(F.avg("ndcg").alias("ndcg")).orderBy(F.desc("ndcg"), "run").first()
+        return rankers[winner.run]
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Ranker:
@@ -72,9 +71,8 @@ class Ranker:
 
 def index_with_titles(corpus: DataFrame) -> TermIndex:
     """The standard index, keeping each document's ``title_words``."""
-    return index_corpus(
-        corpus.withColumn("title_words", normalised_keywords(title_line(F.col("raw_text")))), ["title_words"]
-    )
+    title_words = normalised_keywords(title_line(F.col("raw_text")))
+    return index_corpus(corpus.withColumn("title_words", title_words), ["title_words"])
 
 
 def pair_features(index: TermIndex, queries: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -86,26 +84,12 @@ def pair_features(index: TermIndex, queries: DataFrame, pairs: DataFrame) -> Dat
     :param index: from ``index_with_titles``.
     :param queries: one ``query_id, query_text`` row per query.
     """
-    typed, prepared = typed_keywords(F.col("query_text")), normalised_keywords(F.col("query_text"))
-    words = queries.select("query_id", typed.alias("typed"), prepared.alias("prepared")).selectExpr(
-        "*", "explode(array_union(typed, prepared)) AS token"
-    )
-    rarity = F.when(F.array_contains("prepared", F.col("token")), bm25_idf(index.n_docs, F.col("df"))).otherwise(0.0)
-    terms = lookup_tokens(words, index.frequencies).select(
-        "query_id",
-        "token",
-        F.when(F.array_contains("typed", F.col("token")), idf(index.n_docs, F.col("df")))
-        .otherwise(0.0)
-        .alias("typed_idf"),
-        ratio(rarity, F.sum(rarity).over(Window.partitionBy("query_id"))).alias("share"),
-    )
-    counts = index.counts("n_words", "title_words").selectExpr(
-        "doc_id", "token", "tf", "n_words", "array_contains(title_words, token) AS in_title"
-    )
+    counts = index.counts("n_words", "title_words").withColumn("in_title", F.expr("array_contains(title_words, token)"))
+    probes = materialize(lookup(pairs.select(*_PAIR), _query_terms(index, queries), "query_id"))
     saturation = bm25_saturation(F.col("tf"), F.col("n_words") / index.mean_length(), BM25_K1, BM25_B)
     matched = (
-        lookup(materialize(lookup(pairs.select("query_id", "doc_id"), terms, "query_id")), counts, ["doc_id", "token"])
-        .groupBy("query_id", "doc_id")
+        lookup(probes, counts.drop("title_words"), ["doc_id", "token"])
+        .groupBy(*_PAIR)
         .agg(
             F.log1p(rounded(F.expr("sum(tf * typed_idf)"))).alias("standard_rank"),
             F.sum(saturation * F.col("share")).alias("bm25_share"),
@@ -115,6 +99,20 @@ def pair_features(index: TermIndex, queries: DataFrame, pairs: DataFrame) -> Dat
         )
     )
     lengths = index.documents.select("doc_id", F.log1p("n_words").alias("length"))
-    return lookup(
-        pairs.join(matched, ["query_id", "doc_id"], "left"), lengths, "doc_id", "left"
-    ).fillna(0.0, list(FEATURES))
+    return lookup(pairs.join(matched, _PAIR, "left"), lengths, "doc_id", "left").fillna(0.0, list(FEATURES))
+
+
+def _query_terms(index: TermIndex, queries: DataFrame) -> DataFrame:
+    """``query_id, token``, with its ``typed_idf`` if it was typed so, and its ``share`` if it is a prepared word."""
+    text, df = F.col("query_text"), F.col("df")
+    parsed = queries.withColumns({"typed": typed_keywords(text), "prepared": normalised_keywords(text)})
+    words = parsed.withColumn("token", F.explode(F.array_union("typed", "prepared"))).selectExpr(
+        "query_id", "token", "array_contains(typed, token) AS is_typed", "array_contains(prepared, token) AS is_word"
+    )
+    rarity = F.when(F.col("is_word"), bm25_idf(index.n_docs, df)).otherwise(0.0)
+    return lookup_tokens(words, index.frequencies).select(
+        "query_id",
+        "token",
+        F.when(F.col("is_typed"), idf(index.n_docs, df)).otherwise(0.0).alias("typed_idf"),
+        ratio(rarity, F.sum(rarity).over(Window.partitionBy("query_id"))).alias("share"),
+    )

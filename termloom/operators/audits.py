@@ -29,31 +29,13 @@ def corpus_statistics(corpus: DataFrame, group: str, rules: TextRules = STANDARD
             group, "n_raw_words > 0 AS is_document", "size(words) AS n_words", "array_distinct(words) AS tokens"
         )
     )
-    frequencies = materialize(files.select(group, F.explode("tokens").alias("token")).groupBy(group, "token").count())
-    overall_frequencies = frequencies.groupBy("token").agg(F.sum("count").alias("count"))
-
-    sizes = [
-        F.expr("count(*) AS n_files"),
-        F.expr("count_if(is_document) AS n_docs"),
-        F.expr("sum(n_words) AS n_words"),
-    ]
-    spreads = [
-        F.expr("sum(count) AS n_entries"),
-        F.expr("count(*) AS n_tokens"),
-        F.expr("count_if(count = 1) AS n_rare_tokens"),
-    ]
-
-    def measured(scope: str, keys: list[str], token_counts: DataFrame) -> DataFrame:
-        halves = (
-            files.groupBy(*keys)
-            .agg(*sizes)
-            .unionByName(token_counts.groupBy(*keys).agg(*spreads), allowMissingColumns=True)
-        )
-        return halves.withColumn("scope", F.lit(scope))
+    entries = files.select(group, F.explode("tokens").alias("token"))
+    frequencies = materialize(entries.groupBy(group, "token").agg(F.count("*").alias("df")))
+    overall_frequencies = frequencies.groupBy("token").agg(F.sum("df").alias("df"))
 
-    parts = measured(group, [group], frequencies).unionByName(
-        measured("all", [], overall_frequencies), allowMissingColumns=True
-    )
+    per_group = _sizes(files.groupBy(group), frequencies.groupBy(group)).withColumn("scope", F.lit(group))
+    overall = _sizes(files.groupBy(), overall_frequencies.groupBy()).withColumn("scope", F.lit("all"))
+    parts = per_group.unionByName(overall, allowMissingColumns=True)
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in parts.columns if name not in ("scope", group)]
     return parts.groupBy("scope", group).agg(*totals).withColumn("mean_length", F.try_divide("n_words", "n_docs"))
 
@@ -115,6 +97,17 @@ def publish_checked_weights(
     return checked
 
 
+def _sizes(files: GroupedData, frequencies: GroupedData) -> DataFrame:
+    """Up to two rows per group, one that counts its files and one that counts its tokens."""
+    of_files = files.agg(
+        F.expr("count(*) AS n_files"), F.expr("count_if(is_document) AS n_docs"), F.expr("sum(n_words) AS n_words")
+    )
+    of_tokens = frequencies.agg(
+        F.expr("sum(df) AS n_entries"), F.expr("count(*) AS n_tokens"), F.expr("count_if(df = 1) AS n_rare_tokens")
+    )
+    return of_files.unionByName(of_tokens, allowMissingColumns=True)
+
+
 def _side_by_side(before: DataFrame, after: DataFrame, keys: list[str], stems: dict[str, str]) -> DataFrame:
     """Outer join in which each column of ``stems`` appears as ``<stem>_before`` and ``<stem>_after``."""
     sides = {"before": before, "after": after}

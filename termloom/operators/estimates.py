@@ -17,7 +17,8 @@ from termloom.search.requests import Requests
 # HyperLogLog with 2^13 registers: 4 KB at most and a standard error near 1%. Small sets are counted exactly.
 HLL_BITS = 13
 
-_MERGE_FAN_IN = 256
+# Large sketches are merged in two steps, so that no task has to read one from every other task.
+_TASKS_PER_LANE = 256
 
 
 def estimate_document_frequency(documents: DataFrame, n_docs: int) -> DataFrame:
@@ -27,14 +28,9 @@ def estimate_document_frequency(documents: DataFrame, n_docs: int) -> DataFrame:
     shuffle every pair of token and document; here each task sends one sketch per token.
     """
     holders = documents.select("doc_id", F.explode(F.array_distinct("words")).alias("token"))
-    estimate = _clamp(
-        F.hll_sketch_estimate(F.hll_sketch_agg("doc_id", HLL_BITS)), F.lit(1), F.least(F.count("*"), F.lit(n_docs))
-    )
-    return (
-        holders.groupBy("token")
-        .agg(estimate.alias("approx_df"))
-        .withColumn("approx_idf", idf(n_docs, F.col("approx_df")))
-    )
+    estimate = _estimate_within(F.hll_sketch_agg("doc_id", HLL_BITS), F.lit(1), F.least(F.count("*"), F.lit(n_docs)))
+    frequencies = holders.groupBy("token").agg(estimate.alias("approx_df"))
+    return frequencies.withColumn("approx_idf", idf(n_docs, F.col("approx_df")))
 
 
 def vocabulary_sketches(files: DataFrame, group: str) -> DataFrame:
@@ -65,20 +61,18 @@ def frequent_terms(documents: DataFrame, min_share: float = 0.001) -> DataFrame:
     """
     # A frequent-items sketch of c counters errs by at most 3.5 / c of the total.
     n_counters = math.ceil(3.5 / (min_share / 4))
-    words = documents.select(
-        F.explode("words").alias("token"), (F.spark_partition_id() / _MERGE_FAN_IN).cast("int").alias("lane")
-    )
-    lanes = words.groupBy("lane").agg(
-        F.expr(f"approx_top_k_accumulate(token, {n_counters}) AS sketch"), F.count("*").alias("n_words")
-    )
-    # Grouped by a constant, a corpus without words gives no row; Spark cannot combine zero sketches.
-    whole = lanes.groupBy(F.lit("all")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {n_counters}) AS sketch"), F.sum("n_words").alias("n_words")
-    )
-    items = whole.selectExpr(
-        f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})) AS (token, approx_count)", "n_words"
+    lane = F.floor(F.spark_partition_id() / _TASKS_PER_LANE).alias("lane")
+    return (
+        documents.select(F.explode("words").alias("token"), lane)
+        .groupBy("lane")
+        .agg(F.expr(f"approx_top_k_accumulate(token, {n_counters}) AS sketch"), F.count("*").alias("n_words"))
+        # Grouped by a constant, a corpus without words gives no row; Spark cannot combine zero sketches.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {n_counters}) AS sketch"), F.sum("n_words").alias("n_words"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / min_share)}))", "n_words")
+        .toDF("token", "approx_count", "n_words")
+        .where(F.col("approx_count") >= 0.75 * min_share * F.col("n_words"))
     )
-    return items.where(F.col("approx_count") >= 0.75 * min_share * F.col("n_words"))
 
 
 def weight_quantiles(weights: DataFrame, group: str, percents: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:
@@ -96,16 +90,14 @@ def estimate_hit_counts(index: TermIndex, queries: DataFrame) -> DataFrame:
     the same whether ten documents match or a billion.
     """
     requests = Requests.of_queries(queries)
-    holders = lookup(index.counts().drop("tf"), requests.terms().select("token").distinct(), "token", "left_semi")
-    sketches = holders.groupBy("token").agg(
-        F.hll_sketch_agg("doc_id", HLL_BITS).alias("sketch"), F.count("*").alias("df")
-    )
-    estimate = _clamp(
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.max("df"), F.least(F.sum("df"), F.lit(index.n_docs))
-    )
+    holders = lookup(index.counts().drop("tf"), requests.tokens(), "token", "left_semi")
+    sketch = F.hll_sketch_agg("doc_id", HLL_BITS)
+    sketches = holders.groupBy("token").agg(sketch.alias("sketch"), F.count("*").alias("df"))
+    estimate = _estimate_within(F.hll_union_agg("sketch"), F.max("df"), F.least(F.sum("df"), F.lit(index.n_docs)))
     counts = lookup(requests.terms(), sketches, "token").groupBy("request").agg(estimate.alias("approx_matches"))
     return requests.deliver(materialize(counts), "left").fillna(0, ["approx_matches"])
 
 
-def _clamp(estimate: Column, lowest: Column, highest: Column) -> Column:
-    return F.least(F.greatest(estimate, lowest), highest)
+def _estimate_within(sketch: Column, lowest: Column, highest: Column) -> Column:
+    """A sketch's estimate, kept between bounds that are known exactly."""
+    return F.least(F.greatest(F.hll_sketch_estimate(sketch), lowest), highest)

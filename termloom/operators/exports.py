@@ -1,4 +1,4 @@
-"""An index in the shapes that other systems want: feature vectors and posting lists."""
+"""An index in the shapes that other systems want: feature vectors, posting lists and a thinned table."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 from termloom.functions.scores import idf
 from termloom.operators.index import TermIndex, Vocabulary
 from termloom.plans.joins import lookup_tokens
-from termloom.plans.ranking import number_rows
+from termloom.plans.ranking import number_rows, top_rows
 from termloom.sources.snapshots import Snapshot, SnapshotStore
 
 POSTINGS_PER_BLOCK = 128
@@ -27,14 +27,14 @@ def vector_entries(index: TermIndex, terms: DataFrame) -> DataFrame:
     return lookup_tokens(index.counts(), terms).selectExpr("doc_id", "term_id", "token", "tf * idf AS tf_idf")
 
 
-def sparse_vectors(doc_ids: DataFrame, entries: DataFrame, size: int, value: str = "tf_idf") -> DataFrame:
+def sparse_vectors(doc_ids: DataFrame, entries: DataFrame, size: int) -> DataFrame:
     """``doc_id, vector`` for each of ``doc_ids``, as ``struct<size, indices, values>``; empty without entries."""
-    cells = entries.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("term_id", value))).alias("cells"))
+    cells = entries.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("term_id", "tf_idf"))).alias("cells"))
     present = F.coalesce("cells", F.array())
     vector = F.struct(
         F.lit(size).cast("long").alias("size"),
         present["term_id"].alias("indices"),
-        present[value].cast("array<double>").alias("values"),
+        present["tf_idf"].alias("values"),
     )
     return doc_ids.join(cells, "doc_id", "left").select("doc_id", vector.alias("vector"))
 
@@ -81,3 +81,16 @@ def posting_blocks(index: TermIndex, block_size: int = POSTINGS_PER_BLOCK) -> Da
         )
         .orderBy("token", "block_no")
     )
+
+
+def thinned_weights(index: TermIndex, *keep: str, k: int = 5, share: float = 0.5) -> DataFrame:
+    """A smaller weight table for serving: the entries with at least ``share`` of their token's ``k``-th weight.
+
+    The ``k`` best documents for any one keyword stay the same, and remaining weights are unchanged
+    (Carmel and others 2001).
+    """
+    heaviest = top_rows(index.counts().drop("doc_id"), ["token"], [F.desc("tf")], k)
+    cutoffs = heaviest.groupBy("token").agg((share * F.min("tf")).alias("min_tf")).join(index.frequencies, "token")
+    weight = F.col("tf") * idf(index.n_docs, F.col("df"))
+    entries = lookup_tokens(index.counts(*keep), cutoffs).withColumn("tf_idf", weight)
+    return entries.where("tf >= min_tf OR tf_idf = 0").select("doc_id", *keep, "token", "tf_idf")

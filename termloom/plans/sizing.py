@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.plans.scratch import materialize
@@ -11,12 +13,19 @@ ROWS_PER_TASK = "spark.termloom.rowsPerTask"
 BROADCAST_BYTES = "spark.termloom.broadcastBytes"
 MAX_FAN_OUT = "spark.termloom.maxFanOut"
 
-_DEFAULTS = {SMALL_INPUT_BYTES: 64 << 20, ROWS_PER_TASK: 2_000_000, BROADCAST_BYTES: 64 << 20, MAX_FAN_OUT: 8}
+_ROW_OVERHEAD_BYTES = 64
 
 
 def setting(spark: SparkSession, name: str) -> int:
-    """One of the library's size settings, from the session or by default."""
-    return int(spark.conf.get(name, str(_DEFAULTS[name])))
+    """One of the library's size settings. What is too much for a task follows Spark's own idea of skew."""
+    skewed = _byte_setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
+    defaults = {
+        SMALL_INPUT_BYTES: skewed // 4,
+        ROWS_PER_TASK: max(skewed // 128, 1000),
+        BROADCAST_BYTES: 64 << 20,
+        MAX_FAN_OUT: 8,
+    }
+    return int(spark.conf.get(name, str(defaults[name])))
 
 
 def source_sizes(rows: DataFrame) -> list[int]:
@@ -32,10 +41,15 @@ def is_small(rows: DataFrame) -> bool:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark will broadcast ``rows`` in a join by its own size check."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    limit = _byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def within_broadcast_budget(spark: SparkSession, n_rows: float, value_bytes: float) -> bool:
+    """Whether a counted number of rows, whose values take ``value_bytes`` in all, may be broadcast."""
+    return n_rows * _ROW_OVERHEAD_BYTES + value_bytes <= setting(spark, BROADCAST_BYTES)
+
+
 def is_affordable(spark: SparkSession, n_pairs: float, n_rows: int) -> bool:
     """Whether a join that makes ``n_pairs`` of ``n_rows`` is small, or at least linear in its input."""
     return n_pairs <= max(setting(spark, ROWS_PER_TASK), setting(spark, MAX_FAN_OUT) * n_rows)
@@ -54,3 +68,9 @@ def spread(rows: DataFrame) -> DataFrame:
     n_cores = spark.sparkContext.defaultParallelism
     few_splits = sum(source_sizes(rows)) < n_cores * setting(spark, SMALL_INPUT_BYTES)
     return rows.repartition(n_cores) if few_splits and 0 < len(rows.inputFiles()) < n_cores else rows
+
+
+def _byte_setting(spark: SparkSession, name: str) -> int:
+    """A Spark setting such as ``256MB`` or ``-1``, in bytes."""
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(name).lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)

@@ -1,4 +1,4 @@
-"""Searches that add words to a query, at a lower weight than its own keywords.
+"""Searches that look for other words than those that were typed.
 
 Each takes ``query_id, query_text`` rows and gives ``query_id, position, doc_id, doc_rank``.
 """
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.scores import best_first
+from termloom.functions.text import normalised_keywords
 from termloom.operators.index import TermIndex
 from termloom.plans.joins import join_many, lookup
 from termloom.plans.ranking import top_rows
@@ -16,10 +17,21 @@ from termloom.plans.scratch import materialize
 from termloom.search.keywords import DEFAULT_HITS, Searcher
 from termloom.search.requests import Requests
 from termloom.search.retrieval import Postings
+from termloom.search.suggestions import spelling_suggestions
 
 EXTRA_WORD_BOOST = 0.5
 
 
+def search_corrected(index: TermIndex, queries: DataFrame, k: int = DEFAULT_HITS) -> DataFrame:
+    """Prepare the query like a document, and replace each word that is no token by the nearest one that is."""
+    requests = Requests.of_queries(queries, normalised_keywords)
+    suggestions = spelling_suggestions(index.frequencies, requests.tokens().toDF("keyword"))
+    corrections = materialize(suggestions.selectExpr("keyword AS token", "suggestion"))
+    terms = lookup(requests.terms(), corrections, "token", "left")
+    corrected = terms.selectExpr("request", "coalesce(suggestion, token) AS token").distinct()
+    return requests.deliver(Searcher(index).postings.best(corrected, k))
+
+
 def search_synonyms(
     index: TermIndex, queries: DataFrame, synonyms: DataFrame, k: int = DEFAULT_HITS, boost: float = EXTRA_WORD_BOOST
 ) -> DataFrame:
@@ -27,7 +39,7 @@ def search_synonyms(
     requests = Requests.of_queries(queries)
     pairs = synonyms.select(F.col("word").alias("token"), "other_word").dropna().distinct()
     extras = join_many(requests.terms(), pairs, "token").select("request", F.col("other_word").alias("token"))
-    terms = widen(requests.terms(), extras.withColumn("boost", F.lit(boost)))
+    terms = _widen(requests.terms(), extras.withColumn("boost", F.lit(boost)))
     return requests.deliver(Searcher(index).postings.best(terms, k))
 
 
@@ -39,10 +51,10 @@ def search_with_feedback(
     postings = Searcher(index).postings
     first_hits = materialize(postings.best(requests.terms(), k).select("request", "doc_id"))
     extras = _heaviest_other_words(index, requests, first_hits, n_extra)
-    return requests.deliver(postings.best(widen(requests.terms(), extras.withColumn("boost", F.lit(boost))), k))
+    return requests.deliver(postings.best(_widen(requests.terms(), extras.withColumn("boost", F.lit(boost))), k))
 
 
-def widen(keywords: DataFrame, extras: DataFrame) -> DataFrame:
+def _widen(keywords: DataFrame, extras: DataFrame) -> DataFrame:
     """``request, token, boost``: the keywords at 1, and each other word once at its highest boost."""
     both = keywords.withColumn("typed", F.lit(1.0)).unionByName(extras, allowMissingColumns=True)
     return both.groupBy("request", "token").agg(F.coalesce(F.max("typed"), F.max("boost")).alias("boost"))

@@ -66,7 +66,7 @@ def search_weights(
     """
     rows = columns.take(weights, *WEIGHT_TABLE_COLUMNS)
     requests = Requests.of_queries(columns.take(queries, "query_id", "query_text"))
-    asked_for = lookup(rows, requests.terms().select("token").distinct(), "token", "left_semi")
+    asked_for = lookup(rows, requests.tokens(), "token", "left_semi")
     summed = asked_for.groupBy("token", F.struct(*_DOCUMENT).alias("doc_id")).agg(F.sum("tf_idf").alias("weight"))
     ranks = Postings(materialize(summed)).contenders(requests.terms().withColumn("depth", F.lit(k)))
     if round_ranks:

@@ -46,11 +46,10 @@ def search_required_excluded(index: TermIndex, queries: DataFrame, k: int = DEFA
     ranks = materialize(Searcher(index).postings.contenders(wanted))
 
     with_conditions = terms.where("required OR excluded").select("request").distinct()
-    to_check = lookup(ranks, with_conditions, "request", "left_semi").drop("doc_rank")
-    checked = _admitted_ranks(
-        index, terms, to_check.unionByName(_holders(index, terms.where(F.col("rarest") & ~by_pruning)))
-    )
-    return requests.deliver(best_hits(lookup(ranks, with_conditions, "request", "left_anti").unionByName(checked), k))
+    holders = _holders(index, terms.where(F.col("rarest") & ~by_pruning))
+    to_check = lookup(ranks, with_conditions, "request", "left_semi").drop("doc_rank").unionByName(holders)
+    unconditional = lookup(ranks, with_conditions, "request", "left_anti")
+    return requests.deliver(best_hits(unconditional.unionByName(_admitted_ranks(index, terms, to_check)), k))
 
 
 def search_prefix(index: TermIndex, queries: DataFrame, k: int = DEFAULT_HITS) -> DataFrame:
@@ -60,19 +59,9 @@ def search_prefix(index: TermIndex, queries: DataFrame, k: int = DEFAULT_HITS) -
     that covers a million tokens is still a single term of its query.
     """
     requests = Requests.of_queries(queries, lambda text: _without_covered(typed_keywords(text)))
-    patterns = materialize(requests.terms().select(F.col("token").alias("pattern")).distinct())
-    stem_lengths = patterns.where(_is_prefix(F.col("pattern"))).select(F.length("pattern") - 1).distinct().collect()
-    lengths = F.lit([length for (length,) in stem_lengths]).cast("array<int>")
-    token = F.col("token")
-    starred = F.transform(
-        F.filter(lengths, lambda n: n <= F.length(token)), lambda n: F.concat(F.left(token, n), F.lit("*"))
-    )
-    spellings = index.vocabulary.table().select(
-        "token", "idf", F.explode(F.array_append(starred, token)).alias("pattern")
-    )
-    selected = materialize(lookup(spellings, patterns, "pattern", "left_semi"))
+    patterns = materialize(requests.tokens().toDF("pattern"))
     merged = (
-        lookup(index.counts(), selected, "token")
+        lookup(index.counts(), _selected_tokens(index, patterns), "token")
         .groupBy(F.col("pattern").alias("token"), "doc_id")
         .agg(F.expr("sum(tf * idf) AS weight"))
     )
@@ -147,6 +136,17 @@ def _admitted_ranks(index: TermIndex, terms: DataFrame, candidates: DataFrame) -
     )
 
 
+def _selected_tokens(index: TermIndex, patterns: DataFrame) -> DataFrame:
+    """``pattern, token, idf``. Each token is spelled as itself and as its starred beginnings of the lengths in use."""
+    stem_lengths = patterns.where(_is_prefix(F.col("pattern"))).select(F.length("pattern") - 1).distinct()
+    lengths = F.lit([length for (length,) in stem_lengths.collect()]).cast("array<int>")
+    token = F.col("token")
+    fitting = F.filter(lengths, lambda length: length <= F.length(token))
+    starred = F.transform(fitting, lambda length: F.concat(F.left(token, length), F.lit("*")))
+    spellings = index.vocabulary.table().withColumn("pattern", F.explode(F.array_append(starred, token)))
+    return materialize(lookup(spellings.drop("df"), patterns, "pattern", "left_semi"))
+
+
 def _is_prefix(keyword: Column) -> Column:
     return keyword.endswith("*") & (F.length(keyword) > 1)
 
@@ -157,16 +157,14 @@ def _stem(keyword: Column) -> Column:
 
 def _without_covered(keywords: Column) -> Column:
     """Drop keywords that a prefix of the same query covers, so that the rest select disjoint tokens."""
-    # In this order, whatever a prefix covers comes directly after it.
-    ordered = F.sort_array(
-        F.transform(
-            keywords, lambda w: F.struct(_stem(w).alias("stem"), (~_is_prefix(w)).alias("exact"), w.alias("typed"))
-        )
-    )
+
+    def sort_key(keyword: Column) -> Column:
+        """In this order, whatever a prefix covers comes directly after it."""
+        return F.struct(_stem(keyword).alias("stem"), (~_is_prefix(keyword)).alias("exact"), keyword.alias("typed"))
 
     def keep_uncovered(kept: Column, keyword: Column) -> Column:
         last = F.try_element_at(kept, F.lit(-1))
         covered = _is_prefix(last) & keyword["stem"].startswith(_stem(last))
         return F.when(covered, kept).otherwise(F.array_append(kept, keyword["typed"]))
 
-    return F.aggregate(ordered, F.array().cast("array<string>"), keep_uncovered)
+    return F.aggregate(F.sort_array(F.transform(keywords, sort_key)), F.array().cast("array<string>"), keep_uncovered)

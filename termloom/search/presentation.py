@@ -1,4 +1,4 @@
-"""What a result page shows besides the hits: reasons, snippets and facet counts."""
+"""What a result page needs besides ranks: no repeats, reasons, snippets and facet counts."""
 
 from __future__ import annotations
 
@@ -15,6 +15,22 @@ from termloom.plans.scratch import materialize
 from termloom.plans.sizing import spread
 from termloom.search.keywords import DEFAULT_HITS, Searcher
 from termloom.search.requests import Requests
+from termloom.search.retrieval import Postings
+
+
+def search_collapsed(index: TermIndex, queries: DataFrame, k: int = DEFAULT_HITS) -> DataFrame:
+    """The standard search with one hit for documents of the same words, so that copies do not fill a page.
+
+    Gives ``query_id, position, doc_id, n_copies, doc_rank``, with the lowest id of each group.
+    """
+    words = F.unhex(F.sha2(F.to_json("terms"), 256)).alias("words")
+    groups = index.documents.groupBy(words).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"))
+    firsts = materialize(index.documents.join(groups, "doc_id").select("doc_id", "n_copies", "terms"))
+    postings = Postings(firsts.selectExpr("struct(doc_id, n_copies) AS doc_id", "inline(terms) AS (token, weight)"))
+
+    requests = Requests.of_queries(queries)
+    terms = lookup(requests.terms(), index.vocabulary.table(), "token").withColumnRenamed("idf", "boost")
+    return requests.deliver(postings.best(terms, k)).select("query_id", "position", "doc_id.*", "doc_rank")
 
 
 def explain_hits(index: TermIndex, queries: DataFrame, k: int = DEFAULT_HITS) -> DataFrame:

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termloom.functions.hashing import set_hash
 from termloom.functions.scores import SCORE_DECIMALS
 from termloom.plans.joins import join_many, lookup
 from termloom.plans.ranking import top_rows
@@ -29,6 +30,7 @@ from termloom.plans.sizing import is_affordable
 
 LEAD_SIZE = 32
 
+_TIER = ["token", "tier"]
 _TIERS_PER_DOUBLING = 8
 _TIE_MARGIN = 2 * 10.0**-SCORE_DECIMALS
 
@@ -146,22 +148,19 @@ def _choose_tiers(terms: DataFrame) -> DataFrame:
 def _without_surplus_copies(rows: DataFrame, depth: int) -> DataFrame:
     """Documents with the same postings tie in every request, so only the ``depth`` lowest ids of them can win.
 
-    Postings are compared by a 128-bit hash. A document that is not ``sure`` stands in for no other.
+    A document that is not ``sure`` stands in for no other.
     """
-    posting = ("token", "weight", F.when(~F.col("sure"), F.col("doc_id")))
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), *posting)).alias(half) for half in ("high", "low")]
-    kept = top_rows(rows.groupBy("doc_id").agg(*halves), ["high", "low"], ["doc_id"], depth)
+    signature = set_hash("token", "weight", F.when(~F.col("sure"), F.col("doc_id")))
+    kept = top_rows(rows.groupBy("doc_id").agg(signature.alias("signature")), ["signature"], ["doc_id"], depth)
     return materialize(rows.join(materialize(kept.select("doc_id")), "doc_id", "left_semi"))
 
 
 def _candidates(reads: DataFrame, rows: DataFrame) -> DataFrame:
     """Documents in the opened tiers that can reach the floor, with the ``settled`` part of their rank."""
     opened = reads.select("request", "token", "boost", "unread", "floor", "needed", F.inline("opened"))
-    tier = ["token", "tier"]
+    whole_tiers = join_many(opened.where("NOT lead_only"), rows, _TIER)
     tied = opened.where("lead_only")
-    tied_rows = lookup(rows.where("sure"), tied.select(*tier).distinct(), tier, "left_semi")
-    leads = top_rows(tied_rows, tier, ["doc_id"], LEAD_SIZE).drop("position")
-    matches = join_many(opened.where("NOT lead_only"), rows, tier).unionByName(lookup(tied, leads, tier))
+    matches = whole_tiers.unionByName(lookup(tied, _leads(rows, tied.select(*_TIER).distinct()), _TIER))
     return (
         matches.groupBy("request", "doc_id")
         .agg(
@@ -174,6 +173,13 @@ def _candidates(reads: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def _leads(rows: DataFrame, tiers: DataFrame) -> DataFrame:
+    """The postings of some tiers in order of id, as far as it takes to have ``LEAD_SIZE`` sure ones."""
+    sure = lookup(rows.where("sure"), tiers, _TIER, "left_semi")
+    ends = top_rows(sure, _TIER, ["doc_id"], LEAD_SIZE).groupBy(*_TIER).agg(F.max("doc_id").alias("last_id"))
+    return lookup(rows, materialize(ends), _TIER).where("doc_id <= last_id").drop("last_id")
+
+
 def _complete(candidates: DataFrame, reads: DataFrame, rows: DataFrame) -> DataFrame:
     """Add to each candidate what it has in the lists that were not read whole."""
     partly_read = reads.where("unread IS NOT NULL").select("request", "token", "boost")

@@ -49,6 +49,10 @@ class Requests:
         """One row per request and element of its ``keywords``: ``request``, the ``keep`` columns, ``token``."""
         return self.questions.select("request", *keep, F.explode("keywords").alias("token"))
 
+    def tokens(self) -> DataFrame:
+        """Each ``token`` that any request asks for, once."""
+        return self.terms().select("token").distinct()
+
     def deliver(self, answers: DataFrame, how: str = "inner") -> DataFrame:
         """Copy the few answer rows of each request to all its askers."""
         return lookup(self.askers, answers, "request", how).drop("request")

@@ -48,19 +48,13 @@ class Postings:
         terms = cheap_to_reread(terms.selectExpr("request", "token", "depth", boost))
         supply = self.rows.groupBy("token").agg(F.count("*").alias("df"))
         demand = terms.groupBy("token").agg(F.count("*").alias("n_requests"))
-        lists, total = measured(
-            supply.join(demand, "token"), postings="sum(df)", matches="sum(double(df) * n_requests)"
-        )
-        terms = lookup(terms, lists, "token").select(
-            "request", "token", "depth", (F.col("boost") * self.factor).alias("boost")
-        )
+        asked_for = supply.join(demand, "token")
+        lists, total = measured(asked_for, postings="sum(df)", matches="sum(double(df) * n_requests)")
+        terms = lookup(terms, lists, "token").withColumn("boost", F.col("boost") * self.factor).select(*terms.columns)
 
         if quality == 1 and is_affordable(terms.sparkSession, total["matches"], total["postings"]):
-            return (
-                join_many(materialize(terms), self.rows, "token")
-                .groupBy("request", "doc_id")
-                .agg(F.expr("sum(boost * weight) AS doc_rank"))
-            )
+            matches = join_many(materialize(terms), self.rows, "token")
+            return matches.groupBy("request", "doc_id").agg(F.expr("sum(boost * weight) AS doc_rank"))
         return pruned_ranks(terms, lookup(self.rows, lists, "token", "left_semi"), quality)
 
 

@@ -47,17 +47,15 @@ def unmatched_keywords(frequencies: DataFrame, queries: DataFrame, rules: TextRu
     )
 
 
-def spelling_suggestions(frequencies: DataFrame, queries: DataFrame) -> DataFrame:
-    """The nearest token within two edits of each lowercased keyword that is no token.
+def spelling_suggestions(frequencies: DataFrame, keywords: DataFrame) -> DataFrame:
+    """The nearest token within two edits of each ``keyword``, lowercased, that is no token.
 
     Gives ``keyword, suggestion, distance, df``. Among equally near tokens the most widespread wins.
     The result is exact for words of any length.
     """
     tokens = spread(materialize(frequencies))
-    keywords = query_keywords(queries).select("keyword").distinct()
-    unknown = materialize(
-        keywords.join(tokens, keywords.keyword == tokens.token, "left_anti").withColumn("word", F.lower("keyword"))
-    )
+    typed = keywords.select("keyword").distinct().withColumn("word", F.lower("keyword"))
+    unknown = materialize(typed.join(tokens, F.col("keyword") == F.col("token"), "left_anti"))
     words = unknown.select("word").distinct()
     pairs = _short_candidates(words, tokens).unionByName(_long_candidates(words, tokens))
     near = pairs.withColumn("distance", F.levenshtein("word", "token", MAX_EDITS)).where("distance >= 0")

@@ -19,7 +19,6 @@ import uuid
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -47,10 +46,6 @@ class Snapshot:
         reader = self.store.spark.read.schema(StructType.fromJson(self.tables[name]["schema"]))
         return reader.parquet(*(f"{self.store.path}/{part}" for part in self.parts(name)))
 
-    def model_path(self, name: str) -> str:
-        """Where to load a Spark ML model from."""
-        return f"{self.store.path}/{self.facts['models'][name]}"
-
 
 class Draft(Snapshot):
     """The next snapshot of a store. Only its writer sees it until ``commit``."""
@@ -63,12 +58,6 @@ class Draft(Snapshot):
         """Add ``rows`` to a table, and return those rows as stored."""
         return self._write(name, rows, self.parts(name))
 
-    def put_model(self, name: str, model: MLWritable) -> None:
-        """Store a Spark ML model."""
-        folder = f"models/{name}-{uuid.uuid4().hex}"
-        model.save(f"{self.store.path}/{folder}")
-        self.facts.setdefault("models", {})[name] = folder
-
     def declare(self, name: str, schema: StructType) -> None:
         """Make a table empty."""
         self.tables[name] = {"schema": schema.jsonValue(), "parts": []}

@@ -86,10 +86,8 @@ class DailyIndex:
         dated = batch.withColumn("from_day", F.unix_date(utc_date(F.col("received_at"))) + 1)
         prepared = with_words(last_changes(dated, ["doc_id", "from_day"]), self.rules)
         _, terms = term_columns(F.col("words"))
-        draft.append(
-            "changes",
-            prepared.select("doc_id", "from_day", *STAMP, F.expr("op = 'put' AND n_raw_words > 0 AS live"), terms),
-        )
+        live = F.expr("op = 'put' AND n_raw_words > 0 AS live")
+        draft.append("changes", prepared.select("doc_id", "from_day", *STAMP, live, terms))
 
     def _answer_batch(self, draft: Draft, batch: DataFrame) -> None:
         published = self.versions.latest()
@@ -107,49 +105,49 @@ def _as_only_version(documents: DataFrame) -> DataFrame:
 def _versions_of_edited(documents: DataFrame, changes: DataFrame) -> DataFrame:
     """``doc_id, from_day, until_day, terms`` for all versions, the first included, of documents with changes."""
     by_day = Window.partitionBy("doc_id").orderBy("from_day")
-    first = documents.join(changes, "doc_id", "left_semi").selectExpr(
-        "doc_id", f"{_ALWAYS} AS from_day", "true AS live", "terms"
+    first = _as_only_version(documents.join(changes, "doc_id", "left_semi")).withColumn("live", F.lit(True))
+    return (
+        first.unionByName(changes.dropDuplicates(["change_id"]), allowMissingColumns=True)
+        .withColumn("is_newest", F.struct(*STAMP) == F.max(F.struct(*STAMP)).over(by_day))
+        .where("is_newest")
+        .withColumn("until_day", F.lead("from_day", default=_NEVER).over(by_day))
+        .where("live")
+        .select("doc_id", "from_day", "until_day", "terms")
     )
-    history = first.unionByName(changes.dropDuplicates(["change_id"]), allowMissingColumns=True).withColumn(
-        "stamp", F.struct(*STAMP)
-    )
-    deciding = history.withColumn("newest", F.max("stamp").over(by_day)).where("stamp = newest")
-    until_day = F.lead("from_day", default=_NEVER).over(by_day)
-    return deciding.withColumn("until_day", until_day).where("live").select("doc_id", "from_day", "until_day", "terms")
 
 
 def _frequency_steps(versions: DataFrame) -> DataFrame:
     """``token, day, step``: by how much a token's document frequency differs from the day before."""
-    tokens = versions.select(
-        "from_day", "until_day", F.explode(F.array_append("terms.token", _ANY_DOCUMENT)).alias("token")
-    )
+    tokens = versions.withColumn("token", F.explode(F.array_append("terms.token", _ANY_DOCUMENT)))
     ends = tokens.selectExpr("token", "stack(2, from_day, 1, until_day, -1) AS (day, step)")
     return ends.where(~F.col("day").isin(_ALWAYS, _NEVER)).groupBy("token", "day").agg(F.sum("step").alias("step"))
 
 
 def _search_by_day(published: Snapshot, queries: DataFrame, k: int) -> DataFrame:
-    requests = Requests.of(
-        queries.select("query_id", "day", typed_keywords(F.col("query_text")).alias("keywords")), "query_id"
+    keywords = typed_keywords(F.col("query_text")).alias("keywords")
+    requests = Requests.of(queries.select("query_id", "day", keywords), "query_id")
+    terms = lookup(requests.terms("day"), _daily_idf(published, requests.questions), ["token", "day"])
+    ranks = _version_postings(published, requests).contenders(terms.withColumn("depth", F.lit(k)))
+    valid = (
+        lookup(ranks, requests.questions.select("request", "day"), "request")
+        .where("doc_id.from_day <= day AND day < doc_id.until_day")
+        .selectExpr("request", "date_from_unix_date(day) AS index_day", "doc_id.doc_id", "doc_rank")
     )
-    first_day, last_day = (day or 0 for day in requests.questions.agg(F.min("day"), F.max("day")).first())
+    return requests.deliver(best_hits(valid, k)).select("query_id", "index_day", "position", "doc_id", "doc_rank")
 
-    edited = published.table("edited")
-    versions = _as_only_version(published.table("documents").join(edited, "doc_id", "left_anti")).unionByName(edited)
-    counts = versions.where(f"from_day <= {last_day} AND until_day > {first_day}").selectExpr(
-        "struct(doc_id, from_day, until_day) AS doc_id", "inline(terms) AS (token, weight)"
-    )
-    asked_for = materialize(lookup(counts, requests.terms().select("token").distinct(), "token", "left_semi"))
-    postings = Postings(asked_for, sure=F.expr(f"doc_id.from_day <= {first_day} AND doc_id.until_day > {last_day}"))
 
-    terms = lookup(requests.terms("day"), _daily_idf(published, requests.questions), ["token", "day"])
-    days = requests.questions.select("request", "day")
-    ranks = lookup(postings.contenders(terms.withColumn("depth", F.lit(k))), days, "request").select(
-        "request", "day", "doc_id.*", "doc_rank"
-    )
-    hits = best_hits(ranks.where("from_day <= day AND day < until_day"), k)
-    return requests.deliver(hits).select(
-        "query_id", F.date_from_unix_date("day").alias("index_day"), "position", "doc_id", "doc_rank"
+def _version_postings(published: Snapshot, requests: Requests) -> Postings:
+    """Postings whose ``doc_id`` is a version. Only versions that are valid on all asked days are sure."""
+    first_day, last_day = (day or 0 for day in requests.questions.agg(F.min("day"), F.max("day")).first())
+    edited = published.table("edited")
+    counts = (
+        _as_only_version(published.table("documents").join(edited, "doc_id", "left_anti"))
+        .unionByName(edited)
+        .where(f"from_day <= {last_day} AND until_day > {first_day}")
+        .selectExpr("struct(doc_id, from_day, until_day) AS doc_id", "inline(terms) AS (token, weight)")
     )
+    asked_for = materialize(lookup(counts, requests.tokens(), "token", "left_semi"))
+    return Postings(asked_for, sure=F.expr(f"doc_id.from_day <= {first_day} AND doc_id.until_day > {last_day}"))
 
 
 def _daily_idf(published: Snapshot, questions: DataFrame) -> DataFrame:

@@ -23,12 +23,8 @@ def maintain_vocabulary(
 
     def count(draft: Draft, batch: DataFrame) -> None:
         terms = batch.select(F.inline("terms"))
-        add_to_totals(
-            draft,
-            "counts",
-            terms.groupBy("token").agg(F.count("*").alias("df"), F.sum("tf").alias("occurrences")),
-            ["token"],
-        )
+        increments = terms.groupBy("token").agg(F.count("*").alias("df"), F.sum("tf").alias("occurrences"))
+        add_to_totals(draft, "counts", increments, ["token"])
         draft.facts["n_docs"] = draft.facts.get("n_docs", 0) + batch.count()
 
     stored = follow(count_terms(documents, rules=rules), SnapshotStore(documents.sparkSession, path), count, every)
@@ -67,10 +63,8 @@ def raise_alerts(
             .groupBy("search_id", "change_id", "doc_id", "min_rank")
             .agg(F.expr("sum(tf * idf) AS doc_rank"))
         )
-        draft.append(
-            "alerts",
-            ranks.where(F.isnull("min_rank") | (rounded(F.col("doc_rank")) >= F.col("min_rank"))).drop("min_rank"),
-        )
+        good_enough = F.isnull("min_rank") | (rounded(F.col("doc_rank")) >= F.col("min_rank"))
+        draft.append("alerts", ranks.where(good_enough).drop("min_rank"))
 
     puts = count_terms(once_per(changes.where("op = 'put'"), "change_id"), ["change_id"], rules)
     return follow(puts, SnapshotStore(changes.sparkSession, path), alert, every).table("alerts")

@@ -54,6 +54,7 @@ def follow(stream: DataFrame, store: SnapshotStore, handle: BatchHandler, every:
                 last_seen = newest
     finally:
         query.stop()
+    # If nothing has ever arrived, an empty batch gives the store its tables.
     if "handled" not in store.latest().facts:
         _commit_batch(store, store.spark.createDataFrame([], stream.schema), handle, [])
     return store.latest()

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from termloom.jobs import estimates, search_sql, similarity_sql
+from termloom.operators.estimates import frequent_terms
 from tests import plain
 from tests.support import data_dir, rows_of, run_sql
 
@@ -57,6 +58,13 @@ def test_frequent_terms(spark, folder, song_counts):
         assert n_words == total and uses[token] >= 0.0005 * total >= abs(estimate - uses[token])
 
 
+def test_frequent_terms_with_far_fewer_counters_than_words(spark, monkeypatch):
+    monkeypatch.setattr("termloom.operators.estimates._TASKS_PER_LANE", 2)
+    words = "array(concat('rare', id), if(id % 20 = 0, 'often', concat('odd', id % 7001))) AS words"
+    ((token, estimate, total),) = rows_of(frequent_terms(spark.range(30_000, numPartitions=6).selectExpr(words), 0.02))
+    assert (token, total) == ("often", 60_000) and abs(estimate - 1500) <= 0.005 * total
+
+
 def test_weight_quantiles(spark, folder, song_counts):
     weights, by_lang = plain.weights(song_counts), defaultdict(list)
     for song in plain.read(folder, "song_files"):

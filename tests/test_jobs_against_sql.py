@@ -57,6 +57,7 @@ STATED_RESULTS = {
     indexing.index_per_artist: indexing_sql.WEIGHTS_PER_ARTIST,
     indexing.document_vectors: indexing_sql.VECTOR_ENTRIES,
     indexing.posting_lists: indexing_sql.POSTING_BLOCKS,
+    indexing.prune_index: indexing_sql.THINNED_WEIGHTS,
     indexing.apply_file_changes: indexing_sql.CHANGED_CORPUS,
     indexing.refresh_index: indexing_sql.CHANGED_CORPUS_WEIGHTS,
     indexing.weigh_new_documents: indexing_sql.INCOMING_TEXT_WEIGHTS,
@@ -78,8 +79,10 @@ STATED_RESULTS = {
     search.search_cosine: search_sql.COSINE_HITS,
     search.search_bm25: search_sql.BM25_HITS,
     search.search_title_boost: search_sql.TITLE_BOOSTED_HITS,
+    search.search_corrected: search_sql.CORRECTED_HITS,
     search.search_synonyms: search_sql.SYNONYM_HITS,
     search.search_with_feedback: search_sql.FEEDBACK_HITS,
+    search.search_collapsed: search_sql.COLLAPSED_HITS,
     search.explain_hits: search_sql.HIT_EXPLANATIONS,
     search.hit_snippets: search_sql.HIT_SNIPPETS,
     search.search_facets: search_sql.FACET_COUNTS,

@@ -7,18 +7,17 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.ml.clustering import LocalLDAModel
 from pyspark.sql import functions as F
 
 from termloom import index_corpus
 from termloom.jobs import learning
 from termloom.jobs.inputs import graded_pairs
 from termloom.learning.classification import CentroidClassifier
-from termloom.learning.clustering import cluster_documents
+from termloom.learning.clustering import cluster_documents, unit_matrix
 from termloom.learning.latent import LatentSpace, fit_latent_space
 from termloom.learning.meanings import damped_vectors, learn_meanings, search_semantic
 from termloom.learning.reranking import Ranker
-from termloom.learning.topics import labelled_mixes, publish_topics
+from termloom.learning.topics import fit_topics
 from termloom.sources.snapshots import SnapshotStore
 from tests import plain
 from tests.support import assert_rows, corpus_of, data_dir, queries_of, rows_of, table
@@ -52,7 +51,8 @@ def test_clusters_are_settled_around_their_published_centres(spark, awkward_dir,
 def test_fewer_directions_than_clusters_each_get_their_own(spark):
     index = index_corpus(corpus_of(spark, ["sea sky", "sea sea sky sky", "rain", "moon", "the", None]))
     members = {
-        doc_id: (cluster, similarity) for doc_id, cluster, similarity in rows_of(cluster_documents(index, k=4).members)
+        doc_id: (cluster, similarity)
+        for doc_id, cluster, similarity in rows_of(cluster_documents(unit_matrix(index), k=4).members)
     }
     assert sorted(members) == [1, 2, 3, 4] and members[1] == members[2]
     assert len({cluster for cluster, _ in members.values()}) == 3
@@ -89,15 +89,21 @@ def test_a_low_rank_gives_fewer_components_even_among_many_copies(spark):
 
 
 def test_topics_recover_planted_themes(themed, tmp_path):
-    topics = publish_topics(themed, tmp_path, n_topics=3, n_words=5)
+    topics = fit_topics(themed, k=3).save(tmp_path)
     mixes = defaultdict(list)
-    for doc_id, _, share, words in rows_of(labelled_mixes(topics)):
+    for doc_id, _, share, words in rows_of(topics.labelled_mixes(n_words=5)):
         mixes[doc_id].append((share, words))
     assert len(mixes) == 150
     for doc_id, mix in mixes.items():
         assert sum(share for share, _ in mix) == pytest.approx(1)
         assert {word[:6] for word in max(mix)[1].split()} == {f"theme{(doc_id - 1) % 3}"}
-    assert LocalLDAModel.load(topics.model_path("lda")).vocabSize() == 60
+    assert_rows(topics.words.groupBy("topic_id").sum("probability"), [(topic, 1.0) for topic in range(3)])
+
+
+def test_a_text_on_two_themes_gets_half_of_each(spark):
+    medley = " ".join(f"theme{theme}word{i}" for theme in (0, 1) for i in range(15))
+    mixes = fit_topics(index_corpus(corpus_of(spark, [medley, *plain.themed_texts(150, 3)])), k=3).mixes
+    assert sorted(row.share for row in mixes.where("doc_id = 1").collect()) == pytest.approx([0, 0.5, 0.5], abs=0.15)
 
 
 def test_every_document_has_a_topic_mix_even_without_a_modelled_word(spark, awkward_dir):

@@ -53,11 +53,11 @@ def always_pruned(monkeypatch):
         monkeypatch.setattr(module, "is_affordable", lambda *_: False)
 
 
-def random_case(draw):
+def random_case(spark, kind):
     """Lists of very different lengths, and requests of one to six terms."""
     random = Random(5)
     postings = [
-        (token, doc, draw(random), True)
+        (token, doc, WEIGHT_DRAWS[kind](random), True)
         for token in range(40)
         for doc in random.sample(range(400), 300 // (token + 1) + token % 3)
     ]
@@ -66,7 +66,7 @@ def random_case(draw):
         for request in range(300)
         for token in random.sample(range(42), random.randint(1, 6))
     ]
-    return postings, terms
+    return table(spark, postings, POSTINGS), table(spark, terms, TERMS)
 
 
 def all_ranks(postings, terms):
@@ -113,12 +113,19 @@ def test_a_word_in_every_document_still_matches(spark, always_pruned):
 
 @pytest.mark.parametrize("kind", WEIGHT_DRAWS)
 def test_pruning_loses_no_hit(spark, kind):
-    postings, terms = (
-        table(spark, rows, schema) for rows, schema in zip(random_case(WEIGHT_DRAWS[kind]), (POSTINGS, TERMS))
-    )
+    postings, terms = random_case(spark, kind)
     assert_rows(best_hits(pruned_ranks(terms, postings, 1.0), 5), rows_of(best_hits(all_ranks(postings, terms), 5)))
 
 
+@pytest.mark.parametrize("kind", ["counts", "ties"])
+def test_pruning_loses_no_hit_whichever_unsure_documents_are_struck(spark, kind):
+    postings, terms = random_case(spark, kind)
+    postings = postings.withColumn("sure", F.expr("doc_id % 3 > 0"))
+    ranks = materialize(pruned_ranks(terms, postings, 1.0))
+    for kept in ("true", "doc_id % 6 > 0", "doc_id % 3 > 0"):
+        assert_rows(best_hits(ranks.where(kept), 5), rows_of(best_hits(all_ranks(postings, terms).where(kept), 5)))
+
+
 def test_pruned_work_does_not_grow_with_a_hot_list(spark):
     hot = [(0, doc, 1.0, True) for doc in range(5000)]
     rare = [(token, 1000 + token, 1.0, True) for token in range(1, 101)]
@@ -136,9 +143,7 @@ def test_pruned_work_does_not_grow_with_a_group_of_copies(spark, always_pruned):
 
 
 def test_a_lower_quality_keeps_its_promise_at_every_position(spark):
-    postings, terms = (
-        table(spark, rows, schema) for rows, schema in zip(random_case(WEIGHT_DRAWS["counts"]), (POSTINGS, TERMS))
-    )
+    postings, terms = random_case(spark, "counts")
     true_ranks = defaultdict(dict)
     for request, doc_id, rank in rows_of(all_ranks(postings, terms)):
         true_ranks[request][doc_id] = rank
