@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -20,14 +21,14 @@ from termloom.search.keywords import DEFAULT_HITS
 from termloom.search.scoring import BM25_B, BM25_K1
 from termloom.sources.snapshots import SnapshotStore
 
-FEATURES = ("standard_rank", "bm25_share", "coverage", "covers_all", "title_coverage", "length")
+_TEXT_FEATURES = ("standard_rank", "bm25_share", "coverage", "covers_all", "title_coverage", "length")
 
 _PAIR = ["query_id", "doc_id"]
 
 
 @dataclass(frozen=True)
 class Ranker:
-    """A linear score over ``FEATURES``."""
+    """A linear score over the columns that ``pair_features`` adds."""
 
     coefficients: dict[str, float]
 
@@ -40,9 +41,10 @@ class Ranker:
         """
         if examples.isEmpty():
             return cls({})
-        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
+        features = [name for name in examples.columns if name not in (*_PAIR, "grade")]
+        vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
         regression = LinearRegression(labelCol="grade", regParam=0.01, solver="normal").fit(vectors)
-        rankers = [cls({"standard_rank": 1.0}), cls(dict(zip(FEATURES, regression.coefficients.toArray().tolist())))]
+        rankers = [cls({"standard_rank": 1.0}), cls(dict(zip(features, regression.coefficients.toArray().tolist())))]
 
         scores = F.posexplode(F.array(*(ranker.score() for ranker in rankers))).alias("run", "score")
         hits = top_rows(examples.select(*_PAIR, scores), ["run", "query_id"], [F.desc("score"), "doc_id"], DEFAULT_HITS)
@@ -69,20 +71,22 @@ class Ranker:
         return number_rows(scored, ["query_id"], [F.desc("score"), "doc_id"])
 
 
-def index_with_titles(corpus: DataFrame) -> TermIndex:
-    """The standard index, keeping each document's ``title_words``."""
+def index_with_titles(corpus: DataFrame, keep: Sequence[str] = ()) -> TermIndex:
+    """The standard index, keeping each document's ``title_words`` and the ``keep`` columns."""
     title_words = normalised_keywords(title_line(F.col("raw_text")))
-    return index_corpus(corpus.withColumn("title_words", title_words), ["title_words"])
+    return index_corpus(corpus.withColumn("title_words", title_words), ["title_words", *keep])
 
 
-def pair_features(index: TermIndex, queries: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add ``FEATURES`` to distinct ``query_id, doc_id`` pairs.
+def pair_features(index: TermIndex, queries: DataFrame, pairs: DataFrame, facets: Sequence[str] = ()) -> DataFrame:
+    """Add to distinct ``query_id, doc_id`` pairs what a ranker can judge them by.
 
     ``standard_rank`` uses the keywords as typed. The shares use the prepared words, weighed by
     rarity and relative to the whole query, so that they mean the same for short and long queries.
 
     :param index: from ``index_with_titles``.
     :param queries: one ``query_id, query_text`` row per query.
+    :param facets: columns kept in the index. Each gives a feature: the share of the query's candidates
+        that agree with the document in it, since relevant documents tend to resemble each other.
     """
     counts = index.counts("n_words", "title_words").withColumn("in_title", F.expr("array_contains(title_words, token)"))
     probes = materialize(lookup(pairs.select(*_PAIR), _query_terms(index, queries), "query_id"))
@@ -98,8 +102,19 @@ def pair_features(index: TermIndex, queries: DataFrame, pairs: DataFrame) -> Dat
             F.expr("sum(share) FILTER (WHERE in_title) AS title_coverage"),
         )
     )
-    lengths = index.documents.select("doc_id", F.log1p("n_words").alias("length"))
-    return lookup(pairs.join(matched, _PAIR, "left"), lengths, "doc_id", "left").fillna(0.0, list(FEATURES))
+    details = index.documents.select("doc_id", *facets, F.log1p("n_words").alias("length"))
+    described = materialize(lookup(pairs, details, "doc_id", "left"))
+    features = _with_agreement(described, facets).join(matched, _PAIR, "left")
+    return features.fillna(0.0, list(_TEXT_FEATURES))
+
+
+def _with_agreement(pairs: DataFrame, facets: Sequence[str]) -> DataFrame:
+    """Replace each facet by ``<facet>_agreement``, which is 0 for a null value."""
+    result = lookup(pairs, pairs.groupBy("query_id").agg(F.count("*").alias("n_candidates")), "query_id")
+    for facet in facets:
+        counted = lookup(result, pairs.groupBy("query_id", facet).count(), ["query_id", facet], "left")
+        result = counted.withColumn(f"{facet}_agreement", ratio(F.col("count"), F.col("n_candidates"))).drop("count")
+    return result.drop("n_candidates", *facets)
 
 
 def _query_terms(index: TermIndex, queries: DataFrame) -> DataFrame:

@@ -16,11 +16,11 @@ from termloom.plans.scratch import materialize
 from termloom.plans.sizing import BROADCAST_BYTES, MAX_FAN_OUT, ROWS_PER_TASK, SMALL_INPUT_BYTES
 
 # Under these settings even a tiny table takes the plans that are meant for very large ones.
+ALWAYS_PRUNED = {ROWS_PER_TASK: "20", MAX_FAN_OUT: "0"}
 AS_IF_LARGE = {
+    **ALWAYS_PRUNED,
     SMALL_INPUT_BYTES: "0",
-    ROWS_PER_TASK: "20",
     BROADCAST_BYTES: "2000",
-    MAX_FAN_OUT: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -18,6 +19,14 @@ def folder(request, awkward_dir, empty_dir):
     return data_dir("sf0.01") if request.param == "sample" else awkward_dir if request.param == "awkward" else empty_dir
 
 
+@pytest.fixture(scope="module")
+def results(spark, folder):
+    """The rows of all estimating jobs, which run side by side."""
+    jobs = [job for name, job in vars(estimates).items() if name.startswith("approx_")]
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(lambda job: rows_of(job(spark, folder)), job) for job in reversed(jobs)}
+
+
 @pytest.fixture(scope="module")
 def song_counts(folder):
     return plain.counts(plain.song_texts(folder))
@@ -27,32 +36,32 @@ def within(estimate, truth, share):
     return abs(estimate - truth) <= max(1, share * truth) and (estimate == 0) == (truth == 0)
 
 
-def test_document_frequencies(spark, folder):
+def test_document_frequencies(results, folder):
     articles = plain.counts({row["doc_id"]: row["text"] for row in plain.read(folder, "documents")})
     df = plain.frequencies(articles)
-    rows = rows_of(estimates.approx_document_frequency(spark, folder))
+    rows = results[estimates.approx_document_frequency].result()
     assert sorted(token for token, _, _ in rows) == sorted(df)
     for token, estimate, idf in rows:
         assert within(estimate, df[token], 0.05) and estimate <= len(articles)
         assert math.isclose(idf, math.log((len(articles) + 1) / (estimate + 1)))
 
 
-def test_vocabulary_sizes(spark, folder, song_counts):
+def test_vocabulary_sizes(results, folder, song_counts):
     n_files, tokens = Counter({("all", None): 0}), defaultdict(set)
     for song in plain.read(folder, "song_files"):
         for group in (("all", None), ("artist", song["artist_id"])):
             n_files[group] += 1
             tokens[group].update(song_counts.get(song["doc_id"], ()))
-    rows = rows_of(estimates.approx_vocabulary_size(spark, folder))
+    rows = results[estimates.approx_vocabulary_size].result()
     assert len(rows) == len(n_files)
     for scope, artist, files, estimate in rows:
         assert files == n_files[scope, artist] and within(estimate, len(tokens[scope, artist]), 0.05)
 
 
-def test_frequent_terms(spark, folder, song_counts):
+def test_frequent_terms(results, folder, song_counts):
     uses = Counter(word for counts in song_counts.values() for word in counts.elements())
     total = uses.total()
-    rows = rows_of(estimates.approx_frequent_terms(spark, folder))
+    rows = results[estimates.approx_frequent_terms].result()
     assert {token for token, _, _ in rows} >= {token for token, n in uses.items() if n >= 0.001 * total}
     for token, estimate, n_words in rows:
         assert n_words == total and uses[token] >= 0.0005 * total >= abs(estimate - uses[token])
@@ -65,11 +74,11 @@ def test_frequent_terms_with_far_fewer_counters_than_words(spark, monkeypatch):
     assert (token, total) == ("often", 60_000) and abs(estimate - 1500) <= 0.005 * total
 
 
-def test_weight_quantiles(spark, folder, song_counts):
+def test_weight_quantiles(results, folder, song_counts):
     weights, by_lang = plain.weights(song_counts), defaultdict(list)
     for song in plain.read(folder, "song_files"):
         by_lang[song["lang"]] += weights.get(song["doc_id"], {}).values()
-    rows = rows_of(estimates.approx_weight_quantiles(spark, folder))
+    rows = results[estimates.approx_weight_quantiles].result()
     assert {row[:2] for row in rows} == {(lang, p) for lang in by_lang if by_lang[lang] for p in (10, 50, 90, 99)}
     for lang, percent, n_entries, weight in rows:
         below, up_to = (sum(value < weight + nudge for value in by_lang[lang]) for nudge in (-1e-9, 1e-9))
@@ -77,31 +86,31 @@ def test_weight_quantiles(spark, folder, song_counts):
         assert below / n_entries - 0.001 <= percent / 100 <= up_to / n_entries + 0.001
 
 
-def test_hit_counts(spark, folder, song_counts):
+def test_hit_counts(results, folder, song_counts):
     matches = {query["query_id"]: set() for query in plain.read(folder, "search_queries")}
     for query_id, keyword in rows_of(run_sql(search_sql.QUERY_KEYWORDS, folder)):
         matches[query_id].update(doc_id for doc_id, counts in song_counts.items() if keyword in counts)
-    rows = rows_of(estimates.approx_hit_counts(spark, folder))
+    rows = results[estimates.approx_hit_counts].result()
     assert sorted(query_id for query_id, _ in rows) == sorted(matches)
     assert all(within(estimate, len(matches[query_id]), 0.05) for query_id, estimate in rows)
 
 
-def test_nearly_best_hits(spark, folder, song_counts):
+def test_nearly_best_hits(results, folder, song_counts):
     weights, keywords = plain.weights(song_counts), defaultdict(list)
     for query_id, keyword in rows_of(run_sql(search_sql.QUERY_KEYWORDS, folder)):
         keywords[query_id].append(keyword)
     best = {(hit[0], hit[1]): hit[-1] for hit in rows_of(run_sql(search_sql.STANDARD_HITS, folder))}
-    hits = rows_of(estimates.approx_search_batch(spark, folder))
+    hits = results[estimates.approx_search_batch].result()
     assert sorted(hit[:2] for hit in hits) == sorted(best)
     for query_id, position, doc_id, rank in hits:
         assert math.isclose(rank, sum(weights[doc_id].get(keyword, 0) for keyword in keywords[query_id]))
         assert rank >= 0.9 * best[query_id, position]
 
 
-def test_most_neighbours_are_found_with_their_true_cosine(spark, folder):
+def test_most_neighbours_are_found_with_their_true_cosine(results, folder):
     cosines = {(a, b): cosine for a, b, cosine in rows_of(run_sql(similarity_sql.CLOSE_PAIRS, folder))}
     exact = rows_of(run_sql(similarity_sql.CLOSEST_SONGS, folder))
-    found = rows_of(estimates.approx_cosine_neighbours(spark, folder))
+    found = results[estimates.approx_cosine_neighbours].result()
     assert all(math.isclose(cosine, cosines[a, b]) for a, b, cosine in found)
     assert len({row[:2] for row in found}) == len(found)
     assert max(Counter(row[0] for row in found).values(), default=0) <= 5

@@ -1,11 +1,13 @@
 """Every job whose result SQL can state is compared with that SQL, row by row.
 
-By default all jobs run on the awkward tables, and the central ones also on the sample tables, on empty
-tables, and with the plans for large data. ``--thorough`` runs every job in all four ways.
+By default all jobs run on the awkward tables, and a choice of them also on the sample tables, on empty
+tables, with pruned search, and with all plans for large data. ``--thorough`` runs every job in every way.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from termloom.jobs import (
@@ -24,7 +26,7 @@ from termloom.jobs import (
     weighting,
     weighting_sql,
 )
-from tests.support import AS_IF_LARGE, assert_matches_sql, data_dir, settings
+from tests.support import ALWAYS_PRUNED, AS_IF_LARGE, assert_matches_sql, data_dir, settings
 
 
 def tf_idf_without_made_ids(spark, folder):
@@ -114,15 +116,47 @@ STATED_RESULTS = {
 
 CENTRAL_JOBS = (tf_idf_without_made_ids, indexing.build_index, search.search_top_k, search.search_batch)
 
+# These strike, page or weigh their hits in ways that pruning has to allow for.
+DEMANDING_SEARCHES = (
+    search.search_supplied_weights,
+    search.search_required_excluded,
+    search.search_filtered_pages,
+    search.search_with_feedback,
+    similarity.recommend_songs,
+    streams.stream_search_live_index,
+)
+
+USUAL_JOBS = {
+    "awkward": STATED_RESULTS,
+    "sample": CENTRAL_JOBS,
+    "empty": CENTRAL_JOBS,
+    "pruned": DEMANDING_SEARCHES,
+    "large": CENTRAL_JOBS,
+}
+
 
 def pytest_generate_tests(metafunc):
-    all_ways = STATED_RESULTS if metafunc.config.getoption("--thorough", False) else CENTRAL_JOBS
-    cases = [(job, "awkward") for job in STATED_RESULTS]
-    cases += [(job, way) for way in ("sample", "empty", "large") for job in all_ways]
+    thorough = metafunc.config.getoption("--thorough", False)
+    cases = [(job, way) for way, jobs in USUAL_JOBS.items() for job in (STATED_RESULTS if thorough else jobs)]
     metafunc.parametrize(("job", "way"), cases, ids=[f"{job.__name__}-{way}" for job, way in cases])
 
 
-def test_job_gives_the_stated_rows(spark, awkward_dir, empty_dir, job, way):
-    folder = data_dir("sf0.001") if way == "sample" else empty_dir if way == "empty" else awkward_dir
-    with settings(spark, AS_IF_LARGE if way == "large" else {}):
-        assert_matches_sql(job(spark, folder), STATED_RESULTS[job], folder)
+@pytest.fixture(scope="module")
+def runs(request, spark, awkward_dir, empty_dir):
+    """The selected cases, started side by side in sessions of their own; one tiny job cannot keep Spark busy."""
+
+    def run(job, way):
+        folder = {"sample": data_dir("sf0.001"), "empty": empty_dir}.get(way, awkward_dir)
+        session = spark.newSession()
+        with settings(session, {"pruned": ALWAYS_PRUNED, "large": AS_IF_LARGE}.get(way, {})):
+            return job(session, folder).toArrow(), folder
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["job"], case["way"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+def test_job_gives_the_stated_rows(runs, job, way):
+    result, folder = runs[job, way].result()
+    assert_matches_sql(result, STATED_RESULTS[job], folder)

@@ -10,14 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from termloom import Searcher, build_index, index_corpus, rank_documents, search_documents, search_weights
-from termloom.jobs import search, search_sql, similarity, similarity_sql, streams, streams_sql
 from termloom.operators.index import FILE_COLUMNS
 from termloom.plans.scratch import materialize
 from termloom.search import pruning, retrieval
 from termloom.search.pruning import LEAD_SIZE, pruned_ranks
 from termloom.search.retrieval import Postings, best_hits
 from termloom.search.scoring import search_cosine
-from tests.support import assert_matches_sql, assert_rows, corpus_of, physical_plan, queries_of, rows_of, table
+from tests.support import assert_rows, corpus_of, physical_plan, queries_of, rows_of, table
 
 TEXTS = [
     "Rain, rain! We'll wait till dawn.",
@@ -151,19 +150,3 @@ def test_a_lower_quality_keeps_its_promise_at_every_position(spark):
     assert len(hits) == sum(min(5, len(ranks)) for ranks in true_ranks.values())
     for request, position, doc_id, rank in hits:
         assert rank == true_ranks[request][doc_id] >= 0.6 * sorted(true_ranks[request].values())[-position] - 1e-5
-
-
-@pytest.mark.parametrize(
-    ("job", "sql"),
-    [
-        (search.search_supplied_weights, search_sql.SUPPLIED_WEIGHT_HITS),
-        (search.search_required_excluded, search_sql.SIGNED_KEYWORD_HITS),
-        (search.search_filtered_pages, search_sql.FILTERED_PAGES),
-        (search.search_with_feedback, search_sql.FEEDBACK_HITS),
-        (similarity.recommend_songs, similarity_sql.RECOMMENDED_SONGS),
-        (streams.stream_search_live_index, streams_sql.HITS_BY_DAILY_INDEX),
-    ],
-    ids=lambda value: getattr(value, "__name__", "sql"),
-)
-def test_searches_that_strike_or_page_hits_are_exact_when_pruned(spark, awkward_dir, always_pruned, job, sql):
-    assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
