@@ -21,11 +21,12 @@ from termloom.jobs import (
     streams,
     weighting,
 )
-from termloom.operators.index import FILE_COLUMNS, load_index
+from termloom.operators.index import FILE_COLUMNS, load_index, store_index
 from termloom.plans.ranking import number_rows
-from termloom.search.keywords import DEFAULT_HITS, search_documents
+from termloom.search.keywords import DEFAULT_HITS, Searcher
 from termloom.session import start_session
 from termloom.sources.snapshots import SnapshotStore
+from termloom.sources.text_directory import read_text_directory
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
@@ -98,13 +99,16 @@ def _search_directory(spark: SparkSession, arguments: argparse.Namespace) -> Non
 
 def _index(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Publish the index of a directory."""
-    directory.index_directory(spark, arguments.directory, arguments.index)
+    store_index(read_text_directory(spark, arguments.directory), arguments.index, FILE_COLUMNS, invert=True)
 
 
 def _find(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Print the best files of a published index for some keywords."""
-    weights = load_index(spark, arguments.index).weights(*FILE_COLUMNS)
-    for hit in search_documents(weights, arguments.keywords, arguments.hits).collect():
+    query = spark.range(1).select(
+        F.col("id").alias("query_id"), F.lit(" ".join(arguments.keywords)).alias("query_text")
+    )
+    hits = Searcher(load_index(spark, arguments.index)).search(query, arguments.hits, show=FILE_COLUMNS)
+    for hit in sorted(hits.collect()):
         print(f"{hit.position}\t{hit.doc_rank:.6f}\t{hit.doc_name}\t{hit.doc_path}")
 
 

@@ -20,9 +20,8 @@ def search_stream(spark: SparkSession, data_dir: str, output: str | None = None,
     """Answer queries as they arrive, each once, against an index that is built before the first."""
     path = output_folder(spark, output)
     queries = stream_table(spark, data_dir, "search_queries")
-    return answer_queries(
-        _fixed_index(spark, data_dir, path), queries, f"{path}/answers", show=FILE_COLUMNS, every=every
-    )
+    index = _fixed_index(spark, data_dir, path, invert=every is not None)
+    return answer_queries(index, queries, f"{path}/answers", show=FILE_COLUMNS, every=every)
 
 
 def stream_vocabulary(
@@ -76,9 +75,9 @@ def stream_search_live_index(
     return daily.answer(stream_table(spark, data_dir, "search_queries"))
 
 
-def _fixed_index(spark: SparkSession, data_dir: str, path: str) -> TermIndex:
+def _fixed_index(spark: SparkSession, data_dir: str, path: str, *, invert: bool = False) -> TermIndex:
     """The index of the job's first run, so that a restart weighs as before."""
     folder = f"{path}/index"
     if SnapshotStore(spark, folder).exists():
         return load_index(spark, folder)
-    return store_index(songs(spark, data_dir), folder, FILE_COLUMNS)
+    return store_index(songs(spark, data_dir), folder, FILE_COLUMNS, invert=invert)

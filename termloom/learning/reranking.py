@@ -78,7 +78,7 @@ def index_with_titles(corpus: DataFrame, keep: Sequence[str] = ()) -> TermIndex:
 
 
 def pair_features(index: TermIndex, queries: DataFrame, pairs: DataFrame, facets: Sequence[str] = ()) -> DataFrame:
-    """Add to distinct ``query_id, doc_id`` pairs what a ranker can judge them by.
+    """Add to distinct ``query_id, doc_id`` pairs the features that a ranker scores.
 
     ``standard_rank`` uses the keywords as typed. The shares use the prepared words, weighed by
     rarity and relative to the whole query, so that they mean the same for short and long queries.

@@ -36,11 +36,14 @@ class TermIndex:
         ``terms`` as ``array<struct<token, tf>>``.
     :param frequencies: ``token, df``.
     :param n_docs: the corpus size. Documents of only stop words count, though they have no terms.
+    :param inverted: optionally the counts once more, sorted by token, so that a search for a few
+        keywords can skip all other rows.
     """
 
     documents: DataFrame
     frequencies: DataFrame
     n_docs: int
+    inverted: DataFrame | None = None
 
     @classmethod
     def of(cls, documents: DataFrame) -> TermIndex:
@@ -49,16 +52,19 @@ class TermIndex:
         return cls(documents, _frequencies(documents), size["n_docs"])
 
     @classmethod
-    def write(cls, documents: DataFrame, draft: Draft) -> TermIndex:
+    def write(cls, documents: DataFrame, draft: Draft, *, invert: bool = False) -> TermIndex:
         """Index rows from ``count_terms`` straight into the draft of a store."""
         documents, size = measured(documents, partial(draft.put, "documents"), n_docs="count(*)")
         Vocabulary(_frequencies(documents), size["n_docs"]).write(draft)
+        if invert:
+            draft.put("inverted", cls.read(draft).counts().orderBy("token", "doc_id"))
         return cls.read(draft)
 
     @classmethod
     def read(cls, snapshot: Snapshot) -> TermIndex:
         """The index that a snapshot holds."""
-        return cls(snapshot.table("documents"), snapshot.table("frequencies"), snapshot.facts["n_docs"])
+        inverted = snapshot.table("inverted") if snapshot.parts("inverted") else None
+        return cls(snapshot.table("documents"), snapshot.table("frequencies"), snapshot.facts["n_docs"], inverted)
 
     def save(self, path: str) -> TermIndex:
         """Publish the index in ``path``, in place of any earlier one, and return the stored copy."""
@@ -134,15 +140,29 @@ def term_columns(words: Column) -> tuple[Column, Column]:
     return array_length(words).alias("n_words"), term_counts(words).alias("terms")
 
 
-def index_corpus(corpus: DataFrame, keep: Sequence[str] = (), rules: TextRules = STANDARD_RULES) -> TermIndex:
+def index_corpus(
+    corpus: DataFrame, keep: Sequence[str] = (), rules: TextRules = STANDARD_RULES, columns: Columns = DEFAULT_COLUMNS
+) -> TermIndex:
     """Index a table with a unique ``doc_id`` and a ``raw_text``, carrying the ``keep`` columns along."""
-    return TermIndex.of(count_terms(corpus, keep, rules))
+    return TermIndex.of(count_terms(columns.take(corpus, "doc_id", "raw_text", keep=keep), keep, rules))
 
 
-def store_index(corpus: DataFrame, path: str, keep: Sequence[str] = (), rules: TextRules = STANDARD_RULES) -> TermIndex:
-    """Like ``index_corpus``, but publish the index in ``path`` for other applications."""
+def store_index(
+    corpus: DataFrame,
+    path: str,
+    keep: Sequence[str] = (),
+    rules: TextRules = STANDARD_RULES,
+    columns: Columns = DEFAULT_COLUMNS,
+    *,
+    invert: bool = False,
+) -> TermIndex:
+    """Like ``index_corpus``, but publish the index in ``path`` for other applications.
+
+    :param invert: also sort the counts by token. That costs a shuffle, and pays off for many small searches.
+    """
+    texts = columns.take(corpus, "doc_id", "raw_text", keep=keep)
     draft = SnapshotStore(corpus.sparkSession, path).replace()
-    TermIndex.write(count_terms(corpus, keep, rules), draft)
+    TermIndex.write(count_terms(texts, keep, rules), draft, invert=invert)
     return TermIndex.read(draft.commit())
 
 

@@ -24,6 +24,7 @@ from termloom.search.retrieval import Postings, best_hits
 DEFAULT_HITS = 5
 
 _DOCUMENT = ("doc_id", *FILE_COLUMNS)
+_MAX_FILTERED_KEYWORDS = 2000
 
 
 def match_keywords(weights: DataFrame, keywords: Iterable, columns: Columns = DEFAULT_COLUMNS) -> DataFrame:
@@ -79,14 +80,13 @@ class Searcher:
 
     def __init__(self, index: TermIndex):
         self.index = index
-        self.postings = Postings(
-            index.counts().withColumnRenamed("tf", "weight"), factor=idf(index.n_docs, F.col("df"))
-        )
+        self.postings = self._as_postings(index.counts())
 
     def search(
         self,
         queries: DataFrame,
         k: int = DEFAULT_HITS,
+        columns: Columns = DEFAULT_COLUMNS,
         *,
         show: Sequence[str] = (),
         parse: KeywordParser = typed_keywords,
@@ -99,11 +99,23 @@ class Searcher:
         :param quality: below 1, read less and settle for hits that have, position by position, at
             least this share of the best possible rank. Reported ranks are always true.
         """
-        requests = Requests.of_queries(queries, parse)
-        hits = self.postings.best(requests.terms(), k, quality=quality)
+        requests = Requests.of_queries(columns.take(queries, "query_id", "query_text"), parse)
+        hits = self._postings_for(requests).best(requests.terms(), k, quality=quality)
         if show:
             hits = lookup(hits, self.index.documents.select("doc_id", *show), "doc_id")
-        return requests.deliver(hits).select("query_id", "position", "doc_id", *show, "doc_rank")
+        return columns.give(requests.deliver(hits).select("query_id", "position", "doc_id", *show, "doc_rank"))
+
+    def _postings_for(self, requests: Requests) -> Postings:
+        """Only the postings of the keywords, if these are few enough to filter the scan of an inverted index."""
+        if self.index.inverted is None:
+            return self.postings
+        tokens = [token for (token,) in requests.tokens().take(_MAX_FILTERED_KEYWORDS + 1)]
+        if len(tokens) > _MAX_FILTERED_KEYWORDS:
+            return self.postings
+        return self._as_postings(materialize(match_keywords(self.index.inverted, tokens).repartition("doc_id")))
+
+    def _as_postings(self, counts: DataFrame) -> Postings:
+        return Postings(counts.withColumnRenamed("tf", "weight"), factor=idf(self.index.n_docs, F.col("df")))
 
 
 def _ranks(weights: DataFrame, keywords: Iterable, columns: Columns) -> DataFrame:

@@ -11,7 +11,7 @@ from termloom.functions.text import STANDARD_RULES, TextRules, standard_words
 from termloom.operators.preparation import prepare_words
 from termloom.plans.joins import join_many, lookup
 from termloom.plans.ranking import top_rows
-from termloom.plans.scratch import materialize
+from termloom.plans.scratch import materialize, measured
 from termloom.search.keywords import DEFAULT_HITS
 from termloom.search.requests import Requests
 from termloom.search.retrieval import best_hits
@@ -25,7 +25,8 @@ def search_phrases(
     Queries and documents are prepared alike, so line ends and stop words do not break a phrase.
     A phrase is weighed like a word: its occurrences times its inverse document frequency.
     """
-    documents = materialize(prepare_words(corpus.select("doc_id", "raw_text"), rules).select("doc_id", "words"))
+    prepared = prepare_words(corpus.select("doc_id", "raw_text"), rules)
+    documents, size = measured(prepared.select("doc_id", "words"), n_docs="count(*)")
     requests = Requests.of_queries(queries, lambda text: standard_words(text, rules))
     occurrences = materialize(
         lookup(_possible_starts(documents, requests.questions), documents, "doc_id")
@@ -34,7 +35,7 @@ def search_phrases(
         .agg(F.count("*").alias("occurrences"))
     )
     frequencies = occurrences.groupBy("request").agg(F.count("*").alias("df"))
-    doc_rank = F.col("occurrences") * idf(documents.count(), F.col("df"))
+    doc_rank = F.col("occurrences") * idf(size["n_docs"], F.col("df"))
     ranks = lookup(occurrences, frequencies, "request").withColumn("doc_rank", doc_rank).drop("df")
     return requests.deliver(best_hits(ranks, k))
 
@@ -51,6 +52,5 @@ def _possible_starts(documents: DataFrame, phrases: DataFrame) -> DataFrame:
     counted = lookup(wanted, places.groupBy("piece").count(), "piece", "left")
     anchors = top_rows(counted, ["request"], [F.asc_nulls_first("count"), "offset"], 1).where("count > 0")
     anchored = materialize(anchors.join(phrases, "request").select("request", "keywords", "piece", "offset"))
-    return join_many(anchored, places, "piece").selectExpr(
-        "request", "keywords", "doc_id", "place - offset + 1 AS start"
-    )
+    starts = join_many(anchored, places, "piece").withColumn("start", F.expr("place - offset + 1"))
+    return starts.select("request", "keywords", "doc_id", "start")

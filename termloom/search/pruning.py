@@ -85,6 +85,7 @@ def _tiers(rows: DataFrame) -> DataFrame:
 def _with_cutoffs(terms: DataFrame, quality: float) -> DataFrame:
     """Add each request's ``floor`` and ``cutoff`` to its terms.
 
+    A term adds at ``most`` its top weight, and costs at worst a ``penalty`` if it has negative weights.
     If no term adds more than x, a rank is at most the sum of min(x, ``most``) over the terms. The
     cutoff is the x at which that sum reaches the target. With the terms in order of ``most``, it
     is the largest share of the target that remains for each of the stronger ones.
@@ -115,18 +116,20 @@ def _with_cutoffs(terms: DataFrame, quality: float) -> DataFrame:
 
 
 def _choose_tiers(terms: DataFrame) -> DataFrame:
-    """Decide for each term which tiers are ``opened``, and how much an ``unread`` posting can add."""
+    """Decide for each term which tiers are ``opened``, and how much an ``unread`` posting can add.
+
+    A list is read ``whole`` if that costs no more than looking up all candidates in it. If only one
+    list is left, it is ``alone``: a document that is in no other list must reach the floor by it.
+    """
     request = Window.partitionBy("request")
-    above_cutoff = F.expr("aggregate(tiers, 0L, (n, t) -> n + if(boost * greatest(t.high, 0) >= cutoff, t.n, 0))")
+    adds = "boost * greatest(t.high, 0)"
+    by_lead = f"(alone AND coalesce(depth <= {LEAD_SIZE}, false) AND t.has_lead)"
+    above_cutoff = F.expr(f"aggregate(tiers, 0L, (n, t) -> n + if({adds} >= cutoff, t.n, 0))")
     is_longest = F.row_number().over(request.orderBy(F.desc("df"), "token")) == 1
     return (
         terms.withColumn("whole", ~is_longest & (F.col("df") <= F.sum(above_cutoff).over(request)))
-        .selectExpr("*", "NOT whole AND penalties = 0 AND count_if(NOT whole) OVER (PARTITION BY request) = 1 AS alone")
-        .selectExpr(
-            "*",
-            "CASE WHEN whole THEN double('-inf') WHEN alone THEN floor ELSE cutoff END AS bar",
-            f"alone AND coalesce(depth <= {LEAD_SIZE}, false) AS use_leads",
-        )
+        .withColumn("alone", F.expr("NOT whole AND penalties = 0") & (F.count_if(~F.col("whole")).over(request) == 1))
+        .withColumn("bar", F.expr("CASE WHEN whole THEN double('-inf') WHEN alone THEN floor ELSE cutoff END"))
         .selectExpr(
             "request",
             "token",
@@ -134,12 +137,9 @@ def _choose_tiers(terms: DataFrame) -> DataFrame:
             "floor",
             "target",
             "depth",
-            """aggregate(filter(tiers, t -> boost * greatest(t.high, 0) >= bar AND NOT (use_leads AND t.has_lead)),
-                         0L, (n, t) -> n + t.n) AS n_read""",
-            """transform(filter(tiers, t -> boost * greatest(t.high, 0) >= bar),
-                         t -> struct(t.tier AS tier, use_leads AND t.has_lead AS lead_only)) AS opened""",
-            """array_max(transform(filter(tiers, t -> boost * greatest(t.high, 0) < bar OR use_leads AND t.has_lead),
-                                   t -> boost * greatest(t.high, 0))) AS unread""",
+            f"transform(filter(tiers, t -> {adds} >= bar), t -> (t.tier AS tier, {by_lead} AS lead_only)) AS opened",
+            f"array_max(transform(tiers, t -> if({adds} < bar OR {by_lead}, {adds}, NULL))) AS unread",
+            f"aggregate(tiers, 0L, (n, t) -> n + if({adds} < bar OR {by_lead}, 0, t.n)) AS n_read",
         )
         .selectExpr("*", "target - coalesce(sum(unread) OVER (PARTITION BY request), 0) AS needed")
     )

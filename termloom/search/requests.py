@@ -31,13 +31,10 @@ class Requests:
     def of(cls, askers: DataFrame, key: str) -> Requests:
         """Group askers that agree in all columns but ``key``. Repeated rows count once."""
         asked = askers.select(key, F.struct(*(name for name in askers.columns if name != key)).alias("question"))
-        numbered = materialize(
-            asked.select("question").distinct().withColumn("request", F.monotonically_increasing_id())
-        )
-        return cls(
-            numbered.select("request", "question.*"),
-            lookup(asked, numbered, "question").select(key, "request").distinct(),
-        )
+        distinct = asked.select("question").distinct()
+        numbered = materialize(distinct.withColumn("request", F.monotonically_increasing_id()))
+        members = lookup(asked.distinct(), numbered, "question").select(key, "request")
+        return cls(numbered.select("request", "question.*"), members)
 
     @classmethod
     def of_queries(cls, queries: DataFrame, parse: KeywordParser = typed_keywords) -> Requests:

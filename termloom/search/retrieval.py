@@ -9,7 +9,7 @@ from termloom.functions.scores import best_first
 from termloom.plans.joins import join_many, lookup
 from termloom.plans.ranking import top_rows
 from termloom.plans.scratch import materialize, measured
-from termloom.plans.sizing import cheap_to_reread, is_affordable
+from termloom.plans.sizing import cheap_to_reread, fits_broadcast, is_affordable
 from termloom.search.pruning import pruned_ranks
 
 
@@ -46,9 +46,9 @@ class Postings:
             raise ValueError(f"quality must be above 0 and at most 1, but is {quality}")
         boost = "boost" if "boost" in terms.columns else "1D AS boost"
         terms = cheap_to_reread(terms.selectExpr("request", "token", "depth", boost))
-        supply = self.rows.groupBy("token").agg(F.count("*").alias("df"))
         demand = terms.groupBy("token").agg(F.count("*").alias("n_requests"))
-        asked_for = supply.join(demand, "token")
+        supply = self.rows.join(demand, "token", "left_semi") if fits_broadcast(demand) else self.rows
+        asked_for = supply.groupBy("token").agg(F.count("*").alias("df")).join(demand, "token")
         lists, total = measured(asked_for, postings="sum(df)", matches="sum(double(df) * n_requests)")
         terms = lookup(terms, lists, "token").withColumn("boost", F.col("boost") * self.factor).select(*terms.columns)
 

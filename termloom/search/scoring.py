@@ -15,7 +15,7 @@ from termloom.operators.index import TermIndex
 from termloom.operators.preparation import prepare_words
 from termloom.operators.weighting import with_weight_variants
 from termloom.plans.joins import lookup
-from termloom.plans.scratch import materialize
+from termloom.plans.scratch import materialize, measured
 from termloom.search.keywords import DEFAULT_HITS
 from termloom.search.requests import Requests
 from termloom.search.retrieval import Postings
@@ -56,6 +56,6 @@ def search_title_boost(
     in_title = F.map_from_entries(term_counts(standard_words(title_line(F.col("raw_text")), rules)))
     boosted = F.map_zip_with(in_text, in_title, lambda _, tf, title_tf: F.when(title_tf > 0, tf * boost).otherwise(tf))
     prepared = prepare_words(corpus.select("doc_id", "raw_text"), rules)
-    documents = materialize(prepared.select("doc_id", boosted.alias("weights")))
+    documents, size = measured(prepared.select("doc_id", boosted.alias("weights")), n_docs="count(*)")
     weights = documents.select("doc_id", F.explode("weights").alias("token", "weight"))
-    return requests.deliver(Postings(weights, factor=idf(documents.count(), F.col("df"))).best(requests.terms(), k))
+    return requests.deliver(Postings(weights, factor=idf(size["n_docs"], F.col("df"))).best(requests.terms(), k))

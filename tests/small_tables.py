@@ -48,7 +48,7 @@ ODD_TEXTS = [
     "la la la la",
     "la la",
     "\nno title here, only rain\r\n",
-    "﻿Love forever\x0bnight\x0cday",
+    "\ufeffLove\u00a0forever\x0bnight\x0cday",
     f"shouldn't've O'Reilly café's {LONG_WORD} {'z' * 300}",
     "zyzzyva",
 ]
@@ -62,7 +62,7 @@ ODD_QUERIES = [
     "love,",
     "the",
     "\x1blove\x01 ra\x1bin",
-    "love forever",
+    "love\u00a0forever",
     "la la",
     "la la la",
     "copper kettle",

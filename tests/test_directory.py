@@ -40,7 +40,7 @@ def test_every_regular_file_is_read_whole_and_unchanged(spark, tmp_path):
     (folder / "sub" / "nested.txt").write_text("not a document")
     texts = {
         "a b.txt": "one\r\ntwo\n",
-        "p+q%20.md": "﻿é",
+        "p+q%20.md": "\ufeffé",
         "empty": "",
         ".hidden": "x",
         "_u.txt": "y",
@@ -60,7 +60,7 @@ def test_a_uri_another_encoding_and_other_column_names(spark, tmp_path):
     columns = Columns(doc_path="location", raw_text="body")
     files = read_text_directory(spark, tmp_path.as_uri(), columns, encoding="latin-1")
     assert_rows(files.select("location", "body"), [(f"{tmp_path}/old.txt", "café")])
-    assert_rows(read_text_directory(spark, tmp_path).select("raw_text"), [("caf�",)])
+    assert_rows(read_text_directory(spark, tmp_path).select("raw_text"), [("caf\ufffd",)])
 
 
 @pytest.mark.parametrize(

@@ -9,7 +9,16 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from termloom import Searcher, build_index, index_corpus, rank_documents, search_documents, search_weights
+from termloom import (
+    Columns,
+    Searcher,
+    build_index,
+    index_corpus,
+    rank_documents,
+    search_documents,
+    search_weights,
+    store_index,
+)
 from termloom.operators.index import FILE_COLUMNS
 from termloom.plans.scratch import materialize
 from termloom.search import pruning, retrieval
@@ -103,6 +112,18 @@ def test_all_three_ways_to_search_agree(spark, weights):
     )
 
 
+@pytest.mark.parametrize("max_keywords", [1, 10], ids=["too many keywords to filter", "filtered"])
+def test_an_inverted_index_gives_the_same_hits_under_chosen_names(spark, weights, tmp_path, monkeypatch, max_keywords):
+    monkeypatch.setattr("termloom.search.keywords._MAX_FILTERED_KEYWORDS", max_keywords)
+    columns = Columns(doc_id="id", raw_text="body", query_id="ticket", query_text="line", doc_rank="score")
+    corpus = corpus_of(spark, TEXTS).toDF("id", "title", "url", "body")
+    searcher = Searcher(store_index(corpus, tmp_path, ["title", "url"], columns=columns, invert=True))
+    queries = queries_of(spark, ["rain dawn"]).toDF("ticket", "line")
+    hits = searcher.search(queries, columns=columns, show=["title", "url"])
+    assert hits.columns == ["ticket", "position", "id", "title", "url", "score"]
+    assert_rows(hits.drop("ticket"), rows_of(search_documents(weights, ["rain", "dawn"])))
+
+
 def test_a_word_in_every_document_still_matches(spark, always_pruned):
     index, queries = index_corpus(corpus_of(spark, ["la"] * 40 + ["la la di"])), queries_of(spark, ["la"])
     expected = [(1, i, i, 0.0) for i in range(1, 6)]

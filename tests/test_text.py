@@ -26,7 +26,7 @@ WORDS_OF_TEXTS = {
     "shouldn't've": ["shouldn"],
     "well-known a.b@c.org $5_000": ["wellknown", "abcorg", "5000"],
     "«ÉTÉ» ¿qué? Straße": ["«été»", "¿qué", "straße"],
-    "a b c\u000bd": ["a b", "c", "d"],
+    "a\u00a0b c\u000bd": ["a\u00a0b", "c", "d"],
     "rock rock the rock": ["rock", "rock", "rock"],
     "till SINCE the": [],
     "?! ...": [],
@@ -84,8 +84,8 @@ def test_stop_words_go_in_any_case_and_nothing_else_changes(spark):
 
 
 def test_keywords_stay_as_typed(spark):
-    typed = ["love  Love\tlove, love", "\x01a\x1b \x02 b\x03c", "a b", " \r\n", None]
-    assert apply(spark, typed_keywords, typed) == [["Love", "love", "love,"], ["a", "b\x03c"], ["a b"], [], []]
+    typed = ["love  Love\tlove, love", "\x01a\x1b \x02 b\x03c", "a\u00a0b", " \r\n", None]
+    assert apply(spark, typed_keywords, typed) == [["Love", "love", "love,"], ["a", "b\x03c"], ["a\u00a0b"], [], []]
 
 
 def test_term_counts_equal_a_counter(spark):
