@@ -21,6 +21,7 @@ from termloom.columns import require_columns
 from termloom.functions.text import STANDARD_RULES, TextRules
 from termloom.operators.index import FILE_COLUMNS, TermIndex, count_terms, term_columns
 from termloom.operators.preparation import with_words
+from termloom.plans.joins import only_keys
 from termloom.plans.ranking import top_rows
 from termloom.plans.scratch import materialize, measured
 from termloom.sources.snapshots import Draft, Snapshot, SnapshotStore
@@ -47,9 +48,10 @@ def index_after_changes(index: TermIndex, changes: DataFrame, rules: TextRules =
     deciding = materialize(last_changes(changes))
     added, gained = measured(count_terms(deciding.where("op = 'put'"), rules=rules), n_docs="count(*)")
     removed, lost = measured(index.documents.join(deciding, "doc_id", "left_semi"), n_docs="count(*)")
+    shifted = index.frequencies.unionByName(_frequency_shifts(added, removed))
     return TermIndex(
         index.documents.join(deciding, "doc_id", "left_anti").unionByName(added),
-        _shift_frequencies(index.frequencies, added, removed),
+        shifted.groupBy("token").agg(F.sum("df").alias("df")).where("df > 0"),
         index.n_docs + gained["n_docs"] - lost["n_docs"],
     )
 
@@ -90,9 +92,7 @@ class CorpusStore:
         )
         incoming = self._as_stored(newer.selectExpr("doc_id", *CONTENT, "op = 'put' AS live", *STAMP))
         winners, gained = measured(incoming, n_docs="count_if(live)")
-        replaced, lost = measured(
-            _all_rows(draft).where("live").join(winners, "doc_id", "left_semi"), n_docs="count(*)"
-        )
+        replaced, lost = measured(only_keys(_all_rows(draft).where("live"), winners, "doc_id"), n_docs="count(*)")
         draft.facts["n_docs"] += gained["n_docs"] - lost["n_docs"]
         self._account(draft, added=winners.where("live"), removed=replaced)
 
@@ -133,7 +133,8 @@ class IndexStore(CorpusStore):
     def index(self) -> TermIndex:
         """The current index. Its documents keep ``doc_name``, ``doc_path`` and ``last_change_id``."""
         snapshot = self.snapshots.latest()
-        return TermIndex(_live_rows(snapshot), snapshot.table("frequencies"), snapshot.facts["n_docs"])
+        frequencies = snapshot.totals("frequencies", ["token"]).where("df > 0")
+        return TermIndex(_live_rows(snapshot), frequencies, snapshot.facts["n_docs"])
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         is_document = F.expr("live AND n_raw_words > 0 AS live")
@@ -142,12 +143,13 @@ class IndexStore(CorpusStore):
         )
 
     def _account(self, draft: Draft, added: DataFrame, removed: DataFrame) -> None:
-        earlier = draft.table("frequencies") if draft.parts("frequencies") else None
-        draft.put("frequencies", _shift_frequencies(earlier, added, removed))
+        draft.add_to_totals("frequencies", _frequency_shifts(added, removed), ["token"])
 
 
 def _put_base(draft: Draft, rows: DataFrame) -> DataFrame:
-    base, sizes = measured(rows, partial(draft.put, "base"), n_base_rows="count(*)", n_docs="count_if(live)")
+    """Each file is sorted by id, so that a small delivery can skip the pages of all other documents."""
+    in_order = rows.sortWithinPartitions("doc_id")
+    base, sizes = measured(in_order, partial(draft.put, "base"), n_base_rows="count(*)", n_docs="count_if(live)")
     draft.declare("overrides", base.schema)
     draft.facts.update(sizes)
     return base
@@ -165,10 +167,10 @@ def _live_rows(snapshot: Snapshot) -> DataFrame:
     return _all_rows(snapshot).where("live").drop("live", "changed_at").withColumnRenamed("change_id", "last_change_id")
 
 
-def _shift_frequencies(frequencies: DataFrame | None, added: DataFrame, removed: DataFrame) -> DataFrame:
+def _frequency_shifts(added: DataFrame, removed: DataFrame) -> DataFrame:
+    """``token, df`` with the difference that adding and removing these documents makes."""
+
     def votes(documents: DataFrame, sign: int) -> DataFrame:
         return documents.select(F.explode("terms.token").alias("token"), F.lit(sign).alias("df"))
 
-    shifts = votes(added, 1).unionByName(votes(removed, -1))
-    everything = shifts if frequencies is None else frequencies.unionByName(shifts)
-    return everything.groupBy("token").agg(F.sum("df").alias("df")).where("df > 0")
+    return votes(added, 1).unionByName(votes(removed, -1)).groupBy("token").agg(F.sum("df").alias("df"))

@@ -22,12 +22,13 @@ from termloom.functions.scores import SCORE_DECIMALS, best_first, rounded
 from termloom.operators.index import TermIndex
 from termloom.plans.joins import join_many, lookup
 from termloom.plans.ranking import top_rows
-from termloom.plans.scratch import materialize
+from termloom.plans.scratch import materialize, measured
 from termloom.plans.sizing import is_affordable
 
 MIN_COSINE = 0.4
 N_CHAMPIONS = 8
 
+_AUDITED_DOCUMENTS = 1500
 _BANDS = 16
 _TIE_MARGIN = 2 * 10.0**-SCORE_DECIMALS
 
@@ -39,20 +40,35 @@ _EVIDENCE_SHARE = 0.25
 def cosine_neighbours(index: TermIndex, k: int = 5, min_cosine: float = MIN_COSINE) -> DataFrame:
     """Exactly the ``k`` closest documents of at least ``min_cosine``: ``doc_id, position, other_doc_id, cosine``."""
     shapes = _Shapes.of(index, k, min_cosine)
-    vectors = shapes.vectors.withColumn("floor", F.lit(min_cosine))
     if _is_crowded(shapes):
-        found = shapes.neighbours(_champion_pairs(shapes, N_CHAMPIONS)).where(F.col("position") == k)
-        with_found = vectors.join(found.selectExpr("doc_id AS shape", "cosine"), "shape", "left")
-        vectors = materialize(with_found.withColumn("floor", F.greatest("floor", "cosine")).drop("cosine"))
+        vectors = _with_floors(shapes, shapes.neighbours(_champion_pairs(shapes, N_CHAMPIONS)), shapes.vectors)
+    else:
+        vectors = shapes.vectors.withColumn("floor", F.lit(min_cosine))
     return shapes.neighbours(_possible_pairs(vectors, shapes.evidence))
 
 
 def approx_cosine_neighbours(
-    index: TermIndex, k: int = 5, min_cosine: float = MIN_COSINE, n_champions: int = N_CHAMPIONS
+    index: TermIndex,
+    k: int = 5,
+    min_cosine: float = MIN_COSINE,
+    min_recall: float = 0.96,
+    n_champions: int = N_CHAMPIONS,
 ) -> DataFrame:
-    """The first pass of ``cosine_neighbours`` alone: true cosines in linear time, but some neighbours may be missed."""
+    """The first pass of ``cosine_neighbours`` alone: true cosines in linear time, but some neighbours may be missed.
+
+    The result is audited by an exact search for a fixed number of documents. If it has less than
+    ``min_recall`` of their summed cosines, the exact search is run for all the others as well.
+    """
     shapes = _Shapes.of(index, k, min_cosine)
-    return shapes.neighbours(_champion_pairs(shapes, n_champions))
+    audited = f"pmod(xxhash64(doc_id), {1 + index.n_docs // _AUDITED_DOCUMENTS}) = 0"
+    audited_total = f"coalesce(sum(if({audited}, cosine, 0)), 0)"
+    found, sums = measured(shapes.neighbours(_champion_pairs(shapes, n_champions)), audited=audited_total)
+
+    sample = shapes.vectors.join(shapes.members.where(audited), "signature", "left_semi")
+    exact = shapes.neighbours(_possible_partners(_with_floors(shapes, found, sample), shapes))
+    if sums["audited"] >= min_recall * exact.selectExpr(audited_total).first()[0]:
+        return found
+    return shapes.neighbours(_possible_pairs(_with_floors(shapes, found, shapes.vectors), shapes.evidence))
 
 
 @dataclass(frozen=True)
@@ -74,10 +90,14 @@ class _Shapes:
         if min_cosine < 10 * _TIE_MARGIN:
             raise ValueError("min_cosine must be above 0; otherwise any two documents are neighbours")
         commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("df"), "token")
-        squares = F.sum(F.expr("weight * weight")).over(commonest_first.rowsBetween(Window.unboundedPreceding, 0))
+        so_far, length = (
+            F.sqrt(F.expr("sum(tf_idf * tf_idf)").over(commonest_first.rowsBetween(Window.unboundedPreceding, end)))
+            for end in (Window.currentRow, Window.unboundedFollowing)
+        )
         vectors = materialize(
-            index.unit_weights()
-            .withColumn("reach", F.sqrt(squares))
+            index.weights()
+            .where("tf_idf > 0")
+            .withColumns({"weight": F.col("tf_idf") / length, "reach": so_far / length})
             .groupBy("doc_id")
             .agg(
                 F.expr("sort_array(collect_list(struct(token, tf, weight, reach)) FILTER (WHERE df > 1)) AS shared"),
@@ -91,8 +111,8 @@ class _Shapes:
 
     @property
     def vectors(self) -> DataFrame:
-        """``shape, shared``."""
-        return self.leaders.where("position = 1").selectExpr("doc_id AS shape", "shared")
+        """``shape, signature, shared``."""
+        return self.leaders.where("position = 1").selectExpr("doc_id AS shape", "signature", "shared")
 
     @property
     def evidence(self) -> float:
@@ -113,7 +133,7 @@ class _Shapes:
             "other_shape",
         )
         order = best_first("cosine", "other_doc_id")
-        signatures = self.leaders.where("position = 1").selectExpr("doc_id AS shape", "signature")
+        signatures = self.vectors.drop("shared")
         shortlists = top_rows(offers, ["shape"], order, self.k + 1).drop("position").join(signatures, "shape")
         others = lookup(self.members, shortlists, "signature").where("doc_id <> other_doc_id")
         best = top_rows(others, ["doc_id"], order, self.k)
@@ -144,18 +164,37 @@ def _champion_pairs(shapes: _Shapes, n_champions: int) -> DataFrame:
     return top_rows(promising, ["shape"], [F.desc("seen"), "other_shape"], 2 * shapes.k)
 
 
+def _with_floors(shapes: _Shapes, found: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Add to ``vectors`` the cosine that a neighbour needs in order to match those already ``found``."""
+    last = found.where(F.col("position") == shapes.k).selectExpr("doc_id AS shape", "cosine")
+    floor = F.greatest("cosine", F.lit(shapes.min_cosine))
+    return materialize(vectors.join(last, "shape", "left").select("shape", "shared", floor.alias("floor")))
+
+
 def _possible_pairs(vectors: DataFrame, evidence: float) -> DataFrame:
-    """A superset of the pairs whose cosine reaches the ``floor`` of either shape.
+    """A superset of the pairs whose cosine reaches the ``floor`` of either shape. The lower floor does the looking."""
+    entries = _barred_entries(vectors, evidence)
+    products = _far_reaching_products(entries, entries)
+    return _with_evidence(products.where("bar < other_bar OR (bar = other_bar AND shape < other_shape)"), evidence)
 
-    Tokens whose reaches multiply to less than ``bar`` add less than that, so the others must show the
-    rest. An entry meets only those bands of its token that reach far enough.
-    """
-    barred = vectors.select("shape", "shared", (F.col("floor") - evidence - _TIE_MARGIN).alias("bar"))
-    entries = _entries(barred).withColumn("band", F.expr(f"least(floor(reach * {_BANDS}), {_BANDS - 1})"))
+
+def _possible_partners(vectors: DataFrame, shapes: _Shapes) -> DataFrame:
+    """For a few vectors, a superset of all shapes whose cosine with them reaches their ``floor``."""
+    products = _far_reaching_products(_barred_entries(vectors, shapes.evidence), _entries(shapes.vectors))
+    return _with_evidence(products.where("shape <> other_shape"), shapes.evidence)
+
+
+def _barred_entries(vectors: DataFrame, evidence: float) -> DataFrame:
+    """Tokens whose reaches multiply to less than ``bar`` add less than that, so the others must show the evidence."""
+    return _entries(vectors.withColumn("bar", F.col("floor") - evidence - _TIE_MARGIN), "bar")
+
+
+def _far_reaching_products(barred: DataFrame, entries: DataFrame) -> DataFrame:
+    """Entries of one token whose reaches multiply to the bar. Each meets only the bands of reach that can do so."""
     bands = F.expr(f"sequence(floor(bar / reach * {_BANDS}), {_BANDS - 1})")
-    probes = entries.where("reach > bar").withColumn("band", F.explode(bands))
-    products = join_many(probes, _as_other(entries), ["token", "band"]).where("reach * other_reach >= bar")
-    return _with_evidence(products.where("bar < other_bar OR (bar = other_bar AND shape < other_shape)"), evidence)
+    probes = barred.where("reach > bar").withColumn("band", F.explode(bands))
+    targets = entries.withColumn("band", F.expr(f"least(floor(reach * {_BANDS}), {_BANDS - 1})"))
+    return join_many(probes, _as_other(targets), ["token", "band"]).where("reach * other_reach >= bar")
 
 
 def _with_evidence(products: DataFrame, evidence: float) -> DataFrame:
@@ -173,8 +212,8 @@ def _cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     return products.groupBy("shape", "other_shape").agg(F.expr("sum(weight * other_weight) AS cosine"))
 
 
-def _entries(vectors: DataFrame) -> DataFrame:
-    return vectors.select("*", F.size("shared").alias("size"), F.inline("shared")).drop("shared", "tf")
+def _entries(vectors: DataFrame, *keep: str) -> DataFrame:
+    return vectors.select("shape", *keep, F.size("shared").alias("size"), F.inline("shared")).drop("tf")
 
 
 def _as_other(rows: DataFrame) -> DataFrame:

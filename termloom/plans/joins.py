@@ -19,6 +19,8 @@ from termloom.plans.sizing import BROADCAST_BYTES, ROWS_PER_TASK, cheap_to_rerea
 # Bounds the broadcast list of hot keys. Any other key has less than this fraction of a join's work.
 MAX_HOT_KEYS = 20_000
 
+MAX_FILTER_VALUES = 2000
+
 _MAX_SLICES = 20_000
 _PROBES_PER_TASK = 100
 _MAX_BROADCAST_KEY_BYTES = 64
@@ -44,6 +46,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return _salted_join(rows, table, keys, how, loads)
 
 
+def only_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted``, which has each key once. A few keys filter the scan itself."""
+    values = None if is_small(rows) else few_values(wanted.select(key))
+    return lookup(rows, wanted.select(key), key, "left_semi") if values is None else rows.where(F.col(key).isin(values))
+
+
+def few_values(column: DataFrame) -> list | None:
+    """The values of a one-column table if they are few enough to be written into a filter, or else None."""
+    values = [value for (value,) in column.take(MAX_FILTER_VALUES + 1)]
+    return values if len(values) <= MAX_FILTER_VALUES else None
+
+
 def join_many(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Inner join in which both sides may repeat a key, with about equal output per task."""
     keys = _as_list(on)

@@ -15,7 +15,7 @@ from termloom.columns import DEFAULT_COLUMNS, Columns, named, require_columns
 from termloom.functions.scores import SCORE_DECIMALS, best_first, idf
 from termloom.functions.text import typed_keywords
 from termloom.operators.index import FILE_COLUMNS, WEIGHT_TABLE_COLUMNS, TermIndex
-from termloom.plans.joins import lookup
+from termloom.plans.joins import few_values, lookup
 from termloom.plans.ranking import number_rows
 from termloom.plans.scratch import materialize
 from termloom.search.requests import KeywordParser, Requests
@@ -24,7 +24,6 @@ from termloom.search.retrieval import Postings, best_hits
 DEFAULT_HITS = 5
 
 _DOCUMENT = ("doc_id", *FILE_COLUMNS)
-_MAX_FILTERED_KEYWORDS = 2000
 
 
 def match_keywords(weights: DataFrame, keywords: Iterable, columns: Columns = DEFAULT_COLUMNS) -> DataFrame:
@@ -107,10 +106,8 @@ class Searcher:
 
     def _postings_for(self, requests: Requests) -> Postings:
         """Only the postings of the keywords, if these are few enough to filter the scan of an inverted index."""
-        if self.index.inverted is None:
-            return self.postings
-        tokens = [token for (token,) in requests.tokens().take(_MAX_FILTERED_KEYWORDS + 1)]
-        if len(tokens) > _MAX_FILTERED_KEYWORDS:
+        tokens = None if self.index.inverted is None else few_values(requests.tokens())
+        if tokens is None:
             return self.postings
         return self._as_postings(materialize(match_keywords(self.index.inverted, tokens).repartition("doc_id")))
 

@@ -16,15 +16,19 @@ from __future__ import annotations
 import bisect
 import json
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termloom.plans.scratch import write_table
 from termloom.sources.filesystem import Folder
 
+_MAX_UNSUMMED_PARTS = 16
+
 
 @dataclass
 class Snapshot:
@@ -46,6 +50,13 @@ class Snapshot:
         reader = self.store.spark.read.schema(StructType.fromJson(self.tables[name]["schema"]))
         return reader.parquet(*(f"{self.store.path}/{part}" for part in self.parts(name)))
 
+    def totals(self, name: str, keys: Sequence[str]) -> DataFrame:
+        """One row per ``keys`` with the sums of all that ``Draft.add_to_totals`` has added."""
+        rows = self.table(name)
+        if len(self.parts(name)) == 1:
+            return rows
+        return rows.groupBy(*keys).agg(*(F.sum(column).alias(column) for column in rows.columns if column not in keys))
+
 
 class Draft(Snapshot):
     """The next snapshot of a store. Only its writer sees it until ``commit``."""
@@ -58,6 +69,12 @@ class Draft(Snapshot):
         """Add ``rows`` to a table, and return those rows as stored."""
         return self._write(name, rows, self.parts(name))
 
+    def add_to_totals(self, name: str, increments: DataFrame, keys: Sequence[str]) -> None:
+        """Add counts, one row per ``keys``, to a table of running totals without rewriting it every time."""
+        self.append(name, increments)
+        if len(self.parts(name)) > _MAX_UNSUMMED_PARTS:
+            self.put(name, self.totals(name, keys))
+
     def declare(self, name: str, schema: StructType) -> None:
         """Make a table empty."""
         self.tables[name] = {"schema": schema.jsonValue(), "parts": []}

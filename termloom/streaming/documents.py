@@ -13,7 +13,7 @@ from termloom.operators.weighting import with_idf
 from termloom.plans.joins import join_many
 from termloom.plans.scratch import materialize
 from termloom.sources.snapshots import Draft, SnapshotStore
-from termloom.streaming.journal import add_to_totals, follow, once_per, totals
+from termloom.streaming.journal import follow, once_per
 
 
 def maintain_vocabulary(
@@ -24,11 +24,11 @@ def maintain_vocabulary(
     def count(draft: Draft, batch: DataFrame) -> None:
         terms = batch.select(F.inline("terms"))
         increments = terms.groupBy("token").agg(F.count("*").alias("df"), F.sum("tf").alias("occurrences"))
-        add_to_totals(draft, "counts", increments, ["token"])
+        draft.add_to_totals("counts", increments, ["token"])
         draft.facts["n_docs"] = draft.facts.get("n_docs", 0) + batch.count()
 
     stored = follow(count_terms(documents, rules=rules), SnapshotStore(documents.sparkSession, path), count, every)
-    counts = totals(stored, "counts", ["token"]).withColumn("n_docs", F.lit(stored.facts["n_docs"]).cast("long"))
+    counts = stored.totals("counts", ["token"]).withColumn("n_docs", F.lit(stored.facts["n_docs"]).cast("long"))
     return with_idf(counts, F.col("n_docs"))
 
 

@@ -23,7 +23,6 @@ from termloom.sources.snapshots import Draft, Snapshot, SnapshotStore
 BatchHandler = Callable[[Draft, DataFrame], None]
 
 _POLL_SECONDS = 0.5
-_MAX_UNSUMMED_PARTS = 16
 
 
 def follow(stream: DataFrame, store: SnapshotStore, handle: BatchHandler, every: str | None = None) -> Snapshot:
@@ -65,19 +64,6 @@ def once_per(stream: DataFrame, key: str) -> DataFrame:
     return stream.dropDuplicates([key])
 
 
-def add_to_totals(draft: Draft, name: str, increments: DataFrame, keys: list[str]) -> None:
-    """Add one batch's counts to a table of running totals, without rewriting it every time."""
-    draft.append(name, increments)
-    if len(draft.parts(name)) > _MAX_UNSUMMED_PARTS:
-        draft.put(name, totals(draft, name, keys))
-
-
-def totals(snapshot: Snapshot, name: str, keys: list[str]) -> DataFrame:
-    """One row per ``keys`` with the sums of all that ``add_to_totals`` has added."""
-    rows = snapshot.table(name)
-    return rows.groupBy(*keys).agg(*(F.sum(column).alias(column) for column in rows.columns if column not in keys))
-
-
 def _handle_landed(store: SnapshotStore, schema: StructType, handle: BatchHandler) -> None:
     journal = store.spark.read.schema(schema).parquet(f"{store.path}/journal")
     landed = {int(re.findall(r"micro_batch=(\d+)", file)[-1]) for file in journal.inputFiles()}

@@ -14,7 +14,7 @@ from termloom.operators.index import TermIndex
 from termloom.plans.joins import lookup_tokens
 from termloom.search.keywords import DEFAULT_HITS, Searcher
 from termloom.sources.snapshots import Draft, Snapshot, SnapshotStore
-from termloom.streaming.journal import add_to_totals, follow, once_per, totals
+from termloom.streaming.journal import follow, once_per
 
 _TREND_KEYS = ["hour_start", "keyword"]
 
@@ -65,14 +65,14 @@ def count_keywords(
         sums = increments.groupBy(*_TREND_KEYS).agg(
             F.sum("n_queries").alias("n_queries"), F.sum("n_users").alias("n_users")
         )
-        add_to_totals(draft, "hourly_counts", sums, _TREND_KEYS)
+        draft.add_to_totals("hourly_counts", sums, _TREND_KEYS)
 
     return follow(once_per(queries, "query_id"), SnapshotStore(queries.sparkSession, path), count, every)
 
 
 def keyword_trends(counted: Snapshot, frequencies: DataFrame) -> DataFrame:
     """``hour_start, keyword, n_queries, n_users, df``, where ``df`` is the number of documents that can answer."""
-    counts = totals(counted, "hourly_counts", _TREND_KEYS).withColumn("token", F.col("keyword"))
+    counts = counted.totals("hourly_counts", _TREND_KEYS).withColumn("token", F.col("keyword"))
     return lookup_tokens(counts, frequencies, "left").drop("token").fillna(0, ["df"])
 
 

@@ -22,8 +22,8 @@ def songs_folder(tmp_path):
     folder = tmp_path / "songs"
     folder.mkdir()
     texts = {
-        "tender": "love " * 17,
-        "valley": "Love, love, love forever!",
+        "ballad": "love " * 17,
+        "encore": "Love, love, love forever!",
         "a": "sea",
         "b": "sky",
         "c": "road",
@@ -78,8 +78,8 @@ def test_search_directory_writes_numbered_hits(run, songs_folder, tmp_path):
     run("search-directory", songs_folder, tmp_path / "queries.txt", tmp_path / "hits")
     twice, once = math.log(7 / 3), math.log(7 / 2)
     hits = [
-        (1, 1, "tender.txt", 17 * twice),
-        (1, 2, "valley.txt", 3 * twice + once),
+        (1, 1, "ballad.txt", 17 * twice),
+        (1, 2, "encore.txt", 3 * twice + once),
         (4, 1, "a.txt", twice),
         (4, 2, "d.txt", twice),
     ]
@@ -91,7 +91,7 @@ def test_search_directory_writes_numbered_hits(run, songs_folder, tmp_path):
 def test_a_published_index_serves_later_searches(run, songs_folder, tmp_path, capsys):
     run("index", songs_folder, tmp_path / "index")
     run("find", tmp_path / "index", "love", "forever", "--hits", 1)
-    assert capsys.readouterr().out == f"1\t14.404064\ttender.txt\t{songs_folder}/tender.txt\n"
+    assert capsys.readouterr().out == f"1\t14.404064\tballad.txt\t{songs_folder}/ballad.txt\n"
 
 
 def test_a_job_prints_where_its_result_is(run, awkward_dir, tmp_path, capsys):

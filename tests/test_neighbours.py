@@ -24,15 +24,25 @@ def family_texts():
     return [*themed, *reworded, *[themed[0]] * 8, *marked, " ".join(themed), "alone", "the", "", None]
 
 
-@pytest.mark.parametrize(("crowded", "k", "min_cosine"), [(False, 5, 0.4), (True, 5, 0.4), (True, 2, 0.15)])
-def test_no_neighbour_is_missed(spark, monkeypatch, crowded, k, min_cosine):
-    monkeypatch.setattr(neighbours, "is_affordable", lambda *_: not crowded)
-    texts = family_texts()
+def closest(texts, k, min_cosine):
     ids, _, matrix = plain.unit_matrix(dict(enumerate(texts, start=1)))
-    expected = []
     for doc_id, cosines in zip(ids, (matrix @ matrix.T).tolist()):
-        close = sorted(
-            (-round(c, 6), other, c) for other, c in zip(ids, cosines) if other != doc_id and round(c, 6) >= min_cosine
-        )
-        expected += [(doc_id, position, other, c) for position, (_, other, c) in enumerate(close[:k], start=1)]
-    assert_rows(neighbours.cosine_neighbours(index_corpus(corpus_of(spark, texts)), k, min_cosine), expected)
+        others = sorted((-round(cosine, 6), other, cosine) for other, cosine in zip(ids, cosines) if other != doc_id)
+        for position, (_, other, cosine) in enumerate(others[:k], start=1):
+            if round(cosine, 6) >= min_cosine:
+                yield doc_id, position, other, cosine
+
+
+@pytest.fixture(scope="module")
+def index(spark):
+    return index_corpus(corpus_of(spark, family_texts()))
+
+
+@pytest.mark.parametrize(("crowded", "k", "min_cosine"), [(False, 5, 0.4), (True, 5, 0.4), (True, 2, 0.15)])
+def test_no_neighbour_is_missed(index, monkeypatch, crowded, k, min_cosine):
+    monkeypatch.setattr(neighbours, "is_affordable", lambda *_: not crowded)
+    assert_rows(neighbours.cosine_neighbours(index, k, min_cosine), closest(family_texts(), k, min_cosine))
+
+
+def test_an_estimate_that_fails_its_audit_is_completed_exactly(index):
+    assert_rows(neighbours.approx_cosine_neighbours(index, n_champions=1), closest(family_texts(), 5, 0.4))

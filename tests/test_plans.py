@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from termloom.plans.joins import join_many, lookup, lookup_tokens
+from termloom.plans.joins import join_many, lookup, lookup_tokens, only_keys
 from termloom.plans.ranking import number_rows, top_rows
 from termloom.plans.scratch import materialize, measured, scratch_scope, shared_folder
 from termloom.plans.sizing import ROWS_PER_TASK, spread
@@ -59,6 +59,12 @@ def test_only_the_common_tokens_of_a_large_vocabulary_are_broadcast(skewed, as_i
     assert_rows(joined, rows_of(skewed.join(frequencies, "token", how)))
 
 
+def test_a_few_wanted_keys_filter_the_scan_and_many_are_joined(spark, skewed, as_if_large):
+    few, many = (only_keys(skewed, spark.range(n), "id") for n in (3, 2500))
+    assert "PushedFilters: [In(id" in physical_plan(few) and "Join" in physical_plan(many)
+    assert (few.count(), many.count()) == (3, 2500)
+
+
 def test_a_large_input_is_not_shuffled_to_spread_it(skewed, as_if_large):
     assert "Exchange" not in physical_plan(spread(materialize(skewed.coalesce(1))))
 

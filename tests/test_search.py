@@ -114,7 +114,7 @@ def test_all_three_ways_to_search_agree(spark, weights):
 
 @pytest.mark.parametrize("max_keywords", [1, 10], ids=["too many keywords to filter", "filtered"])
 def test_an_inverted_index_gives_the_same_hits_under_chosen_names(spark, weights, tmp_path, monkeypatch, max_keywords):
-    monkeypatch.setattr("termloom.search.keywords._MAX_FILTERED_KEYWORDS", max_keywords)
+    monkeypatch.setattr("termloom.plans.joins.MAX_FILTER_VALUES", max_keywords)
     columns = Columns(doc_id="id", raw_text="body", query_id="ticket", query_text="line", doc_rank="score")
     corpus = corpus_of(spark, TEXTS).toDF("id", "title", "url", "body")
     searcher = Searcher(store_index(corpus, tmp_path, ["title", "url"], columns=columns, invert=True))

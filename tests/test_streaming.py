@@ -106,12 +106,12 @@ def test_queries_that_run_ahead_of_the_changes_wait_for_their_day(spark, awkward
 
 
 def test_a_running_stream_publishes_each_batch_as_it_arrives(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(journal, "_MAX_UNSUMMED_PARTS", 2)
+    monkeypatch.setattr("termloom.sources.snapshots._MAX_UNSUMMED_PARTS", 2)
     (tmp_path / "in").mkdir()
     store = SnapshotStore(spark, tmp_path / "out")
 
     def add(draft, batch):
-        journal.add_to_totals(draft, "counts", batch.groupBy("id").count(), ["id"])
+        draft.add_to_totals("counts", batch.groupBy("id").count(), ["id"])
         draft.facts["n_batches"] = draft.facts.get("n_batches", 0) + 1
 
     stream = spark.readStream.schema("id bigint").parquet(str(tmp_path / "in"))
@@ -127,5 +127,5 @@ def test_a_running_stream_publishes_each_batch_as_it_arrives(spark, tmp_path, mo
         finally:
             for query in spark.streams.active:
                 query.stop()
-    assert_rows(journal.totals(following.result(), "counts", ["id"]), [(0, 3), (1, 2), (2, 1)])
+    assert_rows(following.result().totals("counts", ["id"]), [(0, 3), (1, 2), (2, 1)])
     assert len(following.result().parts("counts")) == 1

@@ -24,16 +24,17 @@ def documents_of(spark, *arrays):
 
 
 def test_weights_of_three_sentences_to_the_last_bit(spark):
-    sentences = ["red sky red sea red old boat", "old sea is calm", "red is low low is red"]
+    # Three sample sentences; the weights below are those that CountVectorizer and IDF give for them.
+    sentences = ["one flesh one bone one true religion", "all flesh is grass", "one is all all is one"]
     documents = table(spark, [(s.split(), n) for n, s in enumerate(sentences)], "document array<string>, line int")
     result = tf_idf(documents)
     assert result.columns == ["doc_id", *WEIGHT, "document", "line"]
     weights = {(row.line, row.token): row.tf_idf for row in result.collect()}
     assert Counter(line for line, _ in weights) == {0: 5, 1: 4, 2: 3}
-    assert weights[0, "red"] == 0.8630462173553426
-    assert weights[0, "sea"] == weights[1, "sea"] == 0.28768207245178085
-    assert weights[1, "calm"] == 0.6931471805599453
-    assert weights[2, "red"] == weights[2, "is"] == 0.5753641449035617
+    assert weights[0, "one"] == 0.8630462173553426
+    assert weights[0, "flesh"] == weights[1, "flesh"] == 0.28768207245178085
+    assert weights[1, "grass"] == 0.6931471805599453
+    assert weights[2, "one"] == weights[2, "all"] == 0.5753641449035617
 
 
 def test_weights_equal_those_of_spark_ml(spark):
