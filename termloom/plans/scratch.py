@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 from termloom.sources.filesystem import TemporaryFolder
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+_scratch_tables: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,8 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts until the enclosing ``scratch_scope``, or else the application, ends."""
-    folder = _scope.get() or _application_folder(spark, shared_folder(spark))
-    return f"{folder.path}/{label}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark).path}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -59,8 +62,25 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, once, and return them as a stored table."""
-    return write_table(rows, scratch_path(rows.sparkSession, "table"))
+    """Compute ``rows`` now, once, and return them as a stored table. The shuffle files behind it are let go."""
+    spark = rows.sparkSession
+    folder, name = _current_folder(spark), f"table-{uuid.uuid4().hex}"
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        stored = write_table(rows, f"{folder.path}/{name}")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+    _scratch_tables[stored] = folder, name
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` returned and that nothing will read again. Others are left alone."""
+    for table in tables:
+        if place := _scratch_tables.pop(table, None):
+            folder, name = place
+            folder.remove_entry(name)
 
 
 def measured(
@@ -73,6 +93,10 @@ def measured(
     return stored, {name: values[name] or 0 for name in totals}
 
 
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    return _scope.get() or _application_folder(spark, shared_folder(spark))
+
+
 @cache
 def _application_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
     return TemporaryFolder(spark, parent)

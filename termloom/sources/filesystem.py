@@ -50,6 +50,10 @@ class TemporaryFolder(Folder):
         self._fs.mkdirs(self._hadoop_path())
         self._fs.deleteOnExit(self._hadoop_path())
 
+    def remove_entry(self, name: str) -> None:
+        """Delete one table that was written into the folder."""
+        self._fs.delete(self._hadoop_path(name), True)
+
     def remove(self) -> None:
         """Delete the folder with all that was written into it."""
         self._fs.delete(self._hadoop_path(), True)
