@@ -6,14 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.llm.byte_bpe import BytePairVocabulary, encode_and_decode
+from termloom.llm.chosen_path import near_duplicate_classes
+from termloom.llm.embedding_dedup import measure_recall, near_duplicate_vectors
 from termloom.llm.line_frequency import judge_documents
+from termloom.llm.mixing import schedule_mixture
 from termloom.llm.pre_tokens import tokenizer_file
 from termloom.llm.prefix_counts import PrefixCounter, count_prefix_tokens, longest_prefix, total_tokens
 from termloom.llm.quality_ranking import QualityRanker, fit_to_labels, rank_by_quality
+from termloom.llm.repeated_spans import find_repeated_spans
+from termloom.llm.sharding import shard_documents
+from termloom.llm.text_statistics import words
 from termloom.sources.tables import read_table
 
 MIN_QUALITY_SCORE = 0.3
 CONTEXT_TOKENS = 1024
+N_SHARDS = 40
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
 ENCODING_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -55,6 +62,29 @@ def line_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_documents(read_table(spark, data_dir, "documents"), host="source")
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its class of near copies, its number of links, and whether it is the one that stays."""
+    classes = near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "n_links", (F.col("doc_id") == F.col("class_id")).alias("kept"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector, its links and component, with the recall of the whole search against brute force."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    found = near_duplicate_vectors(embeddings)
+    return found.withColumn("measured_recall", F.lit(measure_recall(embeddings, found)))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its place in shards of even bytes that keep equal texts together.
+
+    Shards follow from sizes and not from keys, so there is no ``grown_shard`` for one shard more.
+    """
+    placed = shard_documents(read_table(spark, data_dir, "documents"), N_SHARDS)
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """For every document, its tokens, whether they overflow a context, and how many characters would fit."""
     counter = PrefixCounter.from_tokenizer_json(tokenizer_file(COUNTING_VOCABULARY, tokenizer_dir))
@@ -72,3 +102,19 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """For every document, digests of its token ids and of the text that they decode to."""
     encoded = encode_and_decode(read_table(spark, data_dir, "documents"), encoding_vocabulary(tokenizer_dir))
     return encoded.select("doc_id", *token_digests())
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many of its words lie in repeated passages, and a digest of the others."""
+    found = find_repeated_spans(read_table(spark, data_dir, "documents")).withColumn("kept", words("kept_text"))
+    return found.select(
+        "doc_id",
+        (F.size("kept") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.concat_ws(" ", "kept"), 256).alias("kept_sha256"),
+    )
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The draws of a training run as large as the corpus, in which small sources weigh more and large ones less."""
+    return schedule_mixture(read_table(spark, data_dir, "documents"))
