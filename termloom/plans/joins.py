@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,27 +49,29 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
 def only_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is in ``wanted``, which has each key once. A few keys filter the scan itself."""
-    values = None if is_small(rows) else few_values(wanted.select(key))
+    values = None if is_small(rows) else _few_values(wanted.select(key))
     return lookup(rows, wanted.select(key), key, "left_semi") if values is None else rows.where(F.col(key).isin(values))
 
 
-def few_values(column: DataFrame) -> list | None:
+def _few_values(column: DataFrame) -> list | None:
     """The values of a one-column table if they are few enough to be written into a filter, or else None."""
     values = [value for (value,) in column.take(MAX_FILTER_VALUES + 1)]
     return values if len(values) <= MAX_FILTER_VALUES else None
 
 
-def join_many(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Inner join in which both sides may repeat a key, with about equal output per task."""
+def join_many(left: DataFrame, right: DataFrame, on: str | Sequence[str], n_pairs: float = math.inf) -> DataFrame:
+    """Inner join in which both sides may repeat a key, with about equal output per task.
+
+    Pairs are counted per key even if a side is small, since two small tables can make very many.
+
+    :param n_pairs: the size of the result, if the caller knows it. What fits in one task is not counted again.
+    """
     keys = _as_list(on)
-    if fits_broadcast(left) or fits_broadcast(right):
+    if n_pairs <= setting(left.sparkSession, ROWS_PER_TASK):
         return left.join(right, keys)
     left, right = cheap_to_reread(left), cheap_to_reread(right)
-    # Once stored, a side may turn out to be small after all.
-    if fits_broadcast(left) or fits_broadcast(right):
-        return left.join(right, keys)
     loads = _key_counts(left, keys, "n_left").join(_key_counts(right, keys, "n_right"), "key_hash")
-    return _salted_join(left, right, keys, "inner", loads)
+    return _salted_join(left, right, keys, "inner", loads, multiplies=True)
 
 
 def lookup_tokens(rows: DataFrame, per_token: DataFrame, how: str = "inner", *, vector_size: int = 0) -> DataFrame:
@@ -105,17 +108,29 @@ def _lowest_df_among(per_token: DataFrame, n_tokens: int) -> int:
     return 0
 
 
-def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, loads: DataFrame) -> DataFrame:
-    """Cut the pairs of each hot key into a grid, so that every pair meets in exactly one cell."""
+def _salted_join(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, loads: DataFrame, *, multiplies: bool = False
+) -> DataFrame:
+    """Cut the pairs of each hot key into a grid, so that every pair meets in exactly one cell.
+
+    :param multiplies: the output may dwarf the input, so Spark must not gather cells in a task for being few bytes.
+    """
     spark = left.sparkSession
     rows_per_task = setting(spark, ROWS_PER_TASK)
     work = F.col("n_left").cast("double") * F.col("n_right")
     hot_keys = loads.where(work > rows_per_task).orderBy(work.desc()).take(MAX_HOT_KEYS)
     if not hot_keys:
         return left.join(right, keys, how)
+    left_slices, right_slices = zip(*(_grid(key.n_left, key.n_right, rows_per_task) for key in hot_keys))
+    # An Arrow table becomes a local relation, which needs no Python on the executors.
     grids = spark.createDataFrame(
-        [(key.key_hash, *_grid(key.n_left, key.n_right, rows_per_task)) for key in hot_keys],
-        "_key_hash bigint, _left_slices int, _right_slices int",
+        pa.table(
+            {
+                "_key_hash": pa.array([key.key_hash for key in hot_keys], pa.int64()),
+                "_left_slices": pa.array(left_slices, pa.int32()),
+                "_right_slices": pa.array(right_slices, pa.int32()),
+            }
+        )
     )
 
     def place(side: DataFrame, own: str, other: str) -> DataFrame:
@@ -128,7 +143,12 @@ def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, l
         )
 
     cell = ["_left_slice", "_right_slice"]
-    return place(left, "left", "right").join(place(right, "right", "left"), keys + cell, how).drop(*cell)
+    left, right = place(left, "left", "right"), place(right, "right", "left")
+    if multiplies:
+        n_cells = math.sumprod(left_slices, right_slices)
+        n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), min(n_cells, _MAX_SLICES))
+        left, right = (side.repartition(n_tasks, *keys, *cell) for side in (left, right))
+    return left.join(right, keys + cell, how).drop(*cell)
 
 
 def _grid(n_left: float, n_right: float, rows_per_task: int) -> tuple[int, int]:
