@@ -1,14 +1,20 @@
-"""The command line: index a directory, search it, or run one of the ready-made jobs."""
+"""The command line: index a directory, search or serve it, or run one of the ready-made jobs."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import fields
+from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from termloom.columns import DEFAULT_COLUMNS, Columns
+from termloom.functions.text import STANDARD_RULES, TextRules
 from termloom.jobs import (
     directory,
     estimates,
@@ -21,6 +27,7 @@ from termloom.jobs import (
     streams,
     weighting,
 )
+from termloom.operators.changes import IndexStore
 from termloom.operators.index import FILE_COLUMNS, load_index, store_index
 from termloom.plans.ranking import number_rows
 from termloom.search.keywords import DEFAULT_HITS, Searcher
@@ -46,14 +53,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(error))
 
 
-def read_queries(spark: SparkSession, path: str) -> DataFrame:
+def read_queries(spark: SparkSession, path: str, columns: Columns = DEFAULT_COLUMNS) -> DataFrame:
     """A Parquet table of ``query_id, query_text``, or a ``.txt`` file of queries numbered by their lines."""
     if not path.endswith(".txt"):
         return spark.read.parquet(path)
     lines = spark.read.text(path).select(
         "value", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row")
     )
-    return number_rows(lines, [], ["file_block_start", "row"]).selectExpr("position AS query_id", "value AS query_text")
+    numbered = number_rows(lines, [], ["file_block_start", "row"])
+    return numbered.select("position", "value").toDF(columns.query_id, columns.query_text)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -72,34 +80,84 @@ def _parser() -> argparse.ArgumentParser:
     )
     whole.add_argument("output", help="a new folder for the hits")
 
-    index = command("index", _index)
-    index.add_argument("directory", help="a directory of text files")
-    index.add_argument("index", help="the folder in which to publish the index")
+    serve = command("serve", _serve)
+    serve.add_argument("directory", help="a directory of text files")
+    serve.add_argument("queries", help="a folder in which Parquet files of query_id and query_text arrive")
+    serve.add_argument("output", help="the folder for the index and the hits; give the same one again to resume")
+    serve.add_argument("--every", default="2 seconds", help="how often to look for queries (default: %(default)s)")
+    serve.add_argument("--once", action="store_true", help="end when the queries that have arrived are answered")
+
+    index, sync = command("index", _index), command("sync", _sync)
+    for indexing_command in (index, sync):
+        indexing_command.add_argument("directory", help="a directory of text files")
+        indexing_command.add_argument("index", help="the folder in which to publish the index")
 
     find = command("find", _find)
     find.add_argument("index", help="the folder of a published index")
     find.add_argument("keywords", nargs="+")
 
-    for searching in (whole, find):
+    for searching in (whole, serve, find):
         searching.add_argument("--hits", type=int, default=DEFAULT_HITS, help="hits per query (default: %(default)s)")
+    for naming in (whole, serve):
+        naming.add_argument("--column", action="append", default=[], metavar="ROLE=NAME", help="rename a column")
+    for preparing in (whole, serve, index, sync):
+        preparing.add_argument("--contraction", action="append", help="a pattern to delete, for the standard ones")
+        preparing.add_argument("--stop-words", type=Path, help="a file of stop words, one per line")
 
     job = command("job", _job)
     job.add_argument("name", choices=sorted(JOBS), metavar="name", help="one of: %(choices)s")
     job.add_argument("tables", help="the folder of input tables")
     job.add_argument("output", help="the job's own folder; give the same one again to repeat or resume it")
+    job.add_argument("-k", type=int, help="the number of hits, clusters, topics or the like")
+    job.add_argument("--every", help='keep a stream running, with a trigger interval such as "10 seconds"')
+    job.add_argument("--answer-through", type=date.fromisoformat, help="hold back the queries of later days")
     return parser
 
 
+def _columns(arguments: argparse.Namespace) -> Columns:
+    names = dict(choice.partition("=")[::2] for choice in arguments.column)
+    roles = [field.name for field in fields(Columns)]
+    if not all(role in roles and name for role, name in names.items()):
+        raise ValueError(f"--column takes ROLE=NAME, with one of the roles {roles}")
+    return Columns(**names)
+
+
+def _rules(arguments: argparse.Namespace) -> TextRules:
+    own_list = arguments.stop_words
+    stop_words = own_list.read_text("utf-8").splitlines() if own_list else STANDARD_RULES.stop_words
+    return TextRules(arguments.contraction or STANDARD_RULES.contractions, stop_words)
+
+
 def _search_directory(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Index a directory and write the numbered hits of every query."""
+    columns = _columns(arguments)
+    queries = read_queries(spark, arguments.queries, columns)
     directory.search_directory(
-        spark, arguments.directory, read_queries(spark, arguments.queries), arguments.output, arguments.hits
+        spark, arguments.directory, queries, arguments.output, arguments.hits, columns, _rules(arguments)
+    )
+
+
+def _serve(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Index a directory once, and keep answering queries as they arrive."""
+    columns, every = _columns(arguments), None if arguments.once else arguments.every
+    schema = StructType().add(columns.query_id, "long").add(columns.query_text, "string")
+    queries = spark.readStream.schema(schema).parquet(arguments.queries)
+    directory.serve_directory(
+        spark, arguments.directory, queries, arguments.output, arguments.hits, columns, _rules(arguments), every
     )
 
 
 def _index(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Publish the index of a directory."""
-    store_index(read_text_directory(spark, arguments.directory), arguments.index, FILE_COLUMNS, invert=True)
+    corpus = read_text_directory(spark, arguments.directory)
+    store_index(corpus, arguments.index, FILE_COLUMNS, _rules(arguments), invert=True)
+
+
+def _sync(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Update the index that earlier runs of this command stored, and print how many files changed."""
+    files = directory.sync_directory_index(spark, arguments.directory, arguments.index, _rules(arguments))
+    for status, n_files in sorted(files.groupBy("status").count().collect()):
+        print(f"{status}\t{n_files}")
 
 
 def _find(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -107,7 +165,9 @@ def _find(spark: SparkSession, arguments: argparse.Namespace) -> None:
     query = spark.range(1).select(
         F.col("id").alias("query_id"), F.lit(" ".join(arguments.keywords)).alias("query_text")
     )
-    hits = Searcher(load_index(spark, arguments.index)).search(query, arguments.hits, show=FILE_COLUMNS)
+    store = IndexStore(spark, arguments.index)
+    index = store.index() if store.snapshots.latest().parts("base") else load_index(spark, arguments.index)
+    hits = Searcher(index).search(query, arguments.hits, show=FILE_COLUMNS)
     for hit in sorted(hits.collect()):
         print(f"{hit.position}\t{hit.doc_rank:.6f}\t{hit.doc_name}\t{hit.doc_path}")
 
@@ -115,7 +175,13 @@ def _find(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a job over a folder of tables, and print where its result is."""
     job = JOBS[arguments.name]
-    keeps_state = "output" in inspect.signature(job).parameters
-    result = job(spark, arguments.tables, **({"output": f"{arguments.output}/store"} if keeps_state else {}))
+    parameters = inspect.signature(job).parameters
+    options = {name: getattr(arguments, name) for name in ("k", "every", "answer_through")}
+    options = {name: value for name, value in options.items() if value is not None}
+    if unknown := options.keys() - parameters.keys():
+        raise ValueError(f"{arguments.name} does not take {', '.join(sorted(unknown))}")
+    if "output" in parameters:
+        options["output"] = f"{arguments.output}/store"
+    result = job(spark, arguments.tables, **options)
     published = SnapshotStore(spark, arguments.output).publish(result=result)
     print(f"{arguments.output}/{published.parts('result')[0]}")

@@ -9,3 +9,8 @@ from pyspark.sql import functions as F
 def set_hash(*columns: Column | str) -> Column:
     """An aggregate that hashes a group of distinct rows, in any order, to 128 bits as ``struct<high, low>``."""
     return F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), *columns)).alias(half) for half in ("high", "low")))
+
+
+def token_bucket(token: Column | str) -> Column:
+    """One of 65,536 buckets. However many tokens are searched for, the list of their buckets stays small."""
+    return F.pmod(F.xxhash64(token), F.lit(1 << 16)).cast("int")

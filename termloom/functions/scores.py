@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 SCORE_DECIMALS = 6
 
+# Scores that are further apart than this cannot round to the same value.
+TIE_MARGIN = 2 * 10.0**-SCORE_DECIMALS
+
 
 def idf(n_docs: Column | int, df: Column) -> Column:
     """Smoothed inverse document frequency: ``ln((N + 1) / (df + 1))``."""

@@ -10,6 +10,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from termloom.functions.arrays import bind
 from termloom.functions.stop_words import STOP_WORDS
 
 # English contractions, deleted together with their stem. The order matters for words such as "shouldn't've".
@@ -110,6 +111,27 @@ def title_line(text: Column) -> Column:
     return F.substring_index(text, "\n", 1)
 
 
+def sentences(text: Column) -> Column:
+    """The trimmed pieces of a text that is cut at line feeds, and after ``.``, ``!`` or ``?`` before white space."""
+    pieces = F.split(text, r"\n|(?<=[.!?])\s")
+    return F.array_remove(F.transform(pieces, lambda piece: F.btrim(piece, F.lit(" \t\n\v\f\r"))), "")
+
+
+def spaced_name(name: Column) -> Column:
+    """A name in lower case, with one space at each end and in place of every run of punctuation and white space."""
+    return F.regexp_replace(F.concat(F.lit(" "), F.lower(name), F.lit(" ")), r"[\p{Punct}\s]+", " ")
+
+
+def character_triples(text: Column) -> Column:
+    """All runs of three code points, overlaps included."""
+
+    def triples(characters: Column) -> Column:
+        thirds = F.slice(characters, 3, F.size(characters))
+        return F.transform(thirds, lambda third, i: F.concat(F.get(characters, i), F.get(characters, i + 1), third))
+
+    return bind(F.split(text, ""), triples)
+
+
 @lru_cache(maxsize=8)
 def _lowercase_literals(words: tuple[str, ...]) -> tuple[Column, ...]:
     return tuple(F.lit(word.lower()) for word in words)

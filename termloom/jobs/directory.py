@@ -3,28 +3,100 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from termloom.operators.index import FILE_COLUMNS, WEIGHT_TABLE_COLUMNS, index_corpus, publish_weight_table
+from termloom.columns import DEFAULT_COLUMNS, Columns
+from termloom.functions.text import STANDARD_RULES, TextRules
+from termloom.operators.changes import IndexStore, sync_with_files
+from termloom.operators.index import (
+    FILE_COLUMNS,
+    WEIGHT_TABLE_COLUMNS,
+    index_corpus,
+    load_index,
+    publish_weight_table,
+    store_index,
+)
 from termloom.search.keywords import DEFAULT_HITS, Searcher
+from termloom.sources.snapshots import SnapshotStore
 from termloom.sources.tables import output_folder, save_result
 from termloom.sources.text_directory import read_text_directory
+from termloom.streaming.queries import answer_queries
 
 
-def load_directory(spark: SparkSession, directory: str, output: str | None = None) -> DataFrame:
+def load_directory(
+    spark: SparkSession, directory: str, output: str | None = None, columns: Columns = DEFAULT_COLUMNS
+) -> DataFrame:
     """Write the files of a directory as a corpus table, one row per whole file."""
-    return save_result(read_text_directory(spark, directory), output).select(*FILE_COLUMNS, "raw_text")
+    return save_result(read_text_directory(spark, directory, columns), output).drop(columns.doc_id)
 
 
-def index_directory(spark: SparkSession, directory: str, output: str | None = None) -> DataFrame:
+def index_directory(
+    spark: SparkSession,
+    directory: str,
+    output: str | None = None,
+    columns: Columns = DEFAULT_COLUMNS,
+    rules: TextRules = STANDARD_RULES,
+) -> DataFrame:
     """Publish the index of a directory, and return its ordered weight table."""
-    return publish_weight_table(
-        read_text_directory(spark, directory), output_folder(spark, output)
-    ).select(*WEIGHT_TABLE_COLUMNS)
+    corpus = read_text_directory(spark, directory, columns)
+    weights = publish_weight_table(corpus, output_folder(spark, output), rules, columns)
+    return columns.give(columns.take(weights, *WEIGHT_TABLE_COLUMNS))
 
 
 def search_directory(
-    spark: SparkSession, directory: str, queries: DataFrame, output: str | None = None, k: int = DEFAULT_HITS
+    spark: SparkSession,
+    directory: str,
+    queries: DataFrame,
+    output: str | None = None,
+    k: int = DEFAULT_HITS,
+    columns: Columns = DEFAULT_COLUMNS,
+    rules: TextRules = STANDARD_RULES,
 ) -> DataFrame:
     """Index a directory once, and write a numbered list of files for every query. Ties go by file name."""
-    index = index_corpus(read_text_directory(spark, directory), FILE_COLUMNS)
-    return save_result(Searcher(index).search(queries, k, show=FILE_COLUMNS).drop("doc_id"), output)
+    searcher = Searcher(index_corpus(read_text_directory(spark, directory), FILE_COLUMNS, rules))
+    return save_result(searcher.search(queries, k, columns, show=FILE_COLUMNS).drop(columns.doc_id), output)
+
+
+def serve_directory(
+    spark: SparkSession,
+    directory: str,
+    queries: DataFrame,
+    output: str | None = None,
+    k: int = DEFAULT_HITS,
+    columns: Columns = DEFAULT_COLUMNS,
+    rules: TextRules = STANDARD_RULES,
+    every: str | None = "2 seconds",
+) -> DataFrame:
+    """Index a directory, then answer a stream of queries, each once, into the table ``hits`` of ``<output>/answers``.
+
+    A restart with the same ``output`` keeps the first run's index and carries on where it stopped.
+
+    :param every: how often to look for new queries until the job is stopped; ``None`` ends after the backlog.
+    """
+    path, asked = output_folder(spark, output), columns.take(queries, "query_id", "query_text")
+    if not SnapshotStore(spark, f"{path}/index").exists():
+        store_index(read_text_directory(spark, directory), f"{path}/index", FILE_COLUMNS, rules, invert=True)
+    return answer_queries(
+        load_index(spark, f"{path}/index"),
+        asked,
+        f"{path}/answers",
+        k,
+        show=FILE_COLUMNS,
+        every=every,
+        present=lambda hits: columns.give(hits.drop("doc_id")),
+    )
+
+
+def sync_directory_index(
+    spark: SparkSession, directory: str, output: str, rules: TextRules = STANDARD_RULES
+) -> DataFrame:
+    """Bring the index in ``output`` in line with a directory, or build it there on the first run.
+
+    Gives ``doc_name, status, n_tokens, total_weight`` for each file that is or was present.
+    """
+    files = read_text_directory(spark, directory, with_digest=True)
+    store = IndexStore(spark, output, rules)
+    statuses = sync_with_files(store, files)
+    sizes = store.index().weights("doc_name").groupBy("doc_name")
+    sizes = sizes.agg(F.count("*").alias("n_tokens"), F.sum("tf_idf").alias("total_weight"))
+    return statuses.join(sizes, "doc_name", "left").fillna(0)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from termloom.jobs.inputs import articles, query_log, song_index, songs
 from termloom.operators import estimates, neighbours
 from termloom.operators.preparation import prepare_words, with_words
-from termloom.plans.scratch import materialize
 from termloom.search.keywords import Searcher
 from termloom.sources.snapshots import SnapshotStore
 from termloom.sources.tables import output_folder
@@ -15,8 +14,7 @@ from termloom.sources.tables import output_folder
 
 def approx_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """In about how many articles each word occurs."""
-    documents = materialize(prepare_words(articles(spark, data_dir)).select("doc_id", "words"))
-    return estimates.estimate_document_frequency(documents, documents.count())
+    return estimates.estimate_document_frequency(prepare_words(articles(spark, data_dir)))
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -9,7 +9,8 @@ from termloom.operators import audits, stop_lists
 from termloom.operators.changes import index_after_changes
 from termloom.operators.index import TermIndex
 from termloom.operators.key_terms import distinctive_terms
-from termloom.search import evaluation, suggestions
+from termloom.plans.scratch import materialize
+from termloom.search import evaluation, scoring, suggestions
 from termloom.search.keywords import Searcher
 from termloom.search.requests import query_keywords
 from termloom.sources.tables import output_folder, read_table
@@ -83,6 +84,20 @@ def search_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compare_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean precision and NDCG of the standard, cosine, BM25 and title-boost rankings on the same graded queries."""
+    grades, index = graded_pairs(spark, data_dir), song_index(spark, data_dir)
+    queries = materialize(evaluation.graded_queries(query_log(spark, data_dir), grades))
+    rankings = {
+        "standard": Searcher(index).search(queries, k=5),
+        "cosine": scoring.search_cosine(index, queries, k=5),
+        "bm25": scoring.search_bm25(index, queries, k=5),
+        "title_boost": scoring.search_title_boost(songs(spark, data_dir), queries, k=5),
+    }
+    means = evaluation.compare_rankings(rankings, grades, k=5)
+    return means.withColumnsRenamed({"mean_precision": "mean_precision_at_5", "mean_ndcg": "mean_ndcg_at_5"})
+
+
 def tune_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose BM25's parameters by the assessors' grades, and test the choice on held-out queries."""
     return evaluation.tune_bm25(song_index(spark, data_dir), query_log(spark, data_dir), graded_pairs(spark, data_dir))

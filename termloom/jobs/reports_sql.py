@@ -1,5 +1,6 @@
 """The results of the report jobs in DuckDB SQL."""
 
+from termloom.jobs.search_sql import BM25_HITS, COSINE_HITS, STANDARD_HITS, TITLE_BOOSTED_HITS
 from termloom.jobs.shared_sql import (
     BM25,
     CHANGED_SONGS,
@@ -138,6 +139,16 @@ SELECT query_id, count(position) AS n_hits, count(*) FILTER (grade >= 2) / 5 AS
        coalesce(1 / min(position) FILTER (grade >= 2), 0) AS reciprocal_rank, {_NDCG} AS ndcg_at_5
 FROM ideals LEFT JOIN hits USING (query_id) LEFT JOIN grades USING (query_id, doc_id) GROUP BY query_id"""
 
+_RANKINGS = {"standard": STANDARD_HITS, "cosine": COSINE_HITS, "bm25": BM25_HITS, "title_boost": TITLE_BOOSTED_HITS}
+
+RANKING_COMPARISON = f"WITH {_GRADES}" + " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS ranking, count(*) AS n_queries, avg(precise) AS mean_precision_at_5, avg(ndcg) AS mean_ndcg_at_5
+FROM (SELECT count(*) FILTER (grade >= 2) / 5 AS precise, {_NDCG} AS ndcg
+      FROM ideals LEFT JOIN ({hits}) USING (query_id) LEFT JOIN grades USING (query_id, doc_id) GROUP BY query_id)"""
+    for name, hits in _RANKINGS.items()
+)
+
 BM25_GRID_SCORES = f"""
 WITH {SONG_QUERIES}, {_GRADES},
 grid AS (SELECT k1, unnest([0.25, 0.75, 1.0]::DOUBLE[]) AS b FROM unnest([0.6, 1.2, 2.0]::DOUBLE[]) t(k1)),

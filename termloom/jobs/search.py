@@ -14,7 +14,7 @@ from termloom.functions.time import utc_date
 from termloom.jobs.inputs import EDITOR_COLUMNS, EXAMPLE_KEYWORDS, query_log, song_index, songs, standing_searches
 from termloom.operators.index import FILE_COLUMNS, build_index, index_corpus
 from termloom.plans.scratch import materialize
-from termloom.search import expansion, matching, presentation, requests, scoring
+from termloom.search import expansion, matching, presentation, proximity, requests, scoring
 from termloom.search import keywords as standard
 from termloom.search.keywords import DEFAULT_HITS, Searcher
 from termloom.search.phrases import search_phrases
@@ -93,7 +93,8 @@ def custom_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
         "text",
     )
     weights = build_index(corpus, columns=ARTICLE_COLUMNS)
-    return standard.search_weights(weights, read_table(spark, data_dir, "benchmark"), columns=ARTICLE_COLUMNS)
+    passages = read_table(spark, data_dir, "benchmark")
+    return standard.search_weights(weights, passages, columns=ARTICLE_COLUMNS, keyed=True)
 
 
 def search_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +122,11 @@ def search_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_phrases(songs(spark, data_dir), query_log(spark, data_dir))
 
 
+def search_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank songs higher the closer together they hold the keywords."""
+    return proximity.search_proximity(songs(spark, data_dir), query_log(spark, data_dir))
+
+
 def search_filtered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each query with its own language filter, page size and page."""
     return matching.search_pages(song_index(spark, data_dir, "lang"), query_log(spark, data_dir), "lang")

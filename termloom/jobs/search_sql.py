@@ -229,3 +229,21 @@ facets AS (
 )
 SELECT query_id AS search_id, facet, facet_value, count(*) AS n_docs, max(doc_rank) AS best_rank
 FROM ranks JOIN facets USING (doc_id) GROUP BY ALL"""
+
+PROXIMITY_HITS = f"""
+WITH {SONG_QUERIES},
+places AS (SELECT doc_id, unnest(words) AS token, generate_subscripts(words, 1) AS place FROM docs),
+matches AS (SELECT * FROM keywords JOIN weights USING (token)),
+sums AS (SELECT query_id, doc_id, count(*) AS n_matched, sum(tf_idf) AS total FROM matches GROUP BY ALL),
+starts AS (SELECT query_id, doc_id, place AS start FROM keywords JOIN places USING (token)),
+runs AS (
+    SELECT query_id, wanted.doc_id, count(*) AS n_matched, max(place) - start + 1 AS n_words
+    FROM (FROM starts JOIN matches USING (query_id, doc_id)) wanted
+    ASOF JOIN places ON wanted.doc_id = places.doc_id AND wanted.token = places.token AND start <= place
+    GROUP BY query_id, wanted.doc_id, start
+),
+ranks AS (
+    SELECT query_id, doc_id, n_matched, min(n_words) AS span, total * (1 + (n_matched - 1) / span) AS doc_rank
+    FROM sums JOIN runs USING (query_id, doc_id, n_matched) GROUP BY query_id, doc_id, n_matched, total
+)
+SELECT query_id, position, doc_id, n_matched, span, doc_rank FROM {best("ranks")}"""

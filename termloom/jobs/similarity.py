@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.jobs.inputs import EXAMPLE_KEYWORDS, song_index
+from termloom.jobs.inputs import EXAMPLE_KEYWORDS, song_index, songs
 from termloom.learning.random_walk import random_walk_scores
 from termloom.operators import key_terms, neighbours
+from termloom.operators.linking import link_names
 from termloom.search import recommendations
 from termloom.sources.tables import read_table
 
@@ -39,3 +40,9 @@ def recommend_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_random_walk(spark: SparkSession, data_dir: str, keywords: Sequence[str] = EXAMPLE_KEYWORDS) -> DataFrame:
     """How closely every song is tied to the keywords through shared words, even if it lacks them."""
     return random_walk_scores(song_index(spark, data_dir), keywords)
+
+
+def link_titles_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file that each title in the editors' list means, although the two are written differently."""
+    titles = read_table(spark, data_dir, "keyword_weights").selectExpr("title AS name")
+    return link_names(titles, songs(spark, data_dir)).withColumnRenamed("name", "title")

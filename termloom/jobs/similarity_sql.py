@@ -80,3 +80,24 @@ token_mass_1 AS (
     FROM (SELECT DISTINCT token FROM edges WHERE token IN ('love', 'forever'))
 ), {_WALK_STEPS}
 SELECT doc_id, mass AS score FROM doc_mass_10 WHERE mass > 0"""
+
+# Every file that fits a title. The job may choose any one among the best.
+FITTING_FILES = r"""
+WITH spelled AS (
+    SELECT *, regexp_replace(' ' || lower(coalesce(title, doc_name)) || ' ', '[[:punct:][:space:]]+', ' ', 'g') AS s
+    FROM (SELECT DISTINCT title FROM keyword_weights WHERE title IS NOT NULL
+          UNION ALL BY NAME SELECT doc_id, doc_name FROM song_files)
+),
+counts AS (
+    SELECT *, count(*) AS tf
+    FROM (SELECT title, doc_id, doc_name, substr(s, unnest(range(1, length(s) - 1)), 3) AS token FROM spelled)
+    GROUP BY ALL
+),
+weights AS (
+    SELECT *, tf * ln(((SELECT count(*) FROM song_files) + 1) / (count(doc_id) OVER (PARTITION BY token) + 1)) AS w
+    FROM counts
+),
+units AS (SELECT *, w / sqrt(sum(w * w) OVER (PARTITION BY title, doc_id)) AS unit FROM weights WHERE w > 0)
+SELECT titles.title, files.doc_id, files.doc_name, sum(titles.unit * files.unit) AS cosine
+FROM units titles JOIN units files USING (token) WHERE titles.doc_id IS NULL AND files.doc_id IS NOT NULL
+GROUP BY ALL HAVING round(cosine, 6) >= 0.6"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termloom.jobs.inputs import songs
 from termloom.operators.changes import IndexStore
 from termloom.operators.index import FILE_COLUMNS, TermIndex, load_index, store_index
+from termloom.search.keywords import DEFAULT_HITS
 from termloom.sources.snapshots import SnapshotStore
 from termloom.sources.tables import output_folder, read_table, stream_table
 from termloom.streaming.daily import DailyIndex
@@ -16,12 +17,14 @@ from termloom.streaming.documents import maintain_index, maintain_vocabulary, ra
 from termloom.streaming.queries import answer_queries, count_keywords, keyword_trends
 
 
-def search_stream(spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None) -> DataFrame:
+def search_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None, k: int = DEFAULT_HITS
+) -> DataFrame:
     """Answer queries as they arrive, each once, against an index that is built before the first."""
     path = output_folder(spark, output)
     queries = stream_table(spark, data_dir, "search_queries")
-    index = _fixed_index(spark, data_dir, path, invert=every is not None)
-    return answer_queries(index, queries, f"{path}/answers", show=FILE_COLUMNS, every=every)
+    index = _fixed_index(spark, data_dir, path, invert=True)
+    return answer_queries(index, queries, f"{path}/answers", k, show=FILE_COLUMNS, every=every)
 
 
 def stream_vocabulary(
@@ -62,17 +65,21 @@ def stream_keyword_trends(
 
 
 def stream_search_live_index(
-    spark: SparkSession, data_dir: str, output: str | None = None, publish_through: date = date.max
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    answer_through: date = date.max,
+    every: str | None = None,
+    k: int = DEFAULT_HITS,
 ) -> DataFrame:
-    """Answer each query from the index of the day when it was received.
+    """Answer each query from the index of the day when it was received, and correct it if a change comes late.
 
-    :param publish_through: the last day for which all earlier changes have arrived. The default
-        suits a feed that has ended; for a live one, pass today's date.
+    :param answer_through: hold back the queries of later days, for readers who must never see a correction.
     """
-    daily = DailyIndex(spark, output_folder(spark, output))
+    daily = DailyIndex(spark, output_folder(spark, output), k=k, answer_through=answer_through)
     daily.create(songs(spark, data_dir))
-    daily.take_changes(stream_table(spark, data_dir, "song_changes"), publish_through)
-    return daily.answer(stream_table(spark, data_dir, "search_queries"))
+    queries, changes = (stream_table(spark, data_dir, name) for name in ("search_queries", "song_changes"))
+    return daily.answer(queries, every=every, changes=changes)
 
 
 def _fixed_index(spark: SparkSession, data_dir: str, path: str, *, invert: bool = False) -> TermIndex:

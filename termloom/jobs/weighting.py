@@ -12,6 +12,7 @@ from termloom.operators import weighting
 from termloom.operators.index import TermIndex, count_terms, index_corpus
 from termloom.operators.key_terms import group_weights, top_terms
 from termloom.operators.preparation import prepare_words
+from termloom.operators.summaries import summarise
 from termloom.sources.tables import read_table
 
 _WEIGHTS = ("token", "tf", "df", "idf", "tf_idf")
@@ -109,3 +110,8 @@ def top_terms_per_artist(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     """The words that set each artist apart from the others."""
     weights = group_weights(song_index(spark, data_dir, "artist_id"), "artist_id")
     return top_terms(weights, "artist_id", k).select("artist_id", "position", "token", "tf", "df", "tf_idf")
+
+
+def summarise_documents(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The sentences of each article whose weighted words stand best for its whole text."""
+    return summarise(articles(spark, data_dir), k)

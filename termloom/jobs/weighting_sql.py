@@ -1,6 +1,6 @@
 """The results of the weighting jobs in DuckDB SQL."""
 
-from termloom.jobs.shared_sql import ARTICLE_INDEX, SONG_INDEX, SONG_WORDS, heaviest, weighed
+from termloom.jobs.shared_sql import ARTICLE_INDEX, SONG_INDEX, SONG_WORDS, best, heaviest, standard_words, weighed
 
 ARTICLE_TERM_COUNTS = f"WITH {ARTICLE_INDEX} SELECT doc_id, token, tf FROM counts"
 
@@ -53,3 +53,26 @@ artists AS (
 ),
 {weighed("artists")}
 SELECT doc_id AS artist_id, position, token, tf, df, tf_idf FROM {heaviest("weights", "doc_id", 10)}"""
+
+ARTICLE_SUMMARIES = rf"""
+WITH {ARTICLE_INDEX},
+pieces AS (
+    SELECT doc_id, list_filter(list_transform(
+        string_split(regexp_replace(text, '([.!?])[ \t\v\f\r]', '\1' || chr(10), 'g'), chr(10)),
+        lambda piece: regexp_replace(piece, '^[ \t\v\f\r]+|[ \t\v\f\r]+$', '', 'g')), lambda piece: piece <> '') AS cut
+    FROM documents
+),
+sentences AS (
+    SELECT *, {standard_words("sentence")} AS words
+    FROM (SELECT doc_id, unnest(cut) AS sentence, generate_subscripts(cut, 1) AS sentence_no FROM pieces)
+),
+firsts AS (SELECT doc_id, words, min(sentence_no) AS sentence_no FROM sentences GROUP BY ALL),
+uses AS (SELECT *, count(*) AS n FROM (SELECT doc_id, sentence_no, unnest(words) AS token FROM firsts) GROUP BY ALL),
+norms AS (SELECT doc_id, sqrt(sum(tf_idf * tf_idf)) AS norm FROM weights GROUP BY ALL),
+ranks AS (
+    SELECT doc_id, sentence_no, sum(n * idf * tf_idf) / sqrt(sum(n * idf * n * idf)) / norm AS doc_rank
+    FROM uses JOIN weights USING (doc_id, token) JOIN norms USING (doc_id) WHERE idf > 0
+    GROUP BY doc_id, sentence_no, norm
+)
+SELECT doc_id, position, sentence_no, sentence, doc_rank AS score
+FROM {best("ranks", "doc_id", "sentence_no")} JOIN sentences USING (doc_id, sentence_no) WHERE position <= 3"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termloom.learning.matrix import TermMatrix
 from termloom.operators.index import TermIndex
-from termloom.plans.scratch import materialize, measured
+from termloom.plans.scratch import materialize, measured, release
 
 
 def random_walk_scores(index: TermIndex, keywords: Iterable[str], steps: int = 10, restart: float = 0.15) -> DataFrame:
@@ -44,5 +44,6 @@ def random_walk_scores(index: TermIndex, keywords: Iterable[str], steps: int = 1
 
     masses = tokens.withColumn("mass", start)
     for _ in range(steps - 1):
-        masses = materialize(to_tokens(to_documents(masses)))
+        earlier, masses = masses, materialize(to_tokens(to_documents(masses)))
+        release(earlier)
     return to_documents(masses).where("score > 0")

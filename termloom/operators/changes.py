@@ -5,7 +5,7 @@ put carries the whole new version. For each document the last change by ``change
 ``change_id``, decides. Deleted documents leave a tombstone, so changes may arrive in any order
 and any number of times.
 
-A store holds a large ``base`` table and a small one of ``overrides``. A delivery rewrites only the
+A store holds a large ``base`` table and a small one of ``overrides``. A delivery only appends to the
 overrides, which are folded into the base once they have grown to a good share of it.
 """
 
@@ -84,22 +84,21 @@ class CorpusStore:
     def merge_into(self, draft: Draft, changes: DataFrame) -> None:
         """Apply one delivery to a draft that the caller commits."""
         require_columns(changes, CONTENT)
-        decided = _all_rows(draft).where("change_id IS NOT NULL").select("doc_id", F.struct(*STAMP).alias("decided"))
-        newer = (
-            last_changes(changes)
-            .join(decided, "doc_id", "left")
-            .where(F.isnull("decided") | (F.struct(*STAMP) > F.col("decided")))
-        )
+        latest = materialize(last_changes(changes))
+        touched = (only_keys(draft.table(name), latest, "doc_id") for name in ("base", "overrides"))
+        current = materialize(_override(*touched))
+        decided = current.where("change_id IS NOT NULL").select("doc_id", F.struct(*STAMP).alias("decided"))
+        is_newer = F.isnull("decided") | (F.struct(*STAMP) > F.col("decided"))
+        newer = latest.join(decided, "doc_id", "left").where(is_newer)
         incoming = self._as_stored(newer.selectExpr("doc_id", *CONTENT, "op = 'put' AS live", *STAMP))
-        winners, gained = measured(incoming, n_docs="count_if(live)")
-        replaced, lost = measured(only_keys(_all_rows(draft).where("live"), winners, "doc_id"), n_docs="count(*)")
+        winners, gained = measured(
+            incoming, partial(draft.append, "overrides"), n_docs="count_if(live)", n_rows="count(*)"
+        )
+        replaced, lost = measured(current.where("live").join(winners, "doc_id", "left_semi"), n_docs="count(*)")
         draft.facts["n_docs"] += gained["n_docs"] - lost["n_docs"]
+        draft.facts["n_overrides"] += gained["n_rows"]
         self._account(draft, added=winners.where("live"), removed=replaced)
-
-        _, size = measured(
-            _override(draft.table("overrides"), winners), partial(draft.put, "overrides"), n_rows="count(*)"
-        )
-        if size["n_rows"] > _FOLD_AT_SHARE * draft.facts["n_base_rows"]:
+        if draft.facts["n_overrides"] > _FOLD_AT_SHARE * draft.facts["n_base_rows"]:
             _put_base(draft, _all_rows(draft))
 
         invalid = changes.where(~is_valid_change()).dropDuplicates(["change_id"])
@@ -146,17 +145,46 @@ class IndexStore(CorpusStore):
         draft.add_to_totals("frequencies", _frequency_shifts(added, removed), ["token"])
 
 
+def sync_with_files(store: CorpusStore, files: DataFrame) -> DataFrame:
+    """Make a store hold exactly ``files``, without a feed; return each ``doc_name`` with its ``status``.
+
+    A file is known by its name, which also serves as its id, and counts as edited if the ``digest`` of
+    its bytes differs from the stored one. Only the texts of new and edited files are shuffled or prepared.
+    """
+    store.create(files.limit(0).withColumn("doc_id", F.col("doc_name")))
+    draft = store.snapshots.update()
+    # Read once, so that a file which is saved meanwhile cannot be recorded with another version's digest.
+    files = materialize(files.select(*CONTENT, "digest"))
+    now = files.drop("raw_text")
+    before = (draft.table("files") if draft.parts("files") else now.limit(0)).toDF("doc_name", "old_path", "old_digest")
+    status = F.expr(
+        "CASE WHEN old_digest IS NULL THEN 'added' WHEN digest IS NULL THEN 'removed'"
+        " WHEN digest <> old_digest THEN 'edited' ELSE 'unchanged' END"
+    )
+    compared = materialize(now.join(before, "doc_name", "full").withColumn("status", status))
+    affected = compared.where("status <> 'unchanged' OR doc_path <> old_path").select("doc_name", "status")
+    puts = only_keys(files, affected, "doc_name").selectExpr(*CONTENT, "'put' AS op")
+    deletes = affected.where("status = 'removed'").selectExpr("doc_name", "'delete' AS op")
+    run = F.lit(draft.number).cast("long")
+    stamp = {"doc_id": F.col("doc_name"), "change_id": run, "changed_at": F.timestamp_seconds(run)}
+    store.merge_into(draft, puts.unionByName(deletes, allowMissingColumns=True).withColumns(stamp))
+    draft.put("files", now)
+    draft.commit()
+    return compared.select("doc_name", "status")
+
+
 def _put_base(draft: Draft, rows: DataFrame) -> DataFrame:
     """Each file is sorted by id, so that a small delivery can skip the pages of all other documents."""
     in_order = rows.sortWithinPartitions("doc_id")
     base, sizes = measured(in_order, partial(draft.put, "base"), n_base_rows="count(*)", n_docs="count_if(live)")
     draft.declare("overrides", base.schema)
-    draft.facts.update(sizes)
+    draft.facts.update(sizes, n_overrides=0)
     return base
 
 
 def _override(rows: DataFrame, newer: DataFrame) -> DataFrame:
-    return rows.join(newer, "doc_id", "left_anti").unionByName(newer)
+    newest = top_rows(newer, ["doc_id"], [F.desc(name) for name in STAMP], 1).drop("position")
+    return rows.join(newer, "doc_id", "left_anti").unionByName(newest)
 
 
 def _all_rows(snapshot: Snapshot) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from termloom.functions.scores import idf
 from termloom.operators.index import TermIndex
 from termloom.plans.joins import lookup
-from termloom.plans.scratch import materialize
+from termloom.plans.scratch import materialize, measured
 from termloom.search.requests import Requests
 
 # HyperLogLog with 2^13 registers: 4 KB at most and a standard error near 1%. Small sets are counted exactly.
@@ -21,16 +21,18 @@ HLL_BITS = 13
 _TASKS_PER_LANE = 256
 
 
-def estimate_document_frequency(documents: DataFrame, n_docs: int) -> DataFrame:
-    """``token, approx_df, approx_idf`` from ``doc_id, words`` rows of a corpus of ``n_docs`` documents.
+def estimate_document_frequency(documents: DataFrame) -> DataFrame:
+    """``token, approx_df, approx_idf`` from rows of ``words``, in one pass that stores only the vocabulary.
 
-    A document may be spread over many rows or delivered twice. An exact count would then have to
-    shuffle every pair of token and document; here each task sends one sketch per token.
+    A distinct count would shuffle every pair of token and document. Here rows are counted instead,
+    so each task sends one number per token, which is less than any sketch. That is exact while each
+    document is one row, and too high by the documents that are delivered twice.
     """
-    holders = documents.select("doc_id", F.explode(F.array_distinct("words")).alias("token"))
-    estimate = _estimate_within(F.hll_sketch_agg("doc_id", HLL_BITS), F.lit(1), F.least(F.count("*"), F.lit(n_docs)))
-    frequencies = holders.groupBy("token").agg(estimate.alias("approx_df"))
-    return frequencies.withColumn("approx_idf", idf(n_docs, F.col("approx_df")))
+    # No word is empty, so the empty token can count the documents themselves.
+    tokens = documents.select(F.explode(F.array_append(F.array_distinct("words"), "")).alias("token"))
+    counts = tokens.groupBy("token").agg(F.count("*").alias("approx_df"))
+    frequencies, size = measured(counts, n_docs="max(approx_df)")
+    return frequencies.where("token <> ''").withColumn("approx_idf", idf(size["n_docs"], F.col("approx_df")))
 
 
 def vocabulary_sketches(files: DataFrame, group: str) -> DataFrame:

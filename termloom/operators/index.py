@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from termloom.columns import DEFAULT_COLUMNS, Columns, forbid_columns
 from termloom.functions.arrays import array_length, term_counts
+from termloom.functions.hashing import token_bucket
 from termloom.functions.scores import best_first
 from termloom.functions.text import STANDARD_RULES, TextRules
 from termloom.operators.preparation import prepare_words
 from termloom.operators.weighting import document_frequency, join_tf_idf, with_idf, with_tf_idf, with_weight_variants
 from termloom.plans.joins import lookup_tokens
-from termloom.plans.scratch import measured
+from termloom.plans.scratch import materialize, measured
 from termloom.sources.snapshots import Draft, Snapshot, SnapshotStore
 
 FILE_COLUMNS = ("doc_name", "doc_path")
@@ -36,8 +37,8 @@ class TermIndex:
         ``terms`` as ``array<struct<token, tf>>``.
     :param frequencies: ``token, df``.
     :param n_docs: the corpus size. Documents of only stop words count, though they have no terms.
-    :param inverted: optionally the counts once more, sorted by token, so that a search for a few
-        keywords can skip all other rows.
+    :param inverted: optionally the counts once more, sorted by their token's ``bucket``, so that a
+        search can skip the buckets that hold none of its keywords.
     """
 
     documents: DataFrame
@@ -49,7 +50,7 @@ class TermIndex:
     def of(cls, documents: DataFrame) -> TermIndex:
         """Index rows from ``count_terms`` for the rest of the application."""
         documents, size = measured(documents, n_docs="count(*)")
-        return cls(documents, _frequencies(documents), size["n_docs"])
+        return cls(documents, materialize(_frequencies(documents)), size["n_docs"])
 
     @classmethod
     def write(cls, documents: DataFrame, draft: Draft, *, invert: bool = False) -> TermIndex:
@@ -57,7 +58,8 @@ class TermIndex:
         documents, size = measured(documents, partial(draft.put, "documents"), n_docs="count(*)")
         Vocabulary(_frequencies(documents), size["n_docs"]).write(draft)
         if invert:
-            draft.put("inverted", cls.read(draft).counts().orderBy("token", "doc_id"))
+            bucketed = cls.read(draft).counts().withColumn("bucket", token_bucket("token"))
+            draft.put("inverted", bucketed.orderBy("bucket", "token", "doc_id"))
         return cls.read(draft)
 
     @classmethod
@@ -147,6 +149,12 @@ def index_corpus(
     return TermIndex.of(count_terms(columns.take(corpus, "doc_id", "raw_text", keep=keep), keep, rules))
 
 
+def index_with_words(corpus: DataFrame, rules: TextRules = STANDARD_RULES) -> TermIndex:
+    """An index whose documents also keep their ``words`` in order."""
+    prepared = prepare_words(corpus.select("doc_id", "raw_text"), rules)
+    return TermIndex.of(prepared.select("doc_id", "words", *term_columns(F.col("words"))))
+
+
 def store_index(
     corpus: DataFrame,
     path: str,

@@ -1,74 +1,63 @@
 """Each document's closest documents by the cosine of their whole weight vectors.
 
-Pairs are found through shared tokens, with the length bound of prefix filtering (Bayardo, Ma and
-Srikant 2007; Anastasiu and Karypis 2015). Order a unit vector from its commonest token to its
-rarest, and call the length of the part up to a token that token's *reach*. The tokens that two
-documents share up to some token add at most the product of its two reaches to their cosine.
-Common tokens have little reach, so their long lists never have to be paired.
-
-Large groups of like texts are not paired either. Documents that no other document can tell apart,
+Large groups of like texts are not paired. Documents that no other document can tell apart,
 such as copies, are compared once as one *shape*. And where many texts are merely similar, a cheap
 first pass finds each of them good neighbours, so that only pairs which could beat those remain.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.functions.scores import SCORE_DECIMALS, best_first, rounded
+from termloom.functions.scores import TIE_MARGIN, best_first, rounded
+from termloom.operators.close_pairs import as_other, cosines, entries, possible_pairs, with_reach
 from termloom.operators.index import TermIndex
-from termloom.plans.joins import join_many, lookup
+from termloom.plans.joins import lookup
 from termloom.plans.ranking import top_rows
-from termloom.plans.scratch import materialize, measured
+from termloom.plans.scratch import materialize, release
 from termloom.plans.sizing import is_affordable
 
 MIN_COSINE = 0.4
-N_CHAMPIONS = 8
-
-_AUDITED_DOCUMENTS = 1500
-_BANDS = 16
-_TIE_MARGIN = 2 * 10.0**-SCORE_DECIMALS
 
-# A pair is verified only if its far-reaching tokens show this share of the lowest cosine.
-# A higher share means more products to add up, and fewer pairs to verify.
+# The share of the lowest cosine that far-reaching tokens must show before a pair is verified.
 _EVIDENCE_SHARE = 0.25
+_BOTH_WAYS = "stack(2, shape, other_shape, {0}, other_shape, shape, {0}) AS (shape, other_shape, {0})"
 
 
 def cosine_neighbours(index: TermIndex, k: int = 5, min_cosine: float = MIN_COSINE) -> DataFrame:
     """Exactly the ``k`` closest documents of at least ``min_cosine``: ``doc_id, position, other_doc_id, cosine``."""
     shapes = _Shapes.of(index, k, min_cosine)
     if _is_crowded(shapes):
-        vectors = _with_floors(shapes, shapes.neighbours(_champion_pairs(shapes, N_CHAMPIONS)), shapes.vectors)
+        vectors = _with_floors(shapes, shapes.neighbours(shapes.verify(_champion_pairs(shapes, 2 * k))))
     else:
         vectors = shapes.vectors.withColumn("floor", F.lit(min_cosine))
-    return shapes.neighbours(_possible_pairs(vectors, shapes.evidence))
+    return shapes.neighbours(shapes.verify(possible_pairs(vectors, shapes.evidence)))
 
 
 def approx_cosine_neighbours(
-    index: TermIndex,
-    k: int = 5,
-    min_cosine: float = MIN_COSINE,
-    min_recall: float = 0.96,
-    n_champions: int = N_CHAMPIONS,
+    index: TermIndex, k: int = 5, min_cosine: float = MIN_COSINE, recall: float = 0.9
 ) -> DataFrame:
-    """The first pass of ``cosine_neighbours`` alone: true cosines in linear time, but some neighbours may be missed.
+    """Neighbours with their true cosines, from a bounded number of candidates per document. Some may be missed.
 
-    The result is audited by an exact search for a fixed number of documents. If it has less than
-    ``min_recall`` of their summed cosines, the exact search is run for all the others as well.
+    The budget of candidates is not fixed. It is doubled until its second half adds less than half of
+    ``1 - recall`` to the summed cosines, measured over all documents. If each further doubling adds
+    at most two thirds of what the last one did, the sum then has ``recall`` of the exact one.
     """
-    shapes = _Shapes.of(index, k, min_cosine)
-    audited = f"pmod(xxhash64(doc_id), {1 + index.n_docs // _AUDITED_DOCUMENTS}) = 0"
-    audited_total = f"coalesce(sum(if({audited}, cosine, 0)), 0)"
-    found, sums = measured(shapes.neighbours(_champion_pairs(shapes, n_champions)), audited=audited_total)
-
-    sample = shapes.vectors.join(shapes.members.where(audited), "signature", "left_semi")
-    exact = shapes.neighbours(_possible_partners(_with_floors(shapes, found, sample), shapes))
-    if sums["audited"] >= min_recall * exact.selectExpr(audited_total).first()[0]:
-        return found
-    return shapes.neighbours(_possible_pairs(_with_floors(shapes, found, shapes.vectors), shapes.evidence))
+    if not 0 < recall < 1:
+        raise ValueError(f"recall must lie between 0 and 1, but is {recall}")
+    shapes, budget = _Shapes.of(index, k, min_cosine), 2 * math.ceil(k / recall)
+    while True:
+        pairs = materialize(_champion_pairs(shapes, budget))
+        close = shapes.verify(pairs)
+        with_half, with_all = _summed_cosines(close, pairs, k, [budget // 2, budget])
+        if with_all - with_half <= (1 - recall) / 2 * with_all:
+            return shapes.neighbours(close)
+        release(pairs, close)
+        budget *= 2
 
 
 @dataclass(frozen=True)
@@ -87,17 +76,10 @@ class _Shapes:
 
     @classmethod
     def of(cls, index: TermIndex, k: int, min_cosine: float) -> _Shapes:
-        if min_cosine < 10 * _TIE_MARGIN:
+        if min_cosine < 10 * TIE_MARGIN:
             raise ValueError("min_cosine must be above 0; otherwise any two documents are neighbours")
-        commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("df"), "token")
-        so_far, length = (
-            F.sqrt(F.expr("sum(tf_idf * tf_idf)").over(commonest_first.rowsBetween(Window.unboundedPreceding, end)))
-            for end in (Window.currentRow, Window.unboundedFollowing)
-        )
         vectors = materialize(
-            index.weights()
-            .where("tf_idf > 0")
-            .withColumns({"weight": F.col("tf_idf") / length, "reach": so_far / length})
+            with_reach(index.weights().where("tf_idf > 0"), "doc_id")
             .groupBy("doc_id")
             .agg(
                 F.expr("sort_array(collect_list(struct(token, tf, weight, reach)) FILTER (WHERE df > 1)) AS shared"),
@@ -119,17 +101,20 @@ class _Shapes:
         """The part of a cosine that must be seen before a pair is verified."""
         return _EVIDENCE_SHARE * self.min_cosine
 
-    def neighbours(self, pairs: DataFrame) -> DataFrame:
-        """Verify pairs of shapes, and list for each document the best members of its own and of close shapes."""
-        close = materialize(_cosines(pairs, self.vectors).where(rounded(F.col("cosine")) >= self.min_cosine))
-        between = close.selectExpr("stack(2, shape, other_shape, other_shape, shape) AS (shape, other_shape)", "cosine")
+    def verify(self, pairs: DataFrame) -> DataFrame:
+        """Those pairs of shapes that are close enough, in both directions and with their ``cosine``."""
+        both_ways = cosines(pairs, self.vectors).selectExpr(_BOTH_WAYS.format("cosine"))
+        return materialize(both_ways.where(rounded(F.col("cosine")) >= self.min_cosine))
+
+    def neighbours(self, between: DataFrame) -> DataFrame:
+        """For each document, the best members of its own shape and of the shapes that ``verify`` found close."""
         leaders = self.leaders.withColumn("shape", F.min("doc_id").over(Window.partitionBy("signature")))
         within = leaders.where("position = 2").selectExpr(
             "shape", "shape AS other_shape", "aggregate(shared.weight, 0D, (sum, x) -> sum + x * x) AS cosine"
         )
         offers = lookup(
             between.unionByName(within.where(rounded(F.col("cosine")) >= self.min_cosine)),
-            _as_other(leaders.select("shape", "doc_id")),
+            as_other(leaders.select("shape", "doc_id")),
             "other_shape",
         )
         order = best_first("cosine", "other_doc_id")
@@ -143,78 +128,39 @@ class _Shapes:
 def _is_crowded(shapes: _Shapes) -> bool:
     """Whether the entries that are sure to be paired give far more pairs than there are entries."""
     meets_its_like = F.col("reach") ** 2 >= shapes.min_cosine - shapes.evidence
-    lists = (
-        _entries(shapes.vectors).groupBy("token").agg(F.count("*").alias("n"), F.count_if(meets_its_like).alias("m"))
-    )
+    lists = entries(shapes.vectors).groupBy("token").agg(F.count("*").alias("n"), F.count_if(meets_its_like).alias("m"))
     n_pairs, n_entries = lists.selectExpr("sum(m / 2 * m)", "sum(n)").first()
     return not is_affordable(lists.sparkSession, n_pairs or 0, n_entries or 0)
 
 
-def _champion_pairs(shapes: _Shapes, n_champions: int) -> DataFrame:
-    """Each shape's most promising partners among the shapes in which its tokens weigh most.
+def _champion_pairs(shapes: _Shapes, budget: int) -> DataFrame:
+    """Each shape's ``budget`` most promising partners among the ``budget`` shapes in which each token weighs most.
 
     Close documents nearly always share a rare token, whose few holders are all champions. In a large
     family of similar texts, the champions are the most typical members, and so are close to all.
+    A pair's ``cost`` is about the smallest budget that would have found it.
     """
-    bar = shapes.min_cosine - _TIE_MARGIN
-    entries = _entries(shapes.vectors).where(F.col("reach") >= bar)
-    champions = materialize(top_rows(entries, ["token"], [F.desc("weight"), "shape"], n_champions).drop("position"))
-    products = lookup(entries, _as_other(champions), "token").where(F.col("reach") * F.col("other_reach") >= bar)
-    promising = _with_evidence(products.where("shape <> other_shape"), shapes.evidence)
-    return top_rows(promising, ["shape"], [F.desc("seen"), "other_shape"], 2 * shapes.k)
-
-
-def _with_floors(shapes: _Shapes, found: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Add to ``vectors`` the cosine that a neighbour needs in order to match those already ``found``."""
+    bar = shapes.min_cosine - TIE_MARGIN
+    far_reaching = entries(shapes.vectors).where(F.col("reach") >= bar)
+    champions = materialize(top_rows(far_reaching, ["token"], [F.desc("weight"), "shape"], budget))
+    products = lookup(far_reaching, as_other(champions), "token").where(F.col("reach") * F.col("other_reach") >= bar)
+    pairs = products.where("shape <> other_shape").groupBy("shape", "size", "other_shape", "other_size")
+    seen = pairs.agg(F.expr("sum(weight * other_weight) AS seen"), F.min("other_position").alias("cost"))
+    best = top_rows(seen.where(F.col("seen") >= shapes.evidence), ["shape"], [F.desc("seen"), "other_shape"], budget)
+    return best.withColumn("cost", F.greatest("cost", "position"))
+
+
+def _summed_cosines(close: DataFrame, pairs: DataFrame, k: int, budgets: list[int]) -> list[float]:
+    """For each budget, the sum over all shapes of their ``k`` best cosines among the pairs that it affords."""
+    costs = pairs.selectExpr(_BOTH_WAYS.format("cost")).groupBy("shape", "other_shape").agg(F.expr("min(cost) AS cost"))
+    afforded = close.join(costs, ["shape", "other_shape"]).withColumn("budget", F.explode(F.lit(budgets)))
+    best = top_rows(afforded.where("cost <= budget"), ["budget", "shape"], [F.desc("cosine")], k)
+    sums = dict(best.groupBy("budget").sum("cosine").collect())
+    return [sums.get(budget, 0.0) for budget in budgets]
+
+
+def _with_floors(shapes: _Shapes, found: DataFrame) -> DataFrame:
+    """The vectors with the cosine that a neighbour needs in order to match those already ``found``."""
     last = found.where(F.col("position") == shapes.k).selectExpr("doc_id AS shape", "cosine")
     floor = F.greatest("cosine", F.lit(shapes.min_cosine))
-    return materialize(vectors.join(last, "shape", "left").select("shape", "shared", floor.alias("floor")))
-
-
-def _possible_pairs(vectors: DataFrame, evidence: float) -> DataFrame:
-    """A superset of the pairs whose cosine reaches the ``floor`` of either shape. The lower floor does the looking."""
-    entries = _barred_entries(vectors, evidence)
-    products = _far_reaching_products(entries, entries)
-    return _with_evidence(products.where("bar < other_bar OR (bar = other_bar AND shape < other_shape)"), evidence)
-
-
-def _possible_partners(vectors: DataFrame, shapes: _Shapes) -> DataFrame:
-    """For a few vectors, a superset of all shapes whose cosine with them reaches their ``floor``."""
-    products = _far_reaching_products(_barred_entries(vectors, shapes.evidence), _entries(shapes.vectors))
-    return _with_evidence(products.where("shape <> other_shape"), shapes.evidence)
-
-
-def _barred_entries(vectors: DataFrame, evidence: float) -> DataFrame:
-    """Tokens whose reaches multiply to less than ``bar`` add less than that, so the others must show the evidence."""
-    return _entries(vectors.withColumn("bar", F.col("floor") - evidence - _TIE_MARGIN), "bar")
-
-
-def _far_reaching_products(barred: DataFrame, entries: DataFrame) -> DataFrame:
-    """Entries of one token whose reaches multiply to the bar. Each meets only the bands of reach that can do so."""
-    bands = F.expr(f"sequence(floor(bar / reach * {_BANDS}), {_BANDS - 1})")
-    probes = barred.where("reach > bar").withColumn("band", F.explode(bands))
-    targets = entries.withColumn("band", F.expr(f"least(floor(reach * {_BANDS}), {_BANDS - 1})"))
-    return join_many(probes, _as_other(targets), ["token", "band"]).where("reach * other_reach >= bar")
-
-
-def _with_evidence(products: DataFrame, evidence: float) -> DataFrame:
-    pairs = products.groupBy("shape", "size", "other_shape", "other_size")
-    return pairs.agg(F.expr("sum(weight * other_weight) AS seen")).where(F.col("seen") >= evidence)
-
-
-def _cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Each pair once with its ``cosine``. The shorter vector is looked up in the longer, which is never copied."""
-    ends = "sort_array(array(struct(size, shape), struct(other_size AS size, other_shape AS shape))).shape"
-    shorter_first = materialize(pairs.selectExpr(f"{ends}[0] AS shape", f"{ends}[1] AS other_shape").distinct())
-    probes = lookup(shorter_first, vectors, "shape").select("shape", "other_shape", F.inline("shared"))
-    weights = _as_other(_entries(vectors).select("shape", "token", "weight"))
-    products = lookup(probes.drop("tf", "reach"), weights, ["other_shape", "token"])
-    return products.groupBy("shape", "other_shape").agg(F.expr("sum(weight * other_weight) AS cosine"))
-
-
-def _entries(vectors: DataFrame, *keep: str) -> DataFrame:
-    return vectors.select("shape", *keep, F.size("shared").alias("size"), F.inline("shared")).drop("tf")
-
-
-def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*(name if name in ("token", "band") else f"other_{name}" for name in rows.columns))
+    return materialize(shapes.vectors.join(last, "shape", "left").select("shape", "shared", floor.alias("floor")))

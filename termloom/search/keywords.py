@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.columns import DEFAULT_COLUMNS, Columns, named, require_columns
+from termloom.functions.hashing import token_bucket
 from termloom.functions.scores import SCORE_DECIMALS, best_first, idf
 from termloom.functions.text import typed_keywords
 from termloom.operators.index import FILE_COLUMNS, WEIGHT_TABLE_COLUMNS, TermIndex
-from termloom.plans.joins import few_values, lookup
+from termloom.plans.joins import lookup
 from termloom.plans.ranking import number_rows
 from termloom.plans.scratch import materialize
+from termloom.plans.sizing import is_small
 from termloom.search.requests import KeywordParser, Requests
 from termloom.search.retrieval import Postings, best_hits
 
@@ -56,6 +58,7 @@ def search_weights(
     columns: Columns = DEFAULT_COLUMNS,
     *,
     round_ranks: bool = False,
+    keyed: bool = False,
 ) -> DataFrame:
     """Answer a table of queries from any weight table, taken as it is.
 
@@ -63,15 +66,25 @@ def search_weights(
     null weights add nothing. Gives ``query_id, position, doc_id, doc_name, doc_path, doc_rank``.
 
     :param round_ranks: round ranks to six decimals, which suits weights that were typed in as decimals.
+    :param keyed: the table has one row per id and token, and one name and path per id, as from
+        ``build_index``. Then only ids are ranked, and the hits get their names afterwards.
     """
     rows = columns.take(weights, *WEIGHT_TABLE_COLUMNS)
     requests = Requests.of_queries(columns.take(queries, "query_id", "query_text"))
     asked_for = lookup(rows, requests.tokens(), "token", "left_semi")
-    summed = asked_for.groupBy("token", F.struct(*_DOCUMENT).alias("doc_id")).agg(F.sum("tf_idf").alias("weight"))
-    ranks = Postings(materialize(summed)).contenders(requests.terms().withColumn("depth", F.lit(k)))
+    if not keyed:
+        by_document = asked_for.groupBy("token", F.struct(*_DOCUMENT).alias("doc_id"))
+        asked_for = by_document.agg(F.sum("tf_idf").alias("tf_idf"))
+    postings = materialize(asked_for.withColumnRenamed("tf_idf", "weight"))
+    ranks = Postings(postings).contenders(requests.terms().withColumn("depth", F.lit(k)))
     if round_ranks:
         ranks = ranks.withColumn("doc_rank", F.round("doc_rank", SCORE_DECIMALS))
-    return columns.give(requests.deliver(best_hits(ranks, k)).select("query_id", "position", "doc_id.*", "doc_rank"))
+    hits = best_hits(ranks, k)
+    if keyed:
+        hits = lookup(hits, postings.select(*_DOCUMENT).distinct(), "doc_id")
+    else:
+        hits = hits.select("request", "position", "doc_id.*", "doc_rank")
+    return columns.give(requests.deliver(hits).select("query_id", "position", *_DOCUMENT, "doc_rank"))
 
 
 class Searcher:
@@ -105,14 +118,16 @@ class Searcher:
         return columns.give(requests.deliver(hits).select("query_id", "position", "doc_id", *show, "doc_rank"))
 
     def _postings_for(self, requests: Requests) -> Postings:
-        """Only the postings of the keywords, if these are few enough to filter the scan of an inverted index."""
-        tokens = None if self.index.inverted is None else few_values(requests.tokens())
-        if tokens is None:
+        """From an inverted index, only the buckets of the keywords, dealt out so that no task has a whole long list."""
+        if self.index.inverted is None:
             return self.postings
-        return self._as_postings(materialize(match_keywords(self.index.inverted, tokens).repartition("doc_id")))
+        buckets = requests.terms().agg(F.collect_set(token_bucket("token"))).first()[0]
+        in_buckets = self.index.inverted.where(f"bucket IN ({', '.join(map(str, [-1, *buckets]))})")
+        return self._as_postings(in_buckets if is_small(in_buckets) else materialize(in_buckets.repartition("doc_id")))
 
     def _as_postings(self, counts: DataFrame) -> Postings:
-        return Postings(counts.withColumnRenamed("tf", "weight"), factor=idf(self.index.n_docs, F.col("df")))
+        weights = counts.withColumnRenamed("tf", "weight")
+        return Postings(weights, factor=idf(self.index.n_docs, F.col("df")), frequencies=self.index.frequencies)
 
 
 def _ranks(weights: DataFrame, keywords: Iterable, columns: Columns) -> DataFrame:

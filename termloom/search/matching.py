@@ -5,6 +5,8 @@ Each takes ``query_id, query_text`` rows and gives ``query_id, position, doc_id,
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,17 +14,21 @@ from termloom.columns import require_columns
 from termloom.functions.text import typed_keywords
 from termloom.operators.index import TermIndex
 from termloom.plans.joins import join_many, lookup
-from termloom.plans.scratch import materialize
+from termloom.plans.scratch import materialize, measured
+from termloom.plans.sizing import is_affordable
 from termloom.search.keywords import DEFAULT_HITS, Searcher
+from termloom.search.pruning import LEAD_SIZE
 from termloom.search.requests import Requests
 from termloom.search.retrieval import Postings, best_hits, hits_to_depth
 
+_DEEPENING = 16
+
 
 def search_all_keywords(index: TermIndex, queries: DataFrame, k: int = DEFAULT_HITS) -> DataFrame:
-    """Only documents that hold every keyword. They are sought among those of the rarest one."""
+    """Only documents that hold every keyword."""
     requests = Requests.of_queries(queries)
-    terms = _describe_terms(index, requests.terms().selectExpr("*", "true AS required", "false AS excluded"))
-    return requests.deliver(best_hits(_admitted_ranks(index, terms, _holders(index, terms.where("rarest"))), k))
+    terms = requests.terms().selectExpr("*", "true AS required", "false AS excluded")
+    return requests.deliver(_best_admitted(index, terms, k))
 
 
 def search_required_excluded(index: TermIndex, queries: DataFrame, k: int = DEFAULT_HITS) -> DataFrame:
@@ -36,20 +42,7 @@ def search_required_excluded(index: TermIndex, queries: DataFrame, k: int = DEFA
         .groupBy("request", "token")
         .agg(F.expr("bool_or(sign = '+') AS required"), F.expr("bool_or(sign = '-') AS excluded"))
     )
-    terms = _describe_terms(index, parsed)
-
-    # Checking all holders of a required word is cheap unless that word is the request's only
-    # condition and its commonest word. Then pruning does better; each excluded document deepens it by one.
-    by_pruning = F.expr("n_required = 0 OR (n_required = 1 AND rarest_df = commonest_df)")
-    depth = F.when(F.expr("required OR n_required = 0"), k + F.col("n_excluded"))
-    wanted = terms.where(by_pruning & ~F.col("excluded")).select("request", "token", depth.alias("depth"))
-    ranks = materialize(Searcher(index).postings.contenders(wanted))
-
-    with_conditions = terms.where("required OR excluded").select("request").distinct()
-    holders = _holders(index, terms.where(F.col("rarest") & ~by_pruning))
-    to_check = lookup(ranks, with_conditions, "request", "left_semi").drop("doc_rank").unionByName(holders)
-    unconditional = lookup(ranks, with_conditions, "request", "left_anti")
-    return requests.deliver(best_hits(unconditional.unionByName(_admitted_ranks(index, terms, to_check)), k))
+    return requests.deliver(_best_admitted(index, parsed, k))
 
 
 def search_prefix(index: TermIndex, queries: DataFrame, k: int = DEFAULT_HITS) -> DataFrame:
@@ -99,8 +92,37 @@ def search_pages(index: TermIndex, queries: DataFrame, facet: str) -> DataFrame:
     return join_many(requests.askers, hits, "request").drop("request")
 
 
+def _best_admitted(index: TermIndex, terms: DataFrame, k: int) -> DataFrame:
+    """The best documents that meet the conditions in ``request, token, required, excluded``, exactly.
+
+    Only the head of each request's ranking is checked. A request is finished once that holds ``k``
+    admitted documents or is the whole ranking, and only the others go deeper. When the head would be
+    as long as the list of a required word, that word's holders are checked instead.
+    """
+    terms, depth, found = _describe_terms(index, terms), max(k, LEAD_SIZE), []
+    while True:
+        terms, total = measured(
+            terms.withColumn("by_holders", F.coalesce(F.col("rarest_df") <= depth, F.lit(False))),
+            n_ranked="count_if(NOT by_holders)",
+            n_probes="sum(double(coalesce(rarest_df, n_matches)))",
+        )
+        if not total["n_ranked"] or is_affordable(terms.sparkSession, total["n_probes"], index.n_docs):
+            leads = terms.where("rarest OR (n_required = 0 AND NOT excluded)")
+            found.append(_admitted_ranks(index, terms, _holders(index, leads).distinct()))
+            return best_hits(reduce(DataFrame.unionByName, found), k)
+
+        wanted = terms.where("NOT by_holders AND NOT excluded").select("request", "token")
+        heads = materialize(Searcher(index).postings.best(wanted, depth))
+        candidates = heads.select("request", "doc_id").union(_holders(index, terms.where("by_holders AND rarest")))
+        admitted = materialize(_admitted_ranks(index, terms, candidates))
+        filled = admitted.groupBy("request").count().where(F.col("count") >= k)
+        unfinished = materialize(heads.where(F.col("position") == depth).join(filled, "request", "left_anti"))
+        found.append(admitted.join(unfinished, "request", "left_anti"))
+        terms, depth = terms.join(unfinished, "request", "left_semi"), depth * _DEEPENING
+
+
 def _describe_terms(index: TermIndex, terms: DataFrame) -> DataFrame:
-    """Add to ``request, token, required, excluded`` the term's spread and that of its request."""
+    """Add each term's spread and that of its request. Requests that exclude a required word are left out."""
     request = Window.partitionBy("request")
     df = F.coalesce("df", F.lit(0))
     required, excluded = F.col("required"), F.col("excluded")
@@ -109,11 +131,11 @@ def _describe_terms(index: TermIndex, terms: DataFrame) -> DataFrame:
             "rarest": required & (F.row_number().over(request.orderBy(required.desc(), df, "token")) == 1),
             "n_required": F.count_if(required).over(request),
             "rarest_df": F.min(F.when(required, df)).over(request),
-            "commonest_df": F.max(F.when(~excluded, df)).over(request),
-            "n_excluded": F.sum(F.when(excluded, df).otherwise(0)).over(request),
+            "n_matches": F.sum(F.when(~excluded, df)).over(request),
+            "is_futile": F.bool_or(required & excluded).over(request),
         }
     )
-    return materialize(described)
+    return described.where("NOT is_futile")
 
 
 def _holders(index: TermIndex, terms: DataFrame) -> DataFrame:

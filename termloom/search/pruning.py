@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.hashing import set_hash
-from termloom.functions.scores import SCORE_DECIMALS
+from termloom.functions.scores import TIE_MARGIN
 from termloom.plans.joins import join_many, lookup
 from termloom.plans.ranking import top_rows
 from termloom.plans.scratch import materialize, measured
@@ -32,17 +32,20 @@ LEAD_SIZE = 32
 
 _TIER = ["token", "tier"]
 _TIERS_PER_DOUBLING = 8
-_TIE_MARGIN = 2 * 10.0**-SCORE_DECIMALS
 
 # What a weight can add to a rank: null adds nothing, and NaN outranks every number.
 _LEVEL = "nanvl(coalesce(weight, 0), double('inf'))"
 
 
-def pruned_ranks(terms: DataFrame, postings: DataFrame, quality: float) -> DataFrame:
+def pruned_ranks(
+    terms: DataFrame, postings: DataFrame, quality: float, *, headroom: float = 1.0, lead_size: int = LEAD_SIZE
+) -> DataFrame:
     """``request, doc_id, doc_rank`` with true ranks, for a superset of each request's best documents.
 
     :param terms: ``request, token, depth, boost``.
     :param postings: ``token, doc_id, weight, sure`` for the tokens of ``terms``.
+    :param headroom: lowers the floor by this factor, for a caller who raises the ranks of documents with several terms.
+    :param lead_size: the documents to read of a tied tier. Ties are not pruned for requests that are deeper.
     """
     tiered = postings.selectExpr(
         "token",
@@ -52,14 +55,14 @@ def pruned_ranks(terms: DataFrame, postings: DataFrame, quality: float) -> DataF
         "sure AND weight IS NOT NULL AND abs(weight) < double('inf') AS sure",
     )
     rows, size = measured(tiered, n_postings="count(*)")
-    bounded = _with_cutoffs(lookup(terms, materialize(_tiers(rows)), "token"), quality)
-    reads, planned = measured(_choose_tiers(bounded), n_read="sum(double(n_read))", deepest="max(depth)")
-    if not is_affordable(rows.sparkSession, planned["n_read"], size["n_postings"]):
+    bounded = _with_cutoffs(lookup(terms, materialize(_tiers(rows, lead_size)), "token"), quality, headroom)
+    reads, planned = measured(_choose_tiers(bounded, lead_size), n_read="sum(double(n_read))", deepest="max(depth)")
+    if headroom == 1 and not is_affordable(rows.sparkSession, planned["n_read"], size["n_postings"]):
         rows = _without_surplus_copies(rows, planned["deepest"])
-    return _complete(_candidates(reads, rows), reads, rows)
+    return _complete(_candidates(reads, rows, lead_size), reads, rows)
 
 
-def _tiers(rows: DataFrame) -> DataFrame:
+def _tiers(rows: DataFrame, lead_size: int) -> DataFrame:
     """One row per token with its ``df`` and its ``tiers``, heaviest first."""
     return (
         rows.groupBy("token", "tier")
@@ -72,7 +75,7 @@ def _tiers(rows: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             "sum(n_sure) OVER (PARTITION BY token ORDER BY tier DESC) AS sure_so_far",
-            f"high = low AND n_sure > {LEAD_SIZE} AS has_lead",
+            f"high = low AND n_sure > {lead_size} AS has_lead",
         )
         .groupBy("token")
         .agg(
@@ -82,7 +85,7 @@ def _tiers(rows: DataFrame) -> DataFrame:
     )
 
 
-def _with_cutoffs(terms: DataFrame, quality: float) -> DataFrame:
+def _with_cutoffs(terms: DataFrame, quality: float, headroom: float) -> DataFrame:
     """Add each request's ``floor`` and ``cutoff`` to its terms.
 
     A term adds at ``most`` its top weight, and costs at worst a ``penalty`` if it has negative weights.
@@ -106,7 +109,7 @@ def _with_cutoffs(terms: DataFrame, quality: float) -> DataFrame:
             f"count(*) OVER ({weaker}) AS n_weaker",
             f"coalesce(sum(most) OVER ({weaker}), 0) AS most_of_weaker",
         )
-        .selectExpr("*", f"best_proven * (1 - 1e-12) + penalties * (1 + 1e-12) - {_TIE_MARGIN}D AS floor")
+        .selectExpr("*", f"best_proven * {(1 - 1e-12) / headroom}D + penalties * (1 + 1e-12) - {TIE_MARGIN}D AS floor")
         .selectExpr("*", f"if(penalties = 0, greatest(floor, floor / {quality}D), floor) AS target")
         .selectExpr(
             "*",
@@ -115,7 +118,7 @@ def _with_cutoffs(terms: DataFrame, quality: float) -> DataFrame:
     )
 
 
-def _choose_tiers(terms: DataFrame) -> DataFrame:
+def _choose_tiers(terms: DataFrame, lead_size: int) -> DataFrame:
     """Decide for each term which tiers are ``opened``, and how much an ``unread`` posting can add.
 
     A list is read ``whole`` if that costs no more than looking up all candidates in it. If only one
@@ -123,7 +126,7 @@ def _choose_tiers(terms: DataFrame) -> DataFrame:
     """
     request = Window.partitionBy("request")
     adds = "boost * greatest(t.high, 0)"
-    by_lead = f"(alone AND coalesce(depth <= {LEAD_SIZE}, false) AND t.has_lead)"
+    by_lead = f"(alone AND coalesce(depth <= {lead_size}, false) AND t.has_lead)"
     above_cutoff = F.expr(f"aggregate(tiers, 0L, (n, t) -> n + if({adds} >= cutoff, t.n, 0))")
     is_longest = F.row_number().over(request.orderBy(F.desc("df"), "token")) == 1
     return (
@@ -155,12 +158,12 @@ def _without_surplus_copies(rows: DataFrame, depth: int) -> DataFrame:
     return materialize(rows.join(materialize(kept.select("doc_id")), "doc_id", "left_semi"))
 
 
-def _candidates(reads: DataFrame, rows: DataFrame) -> DataFrame:
+def _candidates(reads: DataFrame, rows: DataFrame, lead_size: int) -> DataFrame:
     """Documents in the opened tiers that can reach the floor, with the ``settled`` part of their rank."""
     opened = reads.select("request", "token", "boost", "unread", "floor", "needed", F.inline("opened"))
     whole_tiers = join_many(opened.where("NOT lead_only"), rows, _TIER)
     tied = opened.where("lead_only")
-    matches = whole_tiers.unionByName(lookup(tied, _leads(rows, tied.select(*_TIER).distinct()), _TIER))
+    matches = whole_tiers.unionByName(lookup(tied, _leads(rows, tied.select(*_TIER).distinct(), lead_size), _TIER))
     return (
         matches.groupBy("request", "doc_id")
         .agg(
@@ -173,10 +176,10 @@ def _candidates(reads: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def _leads(rows: DataFrame, tiers: DataFrame) -> DataFrame:
-    """The postings of some tiers in order of id, as far as it takes to have ``LEAD_SIZE`` sure ones."""
+def _leads(rows: DataFrame, tiers: DataFrame, lead_size: int) -> DataFrame:
+    """The postings of some tiers in order of id, as far as it takes to have ``lead_size`` sure ones."""
     sure = lookup(rows.where("sure"), tiers, _TIER, "left_semi")
-    ends = top_rows(sure, _TIER, ["doc_id"], LEAD_SIZE).groupBy(*_TIER).agg(F.max("doc_id").alias("last_id"))
+    ends = top_rows(sure, _TIER, ["doc_id"], lead_size).groupBy(*_TIER).agg(F.max("doc_id").alias("last_id"))
     return lookup(rows, materialize(ends), _TIER).where("doc_id <= last_id").drop("last_id")
 
 

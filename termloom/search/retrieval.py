@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.scores import best_first
@@ -10,7 +13,7 @@ from termloom.plans.joins import join_many, lookup
 from termloom.plans.ranking import top_rows
 from termloom.plans.scratch import materialize, measured
 from termloom.plans.sizing import cheap_to_reread, fits_broadcast, is_affordable
-from termloom.search.pruning import pruned_ranks
+from termloom.search.pruning import LEAD_SIZE, pruned_ranks
 
 
 class Postings:
@@ -21,17 +24,26 @@ class Postings:
         weights may be negative, null or not finite.
     :param factor: multiplies all weights of a token. It must not be negative, and may use the token's ``df``.
     :param sure: false for postings that the caller may strike from the results, so that they displace no others.
+    :param frequencies: ``token, df`` with the lengths of the lists, if they are stored and need not be counted.
     """
 
-    def __init__(self, weights: DataFrame, *, factor: Column | float = 1.0, sure: Column | bool = True):
+    def __init__(
+        self,
+        weights: DataFrame,
+        *,
+        factor: Column | float = 1.0,
+        sure: Column | bool = True,
+        frequencies: DataFrame | None = None,
+    ):
         self.rows = weights.select("token", "doc_id", F.expr("double(weight) AS weight"), F.lit(sure).alias("sure"))
         self.factor = F.lit(factor)
+        self.frequencies = frequencies
 
     def best(self, terms: DataFrame, k: int, *, quality: float = 1.0) -> DataFrame:
         """The ``k`` best documents of each request: ``request, position, doc_id, doc_rank``."""
         return best_hits(self.contenders(terms.withColumn("depth", F.lit(k)), quality=quality), k)
 
-    def contenders(self, terms: DataFrame, *, quality: float = 1.0) -> DataFrame:
+    def contenders(self, terms: DataFrame, *, quality: float = 1.0, headroom: float = 1.0) -> DataFrame:
         """``request, doc_id, doc_rank`` with true ranks, for a superset of each request's best documents.
 
         The matches are counted before any is made. If they are only a small multiple of the postings,
@@ -41,21 +53,38 @@ class Postings:
             as ``depth``, and optionally a non-negative ``boost``. A term with null depth adds to
             ranks, but its documents are not counted on to be results; each request needs one that is.
         :param quality: below 1, a document may be missed if the one in its place has this share of its rank.
+        :param headroom: the most by which the caller may yet multiply the rank of a document with several terms.
         """
         if not 0 < quality <= 1:
             raise ValueError(f"quality must be above 0 and at most 1, but is {quality}")
         boost = "boost" if "boost" in terms.columns else "1D AS boost"
         terms = cheap_to_reread(terms.selectExpr("request", "token", "depth", boost))
-        demand = terms.groupBy("token").agg(F.count("*").alias("n_requests"))
-        supply = self.rows.join(demand, "token", "left_semi") if fits_broadcast(demand) else self.rows
-        asked_for = supply.groupBy("token").agg(F.count("*").alias("df")).join(demand, "token")
-        lists, total = measured(asked_for, postings="sum(df)", matches="sum(double(df) * n_requests)")
+        demand = terms.groupBy("token").agg(F.count("*").alias("n_requests"), F.max("depth").alias("deepest"))
+        lists, total = measured(
+            self._lengths(demand).join(demand, "token"),
+            postings="sum(df)",
+            matches="sum(double(df) * n_requests)",
+            deepest="max(deepest)",
+        )
         terms = lookup(terms, lists, "token").withColumn("boost", F.col("boost") * self.factor).select(*terms.columns)
 
         if quality == 1 and is_affordable(terms.sparkSession, total["matches"], total["postings"]):
-            matches = join_many(materialize(terms), self.rows, "token")
+            matches = join_many(materialize(terms), self.rows, "token", n_pairs=total["matches"])
             return matches.groupBy("request", "doc_id").agg(F.expr("sum(boost * weight) AS doc_rank"))
-        return pruned_ranks(terms, lookup(self.rows, lists, "token", "left_semi"), quality)
+        if total["deepest"] <= LEAD_SIZE:
+            return pruned_ranks(terms, lookup(self.rows, lists, "token", "left_semi"), quality, headroom=headroom)
+
+        def prune(some: DataFrame, depth: int) -> DataFrame:
+            postings = lookup(self.rows, some.select("token").distinct(), "token", "left_semi")
+            return pruned_ranks(some, postings, quality, headroom=headroom, lead_size=max(depth, LEAD_SIZE))
+
+        return _by_depth_class(terms, F.max("depth").over(Window.partitionBy("request")), prune)
+
+    def _lengths(self, demand: DataFrame) -> DataFrame:
+        if self.frequencies is not None:
+            return self.frequencies
+        supply = self.rows.join(demand, "token", "left_semi") if fits_broadcast(demand) else self.rows
+        return supply.groupBy("token").agg(F.count("*").alias("df"))
 
 
 def best_hits(ranks: DataFrame, k: int) -> DataFrame:
@@ -66,5 +95,13 @@ def best_hits(ranks: DataFrame, k: int) -> DataFrame:
 
 def hits_to_depth(ranks: DataFrame, depths: DataFrame) -> DataFrame:
     """Like ``best_hits``, with each ``request``'s own ``depth`` from a table whose columns the hits get."""
-    deepest = depths.agg(F.max("depth")).first()[0] or 0
-    return lookup(best_hits(ranks, deepest), depths, "request").where("position <= depth")
+    return _by_depth_class(lookup(ranks, depths, "request"), F.col("depth"), best_hits).where("position <= depth")
+
+
+def _by_depth_class(rows: DataFrame, depth: Column, handle: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Handle the rows of each class of depths with that class's greatest depth, so deep requests slow no others."""
+    rows = materialize(rows.withColumn("request_depth", F.coalesce(depth, F.lit(0))))
+    depth_class = F.ceil(F.log(float(LEAD_SIZE), F.greatest("request_depth", F.lit(2))))
+    greatest = dict(rows.groupBy(depth_class).agg(F.max("request_depth")).collect()) or {1: 0}
+    parts = (handle(rows.where(depth_class == own).drop("request_depth"), deepest) for own, deepest in greatest.items())
+    return reduce(DataFrame.unionByName, parts)

@@ -41,9 +41,8 @@ def search_bm25(
     """Rank by BM25: ``k1`` sets how soon repeats stop counting, ``b`` how much length is held against a text."""
     requests = Requests.of_queries(queries)
     weight = bm25_saturation(F.col("tf"), F.col("n_words") / index.mean_length(), k1, b)
-    postings = Postings(
-        index.counts("n_words").withColumn("weight", weight), factor=bm25_idf(index.n_docs, F.col("df"))
-    )
+    weights = index.counts("n_words").withColumn("weight", weight)
+    postings = Postings(weights, factor=bm25_idf(index.n_docs, F.col("df")), frequencies=index.frequencies)
     return requests.deliver(postings.best(requests.terms(), k))
 
 

@@ -11,6 +11,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Streams remember every id that they have seen, which belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Streams and iterations repeat the same few dozen plans, which should be compiled only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time it takes to build a plan.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,14 @@ class Folder:
         """Whether the folder has an entry of this name."""
         return self._fs.exists(self._hadoop_path(name))
 
+    def files(self) -> Iterator[tuple[str, int]]:
+        """Name and size of each file directly in the folder. The store is asked for one page of them at a time."""
+        entries = self._fs.listStatusIterator(self._hadoop_path())
+        while entries.hasNext():
+            entry = entries.next()
+            if entry.isFile():
+                yield entry.getPath().getName(), entry.getLen()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._hadoop_path(name))

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +28,7 @@ from termloom.plans.scratch import write_table
 from termloom.sources.filesystem import Folder
 
 _MAX_UNSUMMED_PARTS = 16
+_PARTS_PER_MERGE = 8
 
 
 @dataclass
@@ -41,14 +42,13 @@ class Snapshot:
 
     def parts(self, name: str) -> list[str]:
         """The folders that make up a table, relative to the store; none if there is no such table."""
-        return self.tables[name]["parts"] if name in self.tables else []
+        return list(self.tables[name]["parts"]) if name in self.tables else []
 
     def table(self, name: str) -> DataFrame:
         """The rows of one table."""
         if name not in self.tables:
             raise ValueError(f"{self.store.path} has no table {name!r}; it has {sorted(self.tables)}")
-        reader = self.store.spark.read.schema(StructType.fromJson(self.tables[name]["schema"]))
-        return reader.parquet(*(f"{self.store.path}/{part}" for part in self.parts(name)))
+        return self._read(name, self.parts(name))
 
     def totals(self, name: str, keys: Sequence[str]) -> DataFrame:
         """One row per ``keys`` with the sums of all that ``Draft.add_to_totals`` has added."""
@@ -57,27 +57,46 @@ class Snapshot:
             return rows
         return rows.groupBy(*keys).agg(*(F.sum(column).alias(column) for column in rows.columns if column not in keys))
 
+    def _read(self, name: str, parts: Sequence[str]) -> DataFrame:
+        reader = self.store.spark.read.schema(StructType.fromJson(self.tables[name]["schema"]))
+        return reader.parquet(*(f"{self.store.path}/{part}" for part in parts))
+
 
 class Draft(Snapshot):
     """The next snapshot of a store. Only its writer sees it until ``commit``."""
 
     def put(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return the stored rows."""
-        return self._write(name, rows, [])
+        return self._write(name, rows, replaces=self.parts(name))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table, and return those rows as stored."""
-        return self._write(name, rows, self.parts(name))
+        """Add ``rows`` to a table, and return those rows as stored.
+
+        Whenever eight parts have been merged equally often, they are merged into one. So the number
+        of parts, and the times that a row is rewritten, grow with the logarithm of the appends.
+        """
+        stored, level = self._write(name, rows), 0
+        while len(peers := [p for p, own in self.tables[name]["parts"].items() if own == level]) >= _PARTS_PER_MERGE:
+            level += 1
+            self._write(name, self._read(name, peers), peers, level)
+        return stored
+
+    def remove(self, name: str, condition: Column) -> None:
+        """Take the rows that meet ``condition`` out of a table. Only parts that hold such rows are rewritten."""
+        for part in self.parts(name):
+            rows = self._read(name, [part])
+            if not rows.where(condition).isEmpty():
+                self._write(name, rows.where(~condition.eqNullSafe(True)), [part], self.tables[name]["parts"][part])
 
     def add_to_totals(self, name: str, increments: DataFrame, keys: Sequence[str]) -> None:
         """Add counts, one row per ``keys``, to a table of running totals without rewriting it every time."""
-        self.append(name, increments)
+        self._write(name, increments)
         if len(self.parts(name)) > _MAX_UNSUMMED_PARTS:
             self.put(name, self.totals(name, keys))
 
     def declare(self, name: str, schema: StructType) -> None:
         """Make a table empty."""
-        self.tables[name] = {"schema": schema.jsonValue(), "parts": []}
+        self.tables[name] = {"schema": schema.jsonValue(), "parts": {}}
 
     def commit(self, **facts: Any) -> Snapshot:
         """Publish the draft with these facts added."""
@@ -85,10 +104,12 @@ class Draft(Snapshot):
         self.store.manifests.add_text(f"{self.number}.json", json.dumps({"tables": self.tables, "facts": self.facts}))
         return Snapshot(self.store, self.number, self.tables, self.facts)
 
-    def _write(self, name: str, rows: DataFrame, earlier_parts: list[str]) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame, replaces: Sequence[str] = (), level: int = 0) -> DataFrame:
+        """Add a part that has been through ``level`` merges."""
         part = f"tables/{name}-{uuid.uuid4().hex}"
         stored = write_table(rows, f"{self.store.path}/{part}")
-        self.tables[name] = {"schema": stored.schema.jsonValue(), "parts": [*earlier_parts, part]}
+        kept = {other: self.tables[name]["parts"][other] for other in self.parts(name) if other not in replaces}
+        self.tables[name] = {"schema": stored.schema.jsonValue(), "parts": {**kept, part: level}}
         return stored
 
 

@@ -1,11 +1,11 @@
 """A directory of text files as a corpus table.
 
 Spark's own file readers pass over empty files and over names that start with a dot or an
-underscore. Here every regular file is a document, so the directory is listed and read inside
-tasks instead. Names flow out of the listing in batches, and the files are then read in parallel.
+underscore. Here every regular file is a document. The listing is taken page by page and stored as
+it comes, so no process ever holds all of it. The files are then read in parallel.
 
-A plain path must be mounted on every executor. URIs (``hdfs://``, ``s3://``, ``gs://``) are
-opened with ``pyarrow.fs``.
+A plain path must be mounted on every machine. URIs (``hdfs://``, ``s3a://``, ``gs://``) are listed
+through Hadoop, and their files opened with ``pyarrow.fs``.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import sys
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import batched
 from urllib.parse import urlsplit
 
@@ -23,9 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.columns import DEFAULT_COLUMNS, Columns
-from termloom.plans.scratch import materialize
+from termloom.plans.scratch import materialize, scratch_path
+from termloom.sources.filesystem import Folder
 
+FILES_PER_PAGE = 200_000
 FILES_PER_TASK = 10_000
+BYTES_PER_TASK = 128 << 20
 _BYTES_PER_BATCH = 16 << 20
 
 # The task functions below travel with their code, so executors need no copy of this package.
@@ -33,13 +37,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def read_text_directory(
-    spark: SparkSession, directory: str, columns: Columns = DEFAULT_COLUMNS, *, encoding: str = "utf-8"
+    spark: SparkSession,
+    directory: str,
+    columns: Columns = DEFAULT_COLUMNS,
+    *,
+    encoding: str = "utf-8",
+    with_digest: bool = False,
 ) -> DataFrame:
     """One row per file directly in ``directory``: id, name, absolute path and whole text.
 
     Ids rise with the file names and stay the same however often the result is read. Bytes that
     are not valid in ``encoding`` become U+FFFD; line ends and byte order marks are kept.
 
+    :param with_digest: add ``digest``, the SHA-256 of each file's bytes.
     :raises ValueError: if the path is not a directory, or holds no files.
     """
     directory = _absolute(str(directory))
@@ -47,20 +57,24 @@ def read_text_directory(
     if filesystem.get_file_info(root).type != arrow_fs.FileType.Directory:
         raise ValueError(f"{directory} is not a directory")
 
-    listing = spark.range(1, numPartitions=1).mapInArrow(lambda _: _list_files(directory), "doc_name string")
-    names = materialize(listing)
-    n_files = names.count()
+    listing, n_files, n_bytes = scratch_path(spark, "listing"), 0, 0
+    for page in batched(_list_files(spark, directory), FILES_PER_PAGE):
+        names, sizes = zip(*page)
+        spark.createDataFrame(pa.table({"doc_name": names})).coalesce(1).write.mode("append").parquet(listing)
+        n_files, n_bytes = n_files + len(page), n_bytes + sum(sizes)
     if not n_files:
         raise ValueError(f"The directory {directory} holds no files")
 
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_files // FILES_PER_TASK)
-    in_order = names.repartitionByRange(n_tasks, "doc_name").sortWithinPartitions("doc_name")
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_files // FILES_PER_TASK, n_bytes // BYTES_PER_TASK)
+    in_order = spark.read.schema("doc_name string").parquet(listing).orderBy("doc_name")
     files = materialize(in_order.select(F.monotonically_increasing_id().alias("doc_id"), "doc_name"))
     texts = files.repartition(n_tasks, "doc_id").mapInArrow(
-        lambda batches: _read_files(directory, encoding, batches), "doc_id bigint, doc_name string, raw_text string"
+        lambda batches: _read_files(directory, encoding, batches),
+        "doc_id bigint, doc_name string, raw_text string, digest binary",
     )
     doc_path = F.concat(F.lit(directory.rstrip("/") + "/"), "doc_name")
-    return columns.give(texts.select("doc_id", "doc_name", doc_path.alias("doc_path"), "raw_text"))
+    corpus = texts.select("doc_id", "doc_name", doc_path.alias("doc_path"), "raw_text", "digest")
+    return columns.give(corpus if with_digest else corpus.drop("digest"))
 
 
 def _absolute(directory: str) -> str:
@@ -79,29 +93,25 @@ def _open(directory: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(directory.replace("s3a://", "s3://", 1))
 
 
-def _file_names(directory: str) -> Iterator[str]:
-    filesystem, root = _open(directory)
-    if isinstance(filesystem, arrow_fs.LocalFileSystem):
-        with os.scandir(root) as entries:
-            yield from (entry.name for entry in entries if entry.is_file())
+def _list_files(spark: SparkSession, directory: str) -> Iterator[tuple[str, int]]:
+    if urlsplit(directory).scheme:
+        yield from Folder(spark, directory).files()
     else:
-        yield from (info.base_name for info in filesystem.get_file_info(arrow_fs.FileSelector(root)) if info.is_file)
-
-
-def _list_files(directory: str) -> Iterator[pa.RecordBatch]:
-    for names in batched(_file_names(directory), FILES_PER_TASK):
-        yield pa.record_batch({"doc_name": pa.array(names, pa.string())})
+        with os.scandir(directory) as entries:
+            yield from ((entry.name, entry.stat().st_size) for entry in entries if entry.is_file())
 
 
 def _read_files(directory: str, encoding: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, root = _open(directory)
     for batch in batches:
-        texts, n_bytes = [], 0
+        texts, digests, n_bytes = [], [], 0
         for n_read, name in enumerate(batch["doc_name"].to_pylist(), start=1):
             with filesystem.open_input_stream(f"{root}/{name}", compression=None) as file:
                 content = file.readall()
             texts.append(content.decode(encoding, errors="replace"))
+            digests.append(sha256(content).digest())
             n_bytes += len(content)
             if n_bytes >= _BYTES_PER_BATCH or n_read == batch.num_rows:
-                yield batch.slice(n_read - len(texts), len(texts)).append_column("raw_text", pa.array(texts))
-                texts, n_bytes = [], 0
+                files = batch.slice(n_read - len(texts), len(texts))
+                yield files.append_column("raw_text", pa.array(texts)).append_column("digest", pa.array(digests))
+                texts, digests, n_bytes = [], [], 0

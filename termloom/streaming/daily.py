@@ -4,12 +4,14 @@ Instead of one index per day there is one index of document *versions*, each val
 another. A day's document frequencies are the first ones plus the steps up to that day. So queries of
 many days, as after an outage, are answered in a single search.
 
-A day is published once all changes received before it are known to have arrived. Its queries wait
-until then, so no answer depends on how the two streams were cut or which of them ran ahead.
+Queries are kept after they are answered. If a change arrives for days that were answered already,
+those days are answered again and their hits replaced in one manifest. So the stored hits do not
+depend on how the two streams were cut, or on which of them ran ahead.
 """
 
 from __future__ import annotations
 
+from contextlib import closing
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,13 +23,13 @@ from termloom.functions.time import utc_date
 from termloom.operators.changes import STAMP, last_changes
 from termloom.operators.index import TermIndex, count_terms, term_columns
 from termloom.operators.preparation import with_words
-from termloom.plans.joins import lookup
+from termloom.plans.joins import lookup, only_keys
 from termloom.plans.scratch import materialize, scratch_scope
 from termloom.search.keywords import DEFAULT_HITS
 from termloom.search.requests import Requests
 from termloom.search.retrieval import Postings, best_hits
 from termloom.sources.snapshots import Draft, Snapshot, SnapshotStore
-from termloom.streaming.journal import follow, once_per
+from termloom.streaming.journal import follow, following, once_per
 
 # Days are counted from 1970; these two lie before and after any real day.
 _ALWAYS, _NEVER = -(2**31), 2**31 - 1
@@ -37,16 +39,27 @@ _ANY_DOCUMENT = ""
 
 
 class DailyIndex:
-    """A stored index that is republished every midnight, and the answers that were given from it.
+    """A stored index that shows each change from the midnight after it was received, and the answers given from it.
 
     ``take_changes`` and ``answer`` write to separate stores, so they may run as separate applications.
+
+    :param answer_through: queries of later days wait for a run with a later date, instead of getting
+        answers that may be corrected.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rules: TextRules = STANDARD_RULES, k: int = DEFAULT_HITS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        rules: TextRules = STANDARD_RULES,
+        k: int = DEFAULT_HITS,
+        answer_through: date = date.max,
+    ):
         self.versions = SnapshotStore(spark, f"{path}/index")
         self.answers = SnapshotStore(spark, f"{path}/answers")
         self.rules = rules
         self.k = k
+        self.last_day = (answer_through - date(1970, 1, 1)).days
 
     def create(self, corpus: DataFrame) -> None:
         """Index the corpus as it was before any change, unless the store exists already."""
@@ -54,72 +67,114 @@ class DailyIndex:
             draft = self.versions.replace()
             versions = _as_only_version(TermIndex.write(count_terms(corpus, rules=self.rules), draft).documents)
             draft.declare("edited", versions.schema)
-            draft.declare("steps", _frequency_steps(versions).schema)
-            draft.commit(published_through=_ALWAYS)
+            draft.declare("steps", _frequency_steps(versions, versions).schema)
+            draft.commit()
+
+    def take_changes(self, changes: DataFrame, *, every: str | None = None) -> None:
+        """Take in a stream of changes. Each batch is published whole, and rewrites only the documents it touches."""
+        follow(changes, self.versions, self._take_batch, every)
 
-    def take_changes(self, changes: DataFrame, publish_through: date) -> None:
-        """Take in all changes that have arrived, and publish the days up to ``publish_through``.
+    def answer(self, queries: DataFrame, *, every: str | None = None, changes: DataFrame | None = None) -> DataFrame:
+        """Answer a stream of queries; return ``query_id, index_day, position, doc_id, doc_rank`` so far.
 
-        The caller vouches that all changes received before that day began are among them. Pass
-        today's date shortly after each midnight, or ``date.max`` for a feed that has ended.
+        :param changes: a stream to take in meanwhile, unless another application does that.
         """
-        follow(changes, self.versions, self._log_changes)
-        draft = self.versions.update()
-        through = max(draft.facts["published_through"], (publish_through - date(1970, 1, 1)).days)
-        edited = draft.put("edited", _versions_of_edited(draft.table("documents"), draft.table("changes")))
-        draft.put("steps", _frequency_steps(edited))
-        draft.commit(published_through=through)
-
-    def answer(self, queries: DataFrame, *, every: str | None = None) -> DataFrame:
-        """Answer the queries of published days; return ``query_id, index_day, position, doc_id, doc_rank`` so far."""
+        if changes is not None:
+            self.take_changes(changes)
         dated = queries.select("query_id", "query_text", F.unix_date(utc_date(F.col("received_at"))).alias("day"))
-        stored = follow(once_per(dated, "query_id"), self.answers, self._answer_batch, every)
-        if stored.facts["answered_through"] < self.versions.latest().facts["published_through"]:
-            with scratch_scope(queries.sparkSession):
-                draft = self.answers.update()
-                self._answer_batch(draft, draft.table("waiting").limit(0))
-                stored = draft.commit()
-        return stored.table("hits")
-
-    def _log_changes(self, draft: Draft, batch: DataFrame) -> None:
-        """Prepare the last change of each document and day; it shows from the next midnight."""
+        with (
+            closing(following(once_per(dated, "query_id"), self.answers, self._answer_batch, every)) as answering,
+            closing(following(changes, self.versions, self._take_batch, every)) as taking,
+        ):
+            for _ in answering:
+                if every and changes is not None:
+                    next(taking, None)
+                self._correct_answers()
+        return self.answers.latest().table("hits")
+
+    def _take_batch(self, draft: Draft, batch: DataFrame) -> None:
         dated = batch.withColumn("from_day", F.unix_date(utc_date(F.col("received_at"))) + 1)
         prepared = with_words(last_changes(dated, ["doc_id", "from_day"]), self.rules)
         _, terms = term_columns(F.col("words"))
-        live = F.expr("op = 'put' AND n_raw_words > 0 AS live")
-        draft.append("changes", prepared.select("doc_id", "from_day", *STAMP, live, terms))
+        live, revision = F.expr("op = 'put' AND n_raw_words > 0 AS live"), F.lit(draft.number)
+        incoming = materialize(prepared.select("doc_id", "from_day", *STAMP, live, terms, revision.alias("arrived_in")))
+        old = materialize(only_keys(_all_versions(draft), incoming.select("doc_id").distinct(), "doc_id"))
+        unseen = incoming.join(old, "change_id", "left_anti")
+        new = _in_effect(old.unionByName(unseen, allowMissingColumns=True)).withColumn("revision", revision)
+        draft.add_to_totals("steps", _frequency_steps(draft.append("edited", new), old), ["token", "day"])
 
     def _answer_batch(self, draft: Draft, batch: DataFrame) -> None:
-        published = self.versions.latest()
-        draft.facts["answered_through"] = published.facts["published_through"]
-        is_due = F.col("day") <= draft.facts["answered_through"]
-        queries = batch.unionByName(draft.table("waiting")) if draft.parts("waiting") else batch
-        draft.append("hits", _search_by_day(published, queries.where(is_due), self.k))
-        draft.put("waiting", queries.where(~is_due))
+        due = batch
+        if draft.parts("queries"):
+            due = batch.unionByName(self._withdraw_stale(draft))
+        else:
+            draft.facts.update(revision=self.versions.latest().number, answered_through=self.last_day)
+        draft.append("queries", batch)
+        self._add_hits(draft, due)
+
+    def _correct_answers(self) -> None:
+        """Answer again what changes have overtaken since the last batch of queries."""
+        draft = self.answers.update()
+        if draft.parts("queries") and (
+            draft.facts["revision"] < self.versions.latest().number or draft.facts["answered_through"] < self.last_day
+        ):
+            with scratch_scope(self.answers.spark):
+                stale = self._withdraw_stale(draft)
+                if not stale.isEmpty():
+                    self._add_hits(draft, stale)
+                draft.commit()
+
+    def _withdraw_stale(self, draft: Draft) -> DataFrame:
+        """Move on to the latest index, remove the hits of the days that it alters, and return their queries."""
+        published, answered_through = self.versions.latest(), draft.facts["answered_through"]
+        news = published.table("edited").where(F.col("arrived_in") > draft.facts["revision"])
+        first_stale = news.agg(F.least(F.min("from_day"), F.lit(answered_through + 1))).first()[0]
+        if first_stale <= answered_through:
+            draft.remove("hits", F.col("index_day") >= F.date_from_unix_date(F.lit(first_stale)))
+        draft.facts.update(revision=published.number, answered_through=max(answered_through, self.last_day))
+        return draft.table("queries").where(F.col("day") >= first_stale)
+
+    def _add_hits(self, draft: Draft, queries: DataFrame) -> None:
+        due = queries.where(F.col("day") <= draft.facts["answered_through"])
+        draft.append("hits", _search_by_day(self.versions.numbered(draft.facts["revision"]), due, self.k))
 
 
 def _as_only_version(documents: DataFrame) -> DataFrame:
-    return documents.selectExpr("doc_id", f"{_ALWAYS} AS from_day", f"{_NEVER} AS until_day", "terms")
+    """``arrived_in`` is the snapshot that brought a version, and ``revision`` the one that last wrote its row."""
+    return documents.selectExpr(
+        "doc_id",
+        f"{_ALWAYS} AS from_day",
+        f"{_NEVER} AS until_day",
+        "timestamp(NULL) AS changed_at",
+        "bigint(NULL) AS change_id",
+        "true AS live",
+        "terms",
+        "0 AS arrived_in",
+        "0 AS revision",
+    )
 
 
-def _versions_of_edited(documents: DataFrame, changes: DataFrame) -> DataFrame:
-    """``doc_id, from_day, until_day, terms`` for all versions, the first included, of documents with changes."""
+def _all_versions(snapshot: Snapshot) -> DataFrame:
+    """The versions of all documents, with those in which a document is not ``live``."""
+    edited = snapshot.table("edited")
+    is_current = F.col("revision") == F.max("revision").over(Window.partitionBy("doc_id"))
+    untouched = _as_only_version(snapshot.table("documents").join(edited, "doc_id", "left_anti"))
+    return untouched.unionByName(edited.withColumn("is_current", is_current).where("is_current").drop("is_current"))
+
+
+def _in_effect(versions: DataFrame) -> DataFrame:
+    """The versions that are the newest on their first day, each with the ``until_day`` on which the next takes over."""
     by_day = Window.partitionBy("doc_id").orderBy("from_day")
-    first = _as_only_version(documents.join(changes, "doc_id", "left_semi")).withColumn("live", F.lit(True))
-    return (
-        first.unionByName(changes.dropDuplicates(["change_id"]), allowMissingColumns=True)
-        .withColumn("is_newest", F.struct(*STAMP) == F.max(F.struct(*STAMP)).over(by_day))
-        .where("is_newest")
-        .withColumn("until_day", F.lead("from_day", default=_NEVER).over(by_day))
-        .where("live")
-        .select("doc_id", "from_day", "until_day", "terms")
-    )
+    newest = versions.withColumn("is_newest", F.struct(*STAMP) == F.max(F.struct(*STAMP)).over(by_day))
+    until_day = F.lead("from_day", default=_NEVER).over(by_day)
+    return newest.where("is_newest").drop("is_newest").withColumn("until_day", until_day)
 
 
-def _frequency_steps(versions: DataFrame) -> DataFrame:
-    """``token, day, step``: by how much a token's document frequency differs from the day before."""
+def _frequency_steps(new: DataFrame, old: DataFrame) -> DataFrame:
+    """``token, day, step``: by how much more than with the ``old`` versions a frequency differs from the day before."""
+    versions = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1))).where("live")
     tokens = versions.withColumn("token", F.explode(F.array_append("terms.token", _ANY_DOCUMENT)))
-    ends = tokens.selectExpr("token", "stack(2, from_day, 1, until_day, -1) AS (day, step)")
+    ends = tokens.selectExpr("token", "stack(2, from_day, sign, until_day, -sign) AS (day, step)")
     return ends.where(~F.col("day").isin(_ALWAYS, _NEVER)).groupBy("token", "day").agg(F.sum("step").alias("step"))
 
 
@@ -139,11 +194,9 @@ def _search_by_day(published: Snapshot, queries: DataFrame, k: int) -> DataFrame
 def _version_postings(published: Snapshot, requests: Requests) -> Postings:
     """Postings whose ``doc_id`` is a version. Only versions that are valid on all asked days are sure."""
     first_day, last_day = (day or 0 for day in requests.questions.agg(F.min("day"), F.max("day")).first())
-    edited = published.table("edited")
     counts = (
-        _as_only_version(published.table("documents").join(edited, "doc_id", "left_anti"))
-        .unionByName(edited)
-        .where(f"from_day <= {last_day} AND until_day > {first_day}")
+        _all_versions(published)
+        .where(f"live AND from_day <= {last_day} AND until_day > {first_day}")
         .selectExpr("struct(doc_id, from_day, until_day) AS doc_id", "inline(terms) AS (token, weight)")
     )
     asked_for = materialize(lookup(counts, requests.tokens(), "token", "left_semi"))

@@ -3,27 +3,32 @@
 Structured Streaming reads the source, keeps any deduplication state, and lands every micro-batch
 in a journal through its transactional file sink. Each landed batch is then handled with ordinary
 batch operators, which may rank, merge and replan as streaming plans cannot. The results and the
-batch's name are published in one manifest, so a stop at any moment neither loses nor repeats it.
+number of the next batch are published in one manifest, so a stop at any moment neither loses nor
+repeats a batch. Only that number is remembered, and only the new batch's files are looked up.
 
 Unlike ``foreachBatch``, this needs no callback port from the JVM into Python.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterator
+from contextlib import closing
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from termloom.plans.scratch import scratch_scope
+from termloom.sources.filesystem import Folder
 from termloom.sources.snapshots import Draft, Snapshot, SnapshotStore
 
 BatchHandler = Callable[[Draft, DataFrame], None]
 
 _POLL_SECONDS = 0.5
 
+# The file sink logs each batch's files under the batch's number, until it folds all logs into one.
+_SINK_LOG_FOLDING = "spark.sql.streaming.fileSink.log.compactInterval"
+_NEVER = str(2**31 - 1)
+
 
 def follow(stream: DataFrame, store: SnapshotStore, handle: BatchHandler, every: str | None = None) -> Snapshot:
     """Call ``handle`` with a draft of ``store`` for each micro-batch of ``stream``; return the last snapshot.
@@ -31,50 +36,60 @@ def follow(stream: DataFrame, store: SnapshotStore, handle: BatchHandler, every:
     :param every: a trigger interval such as ``"10 seconds"``, to run until the streaming query is
         stopped. By default the call ends when all that has arrived is handled.
     """
+    for _ in following(stream, store, handle, every):
+        pass
+    return store.latest()
+
+
+def following(stream: DataFrame, store: SnapshotStore, handle: BatchHandler, every: str | None) -> Iterator[None]:
+    """``follow`` in turns: it pauses whenever it has caught up, so that one thread can follow several streams."""
     if not store.exists():
         store.replace().commit()
-    # In a stream, the current time is that of the micro-batch, and is the same if the batch is run again.
-    stamped = stream.withColumn("micro_batch", F.unix_millis(F.current_timestamp()))
-    query = (
-        stamped.writeStream.format("parquet")
-        .partitionBy("micro_batch")
+    next_batch = store.latest().facts.get("next_batch", 0)
+    log = Folder(store.spark, f"{store.path}/journal/_spark_metadata")
+    with closing(_landing(stream, store, every)) as polls:
+        for _ in polls:
+            while log.holds(str(next_batch)):
+                entries = map(json.loads, log.read_text(str(next_batch)).splitlines()[1:])
+                files = [f"{store.path}/journal/{entry['path'].rpartition('/')[2]}" for entry in entries]
+                next_batch += 1
+                _commit_batch(store, store.spark.read.schema(stream.schema).parquet(*files), handle, next_batch)
+            yield
+    # If nothing has ever arrived, an empty batch gives the store its tables.
+    if "next_batch" not in store.latest().facts:
+        _commit_batch(store, store.spark.read.schema(stream.schema).parquet(), handle, 0)
+
+
+def once_per(stream: DataFrame, key: str) -> DataFrame:
+    """Drop repeated deliveries however late they come. The state store holds one id per row ever seen."""
+    return stream.dropDuplicates([key])
+
+
+def _landing(stream: DataFrame, store: SnapshotStore, every: str | None) -> Iterator[None]:
+    """Run the stream into the journal, pausing at intervals and once more after it has ended."""
+    writer = (
+        stream.writeStream.format("parquet")
         .option("checkpointLocation", f"{store.path}/checkpoint")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .start(f"{store.path}/journal")
     )
+    settings = stream.sparkSession.conf
+    folding = settings.get(_SINK_LOG_FOLDING)
+    settings.set(_SINK_LOG_FOLDING, _NEVER)
     try:
-        ended, last_seen = False, None
+        query = writer.start(f"{store.path}/journal")
+    finally:
+        settings.set(_SINK_LOG_FOLDING, folding)
+    try:
+        ended = False
         while not ended:
             ended = query.awaitTermination(_POLL_SECONDS)
-            progress = query.lastProgress
-            newest = progress and progress.timestamp
-            if ended or newest != last_seen:
-                _handle_landed(store, stamped.schema, handle)
-                last_seen = newest
+            yield
     finally:
         query.stop()
-    # If nothing has ever arrived, an empty batch gives the store its tables.
-    if "handled" not in store.latest().facts:
-        _commit_batch(store, store.spark.createDataFrame([], stream.schema), handle, [])
-    return store.latest()
-
-
-def once_per(stream: DataFrame, key: str) -> DataFrame:
-    """Drop repeated deliveries however late they come. The state holds one id per row ever seen."""
-    return stream.dropDuplicates([key])
-
-
-def _handle_landed(store: SnapshotStore, schema: StructType, handle: BatchHandler) -> None:
-    journal = store.spark.read.schema(schema).parquet(f"{store.path}/journal")
-    landed = {int(re.findall(r"micro_batch=(\d+)", file)[-1]) for file in journal.inputFiles()}
-    handled = set(store.latest().facts.get("handled", ()))
-    for stamp in sorted(landed - handled):
-        handled.add(stamp)
-        _commit_batch(store, journal.where(F.col("micro_batch") == stamp).drop("micro_batch"), handle, sorted(handled))
 
 
-def _commit_batch(store: SnapshotStore, rows: DataFrame, handle: BatchHandler, handled: list[int]) -> None:
+def _commit_batch(store: SnapshotStore, rows: DataFrame, handle: BatchHandler, next_batch: int) -> None:
     with scratch_scope(store.spark):
         draft = store.update()
         handle(draft, rows)
-        draft.commit(handled=handled)
+        draft.commit(next_batch=next_batch)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -27,12 +27,16 @@ def answer_queries(
     *,
     show: Sequence[str] = (),
     every: str | None = None,
+    present: Callable[[DataFrame], DataFrame] = lambda hits: hits,
 ) -> DataFrame:
-    """Answer each ``query_id`` of a stream once, adding to the table ``hits`` in ``path``; return all hits so far."""
+    """Answer each ``query_id`` of a stream once, adding to the table ``hits`` in ``path``; return all hits so far.
+
+    :param present: gives the hits the columns under which they are stored.
+    """
     searcher = Searcher(index)
 
     def answer(draft: Draft, batch: DataFrame) -> None:
-        draft.append("hits", searcher.search(batch, k, show=show))
+        draft.append("hits", present(searcher.search(batch, k, show=show)))
 
     new_queries = once_per(queries.select("query_id", "query_text"), "query_id")
     return follow(new_queries, SnapshotStore(queries.sparkSession, path), answer, every).table("hits")

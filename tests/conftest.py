@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from termloom import start_session
+from termloom.plans import scratch
 from tests.small_tables import write_tables
-from tests.support import AS_IF_LARGE, settings
+from tests.support import AS_IF_LARGE, physical_plan, settings
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -45,6 +46,19 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def stored_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plans of the scratch tables that the test has written so far."""
+    plans, write_table = [], scratch.write_table
+
+    def recorded(rows: DataFrame, path: str) -> DataFrame:
+        plans.append(physical_plan(rows))
+        return write_table(rows, path)
+
+    monkeypatch.setattr(scratch, "write_table", recorded)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"))

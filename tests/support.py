@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+import time
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -97,6 +99,29 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def running(spark: SparkSession, job: Callable, *arguments: object, **options: object) -> Iterator[Future]:
+    """Run a job that never ends by itself in another thread, and stop its streams after the block."""
+    with ThreadPoolExecutor(1) as pool:
+        started = pool.submit(job, *arguments, **options)
+        try:
+            yield started
+        finally:
+            while not started.done():
+                for query in spark.streams.active:
+                    query.stop()
+                time.sleep(0.1)
+
+
+def wait_until(job: Future, condition: Callable[[], object]) -> None:
+    """Wait for something that a ``running`` job should bring about."""
+    deadline = time.monotonic() + 180
+    while not condition():
+        assert not job.done(), job.result()
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+
 def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
     result = result.toArrow() if isinstance(result, DataFrame) else result
     columns = [c.cast(pa.timestamp("us")) if pa.types.is_timestamp(c.type) else c for c in result.columns]

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from termloom import Columns, cli, read_text_directory
-from tests.support import assert_rows, rows_of
+from termloom import Columns, TextRules, cli, read_text_directory
+from termloom.jobs import directory
+from termloom.sources.filesystem import Folder
+from termloom.sources.snapshots import Draft, SnapshotStore
+from tests import plain
+from tests.support import assert_rows, rows_of, running, wait_until
 
 
 @pytest.fixture
@@ -34,7 +39,8 @@ def songs_folder(tmp_path):
     return folder
 
 
-def test_every_regular_file_is_read_whole_and_unchanged(spark, tmp_path):
+def test_every_regular_file_is_read_whole_and_unchanged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("termloom.sources.text_directory.FILES_PER_PAGE", 3)
     folder = tmp_path / "odd [name] 100%"
     (folder / "sub").mkdir(parents=True)
     (folder / "sub" / "nested.txt").write_text("not a document")
@@ -55,6 +61,23 @@ def test_every_regular_file_is_read_whole_and_unchanged(spark, tmp_path):
     assert len({row[0] for row in rows}) == len(texts)
 
 
+def test_the_listing_for_remote_stores_includes_hidden_and_empty_files(spark, tmp_path):
+    (tmp_path / "sub").mkdir()
+    for name, text in {".hidden": "x", "_empty": "", "a b%20": "abc"}.items():
+        (tmp_path / name).write_text(text)
+    assert sorted(Folder(spark, tmp_path).files()) == [(".hidden", 1), ("_empty", 0), ("a b%20", 3)]
+
+
+def test_a_directory_is_loaded_and_indexed_under_own_names_and_rules(spark, songs_folder):
+    columns = Columns(doc_id="id", doc_name="file", raw_text="body", token="term")
+    loaded = directory.load_directory(spark, songs_folder, columns=columns)
+    assert loaded.columns == ["file", "doc_path", "body"] and loaded.count() == 6
+    rules = TextRules(contractions=["ever"], stop_words=["love", "sea"])
+    weights = directory.index_directory(spark, songs_folder, columns=columns, rules=rules)
+    assert weights.columns == ["id", "file", "doc_path", "term", "tf_idf"]
+    assert_rows(weights.select("file", "term"), [("encore.txt", "for"), ("b.txt", "sky"), ("c.txt", "road")])
+
+
 def test_a_uri_another_encoding_and_other_column_names(spark, tmp_path):
     (tmp_path / "old.txt").write_bytes("café".encode("latin-1"))
     columns = Columns(doc_path="location", raw_text="body")
@@ -94,6 +117,56 @@ def test_a_published_index_serves_later_searches(run, songs_folder, tmp_path, ca
     assert capsys.readouterr().out == f"1\t14.404064\tballad.txt\t{songs_folder}/ballad.txt\n"
 
 
+def test_a_served_directory_answers_each_query_once_as_it_arrives(spark, run, songs_folder, tmp_path):
+    inbox, answers = tmp_path / "inbox", SnapshotStore(spark, tmp_path / "out" / "answers")
+    inbox.mkdir()
+    (tmp_path / "stop.txt").write_text("sky\n")
+    options = ["--column", "query_text=q", "--column", "doc_name=file", "--stop-words", tmp_path / "stop.txt"]
+    command = ["serve", songs_folder, inbox, tmp_path / "out", "--hits", 1, *options]
+
+    def ask(name, queries):
+        pq.write_table(pa.table({"query_id": list(queries), "q": list(queries.values())}), tmp_path / name)
+        (tmp_path / name).rename(inbox / name)
+
+    with running(spark, run, *command, "--every", "200 milliseconds") as job:
+        wait_until(job, lambda: spark.streams.active)
+        ask("first.parquet", {1: "love", 2: "sky"})
+        wait_until(job, lambda: answers.latest().parts("hits"))
+    (songs_folder / "0 too late.txt").write_text("sea sea")
+    ask("second.parquet", {1: "love", 3: "sea"})
+    run(*command, "--once")
+    assert_rows(answers.latest().table("hits").select("query_id", "file"), [(1, "ballad.txt"), (3, "a.txt")])
+
+
+def test_a_synced_index_follows_the_directory(spark, run, songs_folder, tmp_path, monkeypatch, capsys):
+    def stop(*_, **__):
+        raise InterruptedError
+
+    def best_for(keyword):
+        run("find", tmp_path / "index", keyword, "--hits", 1)
+        return capsys.readouterr().out.split("\t")[2]
+
+    run("sync", songs_folder, tmp_path / "index")
+    assert capsys.readouterr().out == "added\t6\n"
+    (songs_folder / "a.txt").unlink()
+    for name, text in {"b.txt": "sky sea", "c.txt": "road", "empty.txt": ""}.items():
+        (songs_folder / name).write_text(text)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Draft, "commit", stop)
+        directory.sync_directory_index(spark, songs_folder, tmp_path / "index")
+    assert best_for("sea") == "a.txt"
+
+    texts = {file.name: file.read_text() for file in songs_folder.iterdir()}
+    weights = dict.fromkeys([*texts, "a.txt"], {}) | plain.weights(plain.counts(texts))
+    changed = {"a.txt": "removed", "b.txt": "edited", "empty.txt": "added"}
+    assert_rows(
+        directory.sync_directory_index(spark, songs_folder, tmp_path / "index"),
+        [(name, changed.get(name, "unchanged"), len(own), sum(own.values(), 0.0)) for name, own in weights.items()],
+    )
+    run("sync", songs_folder, tmp_path / "index")
+    assert capsys.readouterr().out == "unchanged\t6\n"
+
+
 def test_a_job_prints_where_its_result_is(run, awkward_dir, tmp_path, capsys):
     run("job", "corpus_size", awkward_dir, tmp_path)
     assert pq.read_table(capsys.readouterr().out.strip()).to_pylist() == [{"n_docs": 146}]
@@ -101,7 +174,13 @@ def test_a_job_prints_where_its_result_is(run, awkward_dir, tmp_path, capsys):
 
 @pytest.mark.parametrize(
     ("arguments", "message"),
-    [(["search-directory"], "required: directory"), (["index", "/no/such/folder", "unused"], "not a directory")],
+    [
+        (["search-directory"], "required: directory"),
+        (["index", "/no/such/folder", "unused"], "not a directory"),
+        (["sync", "/no/such/folder", "unused"], "not a directory"),
+        (["serve", "unused", "unused", "unused", "--column", "title=x"], "ROLE=NAME"),
+        (["job", "corpus_size", "unused", "unused", "--every", "1 second"], "does not take every"),
+    ],
 )
 def test_wrong_arguments_end_with_a_message(run, capsys, arguments, message):
     with pytest.raises(SystemExit) as stop:

@@ -53,6 +53,7 @@ STATED_RESULTS = {
     weighting.bigram_tf_idf: weighting_sql.BIGRAM_WEIGHTS,
     weighting.top_terms_per_document: weighting_sql.ARTICLE_TOP_TERMS,
     weighting.top_terms_per_artist: weighting_sql.ARTIST_TOP_TERMS,
+    weighting.summarise_documents: weighting_sql.ARTICLE_SUMMARIES,
     indexing.order_index: indexing_sql.ORDERED_WEIGHT_TABLE,
     indexing.build_index: indexing_sql.ORDERED_WEIGHT_TABLE,
     indexing.build_index_custom_rules: indexing_sql.WEIGHTS_UNDER_CUSTOM_RULES,
@@ -77,6 +78,7 @@ STATED_RESULTS = {
     search.search_required_excluded: search_sql.SIGNED_KEYWORD_HITS,
     search.search_prefix: search_sql.PREFIX_HITS,
     search.search_phrase: search_sql.PHRASE_HITS,
+    search.search_proximity: search_sql.PROXIMITY_HITS,
     search.search_filtered_pages: search_sql.FILTERED_PAGES,
     search.search_cosine: search_sql.COSINE_HITS,
     search.search_bm25: search_sql.BM25_HITS,
@@ -99,6 +101,7 @@ STATED_RESULTS = {
     reports.spelling_suggestions: reports_sql.SPELLING_SUGGESTIONS,
     reports.unmatched_keywords: reports_sql.UNMATCHED_KEYWORDS,
     reports.search_quality: reports_sql.SEARCH_QUALITY,
+    reports.compare_rankings: reports_sql.RANKING_COMPARISON,
     reports.tune_bm25: reports_sql.BM25_GRID_SCORES,
     similarity.more_like_this: similarity_sql.SIMILAR_BY_KEY_TERMS,
     similarity.cosine_neighbours: similarity_sql.CLOSEST_SONGS,
@@ -119,7 +122,9 @@ CENTRAL_JOBS = (tf_idf_without_made_ids, indexing.build_index, search.search_top
 # These strike, page or weigh their hits in ways that pruning has to allow for.
 DEMANDING_SEARCHES = (
     search.search_supplied_weights,
+    search.search_all_keywords,
     search.search_required_excluded,
+    search.search_proximity,
     search.search_filtered_pages,
     search.search_with_feedback,
     similarity.recommend_songs,

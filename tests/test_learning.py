@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import math
+import shutil
 from collections import Counter, defaultdict
+from itertools import islice, pairwise
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,11 +22,14 @@ from termloom.learning.classification import CentroidClassifier
 from termloom.learning.clustering import cluster_documents, unit_matrix
 from termloom.learning.latent import LatentSpace, fit_latent_space
 from termloom.learning.meanings import damped_vectors, learn_meanings, search_semantic
+from termloom.learning.random_walk import random_walk_scores
 from termloom.learning.reranking import Ranker
-from termloom.learning.topics import fit_topics
+from termloom.learning.topics import fit_topics, improving_topics
+from termloom.operators.index import index_with_words
+from termloom.plans.scratch import scratch_path, scratch_scope
 from termloom.sources.snapshots import SnapshotStore
 from tests import plain
-from tests.support import assert_rows, corpus_of, data_dir, queries_of, rows_of, table
+from tests.support import AS_IF_LARGE, assert_rows, corpus_of, data_dir, queries_of, rows_of, settings, table
 
 COUNTS = "doc_id bigint, token string, tf bigint"
 
@@ -48,6 +57,14 @@ def test_clusters_are_settled_around_their_published_centres(spark, awkward_dir,
     assert_rows(stored, [(int(i), tokens[j], float(centres[i, j])) for i, j in zip(*centres.nonzero())])
 
 
+def test_clusters_of_a_large_corpus_are_closer_than_groups_by_id(spark):
+    folder = data_dir("sf0.01")
+    ids, _, matrix = plain.unit_matrix(plain.song_texts(folder))
+    by_id = sum(np.linalg.norm(matrix[np.array(ids) % 8 == group].sum(axis=0)) for group in range(8))
+    assert len(ids) >= 1000
+    assert learning.cluster_documents(spark, folder).agg(F.sum("similarity")).first()[0] >= by_id
+
+
 def test_fewer_directions_than_clusters_each_get_their_own(spark):
     index = index_corpus(corpus_of(spark, ["sea sky", "sea sea sky sky", "rain", "moon", "the", None]))
     members = {
@@ -100,6 +117,14 @@ def test_topics_recover_planted_themes(themed, tmp_path):
     assert_rows(topics.words.groupBy("topic_id").sum("probability"), [(topic, 1.0) for topic in range(3)])
 
 
+def test_topics_are_fitted_until_further_steps_gain_little(themed):
+    fits = [log_likelihood for log_likelihood, _ in islice(improving_topics(themed, 3, 0.7), 12)]
+    settled = [abs(later - earlier) < 1e-3 for earlier, later in pairwise(fits)]
+    assert not settled[0] and settled[-2] and settled == sorted(settled)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        fit_topics(themed, k=3, max_steps=settled.index(True) + 1)
+
+
 def test_a_text_on_two_themes_gets_half_of_each(spark):
     medley = " ".join(f"theme{theme}word{i}" for theme in (0, 1) for i in range(15))
     mixes = fit_topics(index_corpus(corpus_of(spark, [medley, *plain.themed_texts(150, 3)])), k=3).mixes
@@ -161,6 +186,17 @@ def test_the_learned_order_beats_the_standard_one_on_held_out_queries(spark, tmp
     assert Ranker.load(spark, tmp_path).coefficients
 
 
+def test_the_values_of_held_out_grades_change_no_score(spark, awkward_dir, tmp_path):
+    folder = shutil.copytree(awkward_dir, tmp_path / "tables", ignore=lambda *_: ["relevance_grades.parquet"])
+    grades = plain.read(awkward_dir, "relevance_grades")
+    for row in grades:
+        if row["query_id"] % 5 == 0 and row["grade"] in range(4):
+            row["grade"] = 3 - row["grade"]
+    pq.write_table(pa.Table.from_pylist(grades), folder / "relevance_grades.parquet")
+    scores, again = (sorted(rows_of(learning.learn_to_rank(spark, tables))) for tables in (awkward_dir, folder))
+    assert scores and [row[2] for row in again] == pytest.approx([row[2] for row in scores], abs=1e-6)
+
+
 def test_every_held_out_candidate_gets_a_finite_score_and_its_place(spark, awkward_dir):
     rows = rows_of(learning.learn_to_rank(spark, awkward_dir))
     assert_rows(graded_pairs(spark, awkward_dir).where("query_id % 5 = 0").drop("grade"), [row[:2] for row in rows])
@@ -174,11 +210,11 @@ def test_meanings_lead_to_documents_of_the_same_theme_that_lack_the_keyword(spar
     texts = plain.themed_texts(150, 3)
     texts[1] += " schooner"
     texts[4] += " schooner"
-    index = index_corpus(corpus_of(spark, [*texts, None, "the"]))
+    index = index_with_words(corpus_of(spark, [*texts, None, "the"]))
     vectors = damped_vectors(index)
     queries = queries_of(spark, ["Schooner!", "nosuchword", None])
     hits = (
-        search_semantic(index.vocabulary, vectors, learn_meanings(vectors), queries, k=10, meaning_share=0.3)
+        search_semantic(index.vocabulary, vectors, learn_meanings(index.documents), queries, k=10, meaning_share=0.3)
         .orderBy("position")
         .collect()
     )
@@ -191,6 +227,41 @@ def test_meanings_lead_to_documents_of_the_same_theme_that_lack_the_keyword(spar
     )
 
 
+def test_every_word_has_a_published_meaning(spark, awkward_dir, tmp_path):
+    assert not learning.search_semantic(spark, awkward_dir, tmp_path).isEmpty()
+    texts = list(map(plain.words, plain.song_texts(awkward_dir).values()))
+    meetings = Counter((w, c) for text in texts for i, w in enumerate(text) for c in text[max(i - 2, 0) : i + 3])
+    totals = Counter(word for word, _ in meetings.elements())
+    expected = [(w, c, n * math.log1p(n * totals.total() / totals[w] / totals[c])) for (w, c), n in meetings.items()]
+    assert_rows(SnapshotStore(spark, tmp_path).latest().table("meanings"), expected)
+
+
+@pytest.mark.parametrize(
+    "learn",
+    [
+        lambda index: learn_meanings(index.documents),
+        lambda index: random_walk_scores(index, ["theme0word0"], steps=2),
+        lambda index: fit_latent_space(index, 1).project(index.counts()).selectExpr("doc_id", "abs(coordinate)"),
+        lambda index: next(improving_topics(index, 2, 0.7))[1].mixes,
+    ],
+    ids=["meanings", "random walk", "latent space", "clusters and topics"],
+)
+def test_the_plans_for_large_data_learn_the_same(spark, learn):
+    index = index_with_words(corpus_of(spark, plain.themed_texts(12, 2)))
+    expected = rows_of(learn(index))
+    with settings(spark, AS_IF_LARGE):
+        assert_rows(learn(index), expected)
+
+
+def test_an_iteration_keeps_a_fixed_number_of_tables(spark, themed):
+    def n_tables_after(steps):
+        with scratch_scope(spark):
+            random_walk_scores(themed, ["theme0word0"], steps)
+            return len(list(Path(urlsplit(scratch_path(spark, "next")).path).parent.iterdir()))
+
+    assert n_tables_after(2) == n_tables_after(5)
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -1,15 +1,17 @@
-"""Exact neighbours against a dense matrix product."""
+"""Neighbours and linked names against comparing all pairs."""
 
 from __future__ import annotations
 
 from random import Random
 
+import numpy as np
 import pytest
 
 from termloom import index_corpus
-from termloom.operators import neighbours
+from termloom.jobs import similarity, similarity_sql
+from termloom.operators import close_pairs, neighbours
 from tests import plain
-from tests.support import assert_rows, corpus_of
+from tests.support import assert_rows, corpus_of, data_dir, rows_of, run_sql
 
 
 def family_texts():
@@ -41,8 +43,34 @@ def index(spark):
 @pytest.mark.parametrize(("crowded", "k", "min_cosine"), [(False, 5, 0.4), (True, 5, 0.4), (True, 2, 0.15)])
 def test_no_neighbour_is_missed(index, monkeypatch, crowded, k, min_cosine):
     monkeypatch.setattr(neighbours, "is_affordable", lambda *_: not crowded)
+    monkeypatch.setattr(close_pairs, "_MAX_COPIED_ENTRIES", 10)
     assert_rows(neighbours.cosine_neighbours(index, k, min_cosine), closest(family_texts(), k, min_cosine))
 
 
-def test_an_estimate_that_fails_its_audit_is_completed_exactly(index):
-    assert_rows(neighbours.approx_cosine_neighbours(index, n_champions=1), closest(family_texts(), 5, 0.4))
+def test_the_estimate_keeps_its_recall_among_large_families_of_near_copies(spark):
+    random, vocabulary = Random(5), [f"word{i}" for i in range(1500)]
+    originals = [random.sample(vocabulary, 20) for _ in range(300)]
+    families = [originals[0]] * 700 + [originals[1]] * 300 + originals[2:12] * 40 + originals[12:] * 2
+    texts = [" ".join(w if random.random() < 0.85 else random.choice(vocabulary) for w in words) for words in families]
+    found = rows_of(neighbours.approx_cosine_neighbours(index_corpus(corpus_of(spark, texts))))
+
+    matrix = plain.unit_matrix(dict(enumerate(texts)))[2]
+    cosines = matrix @ matrix.T - np.eye(len(texts))
+    best = np.sort(cosines)[:, -5:]
+    assert [row[3] for row in found] == pytest.approx([cosines[row[0] - 1, row[2] - 1] for row in found])
+    assert sum(row[3] for row in found) >= 0.9 * best[best >= 0.4].sum()
+
+
+def test_a_higher_recall_buys_more_candidates(index):
+    found = neighbours.approx_cosine_neighbours(index, k=1, recall=0.9999).agg({"cosine": "sum"}).first()[0]
+    assert found >= 0.9999 * sum(row[3] for row in closest(family_texts(), 1, 0.4))
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward_dir", "empty_dir"])
+def test_each_title_is_linked_to_its_closest_file(spark, request, tables):
+    folder = data_dir("sf0.01") if tables == "sample" else request.getfixturevalue(tables)
+    fitting = {row[:3]: row[3] for row in rows_of(run_sql(similarity_sql.FITTING_FILES, folder))}
+    links = rows_of(similarity.link_titles_to_files(spark, folder))
+    assert_rows(links, [(*link[:3], fitting[link[:3]]) for link in links])
+    closest_by_title = {title: fitting[title, *file] for title, *file in sorted(fitting, key=fitting.get)}
+    assert_rows([(link[0], link[3]) for link in links], closest_by_title.items())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from termloom.plans.joins import join_many, lookup, lookup_tokens, only_keys
 from termloom.plans.ranking import number_rows, top_rows
-from termloom.plans.scratch import materialize, measured, scratch_scope, shared_folder
+from termloom.plans.scratch import materialize, measured, release, scratch_scope, shared_folder, write_table
 from termloom.plans.sizing import ROWS_PER_TASK, spread
 from termloom.sources.snapshots import SnapshotStore
 from tests.support import assert_rows, physical_plan, rows_of, settings
@@ -51,6 +51,12 @@ def test_a_key_that_is_hot_on_both_sides_gives_each_pair_once(spark, skewed, as_
         assert largest_share(joined) < 0.25
 
 
+def test_two_small_tables_with_one_key_spread_their_pairs_over_tasks(spark):
+    left, right = (materialize(spark.range(4000, numPartitions=1).selectExpr("0 AS key", f"id AS {n}")) for n in "ab")
+    sizes = [n for _, n in join_many(left, right, "key").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000**2 and max(sizes) < 0.4 * sum(sizes)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_only_the_common_tokens_of_a_large_vocabulary_are_broadcast(skewed, as_if_large, how):
     frequencies = skewed.where("token < 400").groupBy("token").agg(F.count("*").alias("df"))
@@ -103,6 +109,15 @@ def test_a_scope_removes_its_own_tables_and_nothing_else(spark, tmp_path):
     assert [entry.name for entry in tmp_path.iterdir()] == ["not ours"]
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    ours, theirs = materialize(spark.range(3)), write_table(spark.range(3), str(tmp_path / "kept"))
+    files = [Path(urlsplit(rows.inputFiles()[0]).path) for rows in (ours, theirs)]
+    release(ours.select("id"), theirs)
+    assert [file.exists() for file in files] == [True, True]
+    release(ours)
+    assert [file.exists() for file in files] == [False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -121,6 +136,16 @@ def test_a_snapshot_shows_only_once_it_is_committed(spark, tmp_path):
     assert [store.latest().table(name).count() for name in ("numbers", "other")] == [3, 1]
 
 
+def test_removing_rows_rewrites_only_the_parts_that_hold_them(spark, tmp_path):
+    draft = SnapshotStore(spark, tmp_path).replace()
+    draft.append("numbers", spark.range(3))
+    draft.append("numbers", spark.range(3, 6).selectExpr("nullif(id, 3) AS id"))
+    untouched, touched = draft.parts("numbers")
+    draft.remove("numbers", F.col("id") > 4)
+    assert untouched in draft.parts("numbers") and touched not in draft.parts("numbers")
+    assert_rows(draft.table("numbers"), [(0,), (1,), (2,), (None,), (4,)])
+
+
 def test_a_folder_is_superseded_once_no_kept_snapshot_uses_it(spark, tmp_path):
     store = SnapshotStore(spark, tmp_path)
     first = store.publish(changing=spark.range(1), lasting=spark.range(1))

@@ -19,13 +19,16 @@ from termloom import (
     search_weights,
     store_index,
 )
+from termloom.jobs import search as search_jobs
+from termloom.jobs import streams
 from termloom.operators.index import FILE_COLUMNS
 from termloom.plans.scratch import materialize
-from termloom.search import pruning, retrieval
+from termloom.plans.sizing import SMALL_INPUT_BYTES
+from termloom.search import matching, pruning, retrieval
 from termloom.search.pruning import LEAD_SIZE, pruned_ranks
-from termloom.search.retrieval import Postings, best_hits
+from termloom.search.retrieval import Postings, best_hits, hits_to_depth
 from termloom.search.scoring import search_cosine
-from tests.support import assert_rows, corpus_of, physical_plan, queries_of, rows_of, table
+from tests.support import assert_rows, corpus_of, physical_plan, queries_of, rows_of, settings, table
 
 TEXTS = [
     "Rain, rain! We'll wait till dawn.",
@@ -57,7 +60,7 @@ def weights(spark):
 
 @pytest.fixture
 def always_pruned(monkeypatch):
-    for module in (retrieval, pruning):
+    for module in (retrieval, pruning, matching):
         monkeypatch.setattr(module, "is_affordable", lambda *_: False)
 
 
@@ -112,18 +115,30 @@ def test_all_three_ways_to_search_agree(spark, weights):
     )
 
 
-@pytest.mark.parametrize("max_keywords", [1, 10], ids=["too many keywords to filter", "filtered"])
-def test_an_inverted_index_gives_the_same_hits_under_chosen_names(spark, weights, tmp_path, monkeypatch, max_keywords):
-    monkeypatch.setattr("termloom.plans.joins.MAX_FILTER_VALUES", max_keywords)
+@pytest.mark.parametrize("n_unknown", [0, 3000], ids=["few keywords", "many keywords"])
+def test_an_inverted_index_gives_the_same_hits_under_chosen_names(spark, weights, tmp_path, n_unknown):
     columns = Columns(doc_id="id", raw_text="body", query_id="ticket", query_text="line", doc_rank="score")
     corpus = corpus_of(spark, TEXTS).toDF("id", "title", "url", "body")
     searcher = Searcher(store_index(corpus, tmp_path, ["title", "url"], columns=columns, invert=True))
-    queries = queries_of(spark, ["rain dawn"]).toDF("ticket", "line")
+    queries = queries_of(spark, ["rain dawn", " ".join(map(str, range(n_unknown)))]).toDF("ticket", "line")
     hits = searcher.search(queries, columns=columns, show=["title", "url"])
     assert hits.columns == ["ticket", "position", "id", "title", "url", "score"]
     assert_rows(hits.drop("ticket"), rows_of(search_documents(weights, ["rain", "dawn"])))
 
 
+def test_a_stream_reads_only_the_buckets_of_its_keywords_and_counts_nothing_again(spark, awkward_dir, stored_plans):
+    with settings(spark, {SMALL_INPUT_BYTES: "0"}):
+        streams.search_stream(spark, awkward_dir)
+    index_scans = [line for plan in stored_plans for line in plan.splitlines() if "tf:bigint" in line]
+    assert len(index_scans) == 1 and "PushedFilters: [In(bucket" in index_scans[0]
+
+
+def test_repeated_searches_read_the_weights_from_memory_and_then_let_go(spark, awkward_dir, stored_plans):
+    search_jobs.cache_index(spark, awkward_dir)
+    assert stored_plans[-1].count("InMemoryTableScan") == 3
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_a_word_in_every_document_still_matches(spark, always_pruned):
     index, queries = index_corpus(corpus_of(spark, ["la"] * 40 + ["la la di"])), queries_of(spark, ["la"])
     expected = [(1, i, i, 0.0) for i in range(1, 6)]
@@ -162,6 +177,30 @@ def test_pruned_work_does_not_grow_with_a_group_of_copies(spark, always_pruned):
     assert_rows(ranks, [(0, 900, 3.5), *((0, doc, 3.0) for doc in (0, 1, 2, 3, 4, 700))])
 
 
+def test_one_deep_request_deepens_no_other(spark, always_pruned):
+    postings = Postings(table(spark, [(0, doc, 1.0, True) for doc in range(5000)], POSTINGS))
+    terms = table(spark, [(0, 0, 1500, 1.0), *((request, 0, 2, 1.0) for request in range(1, 51))], TERMS)
+    ranks = materialize(postings.contenders(terms))
+    assert ranks.count() == 1500 + 50 * 2
+    hits = hits_to_depth(ranks, terms.select("request", "depth")).select("request", "position", "doc_id")
+    assert_rows(hits, [(request, doc + 1, doc) for request, _, depth, _ in rows_of(terms) for doc in range(depth)])
+
+
+def test_conditions_on_hot_words_check_few_documents_and_deepen_only_where_needed(spark, always_pruned, monkeypatch):
+    n_checked, check = [], matching._admitted_ranks
+
+    def counted_check(index, terms, candidates):
+        n_checked.append(candidates.count())
+        return check(index, terms, candidates)
+
+    monkeypatch.setattr(matching, "_admitted_ranks", counted_check)
+    index = index_corpus(corpus_of(spark, ["sun sun rain"] * 100 + ["sun", "sun wind"] * 1000 + ["fog"] * 10))
+    queries = queries_of(spark, ["sun -wind", "+sun +wind", "sun -rain", "+fog sun", "+sun -sun"])
+    hits = matching.search_required_excluded(index, queries, k=1).select("query_id", "doc_id")
+    assert_rows(hits, [(1, 1), (2, 102), (3, 101), (4, 2101)])
+    assert n_checked[:2] == [3 * LEAD_SIZE + 10, 16 * LEAD_SIZE] and not any(n_checked[2:])
+
+
 def test_a_lower_quality_keeps_its_promise_at_every_position(spark):
     postings, terms = random_case(spark, "counts")
     true_ranks = defaultdict(dict)

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import shutil
-import time
-from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
@@ -13,11 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from termloom.jobs import search_sql, streams, streams_sql
+from termloom.operators.changes import CorpusStore
 from termloom.sources.snapshots import Draft, SnapshotStore
+from termloom.sources.tables import STREAM_SCHEMAS
 from termloom.streaming import journal
 from tests import plain
 from tests.small_tables import START
-from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_rows, corpus_of, rows_of, run_sql, running, table, wait_until
 
 
 class Stopped(Exception):
@@ -36,7 +36,8 @@ class Feed:
 
     def deliver(self, name, rows):
         target = Path(self.folder, f"{name}.parquet")
-        pq.write_table(rows, target / f"{len(list(target.iterdir()))}.parquet")
+        pq.write_table(rows, target / ".arriving")
+        (target / ".arriving").rename(target / f"{len(list(target.iterdir()))}.parquet")
 
 
 def run_with_a_stop(spark, monkeypatch, job, name, source, tmp_path):
@@ -105,6 +106,50 @@ def test_queries_that_run_ahead_of_the_changes_wait_for_their_day(spark, awkward
     assert_rows(streams.stream_search_live_index(spark, feed.folder, output), expected)
 
 
+@pytest.mark.parametrize("order", ["ascending", "descending"])
+def test_changes_that_arrive_after_their_queries_correct_the_answers(spark, awkward_dir, tmp_path, order):
+    feed, output = Feed(awkward_dir, tmp_path / "tables", "song_changes"), tmp_path / "output"
+    changes = feed.rows["song_changes"].sort_by([("received_at", order)])
+    feed.deliver("song_changes", changes.slice(0, len(changes) // 2))
+    provisional = rows_of(streams.stream_search_live_index(spark, feed.folder, output))
+
+    feed.deliver("song_changes", changes.slice(len(changes) // 2))
+    final = streams.stream_search_live_index(spark, feed.folder, output)
+    assert_matches_sql(final, streams_sql.HITS_BY_DAILY_INDEX, awkward_dir)
+    assert {hit[:4] for hit in provisional} != {hit[:4] for hit in rows_of(final)}
+
+
+def test_a_running_live_index_follows_both_streams(spark, awkward_dir, tmp_path):
+    feed, output = Feed(awkward_dir, tmp_path / "tables", "song_changes"), tmp_path / "output"
+    answers, versions = SnapshotStore(spark, output / "answers"), SnapshotStore(spark, output / "index")
+    with running(spark, streams.stream_search_live_index, spark, feed.folder, output, every="1 second") as job:
+        wait_until(job, lambda: answers.exists() and answers.latest().parts("hits"))
+        feed.deliver("song_changes", feed.rows["song_changes"])
+        wait_until(job, lambda: versions.numbered(answers.latest().facts["revision"]).facts["next_batch"] == 1)
+    assert_matches_sql(job.result(), streams_sql.HITS_BY_DAILY_INDEX, awkward_dir)
+
+
+def test_the_manifest_stays_small_over_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("termloom.sources.snapshots._PARTS_PER_MERGE", 3)
+    spark.range(27, numPartitions=27).write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema("id bigint").option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
+    last = journal.follow(stream, SnapshotStore(spark, tmp_path / "out"), lambda draft, rows: draft.append("ids", rows))
+    assert_rows(last.table("ids"), [(i,) for i in range(27)])
+    assert last.facts == {"next_batch": 27} and len(last.parts("ids")) == 1
+    assert max(file.stat().st_size for file in (tmp_path / "out" / "manifests").iterdir()) < 600
+
+
+def test_a_small_change_does_not_rewrite_earlier_ones(spark, tmp_path):
+    store = CorpusStore(spark, tmp_path)
+    store.create(corpus_of(spark, ["old"] * 40))
+    for change_id, doc_ids in enumerate([(1, 2, 3), (1,)]):
+        rows = [(change_id, doc_id, "put", "name", "/name", f"new {change_id}", START) for doc_id in doc_ids]
+        store.merge(table(spark, rows, STREAM_SCHEMAS["song_changes"].removesuffix(", received_at timestamp")))
+    earlier, later = store.snapshots.latest().parts("overrides")
+    assert [earlier] == store.snapshots.numbered(2).parts("overrides") and len(pq.read_table(tmp_path / later)) == 1
+    assert_rows(store.documents().groupBy("raw_text").count(), [("old", 37), ("new 0", 2), ("new 1", 1)])
+
+
 def test_a_running_stream_publishes_each_batch_as_it_arrives(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("termloom.sources.snapshots._MAX_UNSUMMED_PARTS", 2)
     (tmp_path / "in").mkdir()
@@ -115,17 +160,9 @@ def test_a_running_stream_publishes_each_batch_as_it_arrives(spark, tmp_path, mo
         draft.facts["n_batches"] = draft.facts.get("n_batches", 0) + 1
 
     stream = spark.readStream.schema("id bigint").parquet(str(tmp_path / "in"))
-    with ThreadPoolExecutor(1) as pool:
-        following = pool.submit(journal.follow, stream, store, add, "100 milliseconds")
-        try:
-            for n in (1, 2, 3):
-                spark.range(n, numPartitions=1).write.mode("append").parquet(str(tmp_path / "in"))
-                deadline = time.monotonic() + 120
-                while not store.exists() or store.latest().facts.get("n_batches") != n:
-                    assert time.monotonic() < deadline and not following.done()
-                    time.sleep(0.1)
-        finally:
-            for query in spark.streams.active:
-                query.stop()
+    with running(spark, journal.follow, stream, store, add, "100 milliseconds") as following:
+        for n in (1, 2, 3):
+            spark.range(n, numPartitions=1).write.mode("append").parquet(str(tmp_path / "in"))
+            wait_until(following, lambda: store.exists() and store.latest().facts.get("n_batches") == n)
     assert_rows(following.result().totals("counts", ["id"]), [(0, 3), (1, 2), (2, 1)])
     assert len(following.result().parts("counts")) == 1
