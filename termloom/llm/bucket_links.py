@@ -128,8 +128,8 @@ def _verify(batch: pa.RecordBatch, compare: Comparison) -> dict[str, np.ndarray]
     ids, copies = batch["item"].to_numpy(), batch["copies"].to_numpy()
     n_links, edges = np.zeros(len(batch), np.int64), [np.zeros((2, 0), np.int64)]
     for left, right in _tile_sides(batch):
-        start = left.start
-        linked = compare(batch["content"][start : right.stop], slice(left.stop - start), slice(right.start - start, None))
+        contents = batch["content"][left.start : right.stop]
+        linked = compare(contents, slice(left.stop - left.start), slice(right.start - left.start, None))
         if left == right:
             linked = np.triu(linked, 1)
         n_links[left] += linked @ copies[right]

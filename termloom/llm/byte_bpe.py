@@ -47,7 +47,7 @@ def encode_documents(documents: DataFrame, vocabulary: BytePairVocabulary) -> Da
 
 
 def decode_documents(encoded: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
-    """``doc_id`` and ``decoded``, the bytes that ``ids`` stand for. Null lists and null or unknown ids give no bytes."""
+    """``doc_id`` and ``decoded``, the bytes that ``ids`` stand for. Null lists and null or unknown ids give none."""
     return map_chunks(
         encoded.select("doc_id", "ids"),
         lambda chunk: [chunk["doc_id"], vocabulary.decode(chunk["ids"])],

@@ -36,8 +36,7 @@ def judge_documents(documents: DataFrame, host: str, limits: LineLimits = LineLi
     fail the base rules. Null hosts form one host. Rows with the same id, host and text count as one
     document, and each gets its verdict. Other columns are ignored.
     """
-    carried = [F.col("doc_id"), _key(host).alias("key"), F.xxhash64(host).alias("host"), _lines().alias("lines")]
-    profiles = materialize(text_statistics(documents, *carried))
+    profiles = materialize(text_statistics(documents, F.col("doc_id"), *_profile(host)))
     statistics = profiles.drop("key", "host", "lines").columns
     depleted = F.coalesce("depleted", F.lit(False))
     return lookup(profiles.select("key", *statistics), _removals(profiles, limits), "key", "left").select(
@@ -54,8 +53,7 @@ def remove_frequent_lines(documents: DataFrame, host: str, limits: LineLimits =
 
     Blank lines always stay, and a text that loses nothing, null included, is returned as it came.
     """
-    profiles = spread(documents).select(_key(host).alias("key"), F.xxhash64(host).alias("host"), _lines().alias("lines"))
-    rows, removal = attach(documents, _key(host), _removals(materialize(profiles), limits))
+    rows, removal = attach(documents, _key(host), _removals(spread(documents).select(*_profile(host)), limits))
     lines_left = F.filter(F.split("text", "\n"), lambda _, number: ~F.array_contains(removal["line_numbers"], number))
     text = F.when(removal.isNull(), F.col("text")).otherwise(F.array_join(lines_left, "\n"))
     return rows.where(removal.isNull() | ~removal["depleted"]).withColumn("text", text).drop(removal)
@@ -70,10 +68,11 @@ def _key(host: str) -> Column:
     return row_key("text", host)
 
 
-def _lines() -> Column:
-    """Hash and length of each normalised line of the text, in order."""
-    normalised = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), normalise_line)
-    return F.transform(normalised, lambda line: F.struct(F.xxhash64(line).alias("line"), F.length(line).alias("chars")))
+def _profile(host: str) -> list[Column]:
+    """A row's ``key``, the hash of its ``host``, and as ``lines`` the hash and length of each normalised line."""
+    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), normalise_line)
+    hashed = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("line"), F.length(line).alias("chars")))
+    return [_key(host).alias("key"), F.xxhash64(host).alias("host"), hashed.alias("lines")]
 
 
 def _removals(profiles: DataFrame, limits: LineLimits) -> DataFrame:

@@ -8,7 +8,6 @@ functions only; no table of sources or blocks is collected.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -69,7 +68,7 @@ def schedule_mixture(documents: DataFrame, mixture: Mixture = Mixture(), n_token
 
     :param n_tokens: the tokens of a row, taken as 1 at least. By default its words and one end mark.
     """
-    return _draws(documents, mixture, n_tokens).withColumn("key", F.col("key.doc_id")).withColumnRenamed("key", "doc_id")
+    return _draws(documents, mixture, n_tokens).select("key.doc_id", "*").drop("key")
 
 
 def mix_documents(documents: DataFrame, mixture: Mixture = Mixture(), n_tokens: Column | None = None) -> DataFrame:
@@ -135,7 +134,8 @@ def _bisect(shares: DataFrame, mixture: Mixture, mean_epochs: float) -> _Trial:
     if not trials:
         return _Trial(1.0, 1.0, 0.0, 1.0)
     uniform, natural = trials[0].entropy_bits, trials[-1].entropy_bits
-    target = natural + mixture.flattening * (uniform - natural) if mixture.entropy_bits is None else mixture.entropy_bits
+    flattened = natural + mixture.flattening * (uniform - natural)
+    target = flattened if mixture.entropy_bits is None else mixture.entropy_bits
 
     def is_allowed(trial: _Trial) -> bool:
         return trial.entropy_bits <= target + 1e-12 and trial.max_boost * mean_epochs <= mixture.max_epochs

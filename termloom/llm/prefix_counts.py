@@ -27,7 +27,7 @@ _NONE = -1
 
 
 def count_prefix_tokens(documents: DataFrame, counter: PrefixCounter) -> DataFrame:
-    """``doc_id``, ``n_bytes`` and ``prefix_counts``, whose element ``i`` counts the tokens of the first ``i`` characters.
+    """``doc_id``, ``n_bytes`` and ``prefix_counts``, whose element ``i`` is for the first ``i`` characters.
 
     Every row is counted alone and nothing is shuffled, so repeated rows and null ids pass through.
     Null and empty texts have the counts ``[0]``. Other columns are ignored.

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from termloom.llm.batches import CHUNK_BYTES, chunks, list_array, map_chunks, map_texts
 from termloom.llm.text_features import FEATURE_NAMES, text_features
 from termloom.plans.scratch import materialize
-from termloom.plans.sizing import spread
 
 MAX_EXAMPLES = 20_000
 
@@ -98,7 +97,7 @@ def score_documents(documents: DataFrame, ranker: QualityRanker) -> DataFrame:
 
 
 def strength_quantile(scored: DataFrame, reject_share: float | None = None, min_score: float = 0.3) -> float:
-    """The lowest strength that is left when the weakest ``reject_share`` of all rows go. Ties stay together and are kept.
+    """The lowest strength that is left when the weakest ``reject_share`` of all rows go. Ties with it stay.
 
     :param reject_share: by default the share of this corpus that scores below ``min_score``, so that
         a clean corpus does not lose good documents to a fixed quota.

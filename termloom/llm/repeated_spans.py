@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.arrays import bind
 from termloom.llm.batches import Arrays, map_chunks, offsets_of, ranges, run_starts
 from termloom.llm.rows import attach, row_key
 from termloom.llm.text_statistics import WORD, words
@@ -97,7 +98,7 @@ def _suspect_passages(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _nonbranching_paths(passages: DataFrame, window: int) -> DataFrame:
-    """Each passage cut at the graph's junctions: edges from ``start`` to ``end``, and a digest of their ``spelling``."""
+    """Each passage cut at the junctions: edges from ``start`` to ``end``, and a digest of their ``spelling``."""
     schema = "passage long, at int, node long, turn long"
     visits = map_chunks(spread(passages.select("passage", "text")), partial(_node_visits, window=window), schema)
     nodes = visits.groupBy("node").agg((F.min("turn") != F.max("turn")).alias("branches"))
@@ -153,7 +154,7 @@ def _span(start: Column, end: Column) -> Column:
 
 
 def _joined_up() -> Column:
-    """An aggregate over ranges from ``start`` to ``end`` that never overlap: the same in order, joined where they touch."""
+    """An aggregate that sorts disjoint ranges from ``start`` to ``end``, and joins them where they touch."""
     starts, ends = F.collect_list("start"), F.collect_list("end")
     return F.zip_with(F.sort_array(F.array_except(starts, ends)), F.sort_array(F.array_except(ends, starts)), _span)
 
@@ -183,5 +184,5 @@ def _without(spans: Column) -> Column:
         return F.concat_ws("", F.flatten(F.zip_with(starts, ends, lambda a, b: F.slice(pieces, a + 1, b - a))))
 
     pieces = F.regexp_extract_all("text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), 0)
-    kept = F.btrim(F.transform(F.array(pieces), between_spans)[0], F.lit(" \t\n\v\f\r"))
+    kept = F.btrim(bind(pieces, between_spans), F.lit(" \t\n\v\f\r"))
     return F.when(spans.isNull(), F.col("text")).otherwise(kept)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 def with_total_before(
     rows: DataFrame, weight: Column, group: Sequence[str], shuffle_by: Sequence[Column], lead: Sequence[Column] = ()
 ) -> DataFrame:
-    """Add ``before``, the weight of the group's earlier rows, in order of ``lead`` and then of a hash of ``shuffle_by``.
+    """Add ``before``, the weight of the group's earlier rows, ordered by ``lead`` and a hash of ``shuffle_by``.
 
     The leading bits of the hash cut every group into even ranges. A task sees one range, and only
     the totals of ranges are brought together. The result does not depend on partitioning.

@@ -21,6 +21,9 @@ from termloom.plans.scratch import materialize, measured, release
 
 ROW_OVERHEAD_BYTES = 16
 
+# Unlinked nodes above this share of a shard are placed first, so that the smaller ones can make up for them.
+_BULKY_SHARE = 1 / 24
+
 
 @dataclass(frozen=True)
 class Propagation:
@@ -81,6 +84,7 @@ def balanced_shards(
         nodes.join(edges.groupBy("node").agg(F.count("*").alias("degree")), "node", "left"),
         all="sum(size)",
         linked="sum(if(degree > 0, size, 0))",
+        largest="max(size)",
     )
     capacity = max(sizes["all"], (1 + propagation.slack) * sizes["linked"]) / n_shards
     labels = materialize(_level_up(nodes.where(F.col("degree") > 0), sizes["linked"], [0] * n_shards))
@@ -103,8 +107,12 @@ def balanced_shards(
         release(labels, wishes)
         labels, loads = moved, _loads(moved, n_shards)
     release(edges)
-    unlinked = _level_up(nodes.where(F.col("degree").isNull()), sizes["all"] - sizes["linked"], loads)
-    return labels.unionByName(unlinked).select("node", "shard")
+    unlinked, bulky_size = nodes.where(F.col("degree").isNull()), _BULKY_SHARE * sizes["all"] / n_shards
+    if sizes["largest"] > bulky_size:
+        bulky, total = measured(unlinked.where(F.col("size") > bulky_size), size="sum(size)")
+        labels = labels.unionByName(materialize(_level_up(bulky, total["size"], loads)))
+        unlinked, loads = unlinked.where(F.col("size") <= bulky_size), _loads(labels, n_shards)
+    return labels.unionByName(_level_up(unlinked, sizes["all"] - sum(loads), loads)).select("node", "shard")
 
 
 def _equal_text_links(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.arrays import bind
 from termloom.plans.sizing import spread
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -64,8 +65,7 @@ def _n_repeat_words(words: Column) -> Column:
     starts = F.sequence(F.lit(1), n_windows)
     hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, REPEAT_WINDOW)))
     windows = F.transform(
-        starts,
-        lambda start: F.struct(F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)).alias("words"), start.alias("at")),
+        starts, lambda at: F.struct(F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)).alias("words"), at.alias("at"))
     )
 
     def repeated_starts(in_order: Column) -> Column:
@@ -81,10 +81,5 @@ def _n_repeat_words(words: Column) -> Column:
     return (
         F.when(n_windows < 2, 0)
         .when(F.size(F.array_distinct(hashes)) == n_windows, 0)
-        .otherwise(_let(_let(F.sort_array(windows), repeated_starts), n_covered))
+        .otherwise(bind(bind(F.sort_array(windows), repeated_starts), n_covered))
     )
-
-
-def _let(value: Column, body) -> Column:
-    """``body(value)`` with the value computed once, not again for each element that a lambda visits."""
-    return F.transform(F.array(value), body)[0]

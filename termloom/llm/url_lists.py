@@ -33,8 +33,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """
     action = F.lower(F.trim("action"))
     strictness = F.array_position(F.lit(list(ACTIONS)), action)
-    expires_at = F.col("expires_at").cast("timestamp")
-    entry = F.struct(strictness, expires_at.isNull(), expires_at.alias("expires_at"), action.alias("action"), "category")
+    expiry = F.col("expires_at").cast("timestamp")
+    entry = F.struct(strictness, expiry.isNull(), expiry.alias("expires_at"), action.alias("action"), "category")
     labels, segments = _labels("pattern"), _segments("pattern")
     usable = entries.where((F.size(labels) > 0) & (strictness > 0) & F.col("effective_at").isNotNull())
     since = F.col("effective_at").cast("timestamp").alias("valid_from")
@@ -42,7 +42,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     changes = changes.select("pattern", "valid_from", "entry.expires_at", "entry.action", "entry.category")
 
     changes = number_rows(changes, ["pattern"], ["valid_from"])
-    successors = changes.select("pattern", F.col("position") - 1, "valid_from").toDF("pattern", "position", "replaced_at")
+    successors = changes.selectExpr("pattern", "position - 1 AS position", "valid_from AS replaced_at")
     intervals = changes.join(successors, ["pattern", "position"], "left").where(F.col("action") != "remove")
     intervals = intervals.withColumn("valid_to", F.least("expires_at", "replaced_at"))
     lasts = F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))
@@ -50,7 +50,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
-    """Every row of ``url`` and ``fetched_at``, with ``blocked`` and the deciding ``pattern``, ``category`` and ``listed_at``.
+    """Each row of ``url`` and ``fetched_at``, with ``blocked`` and the deciding ``pattern, category, listed_at``.
 
     A pattern such as ``example.org/forum`` covers that host and its subdomains, in any case, and that
     path and all below it. Of the entries active at fetch time, the one with the longest host decides,

@@ -13,7 +13,7 @@ _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
-    """Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has the words from ``bounds[t]`` to ``bounds[t + 1]``."""
+    """Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has the words ``bounds[t]:bounds[t + 1]``."""
 
     data: np.ndarray
     text_bounds: np.ndarray
@@ -86,7 +86,7 @@ def window_starts(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """The sorted distinct hashes of each text's runs of ``width`` words. A shorter text is one run, a blank one none."""
+    """The sorted distinct hashes of each text's runs of ``width`` words. A shorter text is one run."""
     words = split_words(texts)
     hashes = word_hashes(words)
     shingles = over_windows(hashes, width)
