@@ -57,7 +57,8 @@ def link_items(
 ) -> DataFrame:
     """Each linked ``item`` with ``n_links``, the copies of the items it is linked to, and its ``component``.
 
-    :param buckets: the result of ``shared_buckets``.
+    :param buckets: the result of ``shared_buckets``. If it has a ``hub`` column, the buckets with a hub are
+        known to be alike, and join that item's neighbourhood without comparing codes.
     :param items: ``item``, ``copies``, a ``code`` of ``CODE_BITS`` bits, and ``n_bytes``, the size of its content.
     :param contents: ``item`` and ``content``. Other ids and repeated rows are ignored.
     :param max_distance: the most bits in which the codes of linked items are expected to differ.
@@ -85,6 +86,9 @@ def classes_of_rows(rows: DataFrame, items: DataFrame, links: DataFrame) -> Data
 
 def _screen(buckets: DataFrame, items: DataFrame, max_distance: int, block_items: int) -> DataFrame:
     """Edges that connect all bucket mates whose codes are close."""
+    if "hub" in buckets.columns:
+        mixed = buckets.where(F.col("hub").isNull()).drop("hub")
+        return _screen(mixed, items, max_distance, block_items).union(buckets.select("item", "hub").dropna())
     n_slices = F.ceil(F.col("size") / block_items)
     tiled = buckets.join(items.select("item", "code"), "item").select(
         F.col("bucket").alias("group"),

@@ -45,7 +45,8 @@ class ChosenPathJoin:
 
     :param recall: the least probability of meeting for a pair right at the threshold. It is higher for closer pairs.
     :param leaf_size: buckets up to this size are not split further.
-    :param dense_share: nor are those whose mean similarity reaches this share of the threshold.
+    :param dense_share: nor are those whose mean similarity reaches this share of the threshold. A split
+        parts fewer pairs the more alike a bucket is, so the size limit rises smoothly towards that point.
     """
 
     threshold: float = 0.8
@@ -117,11 +118,13 @@ def _run_to_recall(sets: DataFrame, join: ChosenPathJoin) -> list[DataFrame]:
 
 
 def _split_recursively(sets: DataFrame, run_numbers: range, join: ChosenPathJoin) -> list[DataFrame]:
-    """For each depth of the given runs, a stored table of ``bucket``, ``item``, ``size`` and ``is_leaf``."""
+    """For each depth of the given runs, a stored table of ``bucket, item, size, is_leaf, hub``."""
     # Two sets agree in a one-bit MinHash with probability (1 + similarity) / 2, so bit counts give the mean similarity.
     leanings = [2 * F.sum(F.getbit("likeness_bits", F.lit(bit))) / F.count("*") - 1 for bit in range(_LIKENESS_BITS)]
     likeness = sum(leaning * leaning for leaning in leanings) / _LIKENESS_BITS
-    is_leaf = ((F.count("*") <= join.leaf_size) | (likeness >= join.dense_share * join.threshold)).alias("is_leaf")
+    separable = 1 - likeness / (join.dense_share * join.threshold)
+    is_leaf = (F.count("*") * separable <= join.leaf_size).alias("is_leaf")
+    hub = F.when((separable <= 0) & (F.count("*") > join.leaf_size), F.min("item")).alias("hub")
 
     whole, fraction = divmod(1 / join.threshold, 1)
     n_samples = int(whole) + (F.pmod(F.xxhash64("bucket"), F.lit(1 << 20)) < fraction * (1 << 20)).cast("int")
@@ -131,7 +134,7 @@ def _split_recursively(sets: DataFrame, run_numbers: range, join: ChosenPathJoin
     levels, frontier = [], sets.withColumn("bucket", F.explode(F.lit(list(run_numbers))))
     while True:
         sampled = frontier.withColumn("sample", F.explode(F.sequence(F.lit(1), n_samples)))
-        children = shared_buckets(sampled.select(child, "item", "likeness_bits"), is_leaf)
+        children = shared_buckets(sampled.select(child, "item", "likeness_bits"), is_leaf, hub)
         level, totals = measured(children, n_open="count_if(NOT is_leaf)")
         levels.append(level)
         if not totals["n_open"]:

@@ -17,19 +17,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     grandparent and all other links to their ends' parents, until only stars are left. That takes
     about a logarithmic number of steps (Liu and Tarjan, 2019), and no node's neighbours are gathered.
     """
-    links = materialize(_downward(edges, *map(F.col, edges.columns), F.lit(True)))
+    links = materialize(_downward(edges, *map(F.col, edges.columns)))
     while True:
-        parents = materialize(links.groupBy("node").agg(F.min("lower").alias("parent")))
-        ends = lookup(links, parents.toDF("lower", "next"), "lower", "left").join(parents, "node")
-        to_parent = F.col("lower") == F.col("parent")
-        near_end, far_end = F.when(to_parent, F.col("node")).otherwise(F.col("parent")), F.coalesce("next", "lower")
-        moved = _downward(ends, near_end, far_end, ~to_parent | F.col("next").isNotNull())
-        moved, totals = measured(moved, n_moved="count_if(moved)")
-        release(links, parents)
-        links = moved
-        if not totals["n_moved"]:
-            roots = links.select(F.col("lower").alias("node"), "lower").distinct()
-            return links.select("node", "lower").union(roots).withColumnRenamed("lower", "component")
+        ends = links.selectExpr("stack(2, node, lower, lower, NULL) AS (node, lower)").groupBy("node")
+        # In a star, a node has either one parent and no children, or no parent.
+        unsettled = F.expr("min(lower) <> max(lower) OR count(lower) < count(*) AND count(lower) > 0 AS unsettled")
+        nodes, totals = measured(ends.agg(F.min("lower").alias("parent"), unsettled), n="count_if(unsettled)")
+        if not totals["n"]:
+            release(links)
+            return nodes.select("node", F.coalesce("parent", "node").alias("component"))
+        parents = nodes.where(F.col("parent").isNotNull()).select("node", "parent")
+        joined = lookup(links, parents.toDF("lower", "next"), "lower", "left").join(parents, "node")
+        near_end = F.when(F.col("lower") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
+        earlier, links = links, materialize(_downward(joined, near_end, F.coalesce("next", "lower")).distinct())
+        release(earlier, nodes)
 
 
 def smallest_reachable(n_nodes: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -44,6 +45,5 @@ def smallest_reachable(n_nodes: int, first: np.ndarray, second: np.ndarray) -> n
     return root
 
 
-def _downward(rows: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
-    ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("lower")
-    return rows.where(one != other).groupBy(*ends).agg(F.max(moved).alias("moved"))
+def _downward(rows: DataFrame, one: Column, other: Column) -> DataFrame:
+    return rows.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("lower"))
