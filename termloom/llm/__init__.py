@@ -1,7 +1,8 @@
 """Operators that turn a raw corpus into training data for language models.
 
 They work on tables with the columns ``doc_id`` (an integer) and ``text``. A word is a run of
-characters other than ASCII white space, taken as it is. Nothing else in termloom depends on this package.
+characters other than ASCII white space, taken as it is. Texts of any length are read whole, and
+every operator gives an empty result for an empty table. Nothing else in termloom depends on this package.
 """
 
 import sys

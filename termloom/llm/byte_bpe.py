@@ -41,7 +41,7 @@ def encode_documents(documents: DataFrame, vocabulary: BytePairVocabulary) -> Da
     """``doc_id`` and ``ids``, the tokens of the whole text, without special tokens.
 
     Every row is encoded alone and nothing is shuffled, so repeated rows and null ids pass through.
-    Null and empty texts have no tokens. Other columns are ignored.
+    Null and empty texts have no tokens. Other columns are ignored, and an empty table gives no rows.
     """
     return map_texts(documents, lambda texts: [vocabulary.encode(texts)], "ids array<int>", _CHUNK_BYTES)
 

@@ -83,6 +83,7 @@ def near_duplicate_classes(documents: DataFrame, join: ChosenPathJoin = ChosenPa
     A text with fewer words than a shingle is one shingle. Null, empty and blank texts link with
     nothing. A similarity equal to the threshold is a link. Repeated rows are copies of each other,
     rows without an id are left out, and other columns are ignored. An id must stand for one text.
+    Texts of any length are compared whole, and an empty table gives no rows.
     """
     documents = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     schema = "digest binary, n_bytes long, tokens binary, code binary, likeness_bits long"

@@ -47,7 +47,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CosineSearch = CosineS
     Links have a cosine of at least the threshold, in double precision, and the smallest id of a
     component is kept. Vectors that are null, empty, zero, or hold null or non-finite values link with
     nothing, nor do vectors of different lengths with each other. Repeated rows are copies of each
-    other, rows without an id are left out, and other columns are ignored.
+    other, rows without an id are left out, other columns are ignored, and an empty table gives no rows.
     """
     vectors = _vectors(embeddings)
     rows = materialize(_map_vectors(vectors, _with_digest, "id long, digest binary, content array<double>"))

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.arrays import bind
 from termloom.llm.rows import attach, row_key
 from termloom.llm.text_statistics import WHITE_SPACE, fails_base_rules, text_statistics
 from termloom.plans.joins import lookup
@@ -34,7 +35,8 @@ def judge_documents(documents: DataFrame, host: str, limits: LineLimits = LineLi
 
     A document is kept if it passes the base rules and is not depleted. Null, empty and blank texts
     fail the base rules. Null hosts form one host. Rows with the same id, host and text count as one
-    document, and each gets its verdict. Other columns are ignored.
+    document, and each gets its verdict. A count that ties with a limit is within it. Other columns are
+    ignored, texts of any length are read whole, and an empty table gives no rows.
     """
     profiles = materialize(text_statistics(documents, F.col("doc_id"), *_profile(host)))
     statistics = profiles.drop("key", "host", "lines").columns
@@ -54,8 +56,12 @@ def remove_frequent_lines(documents: DataFrame, host: str, limits: LineLimits =
     Blank lines always stay, and a text that loses nothing, null included, is returned as it came.
     """
     rows, removal = attach(documents, _key(host), _removals(spread(documents).select(*_profile(host)), limits))
-    lines_left = F.filter(F.split("text", "\n"), lambda _, number: ~F.array_contains(removal["line_numbers"], number))
-    text = F.when(removal.isNull(), F.col("text")).otherwise(F.array_join(lines_left, "\n"))
+
+    def lines_left(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removal["line_numbers"])
+        return F.array_join(F.transform(numbers, lambda number: F.get(lines, number)), "\n")
+
+    text = F.when(removal.isNull(), F.col("text")).otherwise(bind(F.split("text", "\n"), lines_left))
     return rows.where(removal.isNull() | ~removal["depleted"]).withColumn("text", text).drop(removal)
 
 

@@ -64,7 +64,9 @@ def schedule_mixture(documents: DataFrame, mixture: Mixture = Mixture(), n_token
     The columns are ``doc_id``, ``source``, ``n_tokens``, the ``exponent``, the source's ``weight`` and
     ``budget``, ``epoch``, ``block``, ``token_offset`` in the source's stream, and ``progress`` from 0 to 1.
     A budget is met to within half a document. Null sources form one source. Repeated rows are drawn
-    together, as one document with the tokens of all. Null ids are like any other.
+    together, as one document with the tokens of all. Null ids are like any other, and null text
+    counts as empty. Sources of equal size get equal weights. Other columns are ignored, and an empty
+    table gives no rows.
 
     :param n_tokens: the tokens of a row, taken as 1 at least. By default its words and one end mark.
     """

@@ -30,7 +30,8 @@ def count_prefix_tokens(documents: DataFrame, counter: PrefixCounter) -> DataFra
     """``doc_id``, ``n_bytes`` and ``prefix_counts``, whose element ``i`` is for the first ``i`` characters.
 
     Every row is counted alone and nothing is shuffled, so repeated rows and null ids pass through.
-    Null and empty texts have the counts ``[0]``. Other columns are ignored.
+    Null and empty texts have the counts ``[0]``, and long ones are never truncated. Other columns are
+    ignored, and an empty table gives no rows.
     """
     return map_texts(
         documents,

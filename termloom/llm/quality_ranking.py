@@ -90,7 +90,8 @@ def fit_to_labels(documents: DataFrame, labels: DataFrame, max_examples: int = M
 def score_documents(documents: DataFrame, ranker: QualityRanker) -> DataFrame:
     """Per row: ``doc_id``, the ``strength`` of its whole text, and ``score``, the probability that it is good.
 
-    Only the text counts. Null, empty and blank texts get the lowest strength. Repeated rows and null ids pass through.
+    Only the text counts, so equal texts tie and other columns are ignored. Null, empty and blank texts
+    get the lowest strength. Repeated rows and null ids pass through, and an empty table gives no rows.
     """
     scored = map_texts(documents, lambda texts: [ranker.strengths(text_features(texts))], "strength double")
     return scored.withColumn("score", ranker.probability(F.col("strength")))

@@ -36,7 +36,7 @@ def find_repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> Dat
     A word is in a span if a window that covers it also starts anywhere else, in the same text or
     another; no occurrence is spared. Spans count from 0 and do not include their end. Null text stays
     null, and texts shorter than a window lose nothing. Repeated rows repeat each other, null ids
-    are like any other, and other columns are ignored.
+    are like any other, other columns are ignored, and an empty table gives no rows.
     """
     rows, found = attach(documents.select("doc_id", "text"), row_key("text"), _spans_by_text(documents, window))
     return rows.select(

@@ -46,7 +46,9 @@ def shard_documents(
     """Per row: ``doc_id``, ``size`` in bytes, ``text_crc32``, ``shard``, and its ``slot`` there, gapless from 0.
 
     Null text counts as empty, but is linked to nothing. Rows with one id share a shard and get a slot
-    each. Rows without an id are told apart by their text. Other columns are ignored.
+    each. Rows without an id are told apart by their text. A text is never cut, so one that is larger
+    than a shard overfills it. Ties are broken by a hash of the id. Other columns are ignored, and an
+    empty table gives no rows.
 
     :param links: pairs of ids that should share a shard. By default, documents with equal texts.
     """

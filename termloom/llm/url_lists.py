@@ -55,7 +55,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     A pattern such as ``example.org/forum`` covers that host and its subdomains, in any case, and that
     path and all below it. Of the entries active at fetch time, the one with the longest host decides,
     then the one with the longest path. Captures without a URL, a time or an active entry are not
-    blocked. Repeated rows are each judged. Input columns with the name of a result are replaced.
+    blocked. Repeated rows are each judged. Input columns with the name of a result are replaced, and
+    all others kept. An empty list blocks nothing, and no captures give no rows.
     """
     rows, verdict = _with_verdicts(captures, entries)
     found = {"pattern": verdict["pattern"], "category": verdict["category"], "listed_at": verdict["valid_from"]}

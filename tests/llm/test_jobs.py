@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import zlib
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from hashlib import sha256
 from pathlib import Path
 
@@ -12,7 +15,8 @@ import pytest
 
 import corpus_pipeline
 from termloom.llm import jobs, jobs_sql
-from tests.llm.support import words_of
+from termloom.plans.scratch import materialize
+from tests.llm.support import ODD_TEXTS, with_clashing_columns, without_clashing_columns, words_of
 from tests.llm.test_near_duplicates import brute_force_classes
 from tests.llm.test_repeated_spans import brute_force
 from tests.llm.test_tokens import library_counter, library_encoder
@@ -133,3 +137,29 @@ def test_each_pipeline_stage_acts_on_what_the_last_one_kept(spark, folder, texts
     assert set(mixed) < set(cut) and len(set(mixed)) < len(mixed)
     encoder = library_encoder()
     assert_rows(encoded, [(i, *digests(encoder, text), encoder.encode_ordinary(text)) for i, text in mixed])
+
+
+def test_every_stage_takes_odd_rows_and_empty_tables(spark, folder, texts):
+    good = texts[COPY]
+    rows = [(20_000 + i, text, None, [None, "a"][i % 2], None) for i, text in enumerate([*ODD_TEXTS, good * 100])]
+    rows += [(None, good, "en", "a", 1), *[(30_000, " ".join(words_of(good)[::-1]), "en", "b", 1)] * 2]
+    sample = spark.read.parquet(f"{folder}/documents.parquet")
+    odd = with_clashing_columns(materialize(sample.union(spark.createDataFrame(rows, sample.schema))))
+
+    def result_of(stage, docs):
+        result = stage(spark, docs, folder)
+        return result.collect() if stage is corpus_pipeline.encode_tokens else without_clashing_columns(result)
+
+    with ThreadPoolExecutor(5) as pool:
+        stages = [stage for _, stage in corpus_pipeline.STAGES]
+        full, empty = (pool.map(partial(result_of, docs=docs), stages) for docs in (odd, odd.limit(0)))
+    assert not any(empty)
+    filtered, distinct, cut, mixed, encoded = (Counter(row[0] for row in result) for result in full)
+    watched = (20_000, 20_001, None, 30_000)
+    assert [[kept[doc_id] for doc_id in watched] for kept in (filtered, distinct, cut, encoded)] == [
+        [0, 0, 1, 2],
+        [1, 1, 0, 1],
+        [1, 1, 0, 0],
+        [1, 1, 1, 2],
+    ]
+    assert mixed[20_000] > 0 and mixed[30_000] in (2, 4, 6, 8)
