@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter by quality, drop near copies, cut repeated passages, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns of ``documents``.
+tables. All but the last return the columns of ``documents``, and leave any further ones as they are,
+whatever their names. Every stage reads whole texts, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -20,27 +21,42 @@ from termloom.sources.tables import read_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a ranker, learned from the table ``labels``, rejects."""
+    """Drop the documents that a ranker, learned from the table ``labels``, rejects.
+
+    Null, empty and blank texts go. Equal texts share a verdict, so repeated rows stay or go together.
+    """
     return keep_quality_documents(docs, quality_ranker(docs, sf_dir), min_score=MIN_QUALITY_SCORE)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    One of several repeated rows stays. Rows without an id go, and texts without a word are copies of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that still occur more than once, and drop documents of which nothing is left."""
+    """Cut out the passages that still occur more than once, and drop documents of which nothing is left.
+
+    Texts without such a passage, null and empty ones included, are unchanged. Repeated rows repeat each other.
+    """
     return remove_repeated_spans(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw from the sources by tempered weights. A document that is drawn twice appears twice, under its own id."""
+    """Draw from the sources by tempered weights. A document that is drawn twice appears twice, under its own id.
+
+    Null sources form one source, a null or empty text weighs one token, and repeated rows are drawn together.
+    """
     return mix_documents(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document, with their number and digests of the ids and of the decoded text."""
+    """The token ids of every document, with their number and digests of the ids and of the decoded text.
+
+    There is one row for each input row, repeated or not. Null and empty texts have no tokens.
+    """
     return encode_and_decode(docs, encoding_vocabulary()).select("doc_id", *token_digests(), "ids")
 
 
