@@ -25,6 +25,10 @@ MIN_COSINE = 0.4
 
 # The share of the lowest cosine that far-reaching tokens must show before a pair is verified.
 _EVIDENCE_SHARE = 0.25
+
+# A document has many tokens, so each need offer only a few of its candidates.
+_CANDIDATES_PER_CHAMPION = 3
+
 _BOTH_WAYS = "stack(2, shape, other_shape, {0}, other_shape, shape, {0}) AS (shape, other_shape, {0})"
 
 
@@ -32,7 +36,7 @@ def cosine_neighbours(index: TermIndex, k: int = 5, min_cosine: float = MIN_COSI
     """Exactly the ``k`` closest documents of at least ``min_cosine``: ``doc_id, position, other_doc_id, cosine``."""
     shapes = _Shapes.of(index, k, min_cosine)
     if _is_crowded(shapes):
-        vectors = _with_floors(shapes, shapes.neighbours(shapes.verify(_champion_pairs(shapes, 2 * k))))
+        vectors = _with_floors(shapes, shapes.neighbours(shapes.verify(_champion_pairs(shapes, 3 * k))))
     else:
         vectors = shapes.vectors.withColumn("floor", F.lit(min_cosine))
     return shapes.neighbours(shapes.verify(possible_pairs(vectors, shapes.evidence)))
@@ -134,7 +138,7 @@ def _is_crowded(shapes: _Shapes) -> bool:
 
 
 def _champion_pairs(shapes: _Shapes, budget: int) -> DataFrame:
-    """Each shape's ``budget`` most promising partners among the ``budget`` shapes in which each token weighs most.
+    """Each shape's ``budget`` most promising partners among the shapes in which its tokens weigh most.
 
     Close documents nearly always share a rare token, whose few holders are all champions. In a large
     family of similar texts, the champions are the most typical members, and so are close to all.
@@ -142,12 +146,13 @@ def _champion_pairs(shapes: _Shapes, budget: int) -> DataFrame:
     """
     bar = shapes.min_cosine - TIE_MARGIN
     far_reaching = entries(shapes.vectors).where(F.col("reach") >= bar)
-    champions = materialize(top_rows(far_reaching, ["token"], [F.desc("weight"), "shape"], budget))
+    n_champions = math.ceil(budget / _CANDIDATES_PER_CHAMPION)
+    champions = materialize(top_rows(far_reaching, ["token"], [F.desc("weight"), "shape"], n_champions))
     products = lookup(far_reaching, as_other(champions), "token").where(F.col("reach") * F.col("other_reach") >= bar)
     pairs = products.where("shape <> other_shape").groupBy("shape", "size", "other_shape", "other_size")
     seen = pairs.agg(F.expr("sum(weight * other_weight) AS seen"), F.min("other_position").alias("cost"))
     best = top_rows(seen.where(F.col("seen") >= shapes.evidence), ["shape"], [F.desc("seen"), "other_shape"], budget)
-    return best.withColumn("cost", F.greatest("cost", "position"))
+    return best.withColumn("cost", F.greatest(F.col("cost") * budget / n_champions, "position"))
 
 
 def _summed_cosines(close: DataFrame, pairs: DataFrame, k: int, budgets: list[int]) -> list[float]:

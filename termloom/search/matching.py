@@ -95,11 +95,14 @@ def search_pages(index: TermIndex, queries: DataFrame, facet: str) -> DataFrame:
 def _best_admitted(index: TermIndex, terms: DataFrame, k: int) -> DataFrame:
     """The best documents that meet the conditions in ``request, token, required, excluded``, exactly.
 
-    Only the head of each request's ranking is checked. A request is finished once that holds ``k``
-    admitted documents or is the whole ranking, and only the others go deeper. When the head would be
-    as long as the list of a required word, that word's holders are checked instead.
+    Requests whose conditions can strike no match are searched as usual. Of the others, only the head
+    of the ranking is checked. A request is finished once that holds ``k`` admitted documents or is the
+    whole ranking, and only the rest go deeper. When the head would be as long as the list of a
+    required word, that word's holders are checked instead.
     """
-    terms, depth, found = _describe_terms(index, terms), max(k, LEAD_SIZE), []
+    described, postings = materialize(_describe_terms(index, terms)), Searcher(index).postings
+    unconditional = described.where("NOT has_conditions AND NOT excluded").withColumn("depth", F.lit(k))
+    terms, depth, found = described.where("has_conditions"), max(k, LEAD_SIZE), [postings.contenders(unconditional)]
     while True:
         terms, total = measured(
             terms.withColumn("by_holders", F.coalesce(F.col("rarest_df") <= depth, F.lit(False))),
@@ -112,7 +115,7 @@ def _best_admitted(index: TermIndex, terms: DataFrame, k: int) -> DataFrame:
             return best_hits(reduce(DataFrame.unionByName, found), k)
 
         wanted = terms.where("NOT by_holders AND NOT excluded").select("request", "token")
-        heads = materialize(Searcher(index).postings.best(wanted, depth))
+        heads = materialize(postings.best(wanted, depth))
         candidates = heads.select("request", "doc_id").union(_holders(index, terms.where("by_holders AND rarest")))
         admitted = materialize(_admitted_ranks(index, terms, candidates))
         filled = admitted.groupBy("request").count().where(F.col("count") >= k)
@@ -126,12 +129,14 @@ def _describe_terms(index: TermIndex, terms: DataFrame) -> DataFrame:
     request = Window.partitionBy("request")
     df = F.coalesce("df", F.lit(0))
     required, excluded = F.col("required"), F.col("excluded")
+    some_may_lack = F.bool_or(required).over(request) & (F.count_if(~excluded).over(request) > 1)
     described = lookup(terms, index.vocabulary.table(), "token", "left").withColumns(
         {
             "rarest": required & (F.row_number().over(request.orderBy(required.desc(), df, "token")) == 1),
             "n_required": F.count_if(required).over(request),
             "rarest_df": F.min(F.when(required, df)).over(request),
             "n_matches": F.sum(F.when(~excluded, df)).over(request),
+            "has_conditions": some_may_lack | F.bool_or(excluded & (df > 0)).over(request),
             "is_futile": F.bool_or(required & excluded).over(request),
         }
     )

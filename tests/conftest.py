@@ -31,6 +31,9 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs end before the optimising compiler could pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # Without its native library, Hadoop starts a process for every file, checksum and marker that it writes.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
             # No result may depend on the time zone, so the tests run in an unusual one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
