@@ -24,6 +24,9 @@ ROW_OVERHEAD_BYTES = 16
 # Unlinked nodes above this share of a shard are placed first, so that the smaller ones can make up for them.
 _BULKY_SHARE = 1 / 24
 
+# Equal texts that are too many for one shard are linked in stars of about this share of a shard at most.
+_STAR_SHARE = 0.75
+
 
 @dataclass(frozen=True)
 class Propagation:
@@ -53,17 +56,20 @@ def shard_documents(
     :param links: pairs of ids that should share a shard. By default, documents with equal texts.
     """
     content = F.coalesce("text", F.lit("")).cast("binary")
-    rows = materialize(
+    rows, total = measured(
         documents.select(
             "doc_id",
             F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(content)).alias("node"),
             (F.octet_length(content).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
             F.crc32(content).alias("text_crc32"),
             F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_hash"),
-        )
+        ),
+        size="sum(size)",
     )
+    if links is None:
+        links = _equal_text_links(rows, _STAR_SHARE * max(total["size"], 1) / max(n_shards, 1))
     nodes = rows.groupBy("node").agg(F.sum("size").alias("size"))
-    shards = balanced_shards(nodes, _equal_text_links(rows) if links is None else links, n_shards, propagation)
+    shards = balanced_shards(nodes, links, n_shards, propagation)
     placed = materialize(lookup(rows.drop("text_hash"), shards, "node"))
     release(rows)
     slotted = with_total_before(placed, F.lit(1), ["shard"], [F.lit("slot"), F.col("node"), F.col("text_crc32")])
@@ -117,12 +123,15 @@ def balanced_shards(
     return labels.unionByName(_level_up(unlinked, sizes["all"] - sum(loads), loads)).select("node", "shard")
 
 
-def _equal_text_links(rows: DataFrame) -> DataFrame:
-    """A star for each group of equal texts, which connects it with one link per member."""
+def _equal_text_links(rows: DataFrame, star_size: float) -> DataFrame:
+    """A star for each group of equal texts, which takes one link per member. A very large group gets several."""
     text = ["text_hash", "text_crc32", "size"]
     rows = rows.where(F.col("text_hash").isNotNull()).select("node", *text)
-    groups = rows.groupBy(*text).agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    return lookup(rows, groups, text).select("node", "hub")
+    groups = rows.groupBy(*text).count().where(F.col("count") > 1)
+    star = F.pmod(F.xxhash64(F.lit("star"), "node"), F.ceil(F.col("count") * F.col("size") / star_size))
+    copies = materialize(lookup(rows, groups, text).select("node", *text, star.alias("star")))
+    hubs = copies.groupBy(*text, "star").agg(F.min("node").alias("hub"))
+    return lookup(copies, hubs, [*text, "star"]).select("node", "hub")
 
 
 def _wishes(edges: DataFrame, labels: DataFrame, room: Column) -> DataFrame:

@@ -48,7 +48,9 @@ def test_equal_texts_share_a_shard_unless_they_overflow_it(spark, built_ins_only
     assert all(abs(load - loads.total() / 8) <= max(row[1] for row in placed) for load in loads.values())
     assert all(sorted(own) == list(range(len(own))) for own in slots.values())
     assert all(len(shards_of[zlib.crc32(text.encode())]) == 1 for text in [*groups, "twice"])
-    assert max(shards_of[zlib.crc32(hot.encode())].values()) > 0.7 * loads.total() / 8
+    hot_shards = shards_of[zlib.crc32(hot.encode())]
+    assert max(hot_shards.values()) > 0.7 * loads.total() / 8
+    assert sum(size for _, size in hot_shards.most_common(4)) > 0.8 * hot_shards.total()
 
 
 def test_propagation_cuts_few_links_of_a_graph_with_communities(spark):
