@@ -92,7 +92,7 @@ def binary_rows(matrix: np.ndarray) -> pa.Array:
     return binary_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
-def list_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """The lists that lie between consecutive ``bounds``."""
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 

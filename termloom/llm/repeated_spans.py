@@ -7,19 +7,23 @@ Whether a path repeats is decided on the words found at its source coordinates,
 
 Most text never enters the graph. Equal windows have the same minimiser, the smallest hash among their
 shorter runs of words, so a window whose minimiser occurs once is unique. That screen loses nothing.
+Tasks gather the places of each node and path before the shuffle, so a passage that millions of texts
+share travels as a few rows per task.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import bind
-from termloom.llm.batches import Arrays, map_chunks, offsets_of, ranges, run_starts
+from termloom.llm.batches import Arrays, list_array, map_chunks, offsets_of, ranges, run_starts
 from termloom.llm.rows import attach, row_key
 from termloom.llm.text_statistics import WORD, words
 from termloom.llm.words import combine, over_windows, split_words, window_starts, word_hashes
@@ -29,6 +33,8 @@ from termloom.plans.sizing import spread
 
 WINDOW_WORDS = 35
 
+_GRAPH_CHUNK_BYTES = 4 << 20
+
 
 def find_repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Per row: ``doc_id``, its repeated ``spans`` of word numbers, ``n_removed`` words in them, and the ``kept_text``.
@@ -65,7 +71,8 @@ def _spans_by_text(documents: DataFrame, window: int) -> DataFrame:
     paths = _nonbranching_paths(passages, window)
 
     repeated = materialize(paths.groupBy("spelling").agg(F.sum("copies").alias("n")).where("n > 1").drop("n"))
-    stretches = lookup(paths, repeated, "spelling", "left_semi").groupBy("digest").agg(_joined_up().alias("stretches"))
+    stretches = lookup(paths, repeated, "spelling", "left_semi").select(F.inline("places"))
+    stretches = stretches.groupBy("digest").agg(_joined_up().alias("stretches"))
     located = lookup(sources.select("key", "offset", "digest"), stretches, "digest")
     located = located.select("key", "offset", F.inline("stretches"))
     span = _span(F.col("offset") + F.col("start"), F.col("offset") + F.col("end") + (window - 1))
@@ -87,35 +94,36 @@ def _suspect_passages(texts: DataFrame, window: int) -> DataFrame:
     release(seeds, repeated)
 
     def passage(stretch: Column) -> Column:
-        return F.struct(stretch["start"].alias("offset"), _spell(stretch, window).alias("text"))
+        covered = F.slice("words", stretch["start"] + 1, stretch["end"] - stretch["start"] + (window - 1))
+        return F.struct(stretch["start"].alias("offset"), F.concat_ws(" ", covered).alias("text"))
 
     rows = texts.join(suspects.hint("shuffle_hash"), "key").withColumn("words", words("text"))
     # The word count is a second use of the words, which keeps them from being split anew for each stretch.
     rows = rows.select("key", F.inline(F.when(F.size("words") > 0, F.transform("stretches", passage))))
-    sources = materialize(rows.withColumn("digest", _digest(F.col("text"))))
+    sources = materialize(rows.withColumn("digest", F.unhex(F.substring(F.sha2("text", 256), 1, 32))))
     release(suspects)
     return sources
 
 
 def _nonbranching_paths(passages: DataFrame, window: int) -> DataFrame:
-    """Each passage cut at the junctions: edges from ``start`` to ``end``, and a digest of their ``spelling``."""
-    schema = "passage long, at int, node long, turn long"
-    visits = map_chunks(spread(passages.select("passage", "text")), partial(_node_visits, window=window), schema)
-    nodes = visits.groupBy("node").agg((F.min("turn") != F.max("turn")).alias("branches"))
+    """The passages cut at the junctions: a digest of each path's ``spelling``, its ``copies`` and its ``places``."""
+    visits = map_chunks(
+        spread(passages.select("passage", "text")),
+        partial(_node_visits, window=window),
+        "node long, least_turn long, greatest_turn long, places array<struct<passage: long, at: int>>",
+        chunk_size=_GRAPH_CHUNK_BYTES,
+    )
+    nodes = visits.groupBy("node").agg((F.min("least_turn") != F.max("greatest_turn")).alias("branches"))
     junctions = materialize(nodes.where("branches").select("node"))
-    cuts = lookup(visits.drop("turn"), junctions.hint("shuffle_hash"), "node", "left_semi")
-    cuts = cuts.groupBy("passage").agg(F.collect_list("at").alias("cuts"))
-
-    rows = passages.join(cuts, "passage", "left").withColumn("words", F.split("text", " "))
-    ends = F.array(F.lit(0), F.size("words") - (window - 1))
-    rows = rows.withColumn("cuts", F.sort_array(F.array_union(F.coalesce("cuts", F.array()), ends)))
-
-    def path(end: Column, i: Column) -> Column:
-        span = _span(F.get("cuts", i), end)
-        return span.withField("spelling", _digest(_spell(span, window)))
-
-    paths = F.transform(F.slice("cuts", 2, F.size("cuts") - 1), path)
-    stored = materialize(rows.select("digest", "copies", F.inline(paths)))
+    cuts = lookup(visits.select("node", "places"), junctions.hint("shuffle_hash"), "node", "left_semi")
+    cuts = cuts.select(F.inline("places")).groupBy("passage").agg(F.collect_list("at").alias("cuts"))
+    paths = map_chunks(
+        passages.join(cuts, "passage", "left"),
+        partial(_spelled_paths, window=window),
+        "spelling binary, copies long, places array<struct<digest: binary, start: int, end: int>>",
+        chunk_size=_GRAPH_CHUNK_BYTES,
+    )
+    stored = materialize(paths)
     release(junctions)
     return stored
 
@@ -138,15 +146,38 @@ def _minimiser_runs(chunk: pa.RecordBatch, window: int) -> Arrays:
 
 
 def _node_visits(chunk: pa.RecordBatch, window: int) -> Arrays:
-    """Each node that a passage visits, with a hash of the edges by which it comes and goes. An end counts as edge 0."""
+    """Each node with the places that visit it. A turn is a hash of the edges in and out; an end counts as edge 0."""
     found = split_words(chunk["text"])
     passage, first_word = window_starts(found, window - 1)
     nodes = over_windows(word_hashes(found), window - 1)[first_word]
     edges = np.zeros(len(nodes) + 1, np.uint64)
     edges[1:-1] = combine(nodes[:-1], nodes[1:]) * (passage[:-1] == passage[1:])
-    turns = combine(edges[:-1], edges[1:])
-    at = first_word - found.bounds[passage]
-    return [chunk["passage"].take(passage), at, nodes.view(np.int64), turns.view(np.int64)]
+    order = nodes.argsort()
+    nodes, turns = nodes[order].view(np.int64), combine(edges[:-1], edges[1:])[order].view(np.int64)
+    firsts, passage = run_starts(nodes), passage[order]
+    places = _places(firsts, passage=chunk["passage"].take(passage), at=first_word[order] - found.bounds[passage])
+    return [nodes[firsts], np.minimum.reduceat(turns, firsts), np.maximum.reduceat(turns, firsts), places]
+
+
+def _spelled_paths(chunk: pa.RecordBatch, window: int) -> Arrays:
+    """Each path between two cuts, known by the words that its passage has there, with all places that spell it."""
+    found = split_words(chunk["text"])
+    n_edges = (np.diff(found.bounds) - (window - 1)).tolist()
+    cuts = (sorted({0, *(own or ()), n}) for own, n in zip(chunk["cuts"].to_pylist(), n_edges))
+    paths = ((passage, *ends) for passage, own in enumerate(cuts) for ends in pairwise(own))
+    passage, start, end = np.fromiter(paths, np.dtype((np.int64, 3))).T
+    first_word, data = found.bounds[passage], found.data.tobytes()
+    extents = zip(found.starts[first_word + start], found.ends[first_word + end + (window - 2)])
+    spellings = pa.array((xxhash.xxh3_128_digest(data[a:b]) for a, b in extents), pa.binary()).dictionary_encode()
+    order = spellings.indices.to_numpy().argsort()
+    firsts, passage = run_starts(spellings.indices.to_numpy()[order]), passage[order]
+    places = _places(firsts, digest=chunk["digest"].take(passage), start=start[order], end=end[order])
+    return [spellings.dictionary, np.add.reduceat(chunk["copies"].to_numpy()[passage], firsts), places]
+
+
+def _places(firsts: np.ndarray, **fields: pa.Array | np.ndarray) -> pa.Array:
+    places = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return list_array(places, np.append(firsts, len(places)))
 
 
 def _span(start: Column, end: Column) -> Column:
@@ -166,15 +197,6 @@ def _merged(spans: Column) -> Column:
     return F.zip_with(opening["start"], closing["end"], _span)
 
 
-def _spell(windows: Column, window: int) -> Column:
-    """The part of ``words`` that a range of windows covers."""
-    return F.concat_ws(" ", F.slice("words", windows["start"] + 1, windows["end"] - windows["start"] + (window - 1)))
-
-
-def _digest(text: Column) -> Column:
-    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
-
-
 def _without(spans: Column) -> Column:
     """The text without the words of the spans. Every other word keeps the white space that followed it."""
     starts = F.concat(F.array(F.lit(0)), spans["end"])

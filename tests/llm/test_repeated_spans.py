@@ -61,11 +61,12 @@ def test_graphs_that_branch_everywhere(spark, as_if_large, window, alphabet):
 
 
 def test_a_shared_passage_compacts_to_one_path(spark):
-    rows = [(1, "one", 1, "a b c d e f g h"), (2, "two", 1, "x c d e f g y")]
-    passages = table(spark, rows, "passage long, digest string, copies long, text string")
-    paths = {row[:1] + row[2:4]: row[4] for row in rows_of(repeated_spans._nonbranching_paths(passages, 3))}
-    assert sorted(paths) == [("one", 0, 2), ("one", 2, 5), ("one", 5, 6), ("two", 0, 1), ("two", 1, 4), ("two", 4, 5)]
-    assert paths["one", 2, 5] == paths["two", 1, 4] and len(set(paths.values())) == 5
+    rows = [(1, b"1", 1, "a b c d e f g h"), (2, b"2", 1, "x c d e f g y")]
+    passages = table(spark, rows, "passage long, digest binary, copies long, text string")
+    found = repeated_spans._nonbranching_paths(passages, 3).selectExpr("inline(places)", "spelling")
+    paths = {(int(digest), start, end): spelling for digest, start, end, spelling in rows_of(found)}
+    assert sorted(paths) == [(1, 0, 2), (1, 2, 5), (1, 5, 6), (2, 0, 1), (2, 1, 4), (2, 4, 5)]
+    assert paths[1, 2, 5] == paths[2, 1, 4] and len(set(paths.values())) == 5
 
 
 def test_removal_keeps_layout_and_other_columns(spark):
