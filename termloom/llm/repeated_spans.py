@@ -7,14 +7,14 @@ Whether a path repeats is decided on the words found at its source coordinates,
 
 Most text never enters the graph. Equal windows have the same minimiser, the smallest hash among their
 shorter runs of words, so a window whose minimiser occurs once is unique. That screen loses nothing.
-Tasks gather the places of each node and path before the shuffle, so a passage that millions of texts
-share travels as a few rows per task.
+The rest is packed into bundles, and all places of a node or path in a bundle travel as one row, so a
+passage that millions of texts share makes a few rows per bundle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ from termloom.plans.sizing import spread
 
 WINDOW_WORDS = 35
 
-_GRAPH_CHUNK_BYTES = 4 << 20
+_BUNDLE_BYTES = 1 << 20
 
 
 def find_repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -67,12 +67,13 @@ def _spans_by_text(documents: DataFrame, window: int) -> DataFrame:
     texts = documents.select(row_key("text").alias("key"), "text").where(F.col("text").isNotNull())
     sources = _suspect_passages(texts, window)
     distinct = sources.groupBy("digest").agg(F.count("*").alias("copies"), F.first("text").alias("text"))
-    passages = materialize(distinct.withColumn("passage", F.monotonically_increasing_id()))
-    paths = _nonbranching_paths(passages, window)
+    bundles = _bundles(distinct)
+    paths = _nonbranching_paths(bundles, window)
 
     repeated = materialize(paths.groupBy("spelling").agg(F.sum("copies").alias("n")).where("n > 1").drop("n"))
-    stretches = lookup(paths, repeated, "spelling", "left_semi").select(F.inline("places"))
-    stretches = stretches.groupBy("digest").agg(_joined_up().alias("stretches"))
+    marks = lookup(paths, repeated, "spelling", "left_semi").groupBy("bundle").agg(_all("starts"), _all("ends"))
+    marks = bundles.select("bundle", "digests", "n_words").join(marks, "bundle")
+    stretches = _map_bundles(marks, _stretches_by_passage, "digest binary, stretches array<struct<start int, end int>>")
     located = lookup(sources.select("key", "offset", "digest"), stretches, "digest")
     located = located.select("key", "offset", F.inline("stretches"))
     span = _span(F.col("offset") + F.col("start"), F.col("offset") + F.col("end") + (window - 1))
@@ -80,7 +81,7 @@ def _spans_by_text(documents: DataFrame, window: int) -> DataFrame:
     spans = spans.withColumn("spans", _merged(F.col("spans")))
     n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     spans = materialize(spans.withColumn("n_removed", n_removed))
-    release(sources, passages, paths, repeated)
+    release(sources, bundles, paths, repeated)
     return spans
 
 
@@ -105,27 +106,34 @@ def _suspect_passages(texts: DataFrame, window: int) -> DataFrame:
     return sources
 
 
-def _nonbranching_paths(passages: DataFrame, window: int) -> DataFrame:
-    """The passages cut at the junctions: a digest of each path's ``spelling``, its ``copies`` and its ``places``."""
-    visits = map_chunks(
-        spread(passages.select("passage", "text")),
-        partial(_node_visits, window=window),
-        "node long, least_turn long, greatest_turn long, places array<struct<passage: long, at: int>>",
-        chunk_size=_GRAPH_CHUNK_BYTES,
-    )
+def _bundles(passages: DataFrame) -> DataFrame:
+    """Rows of many passages each. From here on, a place is the number of a word within its ``bundle``."""
+
+    def pack(chunk: pa.RecordBatch) -> Arrays:
+        columns = chunk["digest"], chunk["copies"], chunk["text"], np.diff(split_words(chunk["text"]).bounds)
+        return [list_array(column, np.array([0, len(chunk)])) for column in columns]
+
+    schema = "digests array<binary>, copies array<long>, texts array<string>, n_words array<int>"
+    packed = map_chunks(passages, pack, schema, chunk_size=_BUNDLE_BYTES)
+    return materialize(packed.withColumn("bundle", F.monotonically_increasing_id()))
+
+
+def _map_bundles(bundles: DataFrame, function: Callable[[pa.RecordBatch], Arrays], schema: str) -> DataFrame:
+    return map_chunks(bundles, function, schema, sized_by="digests", chunk_size=1)
+
+
+def _nonbranching_paths(bundles: DataFrame, window: int) -> DataFrame:
+    """The passages cut at the junctions: per bundle and ``spelling``, its ``copies``, ``starts`` and ``ends``."""
+    schema = "node long, least_turn long, greatest_turn long, bundle long, places array<int>"
+    visits = _map_bundles(bundles, partial(_node_visits, window=window), schema)
     nodes = visits.groupBy("node").agg((F.min("least_turn") != F.max("greatest_turn")).alias("branches"))
     junctions = materialize(nodes.where("branches").select("node"))
-    cuts = lookup(visits.select("node", "places"), junctions.hint("shuffle_hash"), "node", "left_semi")
-    cuts = cuts.select(F.inline("places")).groupBy("passage").agg(F.collect_list("at").alias("cuts"))
-    paths = map_chunks(
-        passages.join(cuts, "passage", "left"),
-        partial(_spelled_paths, window=window),
-        "spelling binary, copies long, places array<struct<digest: binary, start: int, end: int>>",
-        chunk_size=_GRAPH_CHUNK_BYTES,
-    )
-    stored = materialize(paths)
+    cuts = lookup(visits.select("node", "bundle", "places"), junctions.hint("shuffle_hash"), "node", "left_semi")
+    with_cuts = bundles.join(cuts.groupBy("bundle").agg(_all("places")), "bundle", "left")
+    schema = "spelling binary, copies long, bundle long, starts array<int>, ends array<int>"
+    paths = materialize(_map_bundles(with_cuts, partial(_spelled_paths, window=window), schema))
     release(junctions)
-    return stored
+    return paths
 
 
 def _minimiser_runs(chunk: pa.RecordBatch, window: int) -> Arrays:
@@ -145,39 +153,53 @@ def _minimiser_runs(chunk: pa.RecordBatch, window: int) -> Arrays:
     return [chunk["key"].take(text), minimisers.view(np.int64), n_seen, start, start + n_windows]
 
 
-def _node_visits(chunk: pa.RecordBatch, window: int) -> Arrays:
+def _node_visits(bundle: pa.RecordBatch, window: int) -> Arrays:
     """Each node with the places that visit it. A turn is a hash of the edges in and out; an end counts as edge 0."""
-    found = split_words(chunk["text"])
-    passage, first_word = window_starts(found, window - 1)
-    nodes = over_windows(word_hashes(found), window - 1)[first_word]
+    found = split_words(bundle["texts"].flatten())
+    passage, place = window_starts(found, window - 1)
+    nodes = over_windows(word_hashes(found), window - 1)[place]
     edges = np.zeros(len(nodes) + 1, np.uint64)
     edges[1:-1] = combine(nodes[:-1], nodes[1:]) * (passage[:-1] == passage[1:])
     order = nodes.argsort()
     nodes, turns = nodes[order].view(np.int64), combine(edges[:-1], edges[1:])[order].view(np.int64)
-    firsts, passage = run_starts(nodes), passage[order]
-    places = _places(firsts, passage=chunk["passage"].take(passage), at=first_word[order] - found.bounds[passage])
-    return [nodes[firsts], np.minimum.reduceat(turns, firsts), np.maximum.reduceat(turns, firsts), places]
+    firsts = run_starts(nodes)
+    extremes = np.minimum.reduceat(turns, firsts), np.maximum.reduceat(turns, firsts)
+    return [nodes[firsts], *extremes, *_in_bundle(bundle, firsts, place[order])]
 
 
-def _spelled_paths(chunk: pa.RecordBatch, window: int) -> Arrays:
+def _spelled_paths(bundle: pa.RecordBatch, window: int) -> Arrays:
     """Each path between two cuts, known by the words that its passage has there, with all places that spell it."""
-    found = split_words(chunk["text"])
-    n_edges = (np.diff(found.bounds) - (window - 1)).tolist()
-    cuts = (sorted({0, *(own or ()), n}) for own, n in zip(chunk["cuts"].to_pylist(), n_edges))
-    paths = ((passage, *ends) for passage, own in enumerate(cuts) for ends in pairwise(own))
-    passage, start, end = np.fromiter(paths, np.dtype((np.int64, 3))).T
-    first_word, data = found.bounds[passage], found.data.tobytes()
-    extents = zip(found.starts[first_word + start], found.ends[first_word + end + (window - 2)])
-    spellings = pa.array((xxhash.xxh3_128_digest(data[a:b]) for a, b in extents), pa.binary()).dictionary_encode()
+    found = split_words(bundle["texts"].flatten())
+    last_nodes = found.bounds[1:] - (window - 1)
+    cuts = np.unique(np.concatenate([found.bounds[:-1], bundle["places"].flatten().to_numpy(), last_nodes]))
+    starts, ends = np.setdiff1d(cuts, last_nodes), np.setdiff1d(cuts, found.bounds)
+    data, extents = found.data.tobytes(), zip(found.starts[starts].tolist(), found.ends[ends + (window - 2)].tolist())
+    spellings = pa.array([xxhash.xxh3_128_digest(data[a:b]) for a, b in extents]).dictionary_encode()
     order = spellings.indices.to_numpy().argsort()
-    firsts, passage = run_starts(spellings.indices.to_numpy()[order]), passage[order]
-    places = _places(firsts, digest=chunk["digest"].take(passage), start=start[order], end=end[order])
-    return [spellings.dictionary, np.add.reduceat(chunk["copies"].to_numpy()[passage], firsts), places]
+    firsts, starts, ends = run_starts(spellings.indices.to_numpy()[order]), starts[order], ends[order]
+    copies = bundle["copies"].flatten().to_numpy()[np.searchsorted(last_nodes, starts)]
+    return [spellings.dictionary, np.add.reduceat(copies, firsts), *_in_bundle(bundle, firsts, starts, ends)]
+
+
+def _stretches_by_passage(bundle: pa.RecordBatch) -> Arrays:
+    """The repeated paths of a bundle, joined where they touch, and counted from the start of their passage again."""
+    starts, ends = (bundle[name].flatten().to_numpy() for name in ("starts", "ends"))
+    starts, ends = np.setdiff1d(starts, ends), np.setdiff1d(ends, starts)
+    bounds = offsets_of(bundle["n_words"].flatten().to_numpy())
+    passage = np.searchsorted(bounds, starts, "right") - 1
+    stretches = pa.StructArray.from_arrays([starts - bounds[passage], ends - bounds[passage]], ["start", "end"])
+    firsts = run_starts(passage)
+    return [bundle["digests"].flatten().take(passage[firsts]), list_array(stretches, np.append(firsts, len(passage)))]
+
+
+def _in_bundle(bundle: pa.RecordBatch, firsts: np.ndarray, *places: np.ndarray) -> Arrays:
+    """For each of the groups that begin at ``firsts``, the bundle's id and the group's lists of places."""
+    lists = (list_array(own, np.append(firsts, len(own))) for own in places)
+    return [bundle["bundle"].to_numpy().repeat(len(firsts)), *lists]
 
 
-def _places(firsts: np.ndarray, **fields: pa.Array | np.ndarray) -> pa.Array:
-    places = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-    return list_array(places, np.append(firsts, len(places)))
+def _all(lists: str) -> Column:
+    return F.flatten(F.collect_list(lists)).alias(lists)
 
 
 def _span(start: Column, end: Column) -> Column:

@@ -55,18 +55,17 @@ def test_shared_passages_periodic_texts_and_odd_rows(spark):
 
 
 @pytest.mark.parametrize(("window", "alphabet"), [(2, "abcdefghijklmnopqrstuvwxyz0123456789"), (12, "ab")])
-def test_graphs_that_branch_everywhere(spark, as_if_large, window, alphabet):
+def test_graphs_that_branch_everywhere(spark, as_if_large, monkeypatch, window, alphabet):
+    monkeypatch.setattr(repeated_spans, "_BUNDLE_BYTES", 200)
     random = Random(window)
     assert_like_brute_force(spark, [(i, " ".join(random.choices(alphabet, k=i))) for i in range(60)], window)
 
 
 def test_a_shared_passage_compacts_to_one_path(spark):
-    rows = [(1, b"1", 1, "a b c d e f g h"), (2, b"2", 1, "x c d e f g y")]
-    passages = table(spark, rows, "passage long, digest binary, copies long, text string")
-    found = repeated_spans._nonbranching_paths(passages, 3).selectExpr("inline(places)", "spelling")
-    paths = {(int(digest), start, end): spelling for digest, start, end, spelling in rows_of(found)}
-    assert sorted(paths) == [(1, 0, 2), (1, 2, 5), (1, 5, 6), (2, 0, 1), (2, 1, 4), (2, 4, 5)]
-    assert paths[1, 2, 5] == paths[2, 1, 4] and len(set(paths.values())) == 5
+    rows = [(b"1", 1, "a b c d e f g h"), (b"2", 1, "x c d e f g y")]
+    bundles = repeated_spans._bundles(table(spark, rows, "digest binary, copies long, text string").coalesce(1))
+    paths = repeated_spans._nonbranching_paths(bundles, 3).selectExpr("ends[0] - starts[0] AS n_edges", "copies")
+    assert_rows(paths, [(3, 2), (2, 1), (1, 1), (1, 1), (1, 1)])
 
 
 def test_removal_keeps_layout_and_other_columns(spark):
