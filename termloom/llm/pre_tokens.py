@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from termloom.llm.batches import offsets_of
@@ -14,14 +15,38 @@ from termloom.llm.batches import offsets_of
 # The split pattern of byte-level BPE vocabularies.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that came after Unicode 16.0. tiktoken and tokenizers take them as unassigned.
+_NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF
+    2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER_CHARACTER = "[" + "".join(regex.sub(r"\w+", r"\\x{\g<0>}", _NEWER_CODE_POINTS).split()) + "]"
+_NEVER_ASSIGNED = "\uffff"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, or else in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def pre_tokenize(texts: Iterable[str], pattern: str) -> tuple[pa.Array, np.ndarray]:
-    """The matches of ``pattern`` in all texts as one binary array, and the bounds of each text's matches in it."""
-    find_all = regex.compile(pattern).findall
-    per_text = [pa.array(find_all(text, concurrent=False), pa.binary()) for text in texts]
+def pre_tokenize(texts: Sequence[str], pattern: str) -> tuple[pa.Array, np.ndarray]:
+    """The matches of ``pattern`` in all texts as one binary array, and the bounds of each text's matches in it.
+
+    Letters and digits are those of Unicode 16.0, also where the ``regex`` package knows more.
+    """
+    compiled = regex.compile(pattern)
+
+    def split_with_stand_ins(text: str) -> list[str]:
+        masked = pc.replace_substring_regex(text, _NEWER_CHARACTER, _NEVER_ASSIGNED).as_py()
+        return [text[match.start() : match.end()] for match in compiled.finditer(masked)]
+
+    has_newer = pc.match_substring_regex(pa.array(texts, pa.large_string()), _NEWER_CHARACTER).to_pylist()
+    per_text = [
+        pa.array(split_with_stand_ins(text) if newer else compiled.findall(text, concurrent=False), pa.binary())
+        for text, newer in zip(texts, has_newer)
+    ]
     return pa.concat_arrays(per_text), offsets_of([len(pieces) for pieces in per_text])

@@ -28,7 +28,7 @@ from tests.llm.support import ODD_TEXTS, documents_of, made_up_prose, with_clash
 from tests.support import assert_rows, table
 
 FRAGMENTS = [
-    *"a aa the l 0 00 . .. = -- ' 're 'll é 日本 😀 <| <|endoftext|>".split(),
+    *"a aa the l 0 00 . .. = -- ' 're 'll é 日本 😀 \u088f \U00011de0 <| <|endoftext|>".split(),
     *(" ", "  ", "\n", "\n\n", "\r\n", "\t", " ", "\u0085", "\x1c"),
 ]
 LONG_PRE_TOKENS = ["a" * 100_001, " " * 30_000 + "x", "".join(Random(0).choices("etaoinshr", k=60_000)), "=-" * 20_000]
@@ -79,6 +79,14 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(vocabulary):
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_code_point_is_split_off_as_the_libraries_do_it(vocabulary, counter):
+    # After a letter or digit, 's is one token. Any other character takes the apostrophe with it.
+    characters = [chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = ["'s".join(characters[start : start + 257]) for start in range(0, len(characters), 256)]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(library_encoder().encode_ordinary, texts))
+    assert [counts[-1] for counts in counter.prefix_counts(texts).to_pylist()] == list(map(library_counter(), texts))
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_vocabularies_with_ranks_in_any_order_encode_like_the_library(seed):
     random = Random(seed)
