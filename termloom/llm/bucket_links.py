@@ -6,8 +6,12 @@
 3. Each neighbourhood is cut into blocks of bounded size. Two blocks meet in one tile, where the full
    contents of their bucket mates are compared. A pair belongs to exactly one tile however many buckets
    it shared, so tiles report just a count and a representative for each item.
+4. A neighbourhood of several blocks is first divided into zones around a centre. The core is so close to
+   it that any two members must be linked, so those links are counted and not compared. The outside is
+   too far from it to link with the core. Only the rim between them is compared with the core.
 
-A bucket or neighbourhood of any size is thus spread over tasks, and nothing is capped.
+A bucket or neighbourhood of any size is thus spread over tasks, a tight family of near copies takes
+time in proportion to its size, and nothing is capped.
 """
 
 from __future__ import annotations
@@ -28,11 +32,18 @@ CODE_BITS = 512
 BLOCK_ITEMS = 1024
 BLOCK_BYTES = 6 << 20
 
+CORE, RIM, OUTSIDE = range(3)
+_ZONES_MET = [[RIM], [CORE, RIM, OUTSIDE], [RIM, OUTSIDE]]
+
 _TILE = ("group", "low", "high")
+_N_WITNESSES = 3
 
 # Given the contents of a tile and its two sides, the matrix of which pairs are linked.
 Comparison = Callable[[pa.Array, slice, slice], np.ndarray]
 
+# Given the contents of a few witnesses and of some members, each member's zone around the witnesses' centre.
+Zoning = Callable[[pa.Array, pa.Array], np.ndarray]
+
 
 def distinct_items(rows: DataFrame) -> DataFrame:
     """One row per non-null ``digest``: its smallest ``id`` as ``item``, its ``copies``, and its other columns."""
@@ -47,29 +58,65 @@ def shared_buckets(members: DataFrame, *statistics: Column) -> DataFrame:
     return lookup(members.select("bucket", "item"), buckets, "bucket")
 
 
+def with_hubs(buckets: DataFrame, items: DataFrame, max_distance: int, block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """Stored ``shared_buckets`` with ``hub`` and ``n_loose``. In a crowded one, codes close to one member's join it."""
+    crowded, roomy = buckets.where(F.col("size") > block_items), buckets.where(F.col("size") <= block_items)
+    roomy = roomy.withColumns({"hub": F.lit(None).cast("long"), "n_loose": F.col("size")})
+    if crowded.isEmpty():
+        return roomy
+    coded = materialize(crowded.join(items.select("item", "code"), "item"))
+    hubs = coded.groupBy("bucket").agg(F.min_by(F.struct("item", "code"), F.xxhash64("item")).alias("hub"))
+    hub = F.when(_hamming_distance("code", "hub.code") <= max_distance, F.col("hub.item")).alias("hub")
+    joined = materialize(lookup(coded, hubs, "bucket").select("bucket", "item", "size", hub))
+    counts = joined.groupBy("bucket").agg(F.count_if(F.col("hub").isNull()).alias("n_loose"))
+    crowded = materialize(lookup(joined, counts, "bucket"))
+    release(coded, joined)
+    return roomy.unionByName(crowded)
+
+
 def link_items(
     buckets: DataFrame,
     items: DataFrame,
     contents: DataFrame,
     max_distance: int,
     compare: Comparison,
+    zoning: Zoning,
     block_items: int = BLOCK_ITEMS,
 ) -> DataFrame:
     """Each linked ``item`` with ``n_links``, the copies of the items it is linked to, and its ``component``.
 
-    :param buckets: the result of ``shared_buckets``. If it has a ``hub`` column, the buckets with a hub are
-        known to be alike, and join that item's neighbourhood without comparing codes.
+    :param buckets: ``shared_buckets`` with two more columns. A member with a ``hub`` joins that item's
+        neighbourhood at once. Only the ``n_loose`` others of its bucket have their codes compared with all.
     :param items: ``item``, ``copies``, a ``code`` of ``CODE_BITS`` bits, and ``n_bytes``, the size of its content.
     :param contents: ``item`` and ``content``. Other ids and repeated rows are ignored.
     :param max_distance: the most bits in which the codes of linked items are expected to differ.
     """
+
+    def load(members: DataFrame) -> DataFrame:
+        return contents.join(members.hint("shuffle_hash"), "item")
+
+    def verify(placed: DataFrame) -> DataFrame:
+        tiled = placed.select("group", "own", F.explode("others").alias("other"), "item", "copies", "content")
+        return _map_tiles(tiled, lambda batch: _verify(batch, compare), "item long, root long, n_links long")
+
     neighbourhoods = connected_components(_screen(buckets, items, max_distance, block_items)).toDF("item", "group")
     members = materialize(neighbourhoods.join(items.select("item", "copies", "n_bytes"), "item"))
-    placed = materialize(_place_in_blocks(members, buckets, block_items))
-    loaded = contents.join(placed.hint("shuffle_hash"), "item")
-    tiled = loaded.select("group", "own", F.explode("others").alias("other"), "item", "copies", "content")
-    found = materialize(_map_tiles(tiled, lambda batch: _verify(batch, compare), "item long, root long, n_links long"))
-    release(members, placed)
+    witnesses = F.array(*(F.min_by("item", F.xxhash64(F.lit(seed), "item")) for seed in range(_N_WITNESSES)))
+    sizes = members.groupBy("group").agg(_n_blocks(block_items), witnesses.alias("witnesses"))
+    large, totals = measured(sizes.where(F.col("n_blocks") > 1), n_large="count(1)")
+    one_block = {"own": F.lit(0).cast("long"), "others": F.array(F.lit(0).cast("long"))}
+    if totals["n_large"]:
+        loaded = materialize(load(lookup(members, large, "group", "left")))
+        whole, cut = loaded.where(F.col("n_blocks").isNull()), loaded.where(F.col("n_blocks").isNotNull())
+        placed = _place_in_blocks(cut, zoning, block_items)
+        mates = materialize(placed.join(buckets, "item").select("bucket", "group", "zone", "item", "own"))
+        compared = verify(whole.withColumns(one_block).unionByName(cut.join(_blocks_to_meet(mates), "item")))
+        counted = placed.where(F.col("zone") == CORE).select("item", "root", F.col("all_copies") - F.col("copies"))
+        found = materialize(compared.union(counted))
+        release(loaded, placed, mates)
+    else:
+        found = materialize(verify(load(members).withColumns(one_block)))
+    release(members, large)
     components = connected_components(found.select("item", "root")).withColumnRenamed("node", "item")
     return found.groupBy("item").agg(F.sum("n_links").alias("n_links")).join(components, "item")
 
@@ -86,14 +133,14 @@ def classes_of_rows(rows: DataFrame, items: DataFrame, links: DataFrame) -> Data
 
 def _screen(buckets: DataFrame, items: DataFrame, max_distance: int, block_items: int) -> DataFrame:
     """Edges that connect all bucket mates whose codes are close."""
-    if "hub" in buckets.columns:
-        mixed = buckets.where(F.col("hub").isNull()).drop("hub")
-        return _screen(mixed, items, max_distance, block_items).union(buckets.select("item", "hub").dropna())
-    n_slices = F.ceil(F.col("size") / block_items)
-    tiled = buckets.join(items.select("item", "code"), "item").select(
+    has_hub = F.col("hub").isNotNull()
+    n_loose, n_joined = (F.ceil(n / block_items) for n in (F.col("n_loose"), F.col("size") - F.col("n_loose")))
+    tiled = buckets.where(F.col("n_loose") > 0).join(items.select("item", "code"), "item")
+    tiled = tiled.select(
         F.col("bucket").alias("group"),
-        F.pmod(F.xxhash64("item"), n_slices).alias("own"),
-        F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("other"),
+        # Members with a hub go to the negative blocks, which do not meet each other.
+        F.when(has_hub, -1 - _dealt_into(n_joined)).otherwise(_dealt_into(n_loose)).alias("own"),
+        F.explode(F.sequence(F.when(has_hub, 0).otherwise(-n_joined), n_loose - 1)).alias("other"),
         "item",
         "code",
     )
@@ -108,23 +155,55 @@ def _screen(buckets: DataFrame, items: DataFrame, max_distance: int, block_items
         roots = ids[smallest_reachable(len(ids), *node[np.hstack(edges)])]
         return {"item": ids[roots != ids], "root": roots[roots != ids]}
 
-    return _map_tiles(tiled, close_items, "item long, root long")
+    return _map_tiles(tiled, close_items, "item long, root long").union(buckets.select("item", "hub").dropna())
+
+
+def _hamming_distance(one: str, other: str) -> Column:
+    def seven_bytes(code: str, start: int) -> Column:
+        return F.conv(F.hex(F.substring(code, start + 1, 7)), 16, 10).cast("long")
+
+    starts = range(0, CODE_BITS // 8, 7)
+    return sum(F.bit_count(seven_bytes(one, start).bitwiseXOR(seven_bytes(other, start))) for start in starts)
+
+
+def _n_blocks(block_items: int) -> Column:
+    return F.ceil(F.greatest(F.count("*") / block_items, F.sum("n_bytes") / BLOCK_BYTES)).alias("n_blocks")
+
+
+def _dealt_into(n_blocks: Column | str) -> Column:
+    return F.pmod(F.xxhash64("item"), n_blocks)
+
+
+def _place_in_blocks(members: DataFrame, zoning: Zoning, block_items: int) -> DataFrame:
+    """Each member's ``zone`` and ``own`` block in it, with the zone's first item as ``root``, and ``all_copies``."""
+
+    def mark(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+        is_member, zones = batch["own"].to_numpy() >= 0, np.zeros(len(batch), np.int32)
+        for witnesses, block in _tile_sides(batch):
+            zones[block] = zoning(batch["content"][witnesses], batch["content"][block])
+        carried = {name: batch[name].to_numpy()[is_member] for name in ("group", "item", "copies", "n_bytes")}
+        return {**carried, "zone": zones[is_member]}
+
+    aside, every_block = F.lit(-1).cast("long"), F.sequence(F.lit(0), F.col("n_blocks") - 1)
+    witnesses = members.where(F.array_contains("witnesses", F.col("item")))
+    tiled = members.select("*", _dealt_into("n_blocks").alias("own"), aside.alias("other"))
+    tiled = tiled.union(witnesses.select("*", aside, F.explode(every_block))).drop("n_blocks", "witnesses")
+    marked = materialize(_map_tiles(tiled, mark, "group long, item long, copies long, n_bytes long, zone int"))
+    totals = _n_blocks(block_items), F.min("item").alias("root"), F.sum("copies").alias("all_copies")
+    parts = materialize(marked.groupBy("group", "zone").agg(*totals))
+    own = len(_ZONES_MET) * _dealt_into("n_blocks") + F.col("zone")
+    placed = materialize(lookup(marked, parts, ["group", "zone"]).withColumn("own", own))
+    release(marked, parts)
+    return placed
 
 
-def _place_in_blocks(members: DataFrame, buckets: DataFrame, block_items: int) -> DataFrame:
-    """Each member's ``own`` block in its neighbourhood, and as ``others`` all blocks that hold a bucket mate of it."""
-    n_blocks = F.ceil(F.greatest(F.count("*") / block_items, F.sum("n_bytes") / BLOCK_BYTES)).alias("n_blocks")
-    large, totals = measured(members.groupBy("group").agg(n_blocks).where(F.col("n_blocks") > 1), n_large="count(1)")
-    zero = F.lit(0).cast("long")
-    whole = members.select("group", "item", "copies", zero.alias("own"), F.array(zero).alias("others"))
-    if not totals["n_large"]:
-        return whole
-    cut = lookup(members, large, "group").withColumn("own", F.pmod(F.xxhash64("item"), F.col("n_blocks")))
-    mates = materialize(cut.join(buckets, "item").select("bucket", "group", "item", "copies", "own"))
-    blocks = mates.groupBy("bucket", "group").agg(F.collect_set("own").alias("blocks"))
+def _blocks_to_meet(mates: DataFrame) -> DataFrame:
+    """``item``, ``own``, and as ``others`` the blocks that hold a bucket mate of it, in the zones that it meets."""
+    met_by = F.get(F.array(*map(F.lit, _ZONES_MET)), F.col("zone"))
+    offered = mates.select("bucket", "group", "own", F.explode(met_by).alias("zone"))
+    blocks = offered.groupBy("bucket", "group", "zone").agg(F.collect_set("own").alias("blocks"))
     others = F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("others")
-    partners = lookup(mates, blocks, ["bucket", "group"]).groupBy("group", "item", "copies", "own").agg(others)
-    return lookup(whole, large, "group", "left_anti").unionByName(partners)
+    return lookup(mates, blocks, ["bucket", "group", "zone"]).groupBy("item", "own").agg(others)
 
 
 def _verify(batch: pa.RecordBatch, compare: Comparison) -> dict[str, np.ndarray]:
@@ -161,7 +240,7 @@ def _map_tiles(tiled: DataFrame, function: Callable[[pa.RecordBatch], dict], sch
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_tiles(batches):
-            once_each = run_starts(*(batch[name].to_numpy() for name in (*_TILE, "item")))
+            once_each = run_starts(*(batch[name].to_numpy() for name in (*_TILE, "own", "item")))
             yield pa.record_batch(function(batch if len(once_each) == len(batch) else batch.take(once_each)))
 
     tiled = tiled.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("other")

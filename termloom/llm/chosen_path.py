@@ -4,7 +4,8 @@ Each set of shingles is first reduced to 128 MinHash tokens. A run starts with a
 samples token positions for it, and splits it by the tokens found there. That repeats within each
 child until it is small, or so alike that splitting cannot help, and is then compared by brute
 force. Runs are added until a pair at the threshold has met with the target probability
-(Christiani, Pagh and Sivertsen, 2018). Links are confirmed on the whole sets of shingles.
+(Christiani, Pagh and Sivertsen, 2018). Links are confirmed on the whole sets of shingles: pair by pair,
+or in a large family by how little each set differs from the family's consensus.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from termloom.llm.batches import CHUNK_BYTES, Arrays, binary_rows, chunks, map_t
 from termloom.llm.bucket_links import (
     BLOCK_ITEMS,
     CODE_BITS,
+    CORE,
+    OUTSIDE,
+    RIM,
     classes_of_rows,
     distinct_items,
     link_items,
@@ -92,9 +96,11 @@ def near_duplicate_classes(documents: DataFrame, join: ChosenPathJoin = ChosenPa
     sets = materialize(distinct_items(rows))
     levels = _run_to_recall(sets, join)
     leaves = reduce(lambda upper, lower: upper.union(lower), levels).where("is_leaf").drop("is_leaf")
+    leaves = leaves.withColumn("n_loose", F.when(F.col("hub").isNull(), F.col("size")).otherwise(0))
     compare = partial(_reach_threshold, width=join.shingle_words, threshold=join.threshold)
+    zoning = partial(_zones_by_consensus, width=join.shingle_words, threshold=join.threshold)
     texts = documents.toDF("item", "content")
-    links = link_items(leaves, sets, texts, join.max_code_distance(), compare, join.leaf_size)
+    links = link_items(leaves, sets, texts, join.max_code_distance(), compare, zoning, join.leaf_size)
     classes = classes_of_rows(rows, sets, links)
     release(sets, *levels)
     return classes.toDF("doc_id", "n_links", "class_id")
@@ -163,10 +169,29 @@ def _sketch(texts: pa.Array, width: int) -> Arrays:
     ]
 
 
+def _sets_of(texts: pa.Array, width: int) -> list[np.ndarray]:
+    parts = chunks(pa.record_batch({"text": texts.fill_null("")}), "text", CHUNK_BYTES)
+    return [own for part in parts for own in shingle_sets(part["text"], width)]
+
+
+def _zones_by_consensus(witnesses: pa.Array, texts: pa.Array, width: int, threshold: float) -> np.ndarray:
+    """The zone of each text, by how far it is from the c shingles that most witnesses hold.
+
+    A set that lacks m of them and adds e others has the distance m + t e, for the threshold t. Two sets
+    are linked if their distances add up to (1 - t) c at most, so the core's radius is half of that.
+    A set within that radius shares too little with any beyond 2 + 1 / t times the radius.
+    """
+    shingles, votes = np.unique(np.concatenate(_sets_of(witnesses, width)), return_counts=True)
+    consensus, sets = shingles[2 * votes > len(witnesses)], _sets_of(texts, width)
+    sizes = np.array([len(own) for own in sets])
+    shared = np.array([(consensus.searchsorted(own, "right") - consensus.searchsorted(own)).sum() for own in sets])
+    distances, radius = len(consensus) - shared + threshold * (sizes - shared), (1 - threshold) / 2 * len(consensus)
+    return np.select([distances < radius, distances > (2 + 1 / threshold) * radius + 1], [CORE, OUTSIDE], RIM)
+
+
 def _reach_threshold(texts: pa.Array, left: slice, right: slice, width: int, threshold: float) -> np.ndarray:
     """Exact Jaccard for two sides of a tile, as products of their incidence matrices over the shared shingles."""
-    parts = chunks(pa.record_batch({"text": texts.fill_null("")}), "text", CHUNK_BYTES)
-    sets = [own for part in parts for own in shingle_sets(part["text"], width)]
+    sets = _sets_of(texts, width)
     sizes = np.array([len(own) for own in sets])
     shingles = np.concatenate(sets)
     order = shingles.argsort()

@@ -13,11 +13,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.llm.batches import Arrays, binary_rows, list_array, map_chunks, offsets_of, owners_of, ranges
-from termloom.llm.bucket_links import BLOCK_ITEMS, classes_of_rows, distinct_items, link_items, shared_buckets
+from termloom.llm.bucket_links import (
+    BLOCK_ITEMS,
+    CORE,
+    OUTSIDE,
+    RIM,
+    classes_of_rows,
+    distinct_items,
+    link_items,
+    shared_buckets,
+    with_hubs,
+)
 from termloom.llm.quantisation import HammingIndex, fit_index
 from termloom.plans.scratch import materialize, measured, release
 
 _CHUNK_VALUES = 1 << 17
+_ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -63,7 +74,9 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CosineSearch = CosineS
     def compare(tile: pa.Array, left: slice, right: slice) -> np.ndarray:
         return _cosines(tile[left], tile[right]) >= search.threshold
 
-    links = link_items(buckets, coded, items.select("item", "content"), index.radius, compare, search.block_items)
+    candidates, contents = with_hubs(buckets, coded, index.radius, search.block_items), items.select("item", "content")
+    zoning = partial(_zones_by_angle, threshold=search.threshold)
+    links = link_items(candidates, coded, contents, index.radius, compare, zoning, search.block_items)
     classes = classes_of_rows(rows, items, links).toDF("vec_id", "n_links", "component_id")
     release(items, coded, buckets)
     return classes.withColumn("kept", F.col("vec_id") == F.col("component_id"))
@@ -120,6 +133,13 @@ def _training_matrix(sample: pa.Array) -> np.ndarray:
     return _unit_rows(sample, np.bincount(_lengths(sample)).argmax()) if len(sample) else np.eye(64)
 
 
+def _zones_by_angle(witnesses: pa.Array, vectors: pa.Array, threshold: float) -> np.ndarray:
+    """Around the witnesses' mean, the core reaches half the threshold's angle, and the rim that whole angle further."""
+    cosines, radius = _cosines(vectors, pa.array([_training_matrix(witnesses).sum(0)]))[:, 0], math.acos(threshold) / 2
+    is_near, is_far = cosines > math.cos(radius) + _ROUNDING_MARGIN, cosines < math.cos(3 * radius) - _ROUNDING_MARGIN
+    return np.select([is_near, is_far], [CORE, OUTSIDE], RIM)
+
+
 def _cosines(left: pa.Array, right: pa.Array) -> np.ndarray:
     """All cosines between two arrays of vectors, with 0 where lengths differ or a vector is unusable."""
     left_lengths, right_lengths = _lengths(left), _lengths(right)

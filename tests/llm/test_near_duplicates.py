@@ -12,7 +12,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from termloom.llm import chosen_path
+from termloom.llm import bucket_links, chosen_path, embedding_dedup
+from termloom.llm.bucket_links import CORE, OUTSIDE, RIM
 from termloom.llm.chosen_path import ChosenPathJoin, drop_near_duplicates, near_duplicate_classes
 from termloom.llm.components import connected_components
 from termloom.llm.embedding_dedup import CosineSearch, measure_recall, near_duplicate_vectors
@@ -90,6 +91,19 @@ def brute_force_components(vectors):
     return [(*row, row[0] == row[2]) for row in classes_from(range(len(vectors)), linked)]
 
 
+@pytest.fixture
+def tiles_per_member(monkeypatch):
+    """For each pass over tiles, how many of them a member of a bucket or neighbourhood was sent to on average."""
+    means, map_tiles = [], bucket_links._map_tiles
+
+    def counted(tiled, function, schema):
+        means.append(tiled.groupBy("group", "item").count().agg(F.avg("count")).first()[0] or 0)
+        return map_tiles(tiled, function, schema)
+
+    monkeypatch.setattr(bucket_links, "_map_tiles", counted)
+    return means
+
+
 def test_components_of_a_long_path_a_star_and_random_links(spark):
     random = Random(0)
     links = [
@@ -126,6 +140,53 @@ def test_links_and_classes_equal_brute_force(spark, monkeypatch, leaf_size):
     assert math.prod(map(join.miss_probability, depths)) <= 1 - join.recall
 
 
+def assert_zones_hold(zones, linked):
+    assert set(zones) == {CORE, RIM, OUTSIDE}
+    assert linked[np.ix_(zones == CORE, zones == CORE)].all()
+    assert not linked[np.ix_(zones == CORE, zones == OUTSIDE)].any()
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
+def test_core_texts_link_with_each_other_and_with_none_outside(threshold):
+    def text(n_dropped_first, n_dropped_last, n_added):
+        return " ".join(map(str, [*range(n_dropped_first, 100 - n_dropped_last), *range(100, 100 + n_added)]))
+
+    steps = [*range(14), *range(14, 100, 4)]
+    texts = pa.array([text(*cut, 3 * e // 2) for m in steps for cut in ((m, 0), (0, m)) for e in steps])
+    witnesses = pa.array([text(3, 0, 0), text(0, 3, 0), text(0, 0, 3)])
+    zones = chosen_path._zones_by_consensus(witnesses, texts, 1, threshold)
+    assert_zones_hold(zones, chosen_path._reach_threshold(texts, slice(None), slice(None), 1, threshold))
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.9, 0.99])
+def test_core_vectors_link_with_each_other_and_with_none_outside(threshold):
+    angles = np.linspace(0, 2 * np.pi, 2000)
+    circle = np.column_stack([np.cos(angles), np.sin(angles)])
+    zones = embedding_dedup._zones_by_angle(pa.array(circle[:3].tolist()), pa.array(circle.tolist()), threshold)
+    assert_zones_hold(zones, circle @ circle.T >= threshold)
+
+
+def test_a_tight_family_of_texts_is_counted_without_comparing_its_pairs(spark, tiles_per_member):
+    random = Random(3)
+    original = made_up_words(random, 300)
+    texts = [reworded(random, original, n_changes) for n_changes in [*[1, 2, 3] * 130, 4, 4, 4, 4, 5, 5, 6, 7]]
+    rows = [*enumerate([*texts, *texts[:30], texts[-3]]), (0, texts[0])]
+    found = near_duplicate_classes(table(spark, rows, "doc_id long, text string"), ChosenPathJoin(leaf_size=24))
+    assert_rows(found, brute_force_classes(rows))
+    assert max(tiles_per_member) < 2
+
+
+def test_a_tight_family_of_vectors_is_counted_without_comparing_its_pairs(spark, as_if_large, tiles_per_member):
+    random = np.random.default_rng(3)
+    cosines = np.append(random.uniform(0.985, 0.999, 400), np.linspace(0.92, 0.97, 12))[:, None]
+    vectors = np.vstack([random.normal(size=(60, 32)), at_cosine(random, unit(np.ones((412, 32))), cosines)])
+    vectors = np.vstack([vectors, vectors[-30:]])
+    search = CosineSearch(recall=0.999, block_items=40)
+    found = near_duplicate_vectors(table(spark, enumerate(vectors.tolist()), VECTORS), search)
+    assert_rows(found, brute_force_components(vectors))
+    assert max(tiles_per_member) < 2
+
+
 def test_pairs_right_at_the_threshold_are_found(spark):
     texts = [" ".join(f"{pair}w{i}" for i in range(n_words)) for pair in range(1000) for n_words in (44, 54)]
     classes = near_duplicate_classes(documents_of(spark, texts))
