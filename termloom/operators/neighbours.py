@@ -1,8 +1,8 @@
 """Each document's closest documents by the cosine of their whole weight vectors.
 
 Large groups of like texts are not paired. Documents that no other document can tell apart,
-such as copies, are compared once as one *shape*. And where many texts are merely similar, a cheap
-first pass finds each of them good neighbours, so that only pairs which could beat those remain.
+such as copies, are compared once as one *shape*. And where many texts share words, they are
+compared block by block, so that only the best pairs of each are ever written or shuffled.
 """
 
 from __future__ import annotations
@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from termloom.functions.scores import TIE_MARGIN, best_first, rounded
 from termloom.operators.close_pairs import as_other, cosines, entries, possible_pairs, with_reach
+from termloom.operators.closest import VectorBlocks
 from termloom.operators.index import TermIndex
+from termloom.operators.weighting import with_tf_idf
 from termloom.plans.joins import lookup
 from termloom.plans.ranking import top_rows
-from termloom.plans.scratch import materialize, release
-from termloom.plans.sizing import is_affordable
+from termloom.plans.scratch import materialize, measured, release
+from termloom.plans.sizing import is_affordable, within_broadcast_budget
 
 MIN_COSINE = 0.4
 
@@ -36,9 +38,8 @@ def cosine_neighbours(index: TermIndex, k: int = 5, min_cosine: float = MIN_COSI
     """Exactly the ``k`` closest documents of at least ``min_cosine``: ``doc_id, position, other_doc_id, cosine``."""
     shapes = _Shapes.of(index, k, min_cosine)
     if _is_crowded(shapes):
-        vectors = _with_floors(shapes, shapes.neighbours(shapes.verify(_champion_pairs(shapes, 3 * k))))
-    else:
-        vectors = shapes.vectors.withColumn("floor", F.lit(min_cosine))
+        return shapes.neighbours(_closest_by_blocks(shapes))
+    vectors = shapes.vectors.withColumn("floor", F.lit(min_cosine))
     return shapes.neighbours(shapes.verify(possible_pairs(vectors, shapes.evidence)))
 
 
@@ -71,10 +72,12 @@ class _Shapes:
     :param members: ``doc_id, signature``.
     :param leaders: the ``k + 1`` lowest ids of each signature, the only ones that can be anyone's
         neighbour. The first stands for the shape.
+    :param vectors: ``shape, shared``.
     """
 
     members: DataFrame
     leaders: DataFrame
+    vectors: DataFrame
     k: int
     min_cosine: float
 
@@ -82,8 +85,10 @@ class _Shapes:
     def of(cls, index: TermIndex, k: int, min_cosine: float) -> _Shapes:
         if min_cosine < 10 * TIE_MARGIN:
             raise ValueError("min_cosine must be above 0; otherwise any two documents are neighbours")
+        # Counts take much less room in a shuffle than the weights that follow from them.
+        counts = index.weights().select("doc_id", "token", "tf", "df").repartition("doc_id")
         vectors = materialize(
-            with_reach(index.weights().where("tf_idf > 0"), "doc_id")
+            with_reach(with_tf_idf(counts, index.n_docs).where("tf_idf > 0"), "doc_id")
             .groupBy("doc_id")
             .agg(
                 F.expr("sort_array(collect_list(struct(token, tf, weight, reach)) FILTER (WHERE df > 1)) AS shared"),
@@ -91,14 +96,17 @@ class _Shapes:
             )
             .where("size(shared) > 0")
             .withColumn("signature", F.expr("unhex(sha2(to_json(struct(shared.token, shared.tf, unshared)), 256))"))
+            .withColumn("own_cosine", F.expr("aggregate(shared.weight, 0D, (sum, x) -> sum + x * x)"))
         )
-        leaders = materialize(top_rows(vectors, ["signature"], ["doc_id"], k + 1))
-        return cls(vectors.select("doc_id", "signature"), leaders, k, min_cosine)
-
-    @property
-    def vectors(self) -> DataFrame:
-        """``shape, signature, shared``."""
-        return self.leaders.where("position = 1").selectExpr("doc_id AS shape", "signature", "shared")
+        members = materialize(vectors.select("doc_id", "signature"))
+        leaders = materialize(top_rows(vectors.drop("shared", "unshared"), ["signature"], ["doc_id"], k + 1))
+        followers = members.select("doc_id").join(leaders.where("position = 1"), "doc_id", "left_anti")
+        followers, size = measured(followers, n="count(*)", n_bytes="sum(octet_length(string(doc_id)))")
+        are_few = within_broadcast_budget(followers.sparkSession, size["n"], size["n_bytes"])
+        firsts = vectors.join(F.broadcast(followers) if are_few else followers, "doc_id", "left_anti")
+        firsts = materialize(firsts.selectExpr("doc_id AS shape", "shared"))
+        release(vectors)
+        return cls(members, leaders, firsts, k, min_cosine)
 
     @property
     def evidence(self) -> float:
@@ -113,16 +121,14 @@ class _Shapes:
     def neighbours(self, between: DataFrame) -> DataFrame:
         """For each document, the best members of its own shape and of the shapes that ``verify`` found close."""
         leaders = self.leaders.withColumn("shape", F.min("doc_id").over(Window.partitionBy("signature")))
-        within = leaders.where("position = 2").selectExpr(
-            "shape", "shape AS other_shape", "aggregate(shared.weight, 0D, (sum, x) -> sum + x * x) AS cosine"
-        )
+        within = leaders.where("position = 2").selectExpr("shape", "shape AS other_shape", "own_cosine AS cosine")
         offers = lookup(
             between.unionByName(within.where(rounded(F.col("cosine")) >= self.min_cosine)),
             as_other(leaders.select("shape", "doc_id")),
             "other_shape",
         )
         order = best_first("cosine", "other_doc_id")
-        signatures = self.vectors.drop("shared")
+        signatures = self.leaders.where("position = 1").selectExpr("doc_id AS shape", "signature")
         shortlists = top_rows(offers, ["shape"], order, self.k + 1).drop("position").join(signatures, "shape")
         others = lookup(self.members, shortlists, "signature").where("doc_id <> other_doc_id")
         best = top_rows(others, ["doc_id"], order, self.k)
@@ -130,11 +136,10 @@ class _Shapes:
 
 
 def _is_crowded(shapes: _Shapes) -> bool:
-    """Whether the entries that are sure to be paired give far more pairs than there are entries."""
+    """Whether a join could make more products than fit one task. In each, one entry at least meets its like."""
     meets_its_like = F.col("reach") ** 2 >= shapes.min_cosine - shapes.evidence
     lists = entries(shapes.vectors).groupBy("token").agg(F.count("*").alias("n"), F.count_if(meets_its_like).alias("m"))
-    n_pairs, n_entries = lists.selectExpr("sum(m / 2 * m)", "sum(n)").first()
-    return not is_affordable(lists.sparkSession, n_pairs or 0, n_entries or 0)
+    return not is_affordable(lists.sparkSession, lists.selectExpr("sum(double(m) * n)").first()[0] or 0, 0)
 
 
 def _champion_pairs(shapes: _Shapes, budget: int) -> DataFrame:
@@ -164,8 +169,9 @@ def _summed_cosines(close: DataFrame, pairs: DataFrame, k: int, budgets: list[in
     return [sums.get(budget, 0.0) for budget in budgets]
 
 
-def _with_floors(shapes: _Shapes, found: DataFrame) -> DataFrame:
-    """The vectors with the cosine that a neighbour needs in order to match those already ``found``."""
-    last = found.where(F.col("position") == shapes.k).selectExpr("doc_id AS shape", "cosine")
-    floor = F.greatest("cosine", F.lit(shapes.min_cosine))
-    return materialize(shapes.vectors.join(last, "shape", "left").select("shape", "shared", floor.alias("floor")))
+def _closest_by_blocks(shapes: _Shapes) -> DataFrame:
+    """Each shape's ``k`` closest shapes. A shape has its lowest member's id, so these hold its ``k`` best documents."""
+    blocks = VectorBlocks.of(shapes.vectors)
+    close = blocks.closest(shapes.k, shapes.min_cosine, shapes.evidence)
+    release(blocks.stored)
+    return close
