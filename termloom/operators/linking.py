@@ -6,22 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import term_counts
-from termloom.functions.scores import rounded
 from termloom.functions.text import character_triples, spaced_name
-from termloom.operators.close_pairs import cosines, possible_pairs, with_reach
+from termloom.operators.close_pairs import with_reach
+from termloom.operators.closest import VectorBlocks
 from termloom.operators.index import Vocabulary
 from termloom.plans.joins import lookup
 from termloom.plans.scratch import materialize, measured, release
 
 _FLOOR_STEP = 0.15
 _EVIDENCE = 0.1
+_TIE_DECIMALS = 15
 
 
 def link_names(names: DataFrame, catalogue: DataFrame, min_cosine: float = 0.6) -> DataFrame:
     """``name, doc_id, doc_name, cosine`` with the closest entry for each distinct ``name``, if it is close enough.
 
     Triples are weighed by how rare they are in the catalogue's ``doc_name``. The search starts with
-    a high floor, where few triples have to be joined, and lowers it only for names still without a
+    a high floor, where few triples have to be paired, and lowers it only for names still without a
     partner. The choice is exact, and equally written entries are represented by their lowest id.
     """
     if not 2 * _EVIDENCE <= min_cosine <= 1:
@@ -30,20 +31,19 @@ def link_names(names: DataFrame, catalogue: DataFrame, min_cosine: float = 0.6)
     listed = catalogue.groupBy(spaced_name(F.col("doc_name")).alias("spelling"))
     listed = listed.agg(F.count("*").alias("n_files"), F.min(F.struct("doc_id", "doc_name")).alias("file"))
     spellings = listed.unionByName(asked.select("spelling").distinct(), allowMissingColumns=True)
-    spellings, totals = measured(spellings.withColumn("shape", F.monotonically_increasing_id()), n="sum(n_files)")
+    spellings, totals = measured(spellings.withColumn("shape", -F.monotonically_increasing_id()), n="sum(n_files)")
     vectors = materialize(_triple_vectors(spellings, totals["n"]))
 
-    open_names, files = vectors.where("NOT is_file"), vectors.where("is_file")
+    open_names, files = materialize(vectors.where("NOT is_file")), VectorBlocks.of(vectors.where("is_file"))
+    release(vectors)
     links, floor = None, 1.0
     while links is None or floor > min_cosine:
         floor = max(floor - _FLOOR_STEP, min_cosine)
-        pairs = materialize(possible_pairs(open_names.withColumn("floor", F.lit(floor)), _EVIDENCE, files))
-        close = cosines(pairs, vectors).where(rounded(F.col("cosine")) >= floor)
-        close = close.selectExpr("stack(2, shape, other_shape, other_shape, shape) AS (shape, partner)", "cosine")
-        best = close.groupBy("shape").agg(F.max(F.struct("cosine", "partner")).alias("best"))
-        found = materialize(best.join(open_names, "shape", "left_semi").select("shape", "best.*"))
-        release(pairs)
+        blocks = VectorBlocks.of(open_names)
+        found = blocks.closest(1, floor, _EVIDENCE, files, _TIE_DECIMALS).withColumnRenamed("other_shape", "partner")
+        release(blocks.stored)
         links, open_names = found if links is None else links.union(found), open_names.join(found, "shape", "left_anti")
+    release(files.stored)
 
     links = lookup(links, spellings.selectExpr("shape AS partner", "file"), "partner")
     links = links.join(spellings.select("shape", "spelling"), "shape")
