@@ -14,6 +14,7 @@ from tests.test_jobs_against_sql import STATED_RESULTS
 
 SEARCHES = [
     "tune_bm25",
+    "search_cosine",
 ]
 
 
