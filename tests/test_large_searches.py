@@ -15,6 +15,7 @@ from tests.test_jobs_against_sql import STATED_RESULTS
 SEARCHES = [
     "tune_bm25",
     "search_cosine",
+    "search_bm25",
 ]
 
 
