@@ -16,6 +16,7 @@ SEARCHES = [
     "tune_bm25",
     "search_cosine",
     "search_bm25",
+    "search_with_feedback",
 ]
 
 
