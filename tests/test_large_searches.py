@@ -17,6 +17,7 @@ SEARCHES = [
     "search_cosine",
     "search_bm25",
     "search_with_feedback",
+    "more_like_this",
 ]
 
 
