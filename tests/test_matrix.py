@@ -34,3 +34,11 @@ def test_entries_of_common_tokens_get_both_vectors_without_being_shuffled(spark,
         assert "Bucketed: true" in physical_plan(joined)
         assert_rows(joined.select(*columns), expected)
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("termloom_")]
+
+
+def test_a_sum_per_token_shuffles_the_vectors_and_not_the_entries(spark, factors):
+    matrix, _, per_document = factors
+    with settings(spark, LARGE):
+        sums = matrix.sum_per_token(per_document, 1).selectExpr("token", "vector[0]")
+        assert n_shuffles_by_document(sums) == 1
+        assert_rows(sums, [("common", 990.0), *((str(i), i / 5) for i in range(100))])
