@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from termloom import index_corpus
 from termloom.learning.matrix import TermMatrix
+from termloom.learning.random_walk import random_walk_scores
 from termloom.plans.scratch import materialize
 from termloom.plans.sizing import ROWS_PER_TASK
-from tests.support import AS_IF_LARGE, assert_rows, physical_plan, rows_of, settings
+from tests.support import AS_IF_LARGE, assert_rows, corpus_of, physical_plan, rows_of, settings
 
 LARGE = {**AS_IF_LARGE, ROWS_PER_TASK: "10000"}
 
@@ -42,3 +44,10 @@ def test_a_sum_per_token_shuffles_the_vectors_and_not_the_entries(spark, factors
         sums = matrix.sum_per_token(per_document, 1).selectExpr("token", "vector[0]")
         assert n_shuffles_by_document(sums) == 1
         assert_rows(sums, [("common", 990.0), *((str(i), i / 5) for i in range(100))])
+
+
+def test_a_walk_over_many_documents_reads_their_entries_from_buckets(spark, stored_plans):
+    index = index_corpus(corpus_of(spark, ["sea sky"] * 40 + ["moon"]))
+    with settings(spark, LARGE):
+        assert_rows(random_walk_scores(index, ["sea"], steps=2), [(doc_id, 1 / 40) for doc_id in range(1, 41)])
+    assert "Bucketed: true" in stored_plans[-1]
