@@ -18,6 +18,7 @@ SEARCHES = [
     "search_bm25",
     "search_with_feedback",
     "more_like_this",
+    "recommend_songs",
 ]
 
 
