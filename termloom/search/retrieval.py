@@ -73,7 +73,7 @@ class Postings:
         if quality == 1 and is_affordable(terms.sparkSession, total["matches"], total["postings"]):
             matches = join_many(materialize(terms), self.rows, "token", n_pairs=total["matches"])
             return matches.groupBy("request", "doc_id").agg(F.expr("sum(boost * weight) AS doc_rank"))
-        if quality == headroom == 1 and (ranks := swept_ranks(terms, self.rows, lists)) is not None:
+        if quality == 1 and (ranks := swept_ranks(terms, self.rows, lists, headroom)) is not None:
             return ranks
         if total["deepest"] <= LEAD_SIZE:
             return pruned_ranks(terms, lookup(self.rows, lists, "token", "left_semi"), quality, headroom=headroom)

@@ -37,7 +37,7 @@ _WAVE_GROWTH = 4
 _READ_AHEAD = 2
 
 
-def swept_ranks(terms: DataFrame, postings: DataFrame, lists: DataFrame) -> DataFrame | None:
+def swept_ranks(terms: DataFrame, postings: DataFrame, lists: DataFrame, headroom: float = 1.0) -> DataFrame | None:
     """``request, doc_id, doc_rank`` for each request's documents up to its last sure hit.
 
     Gives None if a depth, boost or weight is null, negative or not finite, since the bounds do not hold then.
@@ -45,6 +45,7 @@ def swept_ranks(terms: DataFrame, postings: DataFrame, lists: DataFrame) -> Data
     :param terms: ``request, token, depth, boost``.
     :param postings: ``token, doc_id, weight, sure``.
     :param lists: ``token, df`` for the tokens of ``terms``.
+    :param headroom: above 1, also give the documents with several terms that this factor could raise to a hit.
     """
     spark = terms.sparkSession
     codes = materialize(lists.select("token", "df", F.monotonically_increasing_id().alias("code")))
@@ -68,7 +69,7 @@ def swept_ranks(terms: DataFrame, postings: DataFrame, lists: DataFrame) -> Data
     blocks = _document_blocks(rows, block_count(spark, held["n"]))
     n_blocks = 1 + (blocks.agg(F.max("number")).first()[0] or 0)
     schema = StructType().add("request", questions.schema["id"].dataType).add("doc_id", rows.schema["id"].dataType)
-    schema.add("doc_rank", "double").add("sure", "boolean").add("depth", "long")
+    schema.add("doc_rank", "double").add("sure", "boolean").add("depth", "long").add("may_rise", "boolean")
     release(codes, rows)
 
     found, start = None, 0
@@ -77,8 +78,9 @@ def swept_ranks(terms: DataFrame, postings: DataFrame, lists: DataFrame) -> Data
         n_request_blocks = block_count(spark, asked["n"], spark.sparkContext.defaultParallelism / (end - start))
         entries = dealt_entries(_with_floors(questions.drop("n_odd"), found), n_request_blocks)
         requests, wave = as_blocks(entries, ["depth", "floor"]), blocks.where(F.col("number").between(start, end - 1))
-        earlier, offers = found, cross_blocks(requests, wave, _best_in_block, schema)
-        found = materialize(_up_to_depth(offers if earlier is None else earlier.drop("n_ahead").union(offers)))
+        earlier, offers = found, cross_blocks(requests, wave, _best_in_block, schema, headroom=headroom)
+        so_far = offers if earlier is None else earlier.select(*offers.columns).union(offers)
+        found = materialize(_up_to_depth(so_far, headroom))
         release(requests, offers, *([] if earlier is None else [earlier]))
         start = end
     release(questions, blocks)
@@ -96,10 +98,15 @@ def _document_blocks(rows: DataFrame, n_blocks: int) -> DataFrame:
     return as_blocks(in_order, ["sure"], lists_by=["weight", "token"])
 
 
-def _up_to_depth(ranks: DataFrame) -> DataFrame:
+def _up_to_depth(ranks: DataFrame, headroom: float) -> DataFrame:
     ranking = Window.partitionBy("request").orderBy(*best_first("doc_rank", "doc_id"))
     n_ahead = F.count_if("sure").over(ranking.rowsBetween(Window.unboundedPreceding, -1))
-    return ranks.withColumn("n_ahead", n_ahead).where("n_ahead < depth")
+    numbered = ranks.withColumn("n_ahead", n_ahead)
+    if headroom == 1:
+        return numbered.where("n_ahead < depth")
+    last_rank = F.expr("min(if(n_ahead < depth, doc_rank, NULL))").over(Window.partitionBy("request"))
+    within_reach = F.col("may_rise") & (F.col("doc_rank") * headroom >= last_rank - TIE_MARGIN)
+    return numbered.withColumn("within_reach", within_reach).where("n_ahead < depth OR within_reach")
 
 
 def _with_floors(questions: DataFrame, found: DataFrame | None) -> DataFrame:
@@ -111,8 +118,8 @@ def _with_floors(questions: DataFrame, found: DataFrame | None) -> DataFrame:
     return questions.join(floors, "id", "left").fillna({"floor": -1.0})
 
 
-def _best_in_block(asked: Block, held: Block) -> Iterator[pa.RecordBatch]:
-    """The documents of one block that reach each request's floor, up to its depth."""
+def _best_in_block(asked: Block, held: Block, headroom: float) -> Iterator[pa.RecordBatch]:
+    """The documents of one block that reach each request's floor, up to its depth, and those that may rise to it."""
     n_docs, tokens = len(held.size), tokens_in(asked, held)
     request, boost, token = (values[tokens >= 0] for values in (asked.row, asked.boost, tokens))
     docs, weights = held.row[held.by_weight], held.weight[held.by_weight]
@@ -125,9 +132,12 @@ def _best_in_block(asked: Block, held: Block) -> Iterator[pa.RecordBatch]:
     proves = last < start + length
     np.maximum.at(floor, request[proves], boost[proves] * weights[last[proves]] * (1 - 1e-12) - TIE_MARGIN)
 
-    n_read = _read_depths(request, boost, start, length, weights, floor)
-    unread = np.where(n_read < length, boost * weights.take(start + n_read, mode="clip"), 0)
-    needed = floor - np.bincount(request, unread, len(floor))
+    may_rise = (np.bincount(request, minlength=len(floor)) > 1) & (headroom > 1)
+    lowest = np.where(may_rise, np.minimum(floor, (floor - TIE_MARGIN) / headroom), floor)
+    n_read = _read_depths(request, boost, start, length, weights, lowest)
+    whole = n_read == length
+    unread = np.where(whole, 0, boost * weights.take(start + n_read, mode="clip"))
+    needed = lowest - np.bincount(request, unread, len(floor))
     cells, cell_weights = (held.token * np.int64(n_docs) + held.row)[held.by_token], held.weight[held.by_token]
 
     read = np.flatnonzero(n_read)
@@ -135,27 +145,32 @@ def _best_in_block(asked: Block, held: Block) -> Iterator[pa.RecordBatch]:
         term, place = np.repeat(terms, n_read[terms]), ranges(start[terms], n_read[terms])
         order, firsts = grouped(request[term] * n_docs + docs[place])
         term, place = term[order], place[order]
-        adds, missed = boost[term] * weights[place], unread[term]
-        may_win = np.add.reduceat(adds - missed, firsts) >= needed[request[term[firsts]]]
+        adds, is_whole = boost[term] * weights[place], whole[term]
+        may_win = np.add.reduceat(adds - unread[term], firsts) >= needed[request[term[firsts]]]
         requests, found = request[term[firsts[may_win]]], docs[place[firsts[may_win]]]
-        ranks = np.add.reduceat(adds * (missed == 0), firsts)[may_win]
+        ranks = np.add.reduceat(adds * is_whole, firsts)[may_win]
+        n_held = np.add.reduceat(is_whole, firsts)[may_win]
 
-        partly_read = terms[unread[terms] > 0]
+        partly_read = terms[~whole[terms]]
         first, end = (np.searchsorted(requests, request[partly_read], side) for side in ("left", "right"))
         for chunk in chunks(end - first):
             n = end[chunk] - first[chunk]
             term, candidate = np.repeat(partly_read[chunk], n), ranges(first[chunk], n)
             wanted = token[term] * n_docs + found[candidate]
             at = np.searchsorted(cells[:-1], wanted)
-            np.add.at(ranks, candidate, boost[term] * cell_weights[at] * (cells[at] == wanted))
+            holds = np.flatnonzero(cells[at] == wanted)
+            np.add.at(ranks, candidate[holds], boost[term[holds]] * cell_weights[at[holds]])
+            np.add.at(n_held, candidate[holds], 1)
 
-        best = np.flatnonzero(ranks >= floor[requests])
+        rises = may_rise[requests] & (n_held > 1) & (ranks >= lowest[requests])
+        sure, depths = held.sure[found], asked.depth[requests]
+        best = np.flatnonzero(rises | (ranks >= floor[requests]))
         best = best[np.lexsort((-np.rint(ranks[best] * 10.0**SCORE_DECIMALS), requests[best]))]
-        n_ahead = np.cumsum(held.sure[found[best]]) - held.sure[found[best]]
-        best = best[n_ahead - n_ahead[np.searchsorted(requests[best], requests[best])] < asked.depth[requests[best]]]
-        requests, found = requests[best], found[best]
-        columns = [asked.id.take(requests), held.id.take(found), ranks[best], held.sure[found], asked.depth[requests]]
-        yield pa.record_batch(columns, ["request", "doc_id", "doc_rank", "sure", "depth"])
+        n_ahead = np.cumsum(sure[best]) - sure[best]
+        best = best[rises[best] | (n_ahead - n_ahead[np.searchsorted(requests[best], requests[best])] < depths[best])]
+        keys = {"request": asked.id.take(requests[best]), "doc_id": held.id.take(found[best])}
+        values = {"doc_rank": ranks, "sure": sure, "depth": depths, "may_rise": rises}
+        yield pa.record_batch(keys | {name: column[best] for name, column in values.items()})
 
 
 def _read_depths(

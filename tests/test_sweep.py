@@ -35,3 +35,14 @@ def test_weights_that_the_blocks_cannot_bound_are_still_ranked(spark):
     with settings(spark, IN_BLOCKS):
         hits = Postings(postings).best(terms.where("request < 20"), 5)
     assert_rows(hits, rows_of(best_hits(all_ranks(postings, terms.where("request < 20")), 5)))
+
+
+def test_headroom_adds_just_the_documents_with_several_terms_that_could_rise(spark):
+    postings, terms = random_case(spark, "fractions")
+    with settings(spark, IN_BLOCKS):
+        ranks = Postings(postings).contenders(terms, headroom=2.0)
+    everything = all_ranks(postings, terms)
+    last = best_hits(everything, 5).groupBy("request").agg(F.min("doc_rank").alias("last_rank"))
+    n_terms = terms.join(postings, "token").groupBy("request", "doc_id").count()
+    rated = everything.join(n_terms, ["request", "doc_id"]).join(last, "request")
+    assert_rows(ranks, rows_of(rated.where("doc_rank * least(count, 2) >= last_rank - 1e-9").select(*ranks.columns)))
