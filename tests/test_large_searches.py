@@ -19,6 +19,7 @@ SEARCHES = [
     "search_with_feedback",
     "more_like_this",
     "recommend_songs",
+    "search_corrected",
 ]
 
 
