@@ -20,6 +20,7 @@ SEARCHES = [
     "more_like_this",
     "recommend_songs",
     "search_corrected",
+    "search_filtered_pages",
 ]
 
 
