@@ -21,6 +21,7 @@ SEARCHES = [
     "recommend_songs",
     "search_corrected",
     "search_filtered_pages",
+    "stream_search_live_index",
 ]
 
 
