@@ -22,6 +22,7 @@ SEARCHES = [
     "search_corrected",
     "search_filtered_pages",
     "stream_search_live_index",
+    "hit_snippets",
 ]
 
 
