@@ -13,7 +13,6 @@ from termloom.functions.scores import bm25_idf, bm25_saturation, idf, ratio
 from termloom.functions.text import STANDARD_RULES, TextRules, standard_words, title_line
 from termloom.operators.index import TermIndex
 from termloom.operators.preparation import prepare_words
-from termloom.operators.weighting import with_weight_variants
 from termloom.plans.joins import lookup
 from termloom.plans.scratch import materialize, measured
 from termloom.search.keywords import DEFAULT_HITS
@@ -27,9 +26,12 @@ BM25_B = 0.75
 def search_cosine(index: TermIndex, queries: DataFrame, k: int = DEFAULT_HITS) -> DataFrame:
     """Rank by the cosine between the document's weights and the ``idf`` of the query's keywords."""
     requests = Requests.of_queries(queries)
-    unit = with_weight_variants(index.weights()).select("token", "doc_id", F.col("unit_weight").alias("weight"))
-    postings = Postings(materialize(unit))
+    # Squares add up within each task, so the lengths cost a row per document and not one per entry.
+    norms = index.weights().groupBy("doc_id").agg(F.expr("sqrt(sum(tf_idf * tf_idf)) AS norm"))
+    documents = materialize(index.documents.select("doc_id", "terms").join(norms, "doc_id"))
+    scaled = documents.select("*", F.inline("terms")).withColumn("weight", ratio(F.col("tf"), F.col("norm")))
     weight = idf(index.n_docs, F.col("df"))
+    postings = Postings(scaled, factor=weight, frequencies=index.frequencies)
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("request")))
     terms = lookup(requests.terms(), index.frequencies, "token")
     return requests.deliver(postings.best(terms.withColumn("boost", ratio(weight, length)), k))
