@@ -120,10 +120,9 @@ def _with_floors(questions: DataFrame, found: DataFrame | None) -> DataFrame:
 
 def _best_in_block(asked: Block, held: Block, headroom: float) -> Iterator[pa.RecordBatch]:
     """The documents of one block that reach each request's floor, up to its depth, and those that may rise to it."""
-    n_docs, tokens = len(held.size), tokens_in(asked, held)
-    request, boost, token = (values[tokens >= 0] for values in (asked.row, asked.boost, tokens))
-    docs, weights = held.row[held.by_weight], held.weight[held.by_weight]
+    n_docs, docs, weights = len(held.size), held.row[held.by_weight], held.weight[held.by_weight]
     bounds = np.append(0, np.cumsum(np.bincount(held.token)))
+    request, boost, token = _hopeful_terms(asked, tokens_in(asked, held), weights[bounds[:-1]], headroom)
     start, length = bounds[token], np.diff(bounds)[token]
 
     # A list with enough sure documents proves a floor by itself.
@@ -173,6 +172,16 @@ def _best_in_block(asked: Block, held: Block, headroom: float) -> Iterator[pa.Re
         yield pa.record_batch(keys | {name: column[best] for name, column in values.items()})
 
 
+def _hopeful_terms(
+    asked: Block, tokens: np.ndarray, heaviest: np.ndarray, headroom: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Request, boost and token of the held terms, unless even the ``heaviest`` postings together miss the floor."""
+    most = np.bincount(asked.row, asked.boost * np.append(heaviest, 0)[tokens]) * (1 + 1e-12)
+    lowest = asked.floor if headroom == 1 else (asked.floor - TIE_MARGIN) / headroom
+    hopeful = np.flatnonzero((most >= lowest)[asked.row] & (tokens >= 0))
+    return asked.row[hopeful], asked.boost[hopeful], tokens[hopeful]
+
+
 def _read_depths(
     request: np.ndarray,
     boost: np.ndarray,
