@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from termloom.functions.scores import best_first
 from termloom.functions.text import normalised_keywords
 from termloom.operators.index import TermIndex
-from termloom.plans.joins import join_many, lookup
+from termloom.plans.joins import join_many, lookup, screened
 from termloom.plans.ranking import top_rows
 from termloom.plans.scratch import materialize
 from termloom.search.keywords import DEFAULT_HITS, Searcher
@@ -65,9 +65,11 @@ def _heaviest_other_words(index: TermIndex, requests: Requests, hits: DataFrame,
 
     Finding the heaviest words of a few documents is a search with the roles swapped, and is pruned like one.
     """
-    hit_documents = index.documents.join(hits.select("doc_id").distinct(), "doc_id", "left_semi")
+    hit_documents = materialize(screened(index.documents.select("doc_id", "terms"), hits, "doc_id"))
+    sizes = hit_documents.selectExpr("doc_id AS token", "bigint(size(terms)) AS df")
     weights = index.vocabulary.weigh(hit_documents.select("doc_id", F.inline("terms")))
-    swapped = Postings(materialize(weights.selectExpr("doc_id AS token", "token AS doc_id", "tf_idf AS weight")))
+    words = materialize(weights.selectExpr("doc_id AS token", "token AS doc_id", "tf_idf AS weight"))
+    swapped = Postings(words, frequencies=sizes.groupBy("token").agg(F.sum("df").alias("df")))
     terms = hits.join(requests.questions, "request").selectExpr(
         "request", "doc_id AS token", f"size(keywords) + {n_words} AS depth"
     )
