@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termloom.operators.index import TermIndex
 from termloom.operators.key_terms import key_term_sets
-from termloom.plans.joins import join_many, lookup
+from termloom.plans.joins import join_many, lookup, screened
 from termloom.plans.ranking import top_rows
 from termloom.plans.scratch import materialize
 from termloom.search.keywords import DEFAULT_HITS, Searcher
@@ -35,9 +35,9 @@ def recommend(index: TermIndex, ratings: DataFrame, k: int = DEFAULT_HITS, n_key
     rated = materialize(
         ratings.dropna(subset=["user_id", "doc_id"]).groupBy("user_id", "doc_id").agg(F.bool_or("liked").alias("liked"))
     )
-    liked_terms = lookup(rated.where("liked"), index.documents.select("doc_id", "terms"), "doc_id").select(
-        "user_id", F.inline("terms")
-    )
+    liked = rated.where("liked")
+    liked_documents = screened(index.documents.select("doc_id", "terms"), liked, "doc_id")
+    liked_terms = lookup(liked, liked_documents, "doc_id").select("user_id", F.inline("terms"))
     tastes = index.vocabulary.weigh(liked_terms.groupBy("user_id", "token").agg(F.sum("tf").alias("tf")))
 
     # Any rated document may have to give up its place, so the search goes that much deeper.
