@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.scores import TIE_MARGIN
-from termloom.plans.joins import join_many, lookup
+from termloom.plans.joins import join_many, lookup, screened
 from termloom.plans.scratch import materialize
 
 _BANDS = 16
@@ -68,19 +68,27 @@ def possible_pairs(vectors: DataFrame, evidence: float, partners: DataFrame | No
 
 
 def cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Each pair once, shorter vector first, with its ``cosine``. A long vector is looked into and never copied."""
-    ends = "sort_array(array(struct(size, shape), struct(other_size AS size, other_shape AS shape)))"
-    is_short = f"greatest(size, other_size) <= {_MAX_COPIED_ENTRIES} AS is_short"
-    ordered = pairs.selectExpr(f"{ends}[0].shape AS shape", f"{ends}[1].shape AS other_shape", is_short)
-    compact = vectors.selectExpr("shape", "shared.token AS tokens", "shared.weight AS weights")
-    loaded = lookup(materialize(ordered.distinct()), compact, "shape")
+    """Each pair once, with its ``cosine``. A long vector is looked into and never copied.
 
-    products = "map_zip_with(map_from_arrays(tokens, weights), other_vector, (token, x, y) -> coalesce(x * y, 0))"
-    as_maps = compact.selectExpr("shape AS other_shape", "map_from_arrays(tokens, weights) AS other_vector")
-    in_row = lookup(loaded.where("is_short"), as_maps, "other_shape").selectExpr(
+    :param pairs: those of one ``shape`` must fit in a task, while any number may have the same ``other_shape``.
+    """
+    is_short = F.greatest("size", "other_size") <= _MAX_COPIED_ENTRIES
+    ends = F.expr("sort_array(array(struct(size, shape), struct(other_size AS size, other_shape AS shape)))")
+    unordered = pairs.groupBy(ends[0].shape.alias("shorter"), ends[1].shape.alias("longer"), is_short.alias("is_short"))
+    once = materialize(unordered.agg(F.min("shape").alias("shape"), F.max("other_shape").alias("other_shape")))
+    compact = vectors.selectExpr("shape", "shared.token AS tokens", "shared.weight AS weights")
+    short = compact.where(F.size("tokens") <= _MAX_COPIED_ENTRIES)
+
+    # Hot keys are dealt with while the pairs are bare, so the copies are shuffled once and never stored.
+    bare = once.where("is_short").select("shape", "other_shape")
+    copies = lookup(bare, screened(as_other(short), bare, "other_shape"), "other_shape")
+    maps = "map_from_arrays(tokens, weights), map_from_arrays(other_tokens, other_weights)"
+    products = f"map_zip_with({maps}, (token, x, y) -> coalesce(x * y, 0))"
+    in_row = copies.join(screened(short, bare, "shape"), "shape").selectExpr(
         "shape", "other_shape", f"aggregate(map_values({products}), 0D, (sum, x) -> sum + x) AS cosine"
     )
-    probes = loaded.where("NOT is_short").selectExpr(
+    with_long = once.where("NOT is_short").selectExpr("shorter AS shape", "longer AS other_shape")
+    probes = lookup(with_long, screened(compact, with_long, "shape"), "shape").selectExpr(
         "shape", "other_shape", "inline(arrays_zip(tokens, weights)) AS (token, weight)"
     )
     long = entries(vectors.where(F.size("shared") > _MAX_COPIED_ENTRIES)).select("shape", "token", "weight")

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termloom.functions.hashing import set_hash
 from termloom.functions.scores import TIE_MARGIN, best_first, rounded
 from termloom.operators.close_pairs import as_other, cosines, entries, possible_pairs, with_reach
 from termloom.operators.closest import VectorBlocks
@@ -85,27 +86,31 @@ class _Shapes:
     def of(cls, index: TermIndex, k: int, min_cosine: float) -> _Shapes:
         if min_cosine < 10 * TIE_MARGIN:
             raise ValueError("min_cosine must be above 0; otherwise any two documents are neighbours")
-        # Counts take much less room in a shuffle than the weights that follow from them.
-        counts = index.weights().select("doc_id", "token", "tf", "df").repartition("doc_id")
-        vectors = materialize(
-            with_reach(with_tf_idf(counts, index.n_docs).where("tf_idf > 0"), "doc_id")
-            .groupBy("doc_id")
+        weights = index.weights().where("tf_idf > 0")
+        # All of these add up within each task, so documents are grouped before any vector is put together.
+        shared_terms = set_hash("token", "tf", where=F.col("df") > 1)
+        described = materialize(
+            weights.groupBy("doc_id")
             .agg(
-                F.expr("sort_array(collect_list(struct(token, tf, weight, reach)) FILTER (WHERE df > 1)) AS shared"),
-                F.expr("sum(tf * tf) FILTER (WHERE df = 1) AS unshared"),
+                F.struct(shared_terms, F.expr("sum(tf * tf) FILTER (WHERE df = 1)")).alias("signature"),
+                F.expr("sum(tf_idf * tf_idf) FILTER (WHERE df > 1) / sum(tf_idf * tf_idf) AS own_cosine"),
             )
-            .where("size(shared) > 0")
-            .withColumn("signature", F.expr("unhex(sha2(to_json(struct(shared.token, shared.tf, unshared)), 256))"))
-            .withColumn("own_cosine", F.expr("aggregate(shared.weight, 0D, (sum, x) -> sum + x * x)"))
+            .where("own_cosine IS NOT NULL")
         )
-        members = materialize(vectors.select("doc_id", "signature"))
-        leaders = materialize(top_rows(vectors.drop("shared", "unshared"), ["signature"], ["doc_id"], k + 1))
+        members = described.select("doc_id", "signature")
+        leaders = materialize(top_rows(described, ["signature"], ["doc_id"], k + 1))
         followers = members.select("doc_id").join(leaders.where("position = 1"), "doc_id", "left_anti")
         followers, size = measured(followers, n="count(*)", n_bytes="sum(octet_length(string(doc_id)))")
         are_few = within_broadcast_budget(followers.sparkSession, size["n"], size["n_bytes"])
-        firsts = vectors.join(F.broadcast(followers) if are_few else followers, "doc_id", "left_anti")
-        firsts = materialize(firsts.selectExpr("doc_id AS shape", "shared"))
-        release(vectors)
+        # Counts take much less room in a shuffle than the weights that follow from them.
+        counts = weights.select("doc_id", "token", "tf", "df").repartition("doc_id")
+        counts = counts.join(F.broadcast(followers) if are_few else followers, "doc_id", "left_anti")
+        firsts = materialize(
+            with_reach(with_tf_idf(counts, index.n_docs), "doc_id")
+            .groupBy(F.col("doc_id").alias("shape"))
+            .agg(F.expr("sort_array(collect_list(struct(token, weight, reach)) FILTER (WHERE df > 1)) AS shared"))
+            .where("size(shared) > 0")
+        )
         return cls(members, leaders, firsts, k, min_cosine)
 
     @property
