@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.text import STANDARD_RULES, TextRules, standard_words
-from termloom.plans.joins import join_many, lookup, lookup_tokens
+from termloom.plans.joins import join_many, lookup, lookup_tokens, screened
 from termloom.plans.ranking import top_rows
 from termloom.plans.scratch import materialize
 from termloom.plans.sizing import spread
@@ -71,7 +71,7 @@ def _short_candidates(words: DataFrame, tokens: DataFrame) -> DataFrame:
     """
     word_rests = materialize(_deletions(words, "word", _LONGEST_BY_DELETION).select("word", "rest").distinct())
     token_rests = _deletions(tokens, "token", _LONGEST_BY_DELETION + MAX_EDITS)
-    shared = lookup(token_rests, word_rests.select("rest").distinct(), "rest", "left_semi")
+    shared = screened(token_rests, word_rests, "rest")
     best = top_rows(shared, ["rest", "first", "second", F.length("token")], [F.desc("df"), "token"], 1)
     return lookup(word_rests, best, "rest").select("word", "token", "df")
 
