@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from termloom.columns import require_columns
 from termloom.functions.text import typed_keywords
 from termloom.operators.index import TermIndex
-from termloom.plans.joins import join_many, lookup
+from termloom.plans.joins import join_many, lookup, screened
 from termloom.plans.scratch import materialize, measured
 from termloom.plans.sizing import is_affordable
 from termloom.search.keywords import DEFAULT_HITS, Searcher
@@ -83,9 +83,12 @@ def search_pages(index: TermIndex, queries: DataFrame, facet: str) -> DataFrame:
     # Each posting is listed under its document's value, and under null for queries without a filter.
     listed = index.counts(facet).withColumn("within", F.explode(F.array_distinct(F.array(F.lit(None), facet))))
     filtered_token = F.struct("within", "token").alias("token")
-    postings = Postings(listed.select(filtered_token, "doc_id", F.col("tf").alias("weight")))
-    terms = lookup(requests.terms("within", "depth"), index.vocabulary.table(), "token")
-    ranks = postings.contenders(terms.select("request", filtered_token, "depth", F.col("idf").alias("boost")))
+    known = lookup(requests.terms("within", "depth"), index.vocabulary.table(), "token")
+    terms = materialize(known.select("request", filtered_token, "depth", "df", F.col("idf").alias("boost")))
+    # A token's frequency in the whole corpus bounds its list under any filter, which is enough to choose a plan.
+    lists = materialize(terms.select("token", "df").distinct())
+    asked_for = screened(listed.select(filtered_token, "doc_id", F.col("tf").alias("weight")), lists, "token")
+    ranks = Postings(asked_for, frequencies=lists).contenders(terms)
 
     on_page = hits_to_depth(ranks, requests.questions.select("request", "skipped", "depth")).where("position > skipped")
     hits = on_page.select("request", "position", "doc_id", "doc_rank")
