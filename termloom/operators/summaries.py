@@ -2,35 +2,91 @@
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.arrays import term_counts
-from termloom.functions.scores import best_first
+from termloom.functions.scores import SCORE_DECIMALS
 from termloom.functions.text import STANDARD_RULES, TextRules, sentences, standard_words
 from termloom.operators.index import index_corpus
-from termloom.operators.weighting import with_weight_variants
-from termloom.plans.ranking import top_rows
-from termloom.plans.scratch import materialize
-from termloom.plans.sizing import spread
+from termloom.plans.blocks import block_count
+
+# Tasks carry this module's code with them, so the executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_SUMMARY = "array<struct<position: bigint, sentence_no: bigint, sentence: string, score: double>>"
 
 
 def summarise(corpus: DataFrame, n_sentences: int = 3, rules: TextRules = STANDARD_RULES) -> DataFrame:
     """``doc_id, position, sentence_no, sentence, score``, where the score is a sentence's cosine with its document.
 
     Sentences without a positive weight are passed over, as are those with the same words as an earlier one.
+    A text is joined to the counts of its words before it is cut, so no sentence is shuffled or stored.
     """
-    weights = with_weight_variants(index_corpus(corpus, rules=rules).weights().where("tf_idf > 0"))
-    numbered = spread(corpus).select("doc_id", F.posexplode(sentences(F.col("raw_text"))).alias("i", "sentence"))
-    numbered = materialize(numbered.selectExpr("doc_id", "i + 1L AS sentence_no", "sentence"))
-    firsts = numbered.groupBy("doc_id", standard_words(F.col("sentence"), rules).alias("words"))
-    counts = firsts.agg(F.min("sentence_no").alias("sentence_no"))
-    scores = (
-        counts.select("doc_id", "sentence_no", F.inline(term_counts(F.col("words"))))
-        .join(weights.select("doc_id", "token", "idf", "unit_weight"), ["doc_id", "token"])
-        .groupBy("doc_id", "sentence_no")
-        .agg(F.expr("sum(tf * idf * unit_weight) / sqrt(sum(tf * idf * tf * idf)) AS score"))
-    )
-    best = top_rows(scores, ["doc_id"], best_first("score", "sentence_no"), n_sentences)
-    quoted = best.join(numbered, ["doc_id", "sentence_no"])
-    return quoted.select("doc_id", "position", "sentence_no", "sentence", "score")
+    if n_sentences < 0:
+        raise ValueError(f"n_sentences must not be negative, but is {n_sentences}")
+    spark, index = corpus.sparkSession, index_corpus(corpus, rules=rules)
+    n_docs, n_entries = index.n_docs, index.frequencies.agg(F.sum("df")).first()[0] or 0
+    n_tasks = block_count(spark, n_entries, spark.sparkContext.defaultParallelism)
+    counts = index.weights().where("tf_idf > 0").select("doc_id", "token", "tf", "df").repartition(n_tasks, "doc_id")
+    vectors = counts.groupBy("doc_id").agg(F.collect_list(F.struct("token", "tf", "df")).alias("terms"))
+    texts = corpus.select("doc_id", "raw_text").repartition(n_tasks, "doc_id").join(vectors.hint("merge"), "doc_id")
+
+    def choose(pieces: pa.Array, words: pa.Array, terms: pa.Array) -> pa.Array:
+        return _best_sentences(pieces, words, terms, n_docs, n_sentences)
+
+    pieces = sentences(F.col("raw_text"))
+    words = F.transform(pieces, lambda sentence: F.array_join(standard_words(sentence, rules), " "))
+    return texts.select("doc_id", F.inline(F.arrow_udf(choose, _SUMMARY)(pieces, words, "terms")))
+
+
+def _best_sentences(pieces: pa.Array, words: pa.Array, terms: pa.Array, n_docs: int, k: int) -> pa.Array:
+    """Each document's summary, from its sentences, the space-separated ``words`` of each, and its ``terms``."""
+    row, wordings = _rows(words), words.flatten().dictionary_encode()
+    _, firsts = np.unique(row * len(wordings.dictionary) + wordings.indices.to_numpy(), return_index=True)
+    scores = _cosines(pc.split_pattern(words.flatten().take(firsts), " "), row[firsts], terms, n_docs)
+    firsts, scores = firsts[scores > 0], scores[scores > 0]
+
+    order = np.lexsort((firsts, -np.rint(scores * 10.0**SCORE_DECIMALS), row[firsts]))
+    position = _places(row[firsts[order]])
+    order, position = order[position <= k], position[position <= k]
+    best = firsts[order]
+    columns = position, _places(row)[best], pieces.flatten().take(best), scores[order]
+    chosen = pa.StructArray.from_arrays(columns, ["position", "sentence_no", "sentence", "score"])
+    return pa.ListArray.from_arrays(np.searchsorted(row[best], np.arange(len(words) + 1)).astype(np.int32), chosen)
+
+
+def _cosines(words: pa.Array, row: np.ndarray, terms: pa.Array, n_docs: int) -> np.ndarray:
+    """The cosine of each list of ``words`` with the ``terms`` in its ``row``, or 0 if it has none of them."""
+    token, tf, df = terms.flatten().flatten()
+    token, term_row = token.dictionary_encode(), _rows(terms)
+    idf, width = np.log((n_docs + 1.0) / (df.to_numpy() + 1.0)), len(token.dictionary) + 1
+    weight = tf.to_numpy() * idf
+    unit_weight = weight / np.sqrt(np.bincount(term_row, weight * weight))[term_row]
+
+    sentence, code = _rows(words), pc.index_in(words.flatten(), token.dictionary).fill_null(width - 1).to_numpy()
+    cells = pa.array(term_row * width + token.indices.to_numpy())
+    term = pc.index_in(pa.array(row[sentence] * width + code), cells).fill_null(-1).to_numpy()
+    uses, count = np.unique((sentence * len(idf) + term)[term >= 0], return_counts=True)
+    sentence, term = np.divmod(uses, len(idf))
+    own = count * idf[term]
+    # An id that comes in several rows has a term once for each, and a word counts against all of them.
+    first = pc.index_in(cells, cells).to_numpy()
+    others = np.bincount(first, unit_weight)[term], np.bincount(first)[term] * own
+    products, squares = (np.bincount(sentence, own * other, len(words)) for other in others)
+    return np.divide(products, np.sqrt(squares), out=np.zeros(len(words)), where=squares > 0)
+
+
+def _rows(lists: pa.Array) -> np.ndarray:
+    """For each element, the number of the list that holds it."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0))
+
+
+def _places(rows: np.ndarray) -> np.ndarray:
+    """Each element's place, from 1, among the equal ones of the sorted ``rows``."""
+    return np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
