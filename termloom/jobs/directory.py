@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from termloom.operators.index import (
     publish_weight_table,
     store_index,
 )
+from termloom.plans.scratch import materialize
 from termloom.search.keywords import DEFAULT_HITS, Searcher
 from termloom.sources.snapshots import SnapshotStore
 from termloom.sources.tables import output_folder, save_result
@@ -97,6 +100,9 @@ def sync_directory_index(
     files = read_text_directory(spark, directory, with_digest=True)
     store = IndexStore(spark, output, rules)
     statuses = sync_with_files(store, files)
-    sizes = store.index().weights("doc_name").groupBy("doc_name")
+    index = store.index()
+    # Weighing reads the documents twice. Stored whole, they take far less room than as one row per entry.
+    current = replace(index, documents=materialize(index.documents.select("doc_id", "doc_name", "terms")))
+    sizes = current.weights("doc_name").groupBy("doc_name")
     sizes = sizes.agg(F.count("*").alias("n_tokens"), F.sum("tf_idf").alias("total_weight"))
     return statuses.join(sizes, "doc_name", "left").fillna(0)

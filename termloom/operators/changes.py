@@ -11,7 +11,7 @@ overrides, which are folded into the base once they have grown to a good share o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +21,7 @@ from termloom.columns import require_columns
 from termloom.functions.text import STANDARD_RULES, TextRules
 from termloom.operators.index import FILE_COLUMNS, TermIndex, count_terms, term_columns
 from termloom.operators.preparation import with_words
-from termloom.plans.joins import only_keys
+from termloom.plans.joins import only_keys, screened
 from termloom.plans.ranking import top_rows
 from termloom.plans.scratch import materialize, measured
 from termloom.sources.snapshots import Draft, Snapshot, SnapshotStore
@@ -66,14 +66,18 @@ class CorpusStore:
         """Store ``corpus``, unless the store exists already; so a job that stopped can simply run again."""
         if self.snapshots.exists():
             return
+        draft = self.snapshots.replace()
+        self.create_in(draft, corpus)
+        draft.commit()
+
+    def create_in(self, draft: Draft, corpus: DataFrame, stamp: Mapping[str, Column] | None = None) -> None:
+        """Make ``corpus`` the base of a new draft that the caller commits, as untouched rows or with a ``stamp``."""
         require_columns(corpus, ["doc_id", *CONTENT])
         untouched = corpus.selectExpr(
             "doc_id", *CONTENT, "true AS live", "timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id"
         )
-        draft = self.snapshots.replace()
-        base = _put_base(draft, self._as_stored(untouched))
+        base = _put_base(draft, self._as_stored(untouched.withColumns(dict(stamp or {}))))
         self._account(draft, added=base.where("live"), removed=base.limit(0))
-        draft.commit()
 
     def merge(self, changes: DataFrame) -> None:
         """Apply one delivery as a whole. Repeating it changes nothing."""
@@ -151,11 +155,21 @@ def sync_with_files(store: CorpusStore, files: DataFrame) -> DataFrame:
     A file is known by its name, which also serves as its id, and counts as edited if the ``digest`` of
     its bytes differs from the stored one. Only the texts of new and edited files are shuffled or prepared.
     """
-    store.create(files.limit(0).withColumn("doc_id", F.col("doc_name")))
-    draft = store.snapshots.update()
+    is_new = not store.snapshots.exists()
+    draft = store.snapshots.replace() if is_new else store.snapshots.update()
+    run = F.lit(draft.number).cast("long")
+    stamp = {"doc_id": F.col("doc_name"), "change_id": run, "changed_at": F.timestamp_seconds(run)}
     # Read once, so that a file which is saved meanwhile cannot be recorded with another version's digest.
     files = materialize(files.select(*CONTENT, "digest"))
     now = files.drop("raw_text")
+    if is_new:
+        # With nothing to compare or override, the texts are prepared where they lie.
+        puts = files.selectExpr(*CONTENT, "'put' AS op").withColumns(stamp)
+        store.create_in(draft, puts, stamp)
+        draft.declare("quarantine", puts.schema)
+        added = draft.put("files", now).selectExpr("doc_name", "'added' AS status")
+        draft.commit()
+        return added
     before = (draft.table("files") if draft.parts("files") else now.limit(0)).toDF("doc_name", "old_path", "old_digest")
     status = F.expr(
         "CASE WHEN old_digest IS NULL THEN 'added' WHEN digest IS NULL THEN 'removed'"
@@ -163,10 +177,9 @@ def sync_with_files(store: CorpusStore, files: DataFrame) -> DataFrame:
     )
     compared = materialize(now.join(before, "doc_name", "full").withColumn("status", status))
     affected = compared.where("status <> 'unchanged' OR doc_path <> old_path").select("doc_name", "status")
-    puts = only_keys(files, affected, "doc_name").selectExpr(*CONTENT, "'put' AS op")
+    changed = only_keys(screened(files, affected, "doc_name"), affected, "doc_name")
+    puts = changed.selectExpr(*CONTENT, "'put' AS op")
     deletes = affected.where("status = 'removed'").selectExpr("doc_name", "'delete' AS op")
-    run = F.lit(draft.number).cast("long")
-    stamp = {"doc_id": F.col("doc_name"), "change_id": run, "changed_at": F.timestamp_seconds(run)}
     store.merge_into(draft, puts.unionByName(deletes, allowMissingColumns=True).withColumns(stamp))
     draft.put("files", now)
     draft.commit()
