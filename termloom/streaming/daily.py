@@ -23,7 +23,7 @@ from termloom.functions.time import utc_date
 from termloom.operators.changes import STAMP, last_changes
 from termloom.operators.index import TermIndex, count_terms, term_columns
 from termloom.operators.preparation import with_words
-from termloom.plans.joins import lookup, only_keys
+from termloom.plans.joins import lookup, only_keys, screened
 from termloom.plans.scratch import materialize, scratch_scope
 from termloom.search.keywords import DEFAULT_HITS
 from termloom.search.requests import Requests
@@ -199,7 +199,7 @@ def _version_postings(published: Snapshot, requests: Requests) -> Postings:
         .where(f"live AND from_day <= {last_day} AND until_day > {first_day}")
         .selectExpr("struct(doc_id, from_day, until_day) AS doc_id", "inline(terms) AS (token, weight)")
     )
-    asked_for = materialize(lookup(counts, requests.tokens(), "token", "left_semi"))
+    asked_for = materialize(screened(counts, materialize(requests.tokens()), "token"))
     return Postings(asked_for, sure=F.expr(f"doc_id.from_day <= {first_day} AND doc_id.until_day > {last_day}"))
 
 
