@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.text import STANDARD_RULES, TextRules, standard_words
 from termloom.operators.index import TermIndex
-from termloom.plans.joins import join_many, lookup
+from termloom.plans.joins import join_many, lookup, screened
 from termloom.plans.ranking import top_rows
 from termloom.plans.scratch import materialize
 from termloom.plans.sizing import spread
@@ -57,18 +57,18 @@ def hit_snippets(
         .agg(F.sort_array(F.collect_list("token")).alias("keywords"))
     )
     choices = Requests.of(hits, "hit")
-    texts = spread(corpus.select("doc_id", "raw_text")).join(
-        choices.questions.select("doc_id").distinct(), "doc_id", "left_semi"
-    )
+    texts = screened(spread(corpus.select("doc_id", "raw_text")), choices.questions, "doc_id")
     lines = materialize(texts.select("doc_id", F.posexplode(F.split("raw_text", "\n")).alias("line_index", "line")))
     line_words = F.explode(F.array_distinct(standard_words(F.col("line"), rules))).alias("token")
+    keywords, key = choices.terms("doc_id"), ["doc_id", "token"]
     matches = (
-        join_many(choices.terms("doc_id"), lines.select("doc_id", "line_index", line_words), ["doc_id", "token"])
+        join_many(keywords, screened(lines.select("doc_id", "line_index", line_words), keywords, key), key)
         .groupBy("request", "doc_id", "line_index")
         .agg(F.count("*").alias("n_matched"))
     )
-    best_lines = top_rows(matches, ["request"], [F.desc("n_matched"), "line_index"], 1)
-    snippets = lookup(best_lines, lines, ["doc_id", "line_index"]).select(
+    best_lines = materialize(top_rows(matches, ["request"], [F.desc("n_matched"), "line_index"], 1))
+    line_key = ["doc_id", "line_index"]
+    snippets = lookup(best_lines, screened(lines, best_lines, line_key), line_key).select(
         "request",
         "doc_id",
         (F.col("line_index").cast("long") + 1).alias("line_no"),
@@ -103,4 +103,5 @@ def facet_counts(index: TermIndex, queries: DataFrame, facets: Sequence[str]) ->
 def _matched_terms(index: TermIndex, requests: Requests, k: int) -> DataFrame:
     """``request, position, doc_id, token, tf`` for the keywords that each standard hit holds."""
     hits = Searcher(index).postings.best(requests.terms(), k).drop("doc_rank")
-    return lookup(materialize(hits.join(requests.terms(), "request")), index.counts(), ["doc_id", "token"])
+    keywords, key = materialize(hits.join(requests.terms(), "request")), ["doc_id", "token"]
+    return lookup(keywords, screened(index.counts(), keywords, key), key)
