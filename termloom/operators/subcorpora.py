@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termloom.operators.index import FILE_COLUMNS, TermIndex
 from termloom.operators.weighting import with_tf_idf
 from termloom.plans.joins import lookup
-from termloom.plans.scratch import materialize
+from termloom.plans.scratch import materialize, measured
+from termloom.plans.sizing import ROWS_PER_TASK, setting
 from termloom.sources.snapshots import SnapshotStore
 
 
@@ -33,8 +36,27 @@ def subcorpus_weights(index: TermIndex, group: str, *keep: str) -> DataFrame:
 
 
 def publish_subcorpora(index: TermIndex, group: str, path: str) -> DataFrame:
-    """Publish all weight tables as one, sorted so that a reader of one corpus skips the files of the others."""
-    weights = subcorpus_weights(index, group, *FILE_COLUMNS).orderBy(group, "token", "doc_id")
+    """Publish all weight tables as one, sorted so that a reader of one corpus skips the files of the others.
+
+    A corpus that fits in a task is brought there as whole documents, so only the entries of larger ones are shuffled.
+    """
+    spark, key = index.documents.sparkSession, _nullable_key(group)
+    rows_per_task = setting(spark, ROWS_PER_TASK)
+    fits = f"n_entries <= {rows_per_task}"
+    sizes, total = measured(
+        index.documents.groupBy(key).agg(F.count("*").alias("n_docs"), F.sum(F.size("terms.tf")).alias("n_entries")),
+        n_entries=f"sum(if({fits}, n_entries, 0))",
+    )
+    documents = index.documents.select("doc_id", group, *FILE_COLUMNS, "terms", key)
+    large = lookup(documents, materialize(sizes.where(f"NOT {fits}")), "subcorpus", "left_semi")
+    joined = subcorpus_weights(replace(index, documents=materialize(large)), group, *FILE_COLUMNS)
+
+    n_tasks = max(spark.sparkContext.defaultParallelism, 2 * total["n_entries"] // rows_per_task)
+    small = lookup(documents, sizes.where(fits), "subcorpus").repartitionByRange(n_tasks, group)
+    counts = small.select("doc_id", group, *FILE_COLUMNS, "n_docs", F.inline("terms"))
+    counted = with_tf_idf(counts.withColumn("df", F.count("*").over(Window.partitionBy(group, "token"))), counts.n_docs)
+    order = group, "token", "doc_id"
+    weights = joined.orderBy(*order).unionByName(counted.sortWithinPartitions(*order))
     draft = SnapshotStore(weights.sparkSession, path).replace()
     draft.put("weights", weights)
     return draft.commit(group=group).table("weights")
