@@ -1,9 +1,12 @@
 """Finding the best documents of many requests exactly, without shuffling their matches.
 
-Documents are stored in blocks by order of id, and each task ranks one block for many requests.
-The blocks are searched in waves that grow fourfold. After each wave a request's last hit is the
-*floor* that later documents must beat, so a wave adds only a few rows per request, and a task reads
-a list only as deep as a document could still reach the floor (Fagin, Lotem and Naor 2003).
+Documents are stored in blocks by order of id, and each task ranks a few blocks for many requests.
+A request has a *floor* that its hits must reach, and a task reads a list only as deep as a document
+could still reach it (Fagin, Lotem and Naor 2003). The first floor comes from the heaviest postings
+of each term in the whole corpus, so the more blocks there are, the less is read of each.
+
+The blocks are searched in waves. After each wave a request's last hit is the floor that later documents
+must beat, so a wave adds only a few rows per request. Waves grow fourfold, or faster if they add little.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,15 +23,19 @@ from termloom.functions.scores import SCORE_DECIMALS, TIE_MARGIN, best_first, ro
 from termloom.plans.blocks import (
     Block,
     as_blocks,
+    as_lists,
     block_count,
+    bundled,
     chunks,
     cross_blocks,
     dealt_entries,
     grouped,
+    map_blocks,
     ranges,
     tokens_in,
 )
 from termloom.plans.joins import lookup_tokens
+from termloom.plans.ranking import top_rows
 from termloom.plans.scratch import materialize, measured, release
 
 _WAVE_GROWTH = 4
@@ -36,6 +43,14 @@ _WAVE_GROWTH = 4
 # Reading on beyond the necessary depth tightens the bounds, which saves more lookups than it costs.
 _READ_AHEAD = 2
 
+# A token that is searched deeper than this proves no first floor, and leaves that to the waves.
+_HEAD_SIZE = 32
+
+# About what an entry takes in a block that is not compressed. A bundle gets the room of one such block.
+_ENTRY_BYTES = 24
+
+_MARKS_PER_POSTING = 8
+
 
 def swept_ranks(terms: DataFrame, postings: DataFrame, lists: DataFrame, headroom: float = 1.0) -> DataFrame | None:
     """``request, doc_id, doc_rank`` for each request's documents up to its last sure hit.
@@ -44,45 +59,48 @@ def swept_ranks(terms: DataFrame, postings: DataFrame, lists: DataFrame, headroo
 
     :param terms: ``request, token, depth, boost``.
     :param postings: ``token, doc_id, weight, sure``.
-    :param lists: ``token, df`` for the tokens of ``terms``.
+    :param lists: ``token, df, deepest`` for the tokens of ``terms``, with the greatest depth of each.
     :param headroom: above 1, also give the documents with several terms that this factor could raise to a hit.
     """
     spark = terms.sparkSession
-    codes = materialize(lists.select("token", "df", F.monotonically_increasing_id().alias("code")))
-    questions, asked = measured(
-        lookup_tokens(terms, codes)
-        .groupBy(F.col("request").alias("id"))
-        .agg(
-            F.expr("bigint(max(depth)) AS depth"),
-            F.expr("sort_array(collect_list(struct(code AS token, double(boost) AS boost))) AS entries"),
-            F.expr(f"count_if({_is_odd('boost')} OR {_is_odd('depth')}) AS n_odd"),
-        ),
-        n="sum(size(entries))",
-        n_odd="sum(n_odd)",
+    if not terms.where(f"{_is_odd('boost')} OR {_is_odd('depth')}").isEmpty():
+        return None
+    numbered = lists.select("token", "df", "deepest", F.monotonically_increasing_id().alias("code"))
+    codes, head = measured(numbered, size=f"int(least(max(deepest), {_HEAD_SIZE}))")
+    coded = lookup_tokens(postings, codes.select("token", "df", "code"), counted=True).selectExpr(
+        "doc_id AS id", "code AS token", "weight", "sure IS TRUE AS sure"
     )
-    coded = lookup_tokens(postings, codes).selectExpr("doc_id AS id", "code AS token", "weight", "sure")
     rows, held = measured(coded, n="count(*)", n_odd=f"count_if({_is_odd('weight')})")
-    if asked["n_odd"] or held["n_odd"]:
-        release(codes, questions, rows)
+    if held["n_odd"]:
+        release(codes, rows)
         return None
 
-    blocks = _document_blocks(rows, block_count(spark, held["n"]))
-    n_blocks = 1 + (blocks.agg(F.max("number")).first()[0] or 0)
+    packed = as_lists(rows, block_count(spark, held["n"]))
+    blocks, stored = measured(packed, last="max(number)", n_bytes="max(length(block))")
+    n_blocks = stored["last"] + 1
+    release(rows)
+    proofs = materialize(_with_proofs(codes, blocks, head["size"]))
+    questions, asked = measured(
+        _questions(lookup_tokens(terms, proofs), n_blocks),
+        n="sum(size(entries))",
+        n_hits=f"sum(least(depth, {_HEAD_SIZE}))",
+    )
     schema = StructType().add("request", questions.schema["id"].dataType).add("doc_id", rows.schema["id"].dataType)
     schema.add("doc_rank", "double").add("sure", "boolean").add("depth", "long").add("may_rise", "boolean")
-    release(codes, rows)
+    release(codes, proofs)
 
-    found, start = None, 0
+    found, start, end, n_cores = None, 0, 1, spark.sparkContext.defaultParallelism
     while start < n_blocks:
-        end = n_blocks if 2 * _WAVE_GROWTH * start >= n_blocks else max(1, _WAVE_GROWTH * start)
-        n_request_blocks = block_count(spark, asked["n"], spark.sparkContext.defaultParallelism / (end - start))
-        entries = dealt_entries(_with_floors(questions.drop("n_odd"), found), n_request_blocks)
-        requests, wave = as_blocks(entries, ["depth", "floor"]), blocks.where(F.col("number").between(start, end - 1))
-        earlier, offers = found, cross_blocks(requests, wave, _best_in_block, schema, headroom=headroom)
+        room = (end - start) * stored["n_bytes"] // _ENTRY_BYTES
+        n_bundles = min(end - start, block_count(spark, room, n_cores))
+        wave = bundled(blocks.where(F.col("number").between(start, end - 1)), n_bundles)
+        entries = dealt_entries(_with_floors(questions, found), block_count(spark, asked["n"], n_cores / n_bundles))
+        requests = as_blocks(entries, ["depth", "floor", "last_tie", "later_floor"])
+        earlier, offers = found, cross_blocks(requests, wave, _offers, schema, headroom=headroom)
         so_far = offers if earlier is None else earlier.select(*offers.columns).union(offers)
         found = materialize(_up_to_depth(so_far, headroom))
-        release(requests, offers, *([] if earlier is None else [earlier]))
-        start = end
+        start, end = end, _next_end(start, end, n_blocks, asked["n_hits"] / max(1, offers.count()))
+        release(wave, requests, offers, *([] if earlier is None else [earlier]))
     release(questions, blocks)
     return found.select("request", "doc_id", "doc_rank")
 
@@ -91,11 +109,67 @@ def _is_odd(name: str) -> str:
     return f"({name} >= 0 AND {name} < double('inf')) IS NOT TRUE"
 
 
-def _document_blocks(rows: DataFrame, n_blocks: int) -> DataFrame:
-    """Unsure postings come first in a document, so it is sure only if all of them are."""
-    is_first = F.row_number().over(Window.partitionBy("id").orderBy("sure")) == 1
-    in_order = rows.fillna({"sure": False}).repartitionByRange(n_blocks, "id").withColumn("is_first", is_first)
-    return as_blocks(in_order, ["sure"], lists_by=["weight", "token"])
+def _next_end(start: int, end: int, n_blocks: int, hits_per_offer: float) -> int:
+    """Where the next wave ends. At the last wave's rate it makes a few offers for each hit that is wanted."""
+    reach = max(_WAVE_GROWTH * end, end + int(_WAVE_GROWTH * hits_per_offer * (end - start)))
+    return n_blocks if 2 * reach >= n_blocks else reach
+
+
+def _heads(held: Block, size: int) -> pa.RecordBatch:
+    """The ``size`` heaviest postings of sure documents in each list of a block."""
+    places = held.by_weight[held.sure[held.row[held.by_weight]]]
+    lengths = np.bincount(held.token[places])
+    places = places[ranges(np.cumsum(lengths) - lengths, np.minimum(lengths, size))]
+    codes = held.vocabulary.take(held.token[places])
+    return pa.record_batch({"code": codes, "weight": held.weight[places], "number": np.full(len(places), held.number)})
+
+
+def _with_proofs(codes: DataFrame, blocks: DataFrame, size: int) -> DataFrame:
+    """Each token with the weight that its ``deepest`` heaviest sure postings reach, if it has so many.
+
+    With that ``proven`` weight come the block of the last of them, and the next ``heavier`` weight among them.
+    """
+    offered = map_blocks(blocks, _heads, "code bigint, weight double, number bigint", size=size)
+    heaviest = top_rows(offered, ["code"], [F.desc("weight"), "number"], size)
+    heads = heaviest.groupBy("code").agg(F.expr("sort_array(collect_list(struct(position, weight, number))) AS head"))
+    last = f"get(head, int(least(deepest, {size + 1})) - 1)"
+    return codes.join(heads, "code", "left").selectExpr(
+        "token",
+        "df",
+        "code",
+        f"{last}.weight AS proven",
+        f"{last}.number AS last_block",
+        f"array_min(filter(head.weight, weight -> weight > {last}.weight)) AS heavier",
+    )
+
+
+def _questions(terms: DataFrame, n_blocks: int) -> DataFrame:
+    """One row per request, with its terms as ``entries`` and the ``floor`` that the strongest of them proves.
+
+    Beyond the block ``last_tie``, documents lose ties to those of the proof, and so must reach the ``later_floor``.
+    That holds only if the proof's heavier documents, which may lie in any block, cannot tie themselves.
+    """
+    may_tie = f"boost * heavier * (1 - 1e-12) <= boost * proven + {TIE_MARGIN}D"
+    proof = f"struct(coalesce(boost * proven, -1D) AS rank, if({may_tie}, {n_blocks}, last_block) AS last_tie)"
+    requests = terms.groupBy(F.col("request").alias("id")).agg(
+        F.expr("bigint(max(depth)) AS depth"),
+        F.expr("sort_array(collect_list(struct(code AS token, double(boost) AS boost))) AS entries"),
+        # Only a term with the request's full depth is known to have a proof that is deep enough.
+        F.expr(f"max(struct(depth, {proof} AS proof)).proof AS proof"),
+    )
+    return requests.select(
+        "id",
+        "depth",
+        "entries",
+        (F.col("proof.rank") * (1 - 1e-12) - TIE_MARGIN).alias("floor"),
+        F.coalesce("proof.last_tie", F.lit(n_blocks)).alias("last_tie"),
+        _just_above(F.col("proof.rank")).alias("later_floor"),
+    )
+
+
+def _just_above(rank: Column) -> Column:
+    """A floor that every rank reaches which rounds higher than this one."""
+    return rounded(rank) * (1 - 1e-12) + 0.499 * 10.0**-SCORE_DECIMALS
 
 
 def _up_to_depth(ranks: DataFrame, headroom: float) -> DataFrame:
@@ -112,34 +186,44 @@ def _up_to_depth(ranks: DataFrame, headroom: float) -> DataFrame:
 def _with_floors(questions: DataFrame, found: DataFrame | None) -> DataFrame:
     """Later documents have higher ids and lose ties, so they need a rank that rounds higher than the last hit's."""
     if found is None:
-        return questions.withColumn("floor", F.lit(-1.0))
-    floor = rounded(F.col("doc_rank")) * (1 - 1e-12) + 0.499 * 10.0**-SCORE_DECIMALS
-    floors = found.where("sure AND n_ahead = depth - 1").select(F.col("request").alias("id"), floor.alias("floor"))
-    return questions.join(floors, "id", "left").fillna({"floor": -1.0})
+        return questions
+    last_hits = found.where("sure AND n_ahead = depth - 1").selectExpr("request AS id", "doc_rank")
+    floor = F.greatest("floor", _just_above(F.col("doc_rank")))
+    return questions.join(last_hits, "id", "left").withColumn("floor", floor).drop("doc_rank")
+
+
+def _offers(asked: Block, held: Block, headroom: float) -> Iterator[pa.RecordBatch]:
+    """The best documents of a block, under the floors that hold for it."""
+    floor = np.maximum(asked.floor, np.where(held.number > asked.last_tie, asked.later_floor, -1))
+    return _best_in_block(Block(**vars(asked) | {"floor": floor}), held, headroom)
 
 
 def _best_in_block(asked: Block, held: Block, headroom: float) -> Iterator[pa.RecordBatch]:
     """The documents of one block that reach each request's floor, up to its depth, and those that may rise to it."""
-    n_docs, docs, weights = len(held.size), held.row[held.by_weight], held.weight[held.by_weight]
+    n_docs, docs, weights = len(held.id), held.row[held.by_weight], held.weight[held.by_weight]
     bounds = np.append(0, np.cumsum(np.bincount(held.token)))
     request, boost, token = _hopeful_terms(asked, tokens_in(asked, held), weights[bounds[:-1]], headroom)
     start, length = bounds[token], np.diff(bounds)[token]
 
     # A list with enough sure documents proves a floor by itself.
-    sure_places, floor = np.append(np.flatnonzero(held.sure[docs]), len(docs)), asked.floor.copy()
-    last = sure_places.take(np.searchsorted(sure_places, bounds)[token] + asked.depth[request] - 1, mode="clip")
-    proves = last < start + length
-    np.maximum.at(floor, request[proves], boost[proves] * weights[last[proves]] * (1 - 1e-12) - TIE_MARGIN)
+    floor, strong = asked.floor.copy(), np.flatnonzero(boost * weights[start] > asked.floor[request])
+    sure_places = np.flatnonzero(np.append(held.sure.take(docs), True))
+    last = sure_places.take(np.searchsorted(sure_places, start[strong]) + asked.depth[request[strong]] - 1, mode="clip")
+    proves = last < start[strong] + length[strong]
+    strong, last = strong[proves], last[proves]
+    np.maximum.at(floor, request[strong], boost[strong] * weights[last] * (1 - 1e-12) - TIE_MARGIN)
 
     may_rise = (np.bincount(request, minlength=len(floor)) > 1) & (headroom > 1)
     lowest = np.where(may_rise, np.minimum(floor, (floor - TIE_MARGIN) / headroom), floor)
     n_read = _read_depths(request, boost, start, length, weights, lowest)
-    whole = n_read == length
+    read, whole = np.flatnonzero(n_read), n_read == length
+    # Postings that weigh as much as the first unread one tighten no bound.
+    n_read = _tier_starts(weights, bounds)[start + n_read] - start
     unread = np.where(whole, 0, boost * weights.take(start + n_read, mode="clip"))
     needed = lowest - np.bincount(request, unread, len(floor))
     cells, cell_weights = (held.token * np.int64(n_docs) + held.row)[held.by_token], held.weight[held.by_token]
+    marks, offsets = _marked_postings(held)
 
-    read = np.flatnonzero(n_read)
     for terms in (read[chunk] for chunk in chunks(n_read[read], request[read])):
         term, place = np.repeat(terms, n_read[terms]), ranges(start[terms], n_read[terms])
         order, firsts = grouped(request[term] * n_docs + docs[place])
@@ -155,6 +239,8 @@ def _best_in_block(asked: Block, held: Block, headroom: float) -> Iterator[pa.Re
         for chunk in chunks(end - first):
             n = end[chunk] - first[chunk]
             term, candidate = np.repeat(partly_read[chunk], n), ranges(first[chunk], n)
+            marked = np.flatnonzero(marks[np.repeat(offsets[token[partly_read[chunk]]], n) + found[candidate]])
+            term, candidate = term[marked], candidate[marked]
             wanted = token[term] * n_docs + found[candidate]
             at = np.searchsorted(cells[:-1], wanted)
             holds = np.flatnonzero(cells[at] == wanted)
@@ -172,13 +258,32 @@ def _best_in_block(asked: Block, held: Block, headroom: float) -> Iterator[pa.Re
         yield pa.record_batch(keys | {name: column[best] for name, column in values.items()})
 
 
+def _tier_starts(weights: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each place in the sorted lists, and for their end, the first place in its list with the same weight."""
+    begins = np.concatenate([[True], weights[1:] != weights[:-1], [True]])
+    begins[bounds] = True
+    starts = np.flatnonzero(begins)
+    return np.repeat(starts, np.diff(starts, append=len(begins)))
+
+
+def _marked_postings(held: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Marks, and an offset per token. A document lacks a token unless the offset plus its row is marked."""
+    n_marks = _MARKS_PER_POSTING * len(held.row)
+    offsets = np.random.default_rng(0).integers(n_marks, size=len(held.vocabulary))
+    marks = np.zeros(n_marks + len(held.id), bool)
+    marks[offsets[held.token] + held.row] = True
+    return marks, offsets
+
+
 def _hopeful_terms(
     asked: Block, tokens: np.ndarray, heaviest: np.ndarray, headroom: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Request, boost and token of the held terms, unless even the ``heaviest`` postings together miss the floor."""
-    most = np.bincount(asked.row, asked.boost * np.append(heaviest, 0)[tokens]) * (1 + 1e-12)
+    known = np.flatnonzero(tokens >= 0)
+    request = asked.row[known]
+    most = np.bincount(request, asked.boost[known] * heaviest[tokens[known]], len(asked.floor)) * (1 + 1e-12)
     lowest = asked.floor if headroom == 1 else (asked.floor - TIE_MARGIN) / headroom
-    hopeful = np.flatnonzero((most >= lowest)[asked.row] & (tokens >= 0))
+    hopeful = known[(most >= lowest)[request]]
     return asked.row[hopeful], asked.boost[hopeful], tokens[hopeful]
 
 
